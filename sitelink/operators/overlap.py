@@ -1,0 +1,44 @@
+"""Candidates for exact joins on shared tokens, such as Jaccard or cosine similarity.
+
+List every row's tokens rarest first. If a row may leave only so much of its weight unshared, the first token
+that it shares with a partner lies near the front (prefix filtering: Bayardo, Ma and Srikant, WWW 2007). Rows
+are blocked on that token, and a crowded block is split on the second shared token, then on the third.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sitelink.operators.blocking import blocked_pairs
+
+_ROUNDING = 1e-9
+
+
+def overlap_candidates(
+    left: DataFrame, right: DataFrame, left_share: float, right_share: float, pairs_per_row: int
+) -> DataFrame:
+    """Pairs (`left`, `right`) of items, among them all whose common tokens carry each side's given share.
+
+    Both sides are stored tables of `item`, `tokens` in one order common to all rows, and `weight_before`:
+    for each token the total weight of those before it, followed by the weight of them all.
+    """
+
+    def start(side: DataFrame, share: float) -> DataFrame:
+        slack = F.element_at("weight_before", -1) * (1 - share + _ROUNDING)
+        return side.withColumns({"next": F.lit(0), "slack": slack})
+
+    return blocked_pairs(start(left, left_share), start(right, right_share), _split, _split, pairs_per_row)
+
+
+def _split(rows: DataFrame) -> DataFrame:
+    """One row per token that could be shared next. The place after the last stands for 'no more shared'."""
+    choices = rows.selectExpr("*", "explode(sequence(next, size(tokens))) as place")
+    skipped = F.expr("weight_before[place] - weight_before[next]")
+    return choices.where(skipped <= F.col("slack")).select(
+        "item",
+        "tokens",
+        "weight_before",
+        F.expr("place + 1 as next"),
+        (F.col("slack") - skipped).alias("slack"),
+        F.expr("xxhash64(block, get(tokens, place)) as block"),
+        F.expr("place = size(tokens) as is_final"),
+    )
