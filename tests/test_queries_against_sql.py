@@ -1,0 +1,28 @@
+"""Every query whose result SQL can state, compared with that SQL."""
+
+import importlib
+import inspect
+
+import pytest
+
+from tests.helpers import assert_matches_sql
+
+GROUPS = ("builds", "crawl", "register", "checks", "links", "reports", "streams")
+
+
+def stated_queries():
+    for group in GROUPS:
+        queries = importlib.import_module(f"sitelink.queries.{group}")
+        statements = importlib.import_module(f"sitelink.queries.{group}_sql")
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
+                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+
+
+every_query = pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
+
+
+@every_query
+def test_on_a_dataset(spark, datasets, query, sql):
+    data_dir = str(datasets / "sf0.01")
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
