@@ -4,3 +4,24 @@ Each query is a function of (spark, data_dir) that returns a DataFrame. Whatever
 under spark.checkpoint.dir; to choose the location, call the job in `sitelink.plans` or `sitelink.streaming`.
 The `*_sql` module beside each group states the same results in plain DuckDB SQL, for the tests.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+GROUPS = ("builds", "crawl", "register", "checks", "links", "reports", "learned", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    modules = (importlib.import_module(f"{__name__}.{group}") for group in GROUPS)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

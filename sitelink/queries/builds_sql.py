@@ -88,6 +88,12 @@ FROM (
     UNION ALL SELECT *, 'removed' FROM (FROM old_links EXCEPT FROM new_links)) changes
 """
 
+LOADABLE_PAGES = f"""
+SELECT DISTINCT ON (url[:255]) url[:255] AS url, company_name[:255] AS company_name, industry[:100] AS industry,
+    NULL::DATE AS crawl_date
+FROM websites WHERE url IS NOT NULL AND NOT {WEBSITE_TOO_LONG} ORDER BY website_id
+"""
+
 REPLACE_REGISTER_DATABASE = f"""
 SELECT business_status, entity_type, count(*) AS n_rows, sum(length(company_name))::BIGINT AS name_chars,
     min(abn) AS min_abn, max(abn) AS max_abn

@@ -5,9 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from sitelink.operators import sizing
 from sitelink.operators.scratch import scratch_scope
-from sitelink.session import build_session, overridden
+from sitelink.session import build_session
+from tests import files
+from tests.helpers import large_table_plans
+from tests.odd_dataset import write_odd_dataset
+
+# The tests run thousands of tiny stages, so the JVM is set up for short-lived work.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +21,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:+IgnoreUnrecognizedVMOptions {JVM_OPTIONS}",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -42,8 +50,29 @@ def own_scratch():
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: nothing is broadcast, and a few rows make a hot key."""
-    monkeypatch.setattr(sizing, "MIN_HOT_ROWS", 3)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark):
+    with large_table_plans(spark):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def raw_files(tmp_path):
+    """A made-up crawl and register as plain files: `index`, `store`, `local` and `register`."""
+    pages = [("https://a.com.au/", "ACME"), ("https://a.com.au/", "Later"), ("https://b.com.au/", "B"), ("https://c.com.au/", "")]
+    archives = ["segment/one.warc.gz", "segment/one.warc.gz", "gone.warc.gz"]
+    companies = [files.register_line(*company) for company in (("ACME", "011"), ("OLD ACME", "011"), ("ZED", "12"))]
+    contents = {
+        "index/lines.json": "\n".join(files.index_line("https://a.com.au/", name) for name in archives).encode(),
+        "store/segment/one.warc.gz": b"".join(files.capture(*page) for page in pages),
+        "local/two.warc.gz": (files.capture("https://z.com.au/", "ZED") * 2)[:-9],
+        "register/companies.tsv": files.register_file(*companies).encode(),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(content)
+    return tmp_path

@@ -1,15 +1,34 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sitelink.operators import sizing
 from sitelink.schemas import TABLES
+from sitelink.session import overridden
+
+
+@contextmanager
+def large_table_plans(spark):
+    """Make small tables take the paths of large ones: nothing is broadcast, and a few rows make a hot key."""
+    with patch.object(sizing, "MIN_HOT_ROWS", 3), overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@contextmanager
+def stopped_at(owner, method):
+    """Expect the block to be interrupted when it reaches a method."""
+    with patch.object(owner, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
 
 
 def arrow_table(schema, rows):
@@ -60,9 +79,10 @@ def assert_same_rows(actual, expected):
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def assert_matches_sql(actual, data_dir, sql):
-    expected, found = run_sql(data_dir, sql), actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+def assert_matches_sql(found, data_dir, sql):
+    """Compare an Arrow table with the result of SQL: column names, types and rows."""
+    expected = run_sql(data_dir, sql)
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(found, tuples(expected))
 
 
