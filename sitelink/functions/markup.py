@@ -31,9 +31,9 @@ def first_element(page: Column | str, tag: str) -> Column:
 
     An element that is never closed runs to the end of the page. Pass the result to `inner_markup`.
     """
-    opening = f"<{re.escape(tag)}{_NAME_END}"
-    element = rf"{opening}{_TAG_BODY}((?<=/)>|>.*?(?=</\s*+{re.escape(tag)}{_NAME_END}|\z))"
-    return F.regexp_extract(page, _walk_to(opening) + element, 1)
+    opening, closing = (f"<{slash}{re.escape(tag)}{_NAME_END}" for slash in ("", "/"))
+    element = f"{opening}{_TAG_BODY}((?<=/)>|>{_walk_to(closing)})"
+    return F.regexp_extract(page, rf"(?is)\A{_walk_to(opening)}{element}", 1)
 
 
 def inner_markup(element: Column) -> Column:
@@ -47,7 +47,7 @@ def first_meta(page: Column | str, name: str) -> Column:
     naming = rf"""{_named("name")}\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
     ending = rf"{naming}(?:(?!{_named('name')}){_ATTRIBUTE})*+[\s/]*+>"
     meta = rf"<meta{_NAME_END}(?:(?!{ending}){_ATTRIBUTE})*+{ending}"
-    search = F.regexp_extract(page, f"{_walk_to(meta)}({meta})", 1)
+    search = F.regexp_extract(page, rf"(?is)\A{_walk_to(meta)}({meta})", 1)
     return F.when(F.contains(page, F.lit(name)), search).otherwise("")
 
 
@@ -88,4 +88,4 @@ def _named(name: str) -> str:
 
 
 def _walk_to(target: str) -> str:
-    return rf"(?is)\A(?:[^<]++|{_COMMENT}|{_CODE}|(?!{target})(?:{_OTHER_TAG}|<))*+"
+    return f"(?:[^<]++|{_COMMENT}|{_CODE}|(?!{target})(?:{_OTHER_TAG}|<))*+"

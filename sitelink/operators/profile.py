@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.operators.rows import union_all
+from sitelink.operators.rows import named, union_all
 
 
 def column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of `column_name` and text `value` for every cell of the given columns."""
     cells = (
-        F.struct(F.lit(name).alias("column_name"), rows[rows.columns.index(name)].cast("string").alias("value"))
+        F.struct(F.lit(name).alias("column_name"), named(name).cast("string").alias("value"))
         for name in columns
     )
     return rows.select(F.inline(F.array(*cells)))

@@ -22,9 +22,14 @@ RUN_TIME = datetime(2024, 1, 1)
 ARCHIVE_BASE_URL = "https://data.example.org/"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where one of the dataset's tables lies."""
+    return storage.join(data_dir, f"{name}.parquet")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the dataset's tables."""
-    return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -70,9 +75,5 @@ def new_database(spark: SparkSession) -> str:
 
 def named_source(spark: SparkSession, data_dir: str, name: str, database: str) -> str:
     """Declare one of the dataset's tables in a catalog database, and return its full name."""
-    declare_source(spark, f"{database}.{name}", _table_path(data_dir, name), TABLES[name])
+    declare_source(spark, f"{database}.{name}", table_path(data_dir, name), TABLES[name])
     return f"{database}.{name}"
-
-
-def _table_path(data_dir: str, name: str) -> str:
-    return storage.join(data_dir, f"{name}.parquet")

@@ -1,13 +1,9 @@
 """Places that crawl archives are fetched from."""
 
-import http.client
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
-from time import sleep
-from typing import BinaryIO, Protocol
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +12,9 @@ from sitelink import storage
 from sitelink.operators.rows import spread
 from sitelink.operators.scratch import materialize
 from sitelink.sources.batches import map_rows
+from sitelink.sources.downloads import NOT_FOUND, Patience, download
 from sitelink.sources.folders import input_paths, write_files
 
-NOT_FOUND = "not_found"
-
 
 class ArchiveStore(Protocol):
     """Somewhere that holds archives under the file names that the crawl index gives."""
@@ -38,54 +33,22 @@ class RemoteArchives:
     """Archives under an HTTP(S) address or a folder of any supported file system."""
 
     base_url: str
-    n_attempts: int = 3
-    first_pause_seconds: float = 1.0
-    timeout_seconds: float = 30.0
+    patience: Patience = Patience()
 
     def copy(self, wanted: DataFrame) -> DataFrame:
-        """Download in parallel. Files appear whole or not at all, so one that is already there is kept."""
+        """Download the files in parallel."""
+        fetch = partial(download, storage.absolute(self.base_url), patience=self.patience)
+
+        def copy_each(files: Iterator[tuple]) -> Iterator[tuple]:
+            return ((file_name, location, *fetch(file_name, location)) for file_name, location in files)
+
         files = spread(wanted.select("file_name", "location"), "location")
-        schema = "file_name string, location string, n_bytes bigint, error string"
-        return materialize(map_rows(files, self._copy_each, schema))
+        return materialize(map_rows(files, copy_each, "file_name string, location string, n_bytes bigint, error string"))
 
     def input_paths(self) -> list[str]:
         """The base folder or address."""
         return [self.base_url]
 
-    def _copy_each(self, files: Iterator[tuple]) -> Iterator[tuple]:
-        for file_name, location in files:
-            yield file_name, location, *self.copy_file(file_name, location)
-
-    def copy_file(self, file_name: str, location: str) -> tuple[int | None, str | None]:
-        """Copy one archive, pausing ever longer between attempts. Returns its size or the last error."""
-        if ".." in file_name.split("/") or file_name.endswith("/"):
-            return None, "unsafe_name"
-        if (n_bytes := storage.file_size(location)) is not None:
-            return n_bytes, None
-        failure = None
-        for attempt in range(self.n_attempts):
-            sleep(self.first_pause_seconds * (2**attempt - 1))
-            try:
-                with self._open(file_name) as source:
-                    return storage.write_atomically(location, source), None
-            except FileNotFoundError:
-                return None, NOT_FOUND
-            except (OSError, http.client.HTTPException) as error:
-                failure = f"{type(error).__name__}: {error}"
-        return None, failure
-
-    def _open(self, file_name: str) -> BinaryIO:
-        if not self.base_url.startswith(("http://", "https://")):
-            return storage.open_file(storage.join(self.base_url, file_name))
-        url = storage.join(self.base_url, urllib.parse.quote(file_name))
-        request = urllib.request.Request(url, headers={"User-Agent": "sitelink"})
-        try:
-            return _WholeResponse(urllib.request.urlopen(request, timeout=self.timeout_seconds))
-        except urllib.error.HTTPError as error:
-            if error.code == http.HTTPStatus.NOT_FOUND:
-                raise FileNotFoundError(url) from error
-            raise
-
 
 @dataclass(frozen=True)
 class PackedArchives:
@@ -104,22 +67,3 @@ class PackedArchives:
     def input_paths(self) -> list[str]:
         """The table's files."""
         return input_paths(self.files)
-
-
-@dataclass(frozen=True)
-class _WholeResponse:
-    """An HTTP body that fails when it ends early; plain reads would pass a dropped connection as its end."""
-
-    response: http.client.HTTPResponse
-
-    def __enter__(self) -> "_WholeResponse":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.response.close()
-
-    def read(self, n_bytes: int) -> bytes:
-        chunk = self.response.read(n_bytes)
-        if not chunk and self.response.length:
-            raise http.client.IncompleteRead(b"", self.response.length)
-        return chunk

@@ -50,7 +50,8 @@ def test_a_name_shared_by_all_hosts_and_all_companies_is_never_expanded(spark):
     register = spark.range(n).selectExpr("string(id + 100000) as abn", "'SAME NAME' as company_name", "'' as business_status")
 
     def distinct(job, *columns):
-        return tuples(job(websites, register).selectExpr(*columns).groupBy("*").count())
+        result = job(websites, register).selectExpr(*columns)
+        return tuples(result.groupBy(result.columns).count())
 
     assert distinct(ownership.host_owners, "abn", "n_candidates") == [("100000", n, n)]
     assert distinct(ownership.web_profiles, "n_pages", "industry") == [(n, "retail", n)]

@@ -7,6 +7,7 @@ import random
 import urllib.error
 import zlib
 from datetime import datetime
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -18,10 +19,10 @@ from sitelink.operators.scratch import materialize, scratch_scope, shared_folder
 from sitelink.queries.builds import serving_database
 from sitelink.queries.dataset import new_database
 from sitelink.sources import warc_format, warehouse
-from sitelink.sources.archive_stores import RemoteArchives
 from sitelink.sources.bulk_extract import bulk_entities, scan_bulk_extract, unreadable_parts
 from sitelink.sources.catalog import declare_source, export_csv_source, rebuild_table
 from sitelink.sources.crawl_index import parse_index, read_index_lines
+from sitelink.sources.downloads import Patience, download
 from sitelink.sources.folders import list_files, replace_parquet
 from sitelink.sources.register_files import read_register_files
 from sitelink.sources.warc import damaged_files, scan_archives
@@ -111,11 +112,11 @@ def test_downloads_are_retried_and_never_left_partial(tmp_path, monkeypatch):
         return answer(outcome)
 
     monkeypatch.setattr("urllib.request.urlopen", urlopen)
-    store = RemoteArchives("https://data.example.org/", first_pause_seconds=0)
-    assert store.copy_file("a", str(tmp_path / "a")) == store.copy_file("a", str(tmp_path / "a")) == (5, None)
-    assert store.copy_file("b", str(tmp_path / "b")) == (None, "not_found")
-    assert store.copy_file("c", str(tmp_path / "c"))[1].startswith("IncompleteRead")
-    assert store.copy_file("../d", str(tmp_path / "d")) == (None, "unsafe_name")
+    fetch = partial(download, "https://data.example.org/", patience=Patience(first_pause_seconds=0))
+    assert fetch("a", str(tmp_path / "a")) == fetch("a", str(tmp_path / "a")) == (5, None)
+    assert fetch("b", str(tmp_path / "b")) == (None, "not_found")
+    assert fetch("c", str(tmp_path / "c"))[1].startswith("IncompleteRead")
+    assert fetch("../d", str(tmp_path / "d")) == (None, "unsafe_name")
     assert [(path.name, path.read_bytes()) for path in tmp_path.iterdir()] == [("a", b"whole")]
 
 
