@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 LEGAL_FORMS = ("PTY", "PROPRIETARY", "LTD", "LIMITED")
 
 _WORD_CHARS = r"\p{L}\p{N}"
-_LEGAL_FORM = f"(?<![{_WORD_CHARS}])(?:{'|'.join(LEGAL_FORMS)})(?![{_WORD_CHARS}])"
-_BETWEEN_WORDS = f"(?:[^{_WORD_CHARS}]++|{_LEGAL_FORM})++"
+_LEGAL_FORM = f"(?:{'|'.join(LEGAL_FORMS)})(?![{_WORD_CHARS}])"
+_WORD = f"(?!{_LEGAL_FORM})[{_WORD_CHARS}]+"
+
+# Matching whole stretches of single-spaced words is much faster than matching each word.
+_NEXT_STRETCH = rf"\G(?:[^{_WORD_CHARS}]+|{_LEGAL_FORM})*+({_WORD}(?: {_WORD})*+)"
 
 
 def name_key(name: Column | str) -> Column:
@@ -16,7 +19,7 @@ def name_key(name: Column | str) -> Column:
 
     'Acme Tools Pty. Ltd.' and 'ACME-TOOLS LIMITED' both give 'ACME TOOLS'. Accents and word order count.
     """
-    return F.nullif(F.trim(F.regexp_replace(F.upper(name), _BETWEEN_WORDS, " ")), F.lit(""))
+    return F.nullif(F.array_join(F.regexp_extract_all(F.upper(name), F.lit(_NEXT_STRETCH)), " "), F.lit(""))
 
 
 def key_words(key: Column | str) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from sitelink.crawl.pages import extract_pages, wanted_responses
 from sitelink.functions.text import short_id
 from sitelink.linking.exact import with_link_count
-from sitelink.linking.rules import keyed_names, longest_contained_keys, with_key
+from sitelink.linking.rules import key_holders, longest_contained_keys, with_key
 from sitelink.linking.similarity import by_closest_name
 from sitelink.linking.tiers import strongest_links
 from sitelink.operators.joins import fanout_join, lookup, with_presence
 from sitelink.operators.rows import top_per_key, union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, materialize_all
 from sitelink.session import concurrently
 
 PAIR = ["website_id", "abn"]
@@ -37,10 +37,10 @@ def rule_accuracy(reviews: DataFrame, websites: DataFrame, register: DataFrame)
     What a rule says about a page doesn't depend on other pages, so the rules see the whole register but only
     the reviewed pages. Rules that list many companies per page are asked about the reviewed one alone.
     """
-    truth = materialize(labelled_pairs(reviews, websites, register).where("label is not null"))
+    reviewed = labelled_pairs(reviews, websites, register).where("label is not null")
+    truth, keys = materialize_all(reviewed, key_holders(register))
     pages = materialize(websites.join(truth.select("website_id").distinct(), "website_id", "left_semi"))
     pairs = materialize(with_key(lookup(truth, pages.select("website_id", "company_name"), "website_id")))
-    keys = materialize(keyed_names(register).select("key", "abn").distinct())
 
     def by_containment() -> DataFrame:
         titled = pairs.select(*PAIR, short_id(F.col("key")).alias("title"))

@@ -7,7 +7,7 @@ from sitelink.crawl.pages import extract_pages
 from sitelink.functions.abn import quoted_abns
 from sitelink.functions.text import short_id, utf8_text
 from sitelink.functions.urls import host_of
-from sitelink.linking.rules import hosted_pages, keyed_names, longest_contained_keys, with_key
+from sitelink.linking.rules import hosted_pages, key_holders, longest_contained_keys, with_key
 from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize
@@ -77,7 +77,7 @@ def _pages_by_outcome(captures: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _companies_named(pages: DataFrame, captures: DataFrame, register: DataFrame) -> DataFrame:
     titled = pages.select("host", short_id(F.col("key")).alias("title"))
-    named = fanout_join(titled, longest_contained_keys(pages, keyed_names(register)), "title")
+    named = fanout_join(titled, longest_contained_keys(pages, materialize(key_holders(register))), "title")
     quotes = captures.select("host", F.explode("abns").alias("abn"))
     quoted = lookup(quotes, register.select("abn").distinct(), "abn", "left_semi")
     counts = union_all(

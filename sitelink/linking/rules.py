@@ -14,7 +14,7 @@ from sitelink.functions.text import short_id, utf8_text
 from sitelink.functions.urls import host_label, host_of
 from sitelink.operators.joins import fanout_join, lookup, with_presence
 from sitelink.operators.rows import computed_once
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, materialize_all
 
 
 def with_key(rows: DataFrame) -> DataFrame:
@@ -32,6 +32,11 @@ def keyed_names(register: DataFrame) -> DataFrame:
     return with_key(register.select("abn", "company_name").dropna().distinct()).where("key is not null")
 
 
+def key_holders(register: DataFrame) -> DataFrame:
+    """The distinct pairs of a name `key` and an `abn` that holds it."""
+    return with_key(register).select("key", "abn").dropna().distinct()
+
+
 def hosted_pages(websites: DataFrame) -> DataFrame:
     """The pages whose URL has a `host`."""
     return computed_once(websites, host=host_of("url")).where("host is not null")
@@ -52,37 +57,33 @@ def longest_contained_keys(titles: DataFrame, names: DataFrame) -> DataFrame:
 
     Returns `title`, which is the `short_id` of the title's key, the name's `key` and `n_words`. Each place
     in a title is first looked up by its two opening words, which tells the only lengths worth trying there,
-    so the work is linear in the length of the title.
+    so the work is linear in the length of the title. `names` is read three times and should be stored.
     """
-    phrases = names.select("key", F.size(key_words("key")).alias("n_words")).where("n_words > 1")
-    phrases = materialize(phrases.distinct())
-    longest = phrases.agg(F.max("n_words")).first()[0] or 2
-    openings = phrases.groupBy(F.substring_index("key", " ", 2).alias("opening")).agg(
-        F.collect_set("n_words").alias("lengths")
-    )
+    n_words = F.size(key_words("key")).alias("n_words")
+    longest = names.select(n_words).agg(F.max("n_words")).first()[0] or 0
+    openings = names.select(F.substring_index("key", " ", 2).alias("opening"), n_words).where("n_words > 1").distinct()
     places = (
         titles.select("key")
         .where(F.col("key").contains(" "))
         .distinct()
         .select(short_id(F.col("key")).alias("title"), key_words("key").alias("words"))
         .selectExpr("*", "explode(sequence(1, size(words) - 1)) as place")
-        .selectExpr("title", f"slice(words, place, {longest}) as words")
+        .selectExpr("title", f"slice(words, place, {max(longest, 2)}) as words")
         .selectExpr("*", "concat_ws(' ', words[0], words[1]) as opening")
     )
     tried = (
         lookup(places, openings, "opening", "inner")
-        .selectExpr("title", "words", "explode(lengths) as n_words")
         .where("n_words <= size(words)")
-        .selectExpr("title", "array_join(slice(words, 1, n_words), ' ') as key")
+        .selectExpr("title", "n_words", "array_join(slice(words, 1, n_words), ' ') as key")
     )
-    found = lookup(tried, phrases, "key", "inner")
+    found = lookup(tried, names.select("key").distinct(), "key", "left_semi")
     rank = F.rank().over(Window.partitionBy("title").orderBy(F.desc("n_words")))
     return found.withColumn("rank", rank).where("rank = 1").select("title", "key", "n_words").distinct()
 
 
 def by_contained_name(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Each page with the companies whose name is the longest that its title holds among other words."""
-    pages, names = keyed_pages(websites), materialize(keyed_names(register).select("key", "abn").distinct())
+    pages, names = materialize_all(keyed_pages(websites).drop("company_name"), key_holders(register))
     offers = fanout_join(longest_contained_keys(pages, names), names, "key").drop("key").distinct()
     titled = pages.select("website_id", short_id(F.col("key")).alias("title"))
     return fanout_join(titled, offers, "title").select("website_id", "abn", "n_words")

@@ -1,20 +1,19 @@
 """Matching names that are alike rather than equal. All three joins are exact: no qualifying pair is missed."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.functions.names import key_words
-from sitelink.functions.text import short_id, trigrams
+from sitelink.functions.text import short_id
 from sitelink.linking.rules import keyed_names, keyed_pages, with_key
+from sitelink.operators.cosine import cosine_join
 from sitelink.operators.edit_distance import edit_distance_join
+from sitelink.operators.jaccard import similar_trigram_pairs
 from sitelink.operators.joins import fanout_join, lookup
-from sitelink.operators.overlap import overlap_candidates
-from sitelink.operators.rows import computed_once, first_per_key, spread, union_all
-from sitelink.operators.scratch import materialize
-
-# Comparing two weighted names costs about as much as shuffling a row; comparing two bitmaps is nearly free.
-COSINE_PAIRS_PER_ROW = 16
-BITMAP_PAIRS_PER_ROW = 256
+from sitelink.operators.rows import first_per_key
+from sitelink.operators.scratch import materialize_all
 
 
 def by_closest_name(websites: DataFrame, register: DataFrame, max_edits: int = 2, min_chars: int = 8) -> DataFrame:
@@ -23,13 +22,13 @@ def by_closest_name(websites: DataFrame, register: DataFrame, max_edits: int = 2
     Shorter keys than `min_chars` take no part, since a few edits turn any of them into any other.
     """
     is_long = F.length("key") >= min_chars
-    pages = keyed_pages(websites).where(is_long).drop("company_name")
-    names = with_key(register.where("abn is not null")).where(is_long)
-    names = materialize(names.groupBy("key").agg(F.min("abn").alias("abn")))
-
+    pages, names = materialize_all(
+        keyed_pages(websites).where(is_long).drop("company_name"),
+        with_key(register.where("abn is not null")).where(is_long).groupBy("key").agg(F.min("abn").alias("abn")),
+    )
     # A title that is a registered key has its best match already and needs no search.
-    unknown = pages.select("key").distinct().join(names, "key", "left_anti")
-    near = edit_distance_join(unknown, names.select("key"), max_edits)
+    unknown = pages.select("key").distinct().join(names, "key", "left").where("abn is null")
+    near = edit_distance_join(unknown.select("key"), names.select("key"), max_edits)
     near = lookup(near, names.withColumnRenamed("key", "right"), "right", "inner")
     closest = first_per_key(near, ["left"], ["distance", "abn", "right"]).selectExpr(
         "left as key", "abn", "distance", "1 - distance / greatest(length(left), length(right)) as confidence_score"
@@ -38,101 +37,27 @@ def by_closest_name(websites: DataFrame, register: DataFrame, max_edits: int = 2
     return lookup(pages, equal.union(closest), "key", "inner").drop("key")
 
 
-def by_weighted_words(
-    websites: DataFrame, register: DataFrame, threshold: float = 0.8, pairs_per_row: int = COSINE_PAIRS_PER_ROW
-) -> DataFrame:
+def by_weighted_words(websites: DataFrame, register: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Each page with the companies whose name has a cosine `similarity` of at least `threshold` to its own.
 
     A name is the set of its words, and a word held by d of the register's N names weighs ln(1 + N / d). A
     word that the register lacks is as rare as a word can be: d is 1.
     """
-    words = F.array_sort(F.array_distinct(key_words("key")))
-    bag = short_id(F.array_join("words", " "))
-    pages, entries = (
-        materialize(computed_once(side, words=words).select(owner, "words", bag.alias("bag")))
-        for side, owner in ((keyed_pages(websites).dropna(), "website_id"), (keyed_names(register), "abn"))
+    word_set = F.array_join(F.sort_array(F.array_distinct(key_words("key"))), " ").alias("words")
+    pages, entries = materialize_all(
+        keyed_pages(websites).dropna().select("website_id", word_set), keyed_names(register).select("abn", word_set)
     )
-    frequencies = entries.select(F.explode("words").alias("token")).groupBy("token").count()
-    bags = union_all([pages.withColumn("on_page", F.lit(True)), entries.withColumn("on_page", F.lit(False))])
-    tokens = bags.select("on_page", "bag", "words").distinct().withColumn("token", F.explode("words"))
-    ranked = _rarest_first(tokens.drop("words"), frequencies, "on_page", "bag")
-
     n_entries = entries.count()
-    squares = F.transform("ranked.count", lambda d: F.pow(F.log1p(n_entries / d), 2))
-    vectors = materialize(
-        computed_once(ranked, squares=squares).select(
-            "on_page",
-            F.struct("bag", F.map_from_arrays("ranked.token", "squares").alias("squares")).alias("item"),
-            F.col("ranked.token").alias("tokens"),
-            _running_sums(F.col("squares")).alias("weight_before"),
-        )
-    )
-    # The cosine is at most the norm that the shared words have in either unit vector.
-    share = threshold**2
-    candidates = overlap_candidates(vectors.where("on_page"), vectors.where("not on_page"), share, share, pairs_per_row)
-    alike = (
-        computed_once(candidates, similarity=_cosine(F.col("left.squares"), F.col("right.squares")))
-        .where(F.col("similarity") >= threshold)
-        .selectExpr("left.bag as page_bag", "right.bag as bag", "similarity")
-    )
-    offers = fanout_join(alike.distinct(), entries.select("bag", "abn").distinct(), "bag")
-    best = offers.groupBy(F.col("page_bag").alias("bag"), "abn").agg(F.max("similarity").alias("similarity"))
-    return fanout_join(pages.drop("words"), best, "bag").drop("bag")
-
-
-def confusable_names(
-    register: DataFrame, threshold: float = 0.7, pairs_per_row: int = BITMAP_PAIRS_PER_ROW
-) -> DataFrame:
-    """The pairs of registered name keys whose trigrams have a Jaccard `similarity` of at least `threshold`."""
-    keys = with_key(register).where("length(key) >= 3").select("key")
-    keys = materialize(spread(keys, "key").distinct().withColumn("id", short_id(F.col("key"))))
-    tokens = keys.select("id", F.explode(trigrams("key")).alias("token"))
-    ranked = _rarest_first(tokens, tokens.groupBy("token").count(), "id")
+    words = entries.select(F.explode(key_words("words")).alias("word"))
+    weights = words.groupBy("word").agg(F.log1p(n_entries / F.count("*")).alias("weight"))
+    alike = cosine_join(pages.select("words"), entries.select("words"), weights, math.log1p(n_entries), threshold)
 
-    size = F.size("ranked")
-    bitmap = F.expr("aggregate(ranked.token, 0L, (bits, token) -> bits | shiftleft(1L, hash(token)))")
-    sets = materialize(
-        ranked.select(
-            F.struct(size.alias("size"), "id", bitmap.alias("bitmap")).alias("item"),
-            F.col("ranked.token").alias("tokens"),
-            F.sequence(F.lit(0), size).alias("weight_before"),
-        )
-    )
-    # The right-hand set is the smaller, so more of it must be shared. Each differing bit of the bitmaps
-    # proves an unshared trigram, which rules out nearly all candidates before their keys are fetched.
-    candidates = overlap_candidates(sets, sets, threshold, 2 * threshold / (1 + threshold), pairs_per_row)
-    most_unshared = F.expr("left.size + right.size") * ((1 - threshold) / (1 + threshold) + 1e-9)
-    pairs = (
-        candidates.where(F.expr("bit_count(left.bitmap ^ right.bitmap)") <= most_unshared)
-        .where("left > right")
-        .selectExpr("left.id as left_id", "right.id as right_id")
-        .distinct()
-    )
-    for side in ("left", "right"):
-        pairs = lookup(pairs, keys.selectExpr(f"id as {side}_id", f"key as {side}"), f"{side}_id", "inner")
-    grams = trigrams("left"), trigrams("right")
-    measured = computed_once(pairs, similarity=F.size(F.array_intersect(*grams)) / F.size(F.array_union(*grams)))
-    return measured.where(F.col("similarity") >= threshold).selectExpr(
-        "least(left, right) as key_a", "greatest(left, right) as key_b", "similarity"
-    )
-
-
-def _rarest_first(tokens: DataFrame, frequencies: DataFrame, *name: str) -> DataFrame:
-    """Gather each name's tokens again as `ranked` (count, token) pairs; a list is as long as one name."""
-    counted = lookup(tokens, materialize(frequencies), "token").fillna(1, ["count"])
-    return spread(counted, *name).groupBy(*name).agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("ranked"))
+    holders = entries.select(short_id(F.col("words")).alias("right"), "abn").distinct()
+    offers = fanout_join(alike, holders, "right").groupBy("left", "abn").agg(F.max("similarity").alias("similarity"))
+    return fanout_join(pages.select("website_id", short_id(F.col("words")).alias("left")), offers, "left").drop("left")
 
 
-def _running_sums(values: Column) -> Column:
-    """0 followed by the sum of each prefix of an array."""
-    return F.aggregate(values, F.array(F.lit(0.0)), lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x))
-
-
-def _cosine(left: Column, right: Column) -> Column:
-    """The cosine of two maps from word to squared weight."""
-
-    def total(squares: Column) -> Column:
-        return F.aggregate(F.map_values(squares), F.lit(0.0), lambda so_far, square: so_far + square)
-
-    shared = F.map_filter(right, lambda word, _: F.map_contains_key(left, word))
-    return F.try_divide(total(shared), F.sqrt(total(left) * total(right)))
+def confusable_names(register: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The pairs of registered name keys whose trigrams have a Jaccard `similarity` of at least `threshold`."""
+    pairs = similar_trigram_pairs(with_key(register).select("key"), threshold)
+    return pairs.selectExpr("least(left, right) as key_a", "greatest(left, right) as key_b", "similarity")

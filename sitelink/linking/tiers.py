@@ -1,5 +1,7 @@
 """One company per page, from the strongest rule that offers any."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from sitelink.functions.urls import host_label, host_of
 from sitelink.linking.rules import keyed_names, longest_contained_keys, with_key
 from sitelink.operators.cohorts import with_cohort
 from sitelink.operators.joins import fanout_join, lookup, with_presence
-from sitelink.operators.scratch import materialize
+from sitelink.operators.rows import union_all
+from sitelink.operators.scratch import materialize, materialize_all
 
 TIERS = ("exact", "normalized", "contained", "host")
 ACTIVE_STATUS = "REGD"
@@ -21,21 +24,27 @@ def tier_offers(websites: DataFrame, register: DataFrame) -> DataFrame:
     Registered companies are preferred, then the least number. Each rule's companies are counted and reduced
     to one per name before they meet the pages, so the work is linear however widely a name is shared.
     """
-    active = register.where(F.col("business_status") == ACTIVE_STATUS)
-    names = with_presence(keyed_names(register), active, "abn", "is_active")
-    names = materialize(names.withColumn("preference", F.expr("struct(not is_active as is_inactive, abn)")))
-    titles = materialize(with_key(websites.select("company_name").distinct()).dropna())
-
-    n_abns = F.count_distinct("abn")
-    exact = names.groupBy("company_name").agg(_offer(F.count("*"), "exact"))
-    normalized = names.groupBy("key").agg(_offer(n_abns, "normalized"))
-    host = names.groupBy(key_label("key").alias("label")).agg(_offer(n_abns, "host"))
-
-    by_key = titles.select("key", short_id(F.col("key")).alias("title")).distinct()
-    by_key = by_key.join(normalized, "key", "left").join(_contained_offers(titles, names), "title", "left")
-    by_title = lookup(titles, by_key, "key").join(exact, "company_name", "left").drop("key", "title")
     pages = websites.select("website_id", "company_name", host_label(host_of("url")).alias("label"))
-    return lookup(lookup(pages, by_title, "company_name"), host, "label").select("website_id", *TIERS)
+    titles, names = materialize_all(with_key(pages.select("company_name").distinct()).dropna(), keyed_names(register))
+    contained = materialize(longest_contained_keys(titles, names))
+
+    # Most of the register is on no page, so its rows are first narrowed to the forms that some page shows.
+    shown = union_all([_forms(titles, "company_name", "key"), _forms(contained, "key"), _forms(pages, "label")])
+    held = _forms(names.withColumn("label", key_label("key")), "company_name", "key", "label", keep=["abn"])
+    held = lookup(held, shown.distinct(), ["form", "text"], "left_semi").distinct()
+    held = with_presence(held, register.where(F.col("business_status") == ACTIVE_STATUS), "abn", "is_active")
+    held = materialize(held.withColumn("preference", F.expr("struct(not is_active as is_inactive, abn)")))
+    by_form, by_containment = materialize_all(
+        held.groupBy("form", "text").agg(_offer(F.count("*"), "offer")), _contained_offers(contained, held)
+    )
+
+    def offers(form: str, tier: str) -> DataFrame:
+        return by_form.where(F.col("form") == form).select(F.col("text").alias(form), F.col("offer").alias(tier))
+
+    by_title = titles.withColumn("title", short_id(F.col("key"))).join(offers("company_name", "exact"), "company_name", "left")
+    by_title = lookup(lookup(by_title, offers("key", "normalized"), "key"), by_containment, "title").drop("key", "title")
+    by_host = lookup(pages, offers("label", "host"), "label")
+    return lookup(by_host, materialize(by_title), "company_name").select("website_id", *TIERS)
 
 
 def strongest_links(websites: DataFrame, register: DataFrame) -> DataFrame:
@@ -54,12 +63,16 @@ def _offer(n_candidates: Column, tier: str) -> Column:
     return F.struct(F.min("preference")["abn"].alias("abn"), n_candidates.alias("n_candidates")).alias(tier)
 
 
-def _contained_offers(titles: DataFrame, names: DataFrame) -> DataFrame:
+def _forms(rows: DataFrame, *forms: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of `form` and `text` for each of the given columns."""
+    return rows.unpivot(list(keep), list(forms), "form", "text")
+
+
+def _contained_offers(contained: DataFrame, held: DataFrame) -> DataFrame:
     """A title may hold several names of one company, so its companies are counted by cohort."""
-    contained = materialize(longest_contained_keys(titles, names))
-    holders = lookup(names, contained.select("key").distinct(), "key", "left_semi")
+    holders = held.where("form = 'key'").selectExpr("text as key", "abn", "preference")
     cohorts = (
-        with_cohort(holders.select("key", "abn", "preference").distinct(), "abn", "key")
+        with_cohort(holders, "abn", "key")
         .groupBy("key", "cohort")
         .agg(F.count("*").alias("n_abns"), F.min("preference").alias("preference"))
     )

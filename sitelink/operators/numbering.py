@@ -28,7 +28,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
         .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
     )
     range_no = F.shiftright(place, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    # The first range always leaves a file, so a single file needs no counting.
+    sizes = dict(placed.groupBy(range_no).count().collect()) if len(placed.inputFiles()) > 1 else {}
     offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start))
     offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), range_no)
     return placed.select((offset + place.bitwiseAND((1 << _ROW_BITS) - 1)).alias(name), *rows.columns)

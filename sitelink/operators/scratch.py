@@ -8,11 +8,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelink import storage
-from sitelink.session import is_single_machine
+from sitelink.session import concurrently, is_single_machine
 
 _made_in_scope: ContextVar[list[storage.OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -42,10 +43,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return a scan of the stored result."""
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    # Dictionaries take time to build, and would make a table with a hot value look far smaller than it is.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames side by side."""
+    return concurrently(*(partial(materialize, rows) for rows in tables))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside a block when it ends, once its results are stored elsewhere."""

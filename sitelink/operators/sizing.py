@@ -14,6 +14,9 @@ KEY_HASH = "_key_hash"
 # A key with less work than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
 
+# Any further key holds too small a share to matter much, and is processed like all the others.
+MAX_HOT_KEYS = 256
+
 _COSTLY_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window|MapIn\w+|\w+EvalPython)\b", re.MULTILINE)
 
 
@@ -40,14 +43,11 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(loads: DataFrame) -> tuple[list[Row], float]:
-    """From one row per key with its `work`, the keys that would fill over half a task, and a task's share.
-
-    At most two such keys per task can exist, so the list is bounded by the session's parallelism.
-    """
+    """From one row per key with its `work`, the keys that would fill over half a task, and a task's share."""
     n_tasks = shuffle_partitions(loads.sparkSession)
     total = Observation()
     observed = loads.observe(total, F.sum("work").alias("work"))
-    heaviest = observed.orderBy(F.desc("work")).limit(2 * n_tasks).collect()
+    heaviest = observed.orderBy(F.desc("work")).limit(min(2 * n_tasks, MAX_HOT_KEYS)).collect()
     if not heaviest:
         return [], 0.0
     task_share = total.get["work"] / n_tasks

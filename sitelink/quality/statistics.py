@@ -1,5 +1,6 @@
 """Figures for watching a load and for sizing the serving database."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from sitelink.crawl.pages import URL_MARKER, target_uri, with_page_fields
 from sitelink.operators.profile import column_values
+from sitelink.operators.scratch import materialize
+
+_SKETCH_GROUPS = 256
 
 
 def crawl_stage_counts(records: DataFrame) -> DataFrame:
@@ -78,15 +82,17 @@ def length_quantiles(
 def frequent_values(rows: DataFrame, column: str, min_share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """Every value with at least `min_share` of a column's non-null rows, and none a `tolerance` below that.
 
-    One scan fills a frequent-items sketch per task, so the column's long tail is never shuffled. The sketch
-    is sized to keep its error in `n_rows` under half the tolerance.
+    One scan fills frequent-items sketches, so the column's long tail is never shuffled. They are merged in
+    several groups rather than in one task, and sized to keep the error in `n_rows` under half the tolerance.
     """
-    n_reported = int(1 / (min_share - tolerance)) + 1
-    n_tracked = max(int(8 / tolerance), n_reported)
-    values = rows.select(F.col(column).alias("value")).dropna()
-    sketch = values.selectExpr(f"approx_top_k(value, {n_reported}, {n_tracked}) as top", "count(*) as n_values")
+    n_reported = math.ceil(4 / tolerance)
+    values = rows.select(F.col(column).alias("value"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+    sketch = F.expr(f"approx_top_k(value, {n_reported}, {4 * n_reported}) as top")
+    sketches = materialize(values.dropna().groupBy("group").agg(sketch, F.count("*").alias("n_values")))
+    n_values = sketches.agg(F.sum("n_values")).scalar()
     return (
-        sketch.select(F.inline("top"), "n_values")
-        .where(F.col("count") >= F.col("n_values") * (min_share - tolerance / 2))
-        .select(F.lit(column).alias("column_name"), F.col("item").alias("key_value"), F.col("count").alias("n_rows"))
+        sketches.select(F.inline("top"))
+        .groupBy(F.lit(column).alias("column_name"), F.col("item").alias("key_value"))
+        .agg(F.sum("count").alias("n_rows"))
+        .where(F.col("n_rows") >= n_values * (min_share - tolerance / 2))
     )

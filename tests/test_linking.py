@@ -1,6 +1,7 @@
 """Linking when names are very common, and the reports that have no fixed result."""
 
 import random
+from functools import partial
 
 import pytest
 
@@ -27,13 +28,15 @@ def common_words(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("common"), **rows)
 
 
-def test_splitting_crowded_blocks_loses_no_weighted_match(spark, common_words):
-    links = similarity.by_weighted_words(*tables(spark, common_words, "websites", "abr_data"), pairs_per_row=1)
+def test_splitting_crowded_blocks_loses_no_weighted_match(spark, common_words, monkeypatch):
+    monkeypatch.setattr(similarity, "cosine_join", partial(similarity.cosine_join, pairs_per_row=1))
+    links = similarity.by_weighted_words(*tables(spark, common_words, "websites", "abr_data"))
     assert_matches_sql(links.toArrow(), common_words, links_sql.WEIGHTED_WORD_MAPPING)
 
 
-def test_splitting_crowded_blocks_loses_no_similar_name(spark, common_words):
-    pairs = similarity.confusable_names(*tables(spark, common_words, "abr_data"), pairs_per_row=4)
+def test_splitting_crowded_blocks_loses_no_similar_name(spark, common_words, monkeypatch):
+    monkeypatch.setattr(similarity, "similar_trigram_pairs", partial(similarity.similar_trigram_pairs, pairs_per_row=4))
+    pairs = similarity.confusable_names(*tables(spark, common_words, "abr_data"))
     assert_matches_sql(pairs.toArrow(), common_words, links_sql.APPROX_SIMILAR_NAMES)
 
 

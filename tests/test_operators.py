@@ -12,6 +12,7 @@ from sitelink.operators.assignment import greedy_assignment
 from sitelink.operators.chains import follow_chains
 from sitelink.operators.cohorts import with_cohort
 from sitelink.operators.components import connected_components
+from sitelink.operators.cover import greedy_picks
 from sitelink.operators.edit_distance import edit_distance_join
 from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.numbering import number_rows
@@ -136,6 +137,18 @@ def test_assignment_equals_the_sequential_rule(spark, max_local_bids):
     assert_same_rows(greedy_assignment(*tables, max_local_bids), greedy_pairs(pairs))
 
 
+def test_picks_from_shortlists_equal_picks_from_all_sets(spark):
+    draw = random.Random(11)
+    sets = {f"s{n:02d}": set(draw.sample(range(40), draw.randint(5, 9))) for n in range(25)}
+    members = [("many", name, element) for name in sets for element in sets[name]] + [("few", "a", 1), ("few", "b", 1)]
+    expected, covered = [("few", "a", 1, 1)], set()
+    for pick_no in range(1, 6):
+        best = max(sorted(sets), key=lambda name: len(sets[name] - covered))
+        expected.append(("many", best, len(sets[best] - covered), pick_no))
+        covered |= sets[best]
+    assert_same_rows(greedy_picks(frame(spark, "g string, s string, e int", members), 5, shortlist=6), expected)
+
+
 @pytest.mark.parametrize(("max_edits", "pairs_per_row"), [(2, 1000), (2, 2), (1, 1)])
 def test_the_edit_distance_join_misses_nothing(spark, max_edits, pairs_per_row):
     draw = random.Random(7)
