@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelink.functions.names import industry_key
 from sitelink.functions.urls import host_of
-from sitelink.linking.exact import holders_online
+from sitelink.linking.exact import holders_online, with_link_count
 from sitelink.linking.rules import hosted_pages
 from sitelink.operators.assignment import MAX_LOCAL_BIDS, greedy_assignment
 from sitelink.operators.cohorts import with_cohort
@@ -41,6 +41,13 @@ def host_owners(websites: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def inherited_links(websites: DataFrame, register: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Pages without a link of their own, with the owner of their host if it has `min_share` of the URLs."""
+    owners = host_owners(websites, register).where(F.col("abn").isNotNull() & (F.col("share") >= min_share))
+    pages = lookup(hosted_pages(websites.select("website_id", "url", "company_name")), materialize(owners), "host", "inner")
+    return with_link_count(pages, register).where("n_links = 0").select("website_id", "abn", "share")
+
+
 def official_sites(websites: DataFrame, register: DataFrame, max_local_bids: int = MAX_LOCAL_BIDS) -> DataFrame:
     """Hosts and companies paired one to one, the pair with the most linked URLs first."""
     members = company_cohorts(websites, register)

@@ -7,7 +7,7 @@ companies share is expanded only where the result itself lists those pairs.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelink.crawl.pages import wanted_responses
+from sitelink.crawl.pages import current_pages, wanted_responses
 from sitelink.functions.abn import quoted_abns
 from sitelink.functions.names import key_label, key_words, name_key
 from sitelink.functions.text import short_id, utf8_text
@@ -105,6 +105,21 @@ def by_quoted_abn(records: DataFrame, register: DataFrame) -> DataFrame:
     return with_presence(counted, register, "abn", "in_register").select(*counted.columns, "in_register")
 
 
+def quotes_against_titles(records: DataFrame, register: DataFrame) -> DataFrame:
+    """What each registered number printed on a URL's newest capture says about linking it by name key.
+
+    The `verdict` is 'confirms' if that company holds the title's key, 'contradicts' if only others do, and
+    'adds' if the title links to nobody. It checks name matching without any hand review.
+    """
+    pages = current_pages(records.withColumn("abns", quoted_abns(utf8_text(F.col("payload")))))
+    quotes = with_key(pages).select("url", "company_name", "key", F.explode("abns").alias("abn"))
+    quotes, holders = materialize_all(quotes, key_holders(register))
+    quotes = lookup(quotes, register.select("abn").distinct(), "abn", "left_semi")
+    judged = with_presence(with_presence(quotes, holders, ["key", "abn"], "holds"), holders, "key", "is_held")
+    verdict = "case when holds then 'confirms' when is_held then 'contradicts' else 'adds' end as verdict"
+    return judged.selectExpr("url", "company_name", "abn", verdict)
+
+
 def by_alias(websites: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each page with the companies that have an alias with its name's key, and the `alias_kind`."""
     keys = with_key(aliases).select("key", "abn", "alias_kind").distinct()

@@ -44,6 +44,20 @@ def website_abr_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rebuild_mapping(spark, *sources, f"{database}.website_abr_mapping")
 
 
+def stg_websites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the staging copy of the websites table on its own."""
+    database = dataset.new_database(spark)
+    source = dataset.named_source(spark, data_dir, "websites", database)
+    return models.rebuild_staging(spark, source, f"{database}.stg_websites")
+
+
+def stg_abr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the staging copy of the register on its own."""
+    database = dataset.new_database(spark)
+    source = dataset.named_source(spark, data_dir, "abr_data", database)
+    return models.rebuild_staging(spark, source, f"{database}.stg_abr")
+
+
 def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both staging tables and the mapping, test that ABNs are unique, and report each outcome."""
     database = dataset.new_database(spark)

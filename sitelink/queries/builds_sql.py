@@ -13,6 +13,10 @@ from sitelink.queries.common_sql import (
 
 WEBSITE_ABR_MAPPING = f"SELECT * FROM {SCORED_MAPPING}"
 
+STG_WEBSITES = "SELECT * FROM websites"
+
+STG_ABR = "SELECT * FROM abr_data"
+
 BUILD_AND_TEST_MODELS = f"""
 SELECT *, kind = 'test' AND n_rows > 0 AS should_warn, kind = 'test' AND n_rows > 0 AS should_error
 FROM (

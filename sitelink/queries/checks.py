@@ -21,6 +21,11 @@ def unique_abn(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recorded(spark, {"abr_data": repeated}).drop("table_name")
 
 
+def check_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give only the one-row verdict of the test that business numbers are unique, to gate a scheduled run."""
+    return constraints.verdict(constraints.repeated_keys(table(spark, data_dir, "abr_data"), ["abn"]))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that lack a required website URL or register name."""
     violations = {

@@ -5,6 +5,10 @@ from sitelink.schemas import REGISTER_WIDTHS, WEBSITE_WIDTHS
 
 UNIQUE_ABN = "FROM (SELECT abn, count(*) AS n_rows FROM abr_data GROUP BY ALL) WHERE n_rows > 1"
 
+CHECK_VERDICT = f"""
+SELECT count(*) AS failures, count(*) > 0 AS should_warn, count(*) > 0 AS should_error FROM ({UNIQUE_ABN})
+"""
+
 CHECK_NOT_NULL = """
 SELECT 'websites' AS table_name, 'url' AS column_name, website_id::VARCHAR AS row_key FROM websites WHERE url IS NULL
 UNION ALL SELECT 'abr_data', 'company_name', abn FROM abr_data WHERE company_name IS NULL

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelink.crawl import changes, manifest, pages, planning
+from sitelink.crawl.discovery import uncrawled_hosts
 from sitelink.crawl.redirects import redirect_destinations
 from sitelink.functions.urls import url_under
 from sitelink.operators.scratch import scratch_folder
@@ -130,3 +131,8 @@ def crawl_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def website_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each stored page as live, moved, failing or unseen from its newest index entry."""
     return changes.liveness(*tables(spark, data_dir, "websites", "crawl_index"))
+
+
+def uncrawled_linked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the company hosts that crawled pages link to but the index lacks, as seeds for the next crawl."""
+    return uncrawled_hosts(*tables(spark, data_dir, "warc_records", "crawl_index"))

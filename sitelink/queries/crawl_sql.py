@@ -1,6 +1,13 @@
 """The results of the queries in `crawl`, as DuckDB SQL. SQL can't open archives, so those queries have none."""
 
-from sitelink.queries.common_sql import ACCEPTED_PAGES, ARCHIVE_BASE_URL, EXTRACTED_PAGES, INDEX_ENTRIES, RESPONSES
+from sitelink.queries.common_sql import (
+    ACCEPTED_PAGES,
+    ARCHIVE_BASE_URL,
+    EXTRACTED_PAGES,
+    INDEX_ENTRIES,
+    RESPONSES,
+    host,
+)
 
 _DOWNLOADABLE = f"(SELECT * FROM {INDEX_ENTRIES} WHERE in_domain AND status = 200 AND file_name <> '')"
 
@@ -114,3 +121,13 @@ SELECT website_id, coalesce(n_crawls, 0) AS n_crawls, captured_at AS last_seen,
          WHEN status BETWEEN 300 AND 399 THEN 'moved' ELSE 'failing' END AS liveness
 FROM websites LEFT JOIN newest USING (url)
 """
+
+UNCRAWLED_LINKED_HOSTS = rf"""
+WITH targets AS (
+    SELECT url, unnest(regexp_extract_all(decode(payload, 'ignore'), '(?i)href\s*=\s*["'']?https?://[^"''\s<>]+')) AS link
+    FROM {RESPONSES}),
+links AS (SELECT url, {host("url")} AS linking_host, {host("link")} AS host FROM targets)
+SELECT host, count(DISTINCT linking_host) AS n_linking_hosts, count(DISTINCT url) AS n_linking_pages
+FROM links ANTI JOIN {INDEX_ENTRIES} USING (host) WHERE '.' || host LIKE '%.com.au' AND host <> linking_host
+GROUP BY host
+"""

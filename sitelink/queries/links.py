@@ -60,6 +60,11 @@ def page_abn_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.by_quoted_abn(*tables(spark, data_dir, "warc_records", "abr_data"))
 
 
+def quoted_abn_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say whether the business number that a page prints confirms, contradicts or adds to its name match."""
+    return rules.quotes_against_titles(*tables(spark, data_dir, "warc_records", "abr_data"))
+
+
 def alias_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link pages that go by a trading name or a former name of a company."""
     websites, raw = tables(spark, data_dir, "websites", "register_rows")
@@ -83,6 +88,11 @@ def host_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.host_owners(*tables(spark, data_dir, "websites", "abr_data"))
 
 
+def host_inherited_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link pages with a missing or unmatched title to the company that most pages of their host bear."""
+    return ownership.inherited_links(*tables(spark, data_dir, "websites", "abr_data"))
+
+
 def official_site_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair companies and hosts one to one, strongest name evidence first."""
     return ownership.official_sites(*tables(spark, data_dir, "websites", "abr_data"))

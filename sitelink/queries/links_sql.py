@@ -1,6 +1,15 @@
 """The results of the queries in `links`, as DuckDB SQL."""
 
-from sitelink.queries.common_sql import CURRENT_REGISTER, LINKS, WANTED_RESPONSES, host, industry_key, name_key, words
+from sitelink.queries.common_sql import (
+    CURRENT_PAGES,
+    CURRENT_REGISTER,
+    LINKS,
+    WANTED_RESPONSES,
+    host,
+    industry_key,
+    name_key,
+    words,
+)
 from sitelink.queries.register_sql import REGISTER_NAME_HISTORY
 
 _PAGES = f"(SELECT *, {name_key('company_name')} AS key, {host('url')} AS host FROM websites)"
@@ -75,12 +84,21 @@ FROM (SELECT host, count(*) AS n_pages FROM {_PAGES} GROUP BY host)
 JOIN {_NAMES} ON replace(lower(key), ' ', '') = replace(split_part(regexp_replace(host, '^www\.', ''), '.', 1), '-', '')
 """
 
+_QUOTED = "replace(unnest(regexp_extract_all(body, '(?i)abn[ :]*([0-9](?: ?[0-9]){10}[0-9]*)', 1)), ' ', '')"
+_QUOTES = f"(FROM (SELECT DISTINCT record_id, url, {_QUOTED} AS abn FROM {WANTED_RESPONSES}) WHERE length(abn) = 11)"
+
 PAGE_ABN_MAPPING = f"""
-WITH quotes AS (
-    SELECT record_id, url, replace(unnest(regexp_extract_all(body, '(?i)abn[ :]*([0-9](?: ?[0-9]){{10}}[0-9]*)', 1)), ' ', '') AS abn
-    FROM {WANTED_RESPONSES})
-SELECT url, abn, count(DISTINCT record_id) AS n_captures, EXISTS (FROM abr_data WHERE abr_data.abn = quotes.abn) AS in_register
-FROM quotes WHERE length(abn) = 11 GROUP BY url, abn
+SELECT url, abn, count(*) AS n_captures, EXISTS (FROM abr_data WHERE abr_data.abn = quotes.abn) AS in_register
+FROM {_QUOTES} quotes GROUP BY url, abn
+"""
+
+QUOTED_ABN_AGREEMENT = f"""
+WITH names AS {_NAMES}
+SELECT url, company_name, abn,
+    CASE WHEN EXISTS (FROM names WHERE names.key = pages.key AND names.abn = quotes.abn) THEN 'confirms'
+         WHEN EXISTS (FROM names WHERE names.key = pages.key) THEN 'contradicts' ELSE 'adds' END AS verdict
+FROM (SELECT record_id, company_name, {name_key("company_name")} AS key FROM {CURRENT_PAGES}) pages
+JOIN {_QUOTES} quotes USING (record_id) WHERE abn IN (SELECT abn FROM abr_data)
 """
 
 NAME_AS_OF_MAPPING = f"""
@@ -116,6 +134,11 @@ FROM (SELECT host, count(DISTINCT url) AS n_pages FROM {_PAGES} WHERE host IS NO
 LEFT JOIN winners USING (host)
 """
 
+HOST_INHERITED_MAPPING = f"""
+SELECT website_id, abn, share FROM {_PAGES} JOIN ({HOST_OWNER}) USING (host)
+WHERE share >= 0.5 AND website_id NOT IN (SELECT website_id FROM {LINKS})
+"""
+
 COMPANY_SITE_CLUSTERS = f"""
 WITH RECURSIVE edges AS ({HOST_VOTES}),
 reach(origin, abn) AS (

@@ -1,14 +1,16 @@
 """Web archives as tables of records.
 
-Archives are given as a table of `file_name` and `location`, as `folders.list_files` returns it. Tasks stream
+Archives are given as a listing, as `folders.list_files` returns it. Tasks stream
 the files themselves, so no archive is ever held whole and none passes through a shuffle.
 """
 
 import io
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from sitelink.operators.rows import spread
 from sitelink.sources import warc_format
 from sitelink.sources.batches import map_rows
 from sitelink.sources.folders import file_sources, open_source
+from sitelink.sources.segments import cut_into_segments, largest_file
+
+# Crawlers close an archive at about 1 GB, which suits one task. A larger one is cut up first.
+MAX_TASK_BYTES = 2 << 30
 
 _RECORD = (
     "rec_type string, headers map<string,string>, http_status int, http_content_type string, "
@@ -30,7 +36,7 @@ _BUFFER_BYTES = 4 << 20
 _STRETCH_BYTES = 32 << 20
 
 
-def scan_archives(archives: DataFrame, url_contains: str | None = None) -> DataFrame:
+def scan_archives(archives: DataFrame, url_contains: str | None = None, max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
     """Each archive's complete records, numbered by `record_no`, followed by one closing row.
 
     The closing row has `is_end` true and the number that the next record would have had. Its `damage` says
@@ -40,7 +46,7 @@ def scan_archives(archives: DataFrame, url_contains: str | None = None) -> DataF
     A table that holds the archives' `file_bytes` may stand in for the listing. With `url_contains`, only responses whose URL holds that text are decoded and returned.
     """
     schema = f"file_name string, record_no bigint, {_RECORD}, is_end boolean, damage string"
-    return map_rows(file_sources(archives), partial(_scan_files, url_contains=url_contains), schema)
+    return map_rows(_segments(archives, max_task_bytes), partial(_scan_segments, url_contains), schema)
 
 
 def damaged_files(scanned: DataFrame) -> DataFrame:
@@ -60,19 +66,48 @@ def read_ranges(ranges: DataFrame, archives: DataFrame) -> DataFrame:
     return map_rows(in_file_order.sortWithinPartitions("location", "byte_offset"), _read_ranges, schema)
 
 
-def _scan_files(files: Iterator[tuple], url_contains: str | None) -> Iterator[tuple]:
-    for file_name, source in files:
-        record_no, damage = 1, None
+def _segments(archives: DataFrame, max_task_bytes: int) -> DataFrame:
+    whole = ("file_name", "source", "0L as start", "bigint(null) as stop", "0L as n_before")
+    if "location" not in archives.columns or largest_file(archives) <= max_task_bytes:
+        return file_sources(archives).selectExpr(*whole)
+    is_large = F.col("n_bytes") > max_task_bytes
+    pieces = cut_into_segments(archives.where(is_large), max_task_bytes // 16, _probe_members)
+    return file_sources(archives.where(~is_large)).selectExpr(*whole).union(spread(pieces, "location", "start"))
+
+
+def _probe_members(file: pa.NativeFile, first_byte: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """Try reading records from each gzip signature in a range that no earlier try has passed."""
+    content = file.read_at(end - first_byte + len(warc_format.GZIP_MAGIC) - 1, first_byte)
+    searched = 0
+    while (found := content.find(warc_format.GZIP_MAGIC, searched)) >= 0:
+        start = stop = file.seek(first_byte + found)
+        n_records = 0
+        with suppress(warc_format.Damage):
+            for n_packed, _, _ in warc_format.read_records(file):
+                stop, n_records = stop + n_packed, n_records + 1
+                if stop >= end:
+                    break
+        if n_records:
+            yield start, stop, n_records
+        searched = max(stop - first_byte, found + 1)
+
+
+def _scan_segments(url_contains: str | None, segments: Iterator[tuple]) -> Iterator[tuple]:
+    for file_name, source, start, stop, record_no in segments:
+        damage = None
         with io.BufferedReader(open_source(source), _BUFFER_BYTES) as stream:
+            position = stream.seek(start)
             try:
-                for member in warc_format.gzip_members(stream):
-                    headers, block = warc_format.split_record(member)
+                for n_packed, headers, block in warc_format.read_records(stream):
+                    position, record_no = position + n_packed, record_no + 1
                     if url_contains is None or _is_response_for(headers, url_contains):
                         yield file_name, record_no, *_decode(headers, block), False, None
-                    record_no += 1
+                    if position == stop:
+                        break
             except warc_format.Damage as error:
                 damage = str(error)
-        yield file_name, record_no, *_NO_RECORD, True, damage
+        if stop is None:
+            yield file_name, record_no + 1, *_NO_RECORD, True, damage
 
 
 def _read_ranges(ranges: Iterator[tuple]) -> Iterator[tuple]:
@@ -86,11 +121,10 @@ def _read_ranges(ranges: Iterator[tuple]) -> Iterator[tuple]:
 
 def _only_record(packed: bytes) -> tuple:
     try:
-        members = warc_format.gzip_members(io.BytesIO(packed))
-        record = warc_format.split_record(next(members, b""))
-        return _decode(*record) if next(members, None) is None else _NO_RECORD
-    except warc_format.Damage:
+        n_packed, *record = next(warc_format.read_records(io.BytesIO(packed)))
+    except (warc_format.Damage, StopIteration):
         return _NO_RECORD
+    return _decode(*record) if n_packed == len(packed) else _NO_RECORD
 
 
 def _is_response_for(headers: dict[str, str], text: str) -> bool:

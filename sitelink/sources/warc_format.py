@@ -8,6 +8,7 @@ from typing import BinaryIO
 # More than this doesn't fit a Spark row, so inflating stops here; it also defuses compression bombs.
 MAX_RECORD_BYTES = 1 << 30
 
+GZIP_MAGIC = b"\x1f\x8b\x08"
 HTTP_RECORD_TYPES = ("request", "response", "revisit")
 
 _GZIP = 16 + zlib.MAX_WBITS
@@ -22,11 +23,11 @@ class Damage(Exception):
     """The bytes at hand are not a whole WARC record."""
 
 
-def gzip_members(stream: BinaryIO) -> Iterator[bytes]:
-    """The content of each gzip member in turn; raises Damage at the first that is cut short or corrupt."""
+def read_records(stream: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Each gzip member's packed size, headers and block; raises Damage at the first that isn't a whole record."""
     pending = b""
     while pending := pending or stream.read(_READ_BYTES):
-        inflater, content = zlib.decompressobj(_GZIP), bytearray()
+        inflater, content, n_packed = zlib.decompressobj(_GZIP), bytearray(), 0
         while not inflater.eof:
             if not (pending := pending or stream.read(_READ_BYTES)):
                 raise Damage("cut_short")
@@ -36,11 +37,24 @@ def gzip_members(stream: BinaryIO) -> Iterator[bytes]:
                 raise Damage("not_gzip") from error
             if len(content) > MAX_RECORD_BYTES:
                 raise Damage("record_too_large")
+            n_packed += len(pending) - len(inflater.unused_data)
             pending = inflater.unused_data
-        yield bytes(content)
+        yield n_packed, *_split_record(bytes(content))
 
 
-def split_record(member: bytes) -> tuple[dict[str, str], bytes]:
+def split_block(rec_type: str | None, block: bytes) -> tuple[int | None, dict[str, str], bytes]:
+    """A block's HTTP status, headers and decoded body. A coding that was declared falsely is ignored."""
+    if rec_type not in HTTP_RECORD_TYPES:
+        return None, {}, block
+    first_line, headers, body = _split_message(block)
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _unchunk(body)
+    body = _inflate(body, headers.get("content-encoding", "").lower())
+    status = _STATUS_LINE.match(first_line) if rec_type != "request" else None
+    return int(status[1]) if status else None, headers, body
+
+
+def _split_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """A record's headers and its block, which is framed by Content-Length whatever it contains."""
     version, headers, rest = _split_message(member)
     declared = headers.get("content-length", "")
@@ -54,18 +68,6 @@ def split_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:length]
 
 
-def split_block(rec_type: str | None, block: bytes) -> tuple[int | None, dict[str, str], bytes]:
-    """A block's HTTP status, headers and decoded body. A coding that was declared falsely is ignored."""
-    if rec_type not in HTTP_RECORD_TYPES:
-        return None, {}, block
-    first_line, headers, body = _split_message(block)
-    if "chunked" in headers.get("transfer-encoding", "").lower():
-        body = _unchunk(body)
-    body = _inflate(body, headers.get("content-encoding", "").lower())
-    status = _STATUS_LINE.match(first_line) if rec_type != "request" else None
-    return int(status[1]) if status else None, headers, body
-
-
 def _split_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
     """The first line, the headers by lower-cased name, and whatever follows the empty line."""
     head, *rest = _EMPTY_LINE.split(message, maxsplit=1)

@@ -50,8 +50,8 @@ def make_folder(folder: str) -> None:
     filesystem.create_dir(name)
 
 
-def write_atomically(path: str, content: BinaryIO) -> int:
-    """Copy a stream to a file that appears whole or not at all, and return its size.
+def write_atomically(path: str, *contents: BinaryIO) -> int:
+    """Copy streams to a file that appears whole or not at all, and return its size.
 
     Every attempt writes under its own hidden name first, so retried and speculative tasks are harmless.
     """
@@ -62,7 +62,8 @@ def write_atomically(path: str, content: BinaryIO) -> int:
     target = filesystem.open_output_stream(draft, compression=None)
     try:
         with target:
-            shutil.copyfileobj(content, target, _COPY_BYTES)
+            for content in contents:
+                shutil.copyfileobj(content, target, _COPY_BYTES)
             n_bytes = target.tell()
         filesystem.move(draft, name)
     except BaseException:

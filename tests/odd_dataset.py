@@ -106,6 +106,7 @@ def _records(draw, pick):
     titles = ["", " ", "A <b>B</b>", "\n Caf&eacute; &amp; Co&nbsp;", "BRAVO BAKERY", "CHAIN ANT CO", "Home"]
     extras = ["", "", '<meta name="industry">', "<META CONTENT=' Mining ' NAME=industry>", "<!-- <title>Old</title> -->"]
     extras += ["<footer>abn: 51 824 753 556, ABN 700000000011, ABN:70000000002</footer>", "<h1>Home | Bravo Bakery</h1>"]
+    extras += ['<a href="HTTP://New.example.com.au:80/">A</a> <a href=https://hot.example.com.au>B</a>']
     dates = [None, "unknown", "2023-02-30T00:00:00Z", "2023-10-01T02:30:00Z", *(f"2023-08-0{n}T04:05:06Z" for n in (1, 2, 3))]
 
     def record(number, url, status, location, rec_type="response"):

@@ -79,14 +79,38 @@ def test_the_members_of_a_large_zip_are_shared_among_tasks(spark, tmp_path):
     assert_same_rows(unreadable_parts(scanned), [("large.zip", "bad.xml", "malformed_xml"), ("junk.zip", None, "unreadable_zip")])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_register_columns_follow_the_header(spark, tmp_path, multi_line):
+def test_register_columns_follow_the_header(spark, tmp_path):
     (tmp_path / "list.tsv").write_bytes(b'ABN\tA.B\tCompany Name\r\n007\t\t"A ""B"""\r\n\r\n008\tx\r\n')
-    records = read_register_files(spark, str(tmp_path), multi_line)
+    records = read_register_files(spark, str(tmp_path))
     assert records.columns == ["file_name", "ABN", "A.B", "Company Name"]
     assert_same_rows(records, [("list.tsv", "007", None, 'A "B"'), ("list.tsv", "008", "x", None)])
 
 
+@pytest.mark.parametrize("max_task_bytes", [400, 4000])
+def test_a_large_register_file_reads_the_same_in_parts(spark, tmp_path, max_task_bytes):
+    draw = random.Random(2)
+    names = ["PLAIN", '5" NAILS', '"TWO\nLINES"', '"\n"', '"A\t""\n""B\r\nC\t"', '"' + "LOOKS\tLIKE A RECORD\n" * 3 + '"']
+    lines = [f"{draw.choice(names)}\t{n}" + draw.choice(["", "\r", "\n"]) for n in range(300)]
+    (tmp_path / "large%.tsv").write_bytes("\n".join(["Company Name\tABN", *lines]).encode())
+    (tmp_path / "small.tsv").write_bytes(b"Company Name\tABN\nSMALL\t1")
+    in_parts = read_register_files(spark, str(tmp_path), max_task_bytes)
+    assert len(in_parts.inputFiles()) > 20_000 / max_task_bytes
+    assert_same_rows(in_parts, tuples(read_register_files(spark, str(tmp_path))))
+
+
+def test_a_large_archive_reads_the_same_in_segments(spark, tmp_path):
+    records = [files.capture(f"https://{n}.com.au/", str(n)) for n in range(60)]
+    # A record that stores a whole archive uncompressed looks like a run of records from the middle.
+    nested = files.warc_record("resource", None, b"".join(records[:9]))
+    records[20] = gzip.compress(gzip.decompress(nested), compresslevel=0)
+    for name, content in {"sound": records, "broken": [*records[:40], b"junk", *records], "small": records[:2]}.items():
+        (tmp_path / name).write_bytes(b"".join(content))
+    archives = list_files(spark, str(tmp_path))
+    in_segments, whole = (scan_archives(archives, max_task_bytes=n).drop("headers") for n in (8000, 10**6))
+    assert_same_rows(in_segments, tuples(whole))
+    assert len({task for name, task in tuples(in_segments.selectExpr("file_name", "spark_partition_id()")) if name == "sound"}) > 4
+
+
 def test_a_failed_write_leaves_no_file(tmp_path):
     class Failing(io.BytesIO):
         def read(self, _):
