@@ -37,11 +37,6 @@ def stored_length(text: Column | str) -> Column:
     return F.length(F.rtrim(text))
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct three-character substrings of a text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1))
-
-
 def short_id(text: Column) -> Column:
     """A stand-in of bounded width for text of any length: the text itself if short, else its SHA-256."""
     return F.when(F.length(text) < _DIGEST_CHARS, text).otherwise(F.sha2(text, 256))

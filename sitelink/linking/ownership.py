@@ -17,6 +17,7 @@ from sitelink.operators.components import connected_components
 from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.rows import first_per_key, union_all
 from sitelink.operators.scratch import materialize
+from sitelink.operators.sizing import gathered
 
 
 def company_cohorts(websites: DataFrame, register: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def site_clusters(websites: DataFrame, register: DataFrame) -> DataFrame:
         side.select(F.concat(F.lit(f"{kind}:"), kind).alias("src"), F.concat(F.lit("name:"), "company_name").alias("dst"))
         for side, kind in ((shown, "host"), (holders, "abn"))
     )
-    members = connected_components(edges.hint("rebalance", "dst")).selectExpr(
+    members = connected_components(gathered(edges, "dst")).selectExpr(
         "substring_index(node, ':', 1) as node_kind", "substr(node, instr(node, ':') + 1) as node", "component"
     )
     members = members.where("node_kind != 'name'")

@@ -17,6 +17,7 @@ from sitelink.operators.joins import lookup
 from sitelink.operators.rows import top_per_key, union_all
 from sitelink.operators.scratch import materialize
 from sitelink.operators.sequences import running_totals
+from sitelink.session import concurrently
 
 # The largest contest that one task may play out in order.
 MAX_LOCAL_BIDS = 50_000
@@ -31,8 +32,10 @@ def greedy_assignment(bids: DataFrame, seats: DataFrame, max_local_bids: int = M
     checked, small size are played out inside tasks. In larger ones, all bids whose fate is already certain
     are decided at once, which breaks them up for the next pass.
     """
-    seats = materialize(running_totals(seats, ["pool"], ["seat"], {"place": F.lit(1)}))
-    bids = bids.withColumn("won", F.lit(False))
+    seats, bids = concurrently(
+        lambda: materialize(running_totals(seats, ["pool"], ["seat"], {"place": F.lit(1)})),
+        lambda: materialize(bids.withColumn("won", F.lit(False))),
+    )
     matches = []
     while True:
         queues = materialize(_queue_up(bids, seats))
@@ -43,14 +46,20 @@ def greedy_assignment(bids: DataFrame, seats: DataFrame, max_local_bids: int = M
         large = contests.where(is_open & ~is_small)
         if large.isEmpty():
             return union_all(matches)
-        bids = _decide_certain(large, seats)
+        bids = _decide_certain(large)
 
 
 def _queue_up(bids: DataFrame, seats: DataFrame) -> DataFrame:
-    """Add each bid's `place` in its pool's queue and the `seat` it gets if all bids ahead of it win."""
+    """Add each bid's `place` in its pool's queue and the range of seats that it could get.
+
+    That is `best_seat` if no undecided bid ahead of it wins, and `seat` if all do. A bid without even a best
+    seat is dropped.
+    """
     amounts = {"place": F.lit(1), "n_won": F.col("won").cast("int")}
     queued = running_totals(bids, ["pool"], [F.desc("weight"), "bidder"], amounts)
-    return queued.join(seats, ["pool", "place"], "left")
+    queued = queued.withColumn("best_place", F.expr("n_won + int(not won)"))
+    best_seats = seats.selectExpr("pool", "place as best_place", "seat as best_seat")
+    return lookup(queued, best_seats, ["pool", "best_place"], "inner").join(seats, ["pool", "place"], "left")
 
 
 def _with_contest(queues: DataFrame) -> DataFrame:
@@ -85,14 +94,9 @@ def _play_out(contests: DataFrame, max_local_bids: int) -> DataFrame:
     return packed.groupBy("group").applyInPandas(play, contests.select("bidder", "seat", "weight").schema)
 
 
-def _decide_certain(queues: DataFrame, seats: DataFrame) -> DataFrame:
-    """Mark the bids that must win, and drop those that can't.
-
-    A bid's seat lies between `best_seat`, if no undecided bid ahead of it wins, and `seat`, if all do. It
-    can't win without a best seat. It must win if even its worst seat beats the bidder's next option.
-    """
-    best_seats = seats.selectExpr("pool", "place - 1 as n_won", "seat as best_seat")
-    live = materialize(lookup(queues.where("not won"), best_seats, ["pool", "n_won"], "inner"))
+def _decide_certain(queues: DataFrame) -> DataFrame:
+    """Mark the bids whose worst seat still beats their bidder's next option, and drop those bidders' others."""
+    live = queues.where("not won")
     option = F.struct("pool", "weight", "seat", "best_seat")
     choices = (
         top_per_key(live, ["bidder"], [F.desc("weight"), "best_seat"], 2, "choice")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitelink.operators.joins import lookup
 from sitelink.operators.rows import spread, union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, materialize_all
 
 Splitter = Callable[[DataFrame], DataFrame]
 
@@ -24,7 +24,7 @@ MAX_BLOCK_ROWS = 100_000
 def blocked_pairs(
     left: DataFrame, right: DataFrame, split_left: Splitter, split_right: Splitter, pairs_per_row: int
 ) -> DataFrame:
-    """The `item` values of rows that end up in one block, as `left` and `right`; a pair may repeat.
+    """The `item` structs of rows that end up in one block, as `left` and `right`; a pair may repeat.
 
     All rows start in one `block`. A splitter turns each row into its rows in finer blocks and says in
     `is_final` whether such a block is beyond splitting, which means that its rows are truly alike. A block
@@ -37,10 +37,10 @@ def blocked_pairs(
         left, right = split_left(left), split_right(right)
         crowded = materialize(_crowded_blocks(left, right, pairs_per_row))
         if crowded.isEmpty():
-            return _side([*lefts, left], "left").join(_side([*rights, right], "right"), "block").drop("block")
+            return _pair_up(left=[*lefts, left], right=[*rights, right])
         lefts.append(lookup(left, crowded, "block", "left_anti"))
         rights.append(lookup(right, crowded, "block", "left_anti"))
-        left, right = (materialize(lookup(side, crowded, "block", "left_semi")) for side in (left, right))
+        left, right = materialize_all(*(lookup(side, crowded, "block", "left_semi") for side in (left, right)))
 
 
 def _crowded_blocks(left: DataFrame, right: DataFrame, pairs_per_row: int) -> DataFrame:
@@ -54,7 +54,13 @@ def _crowded_blocks(left: DataFrame, right: DataFrame, pairs_per_row: int) -> Da
     return members.groupBy("block").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("block")
 
 
-def _side(levels: list[DataFrame], name: str) -> DataFrame:
-    rows = union_all(level.select("block", F.col("item").alias(name)) for level in levels)
-    # Size estimates overlook the rows that splitting adds, so Spark must not choose to broadcast them.
-    return spread(rows, "block").hint("merge")
+def _pair_up(**sides: list[DataFrame]) -> DataFrame:
+    """Join on flat columns, where a filter on the pairs runs several times faster than on nested ones."""
+    tables, items = [], []
+    for name, levels in sides.items():
+        rows = union_all(level.select("block", "item.*") for level in levels)
+        flat = {field: f"{name}_{field}" for field in rows.columns[1:]}
+        # Size estimates overlook the rows that splitting adds, so Spark must not choose to broadcast them.
+        tables.append(spread(rows.withColumnsRenamed(flat), "block").hint("merge"))
+        items.append(F.struct(*(F.col(column).alias(field) for field, column in flat.items())).alias(name))
+    return tables[0].join(tables[1], "block").select(*items)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitelink.operators.blocking import blocked_pairs
 from sitelink.operators.rows import spread
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize_all
 
 PAIRS_PER_ROW = 64
 
@@ -20,10 +20,6 @@ def edit_distance_join(
 ) -> DataFrame:
     """All pairs (`left`, `right`, `distance`) within `max_edits`, from two one-column tables of texts."""
 
-    def texts(side: DataFrame) -> DataFrame:
-        distinct = side.toDF("item").dropna().distinct()
-        return materialize(spread(distinct, F.xxhash64("item"))).withColumn("rest", F.col("item"))
-
     def split_left(rows: DataFrame) -> DataFrame:
         # With i pieces before the surviving one, at most i edits precede it and the others follow it.
         piece_no, surplus = F.col("piece_no"), F.col("surplus")
@@ -35,15 +31,15 @@ def edit_distance_join(
     def split_right(rows: DataFrame) -> DataFrame:
         return _cut(rows.withColumn("piece_no", _each(0, max_edits)).withColumn("shift", F.lit(0)), max_edits)
 
+    distinct = (spread(side.toDF("text").dropna().distinct(), F.xxhash64("text")) for side in (left, right))
+    left, right = (side.selectExpr("struct(text) as item", "text as rest") for side in materialize_all(*distinct))
+
     # `surplus` is how much longer a text is than the right-hand texts that it is looking for.
-    pairs = blocked_pairs(
-        texts(left).withColumn("surplus", _each(-max_edits, max_edits)),
-        texts(right).withColumn("surplus", F.lit(0)),
-        split_left,
-        split_right,
-        pairs_per_row,
+    left, right = left.withColumn("surplus", _each(-max_edits, max_edits)), right.withColumn("surplus", F.lit(0))
+    pairs = blocked_pairs(left, right, split_left, split_right, pairs_per_row)
+    measured = pairs.selectExpr(
+        "left.text as left", "right.text as right", f"levenshtein(left.text, right.text, {max_edits}) as distance"
     )
-    measured = pairs.withColumn("distance", F.levenshtein("left", "right", max_edits))
     return measured.where("distance >= 0").distinct()
 
 

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.functions.text import trigrams
 from sitelink.operators.blocking import blocked_pairs
 from sitelink.operators.rows import computed_once, spread
 from sitelink.operators.scratch import materialize
@@ -31,13 +30,13 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int
     """Once each, the pairs (`left`, `right`, `similarity`) of a one-column table's distinct texts."""
     distinct = texts.toDF("text").where("length(text) >= 3").distinct()
     distinct = materialize(spread(distinct, F.xxhash64("text")))
-    counts = distinct.select(F.explode(trigrams("text"))).groupBy("col").count()
+    places = distinct.selectExpr("text", "explode(sequence(1, length(text) - 2)) as place")
+    counts = places.groupBy(F.expr("substr(text, place, 3)")).count()
     commonest = counts.orderBy(F.desc("count")).limit(RANKED_TRIGRAMS).toArrow().to_pydict()
     frequencies = dict(zip(*commonest.values()))
 
     def describe(batch: pa.Array) -> pa.Array:
-        kind = pa.struct([("rest", pa.string()), ("bits", pa.int64()), ("more_bits", pa.int64())])
-        return pa.array([_trigram_set(text, frequencies) for text in batch.to_pylist()], kind)
+        return _trigram_sets(batch.to_pylist(), frequencies)
 
     described = F.arrow_udf(describe, "rest string, bits bigint, more_bits bigint")("text")
     sets = materialize(distinct.select("text", described.alias("set")).select("text", "set.*"))
@@ -53,7 +52,8 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int
     n_unshared = F.expr("greatest(bit_count(left.bits ^ right.bits), bit_count(left.more_bits ^ right.more_bits))")
     plausible = pairs.where(n_unshared <= n_in_either * ((1 - threshold) / (1 + threshold) + _ROUNDING))
 
-    n_shared = F.size(F.filter(trigrams("right.text"), F.col("left.text").contains))
+    is_unshared = "not contains(left.text, substr(right.text, i, 3)) and instr(right.text, substr(right.text, i, 3)) = i"
+    n_shared = F.expr(f"right.size - size(filter(sequence(1, length(right.text) - 2), i -> {is_unshared}))")
     measured = computed_once(plausible.where("left > right").distinct(), n_shared=n_shared).select(
         F.col("left.text").alias("left"),
         F.col("right.text").alias("right"),
@@ -62,12 +62,16 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int
     return measured.where(F.col("similarity") >= threshold)
 
 
-def _trigram_set(text: str, frequencies: Mapping[str, int]) -> tuple[str, int, int]:
-    """A text's distinct trigrams run together, rarest first, and their two bitmaps."""
-    ranked = sorted({(frequencies.get(gram := text[at : at + 3], 0), gram) for at in range(len(text) - 2)})
-    hashes = [zlib.crc32(gram.encode()) for _, gram in ranked]
-    bits, more_bits = (sum({1 << code % modulus for code in hashes}) for modulus in (63, 61))
-    return "".join(gram for _, gram in ranked), bits, more_bits
+def _trigram_sets(texts: list[str], frequencies: Mapping[str, int]) -> pa.StructArray:
+    """Each text's distinct trigrams run together, rarest first, and their two bitmaps."""
+    sets = [{text[place : place + 3] for place in range(len(text) - 2)} for text in texts]
+    ranked = sorted((frequencies.get(gram, 0), gram) for gram in set().union(*sets))
+    rank = {gram: position for position, (_, gram) in enumerate(ranked)}
+    fields = {"rest": pa.array(["".join(sorted(grams, key=rank.get)) for grams in sets], pa.string())}
+    for name, n_bits in (("bits", 63), ("more_bits", 61)):
+        bit = {gram: 1 << zlib.crc32(gram.encode()) % n_bits for gram in rank}
+        fields[name] = pa.array([sum(set(map(bit.get, grams))) for grams in sets], pa.int64())
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _split(rows: DataFrame) -> DataFrame:

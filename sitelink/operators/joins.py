@@ -20,6 +20,9 @@ from sitelink.session import shuffle_partitions
 # Cells are hashed to tasks, so several small ones per task even out better than one large one.
 _CELLS_PER_TASK = 8
 
+# Rows that take up this little of the broadcast threshold can't overload a task, however they are keyed.
+_NEGLIGIBLE_SHARE = 0.25
+
 _Grids = dict[int, tuple[int, int]]
 
 
@@ -29,10 +32,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or fits_broadcast(rows):
+    if fits_broadcast(table) or fits_broadcast(rows, _NEGLIGIBLE_SHARE):
         return rows.join(table, keys, how)
     rows = rereadable(rows)
-    if fits_broadcast(rows):
+    if fits_broadcast(rows, _NEGLIGIBLE_SHARE):
         return rows.join(table, keys, how)
     hot, task_share = hot_keys(key_loads(rows, keys))
     grids = {key[KEY_HASH]: _grid(key.work, 1, key.work / task_share) for key in hot}

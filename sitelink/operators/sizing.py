@@ -25,10 +25,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate lies within spark.sql.autoBroadcastJoinThreshold."""
+def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's size estimate lies within that share of spark.sql.autoBroadcastJoinThreshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit * share
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
@@ -57,3 +57,11 @@ def hot_keys(loads: DataFrame) -> tuple[list[Row], float]:
 def key_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number of rows per key, in the form that `hot_keys` takes."""
     return rows.groupBy(key_hash(keys).alias(KEY_HASH)).agg(F.count("*").alias("work"))
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each ordinary key into one task, while those of a hot key are dealt out to all."""
+    rows = rereadable(rows)
+    hot, _ = hot_keys(key_loads(rows, [key]))
+    is_hot = key_hash([key]).isin([load[KEY_HASH] for load in hot])
+    return rows.withColumn("_salt", F.when(is_hot, F.hash("*"))).hint("rebalance", key, "_salt").drop("_salt")

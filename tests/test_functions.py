@@ -57,7 +57,6 @@ CASES = {
     },
     text.stripped: {"　\xa0 a  b\n\x1f": "a  b", "​a": "​a"},
     text.stored_length: {" é🌏  ": 3, "a\t": 2},
-    text.trigrams: {"ABAB A": ["ABA", "BAB", "AB ", "B A"], "𐐀𐐁𐐂𐐃": ["𐐀𐐁𐐂", "𐐁𐐂𐐃"], "AB": []},
 }
 
 
