@@ -17,9 +17,8 @@ from sitelink.schemas import TABLES
 from sitelink.session import build_session
 from sitelink.sources.archive_stores import RemoteArchives
 from sitelink.sources.crawl_index import DOMAIN, read_index_lines
-from sitelink.sources.folders import list_files, replace_parquet
+from sitelink.sources.folders import list_files, refuse_overlap, replace_parquet
 from sitelink.sources.warehouse import Warehouse
-from sitelink.storage import refuse_overlap
 from sitelink.streaming.crawl import maintain_websites
 from sitelink.streaming.inbox import arriving_files
 from sitelink.streaming.runner import StreamTarget
@@ -115,7 +114,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on a dataset."""
     query = all_queries()[options.name]
     if options.output:
-        refuse_overlap(options.output, [table_path(options.data, name) for name in TABLES])
+        refuse_overlap(spark, options.output, [table_path(options.data, name) for name in TABLES])
         replace_parquet(query(spark, options.data), options.output)
     else:
         query(spark, options.data).show(truncate=False)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitelink.functions.urls import flat_name, last_segment, url_under
 from sitelink.operators.rows import first_per_key, top_per_key, union_all
 from sitelink.operators.scratch import materialize
+from sitelink.session import qualified
 from sitelink.sources.archive_stores import ArchiveStore
 from sitelink.sources.crawl_index import DOMAIN, domain_entries
 
@@ -46,8 +47,8 @@ def fetch_manifest(
     A failed copy is a row with an `error` and doesn't stop the others. An archive that is both indexed and
     local is listed under both origins.
     """
-    listed = entries.groupBy("file_name").agg(F.count("*").alias("n_entries"))
-    listed = materialize(listed.withColumn("location", url_under(folder, layout("file_name"))))
+    location = url_under(qualified(entries.sparkSession, folder), layout("file_name"))
+    listed = materialize(entries.groupBy("file_name").agg(F.count("*").alias("n_entries"), location.alias("location")))
     fetched = listed.join(store.copy(listed).drop("location"), "file_name")
     parts = [fetched.withColumns({"origin": F.lit("index"), "url": url_under(store.base_url, "file_name")})]
     if local is not None:

@@ -80,7 +80,9 @@ def predict_industries(examples: HostExamples, model: DataFrame) -> DataFrame:
     standings = [F.lit(None).cast("struct<rank: bigint, industry: string>")] * 2
     for row in largest:
         n_others = row.n_hosts - F.col("label").eqNullSafe(row.industry).cast("bigint")
-        standings.append(F.when(n_others > 0, F.struct((-n_others).alias("rank"), F.lit(row.industry).alias("industry"))))
+        standings.append(
+            F.when(n_others > 0, F.struct((-n_others).alias("rank"), F.lit(row.industry).alias("industry")))
+        )
     predicted = F.coalesce("industry", F.least(*standings)["industry"])
     return examples.labels.join(elected, "host", "left").select("host", "label", predicted.alias("predicted"))
 

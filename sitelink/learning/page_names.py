@@ -76,7 +76,9 @@ def find_page_names(records: DataFrame, register: DataFrame, min_score: float =
     generic = materialize(generic.where("not is_registered"))
 
     described = with_presence(phrases, generic, "key", "is_generic").withColumn("host_label", host_label("host"))
-    described = with_presence(with_presence(described, owners, "title", "has_owner"), owners, ["title", "key"], "is_owner")
+    described = with_presence(
+        with_presence(described, owners, "title", "has_owner"), owners, ["title", "key"], "is_owner"
+    )
     examples = materialize(
         described.select(
             "record_id",

@@ -98,7 +98,9 @@ def score_quality(scored: DataFrame) -> DataFrame:
 
 
 def _log_odds(model: LogisticRegressionModel) -> Column:
-    terms = (f"{weight!r}D * getbit(pattern, {bit})" for bit, weight in enumerate(model.coefficients.toArray().tolist()))
+    terms = (
+        f"{weight!r}D * getbit(pattern, {bit})" for bit, weight in enumerate(model.coefficients.toArray().tolist())
+    )
     return F.expr(" + ".join(terms)) + model.intercept
 
 

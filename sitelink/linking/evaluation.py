@@ -1,5 +1,7 @@
 """Measuring the matching rules: hand reviews, samples to review, and cheap estimates."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,27 +56,25 @@ def rule_accuracy(reviews: DataFrame, websites: DataFrame, register: DataFrame)
         "fuzzy_name_mapping": lambda: by_closest_name(pages, register),
         "tiered_mapping": lambda: strongest_links(pages, register),
     }
-    predicted = union_all(
-        links.select(*PAIR, F.lit(method).alias("method")) for method, links in zip(rules, concurrently(*rules.values()))
+    return confusion_counts(dict(zip(rules, concurrently(*rules.values()))), truth)
+
+
+def confusion_counts(predictions: Mapping[str, DataFrame], truth: DataFrame) -> DataFrame:
+    """One row per named set of distinct links, judged against pairs with a `label`; other pairs don't count."""
+    predicted = union_all(links.select(*PAIR, F.lit(method).alias("method")) for method, links in predictions.items())
+    hits = predicted.join(truth, PAIR).groupBy("method").agg(
+        F.expr("count_if(label) as true_pos"), F.expr("count_if(not label) as false_pos")
     )
-    outcomes = union_all([predicted.join(truth, PAIR), truth])
-    label, is_any = F.col("label"), F.col("method").isNull()
-    counts = []
-    for method in rules:
-        true_pos, false_pos = (F.count_if((F.col("method") == method) & side) for side in (label, ~label))
-        counts.append(
-            F.struct(
-                F.lit(method).alias("method"),
-                true_pos.alias("true_pos"),
-                false_pos.alias("false_pos"),
-                (F.count_if(is_any & label) - true_pos).alias("false_neg"),
-                (F.count_if(is_any & ~label) - false_pos).alias("true_neg"),
-            )
-        )
-    return outcomes.agg(F.array(*counts).alias("rules")).select(F.inline("rules")).selectExpr(
-        "*",
+    totals = truth.selectExpr("count_if(label) as n_true", "count_if(not label) as n_false")
+    methods = totals.withColumn("method", F.explode(F.lit(list(predictions))))
+    return methods.join(hits, "method", "left").fillna(0).selectExpr(
+        "method",
+        "true_pos",
+        "false_pos",
+        "n_true - true_pos as false_neg",
+        "n_false - false_pos as true_neg",
         "try_divide(true_pos, true_pos + false_pos) as precision_rate",
-        "try_divide(true_pos, true_pos + false_neg) as recall_rate",
+        "try_divide(true_pos, n_true) as recall_rate",
     )
 
 
@@ -95,7 +95,7 @@ def estimated_match_rate(records: DataFrame, register: DataFrame, n_sampled: int
     """Per crawl, the exact number of wanted pages and an estimate of the share that match a company.
 
     All pages are counted, from their headers alone. About `n_sampled` per crawl are then extracted, chosen by
-    a hash of their id, so the estimate is repeatable and its cost doesn't grow with the crawl.
+    a hash of their id, so the estimate is repeatable and only these are parsed, however large the crawl is.
     """
     wanted = wanted_responses(records)
     sizes = materialize(wanted.groupBy("crawl").agg(F.count_distinct("record_id").alias("n_pages")))

@@ -1,6 +1,6 @@
 """Telling company sites from directories, parked domains and hosts that only serve errors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.crawl.pages import extract_pages
@@ -41,14 +41,10 @@ def host_kinds(records: DataFrame, websites: DataFrame, register: DataFrame) ->
 
     is_parked = F.concat(F.lit(" "), "key", F.lit(" ")).rlike(f" (?:{'|'.join(PARKING_PHRASES)}) ")
     is_titled = F.expr("outcome = 'content' and key is not null")
-
-    def n_pages(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     hosts = pages.groupBy("host").agg(
         F.sum("count").alias("n_pages"),
-        F.try_divide(n_pages(F.expr("outcome = 'error'")), n_pages(F.expr("outcome != 'redirect'"))).alias("error_share"),
-        F.try_divide(n_pages(is_titled & is_parked), n_pages(is_titled)).alias("parked_share"),
+        _share(F.col("outcome") == "error", among=F.col("outcome") != "redirect").alias("error_share"),
+        _share(is_parked, among=is_titled).alias("parked_share"),
     )
     kind = (
         F.when(F.col("n_companies") >= MIN_DIRECTORY_COMPANIES, "directory")
@@ -66,6 +62,10 @@ def company_pages(websites: DataFrame, kinds: DataFrame) -> DataFrame:
     return lookup(websites.withColumn("host", host_of("url")), flagged, "host", "left_anti").drop("host")
 
 
+def _share(condition: Column, among: Column) -> Column:
+    return F.sum(F.when(among & condition, F.col("count"))) / F.sum(F.when(among, F.col("count")))
+
+
 def _pages_by_outcome(captures: DataFrame, stored: DataFrame) -> DataFrame:
     """Count pages by host, title and outcome. A stored page has no status; it takes its title's usual one."""
     outcome = "case when http_status >= 400 then 'error' when http_status >= 300 then 'redirect' else 'content' end"

@@ -45,7 +45,9 @@ def host_owners(websites: DataFrame, register: DataFrame) -> DataFrame:
 def inherited_links(websites: DataFrame, register: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Pages without a link of their own, with the owner of their host if it has `min_share` of the URLs."""
     owners = host_owners(websites, register).where(F.col("abn").isNotNull() & (F.col("share") >= min_share))
-    pages = lookup(hosted_pages(websites.select("website_id", "url", "company_name")), materialize(owners), "host", "inner")
+    pages = lookup(
+        hosted_pages(websites.select("website_id", "url", "company_name")), materialize(owners), "host", "inner"
+    )
     return with_link_count(pages, register).where("n_links = 0").select("website_id", "abn", "share")
 
 
@@ -85,7 +87,9 @@ def site_clusters(websites: DataFrame, register: DataFrame) -> DataFrame:
     shown = hosted_pages(websites).select("host", "company_name").distinct()
     shown = lookup(shown, holders.select("company_name").distinct(), "company_name", "left_semi")
     edges = union_all(
-        side.select(F.concat(F.lit(f"{kind}:"), kind).alias("src"), F.concat(F.lit("name:"), "company_name").alias("dst"))
+        side.select(
+            F.concat(F.lit(f"{kind}:"), kind).alias("src"), F.concat(F.lit("name:"), "company_name").alias("dst")
+        )
         for side, kind in ((shown, "host"), (holders, "abn"))
     )
     members = connected_components(gathered(edges, "dst")).selectExpr(

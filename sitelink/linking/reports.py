@@ -55,8 +55,12 @@ def industries_by_location(websites: DataFrame, register: DataFrame, addresses:
     pages = websites.groupBy("company_name", industry_key("industry").alias("industry")).count()
     linked, cell = fanout_join(pages, companies, "company_name"), [*place, "industry"]
     # A cohort counts once however many of its names are in a cell, and a name once however many cohorts.
-    tallies = [linked.select(*cell, *unit).distinct() for unit in (("cohort", "n_companies"), ("company_name", "count"))]
-    return union_all(tallies).groupBy(*cell).agg(F.sum("n_companies").alias("n_companies"), F.sum("count").alias("n_pages"))
+    tallies = [
+        linked.select(*cell, *unit).distinct() for unit in (("cohort", "n_companies"), ("company_name", "count"))
+    ]
+    return union_all(tallies).groupBy(*cell).agg(
+        F.sum("n_companies").alias("n_companies"), F.sum("count").alias("n_pages")
+    )
 
 
 def deregistered_online(current_pages: DataFrame, register: DataFrame) -> DataFrame:

@@ -28,12 +28,8 @@ def tier_offers(websites: DataFrame, register: DataFrame) -> DataFrame:
     titles, names = materialize_all(with_key(pages.select("company_name").distinct()).dropna(), keyed_names(register))
     contained = materialize(longest_contained_keys(titles, names))
 
-    # Most of the register is on no page, so its rows are first narrowed to the forms that some page shows.
     shown = union_all([_forms(titles, "company_name", "key"), _forms(contained, "key"), _forms(pages, "label")])
-    held = _forms(names.withColumn("label", key_label("key")), "company_name", "key", "label", keep=["abn"])
-    held = lookup(held, shown.distinct(), ["form", "text"], "left_semi").distinct()
-    held = with_presence(held, register.where(F.col("business_status") == ACTIVE_STATUS), "abn", "is_active")
-    held = materialize(held.withColumn("preference", F.expr("struct(not is_active as is_inactive, abn)")))
+    held = materialize(_holders_of(shown, names, register))
     by_form, by_containment = materialize_all(
         held.groupBy("form", "text").agg(_offer(F.count("*"), "offer")), _contained_offers(contained, held)
     )
@@ -41,10 +37,11 @@ def tier_offers(websites: DataFrame, register: DataFrame) -> DataFrame:
     def offers(form: str, tier: str) -> DataFrame:
         return by_form.where(F.col("form") == form).select(F.col("text").alias(form), F.col("offer").alias(tier))
 
-    by_title = titles.withColumn("title", short_id(F.col("key"))).join(offers("company_name", "exact"), "company_name", "left")
-    by_title = lookup(lookup(by_title, offers("key", "normalized"), "key"), by_containment, "title").drop("key", "title")
+    by_title = titles.join(offers("company_name", "exact"), "company_name", "left")
+    by_title = lookup(by_title, offers("key", "normalized"), "key")
+    by_title = lookup(by_title.withColumn("title", short_id(F.col("key"))), by_containment, "title")
     by_host = lookup(pages, offers("label", "host"), "label")
-    return lookup(by_host, materialize(by_title), "company_name").select("website_id", *TIERS)
+    return lookup(by_host, materialize(by_title.drop("key", "title")), "company_name").select("website_id", *TIERS)
 
 
 def strongest_links(websites: DataFrame, register: DataFrame) -> DataFrame:
@@ -68,6 +65,14 @@ def _forms(rows: DataFrame, *forms: str, keep: Sequence[str] = ()) -> DataFrame:
     return rows.unpivot(list(keep), list(forms), "form", "text")
 
 
+def _holders_of(shown: DataFrame, names: DataFrame, register: DataFrame) -> DataFrame:
+    """The companies behind each form of a name that some page shows, with their order of `preference`."""
+    held = _forms(names.withColumn("label", key_label("key")), "company_name", "key", "label", keep=["abn"])
+    held = lookup(held, shown.distinct(), ["form", "text"], "left_semi").distinct()
+    held = with_presence(held, register.where(F.col("business_status") == ACTIVE_STATUS), "abn", "is_active")
+    return held.withColumn("preference", F.expr("struct(not is_active as is_inactive, abn)"))
+
+
 def _contained_offers(contained: DataFrame, held: DataFrame) -> DataFrame:
     """A title may hold several names of one company, so its companies are counted by cohort."""
     holders = held.where("form = 'key'").selectExpr("text as key", "abn", "preference")

@@ -6,7 +6,8 @@ bids name the pool, so a thousand bidders on a thousand like seats are a thousan
 pool hands out its seats in ascending order.
 """
 
-from collections import Counter
+from collections import defaultdict
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from sitelink.session import concurrently
 # The largest contest that one task may play out in order.
 MAX_LOCAL_BIDS = 50_000
 
-_QUEUE = ("bidder", "pool", "weight", "won", "place", "seat")
+_QUEUE = ("bidder", "pool", "weight", "place", "seat")
 
 
 def greedy_assignment(bids: DataFrame, seats: DataFrame, max_local_bids: int = MAX_LOCAL_BIDS) -> DataFrame:
@@ -63,6 +64,7 @@ def _queue_up(bids: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def _with_contest(queues: DataFrame) -> DataFrame:
+    """Add each bid's connected `component`, how many bids that has, and whether any of them is undecided."""
     bids = queues.withColumn("node", F.concat(F.lit("p"), "pool"))
     edges = bids.select(F.concat(F.lit("b"), "bidder").alias("src"), F.col("node").alias("dst"))
     labelled = lookup(bids, connected_components(edges), "node", "inner")
@@ -74,24 +76,23 @@ def _with_contest(queues: DataFrame) -> DataFrame:
 
 def _play_out(contests: DataFrame, max_local_bids: int) -> DataFrame:
     """Pack small contests into groups of bounded size and run the greedy rule on each group."""
-
-    def play(queue: pd.DataFrame) -> pd.DataFrame:
-        seat_at = {(bid.pool, bid.place): bid.seat for bid in queue.dropna(subset="seat").itertuples()}
-        n_given, matched = Counter(), {}
-        options = {}
-        for bid in queue.itertuples():
-            options.setdefault((-bid.weight, bid.bidder), []).append(bid.pool)
-        for (negative_weight, bidder), pools in sorted(options.items()):
-            offers = [(seat_at[at], pool) for pool in pools if (at := (pool, n_given[pool] + 1)) in seat_at]
-            if offers and bidder not in matched:
-                seat, pool = min(offers)
-                n_given[pool] += 1
-                matched[bidder] = (bidder, seat, -negative_weight)
-        return pd.DataFrame(list(matched.values()), columns=["bidder", "seat", "weight"])
-
     n_groups = contests.sparkSession.sparkContext.defaultParallelism + contests.count() // max_local_bids
     packed = contests.select(*_QUEUE, F.pmod(F.xxhash64("component"), F.lit(n_groups)).alias("group"))
-    return packed.groupBy("group").applyInPandas(play, contests.select("bidder", "seat", "weight").schema)
+    return packed.groupBy("group").applyInPandas(_match_in_order, contests.select("bidder", "seat", "weight").schema)
+
+
+def _match_in_order(queues: pd.DataFrame) -> pd.DataFrame:
+    seat_at = {(bid.pool, bid.place): bid.seat for bid in queues.dropna(subset="seat").itertuples()}
+    in_order = queues.sort_values(["weight", "bidder"], ascending=[False, True]).itertuples()
+    next_place, matches = defaultdict(lambda: 1), {}
+    for (weight, bidder), bids in groupby(in_order, key=lambda bid: (bid.weight, bid.bidder)):
+        places = [(bid.pool, next_place[bid.pool]) for bid in bids]
+        free = [place for place in places if place in seat_at]
+        if free and bidder not in matches:
+            pool, place = min(free, key=seat_at.get)
+            matches[bidder] = (bidder, seat_at[pool, place], weight)
+            next_place[pool] += 1
+    return pd.DataFrame(list(matches.values()), columns=["bidder", "seat", "weight"])
 
 
 def _decide_certain(queues: DataFrame) -> DataFrame:

@@ -34,23 +34,26 @@ def cosine_join(
     holds one `weight` per `word`; any other word has the default weight.
     """
     texts = left.toDF("text").selectExpr("text", "true as is_left").union(right.selectExpr("*", "false")).distinct()
-    words = texts.select("is_left", short_id(F.col("text")).alias("id"), "text")
-    words = words.select("is_left", "id", F.explode(F.split("text", " ")).alias("word"))
-    weighted = lookup(words, weights, "word").fillna(default_weight, ["weight"])
+    words = texts.withColumn("id", short_id(F.col("text"))).withColumn("word", F.explode(F.split("text", " ")))
+    weighted = lookup(words.drop("text"), weights, "word").fillna(default_weight, ["weight"])
     # A list holds the words of one text, so it is as bounded as a row.
     ranked = F.sort_array(F.collect_list(F.struct(F.pow("weight", 2).alias("square"), "word")), asc=False)
     vectors = materialize(spread(weighted, "id").groupBy("is_left", "id").agg(ranked.alias("words")))
 
     # The cosine is at most the norm that the shared words have in either unit vector.
     slack = _squared_norm(F.col("words")) * (1 - threshold**2 + _ROUNDING)
-    rows = vectors.select("is_left", F.struct("id", "words").alias("item"), F.lit(0).alias("next"), slack.alias("slack"))
-    pairs = blocked_pairs(rows.where("is_left"), rows.where("not is_left"), _split, _split, pairs_per_row)
+    rows = vectors.withColumns({"item": F.struct("id"), "next": F.lit(0), "slack": slack})
+    sides = {"left": rows.where("is_left"), "right": rows.where("not is_left")}
+    pairs = blocked_pairs(*sides.values(), _split, _split, pairs_per_row)
+    pairs = materialize(pairs.selectExpr("left.id as left", "right.id as right").distinct())
+    for name, side in sides.items():
+        pairs = lookup(pairs, side.selectExpr(f"id as {name}", f"words as {name}_words"), name, "inner")
 
-    ours, theirs = F.col("left.words"), F.col("right.words")
+    ours, theirs = F.col("left_words"), F.col("right_words")
     shared = F.filter(ours, lambda entry: F.array_contains(theirs["word"], entry["word"]))
     cosine = F.try_divide(_squared_norm(shared), F.sqrt(_squared_norm(ours) * _squared_norm(theirs)))
     alike = computed_once(pairs, similarity=cosine).where(F.col("similarity") >= threshold)
-    return alike.selectExpr("left.id as left", "right.id as right", "similarity").distinct()
+    return alike.select("left", "right", "similarity")
 
 
 def _squared_norm(words: Column) -> Column:
@@ -60,14 +63,15 @@ def _squared_norm(words: Column) -> Column:
 def _split(rows: DataFrame) -> DataFrame:
     """One row per word that could be shared next. The place after the last stands for 'no more shared'."""
     slack_left = """aggregate(
-        slice(item.words, next + 1, size(item.words)),
+        slice(words, next + 1, size(words)),
         array(slack),
         (slacks, entry) -> if(array_min(slacks) < 0, slacks, array_append(slacks, array_min(slacks) - entry.square)))"""
-    choices = rows.selectExpr("item", "block", "next", f"posexplode({slack_left}) as (n_skipped, slack)")
+    choices = rows.selectExpr("item", "words", "block", "next", f"posexplode({slack_left}) as (n_skipped, slack)")
     return choices.where("slack >= 0").selectExpr(
         "item",
+        "words",
         "slack",
         "next + n_skipped + 1 as next",
-        "xxhash64(block, get(item.words, next + n_skipped).word) as block",
-        "next + n_skipped = size(item.words) as is_final",
+        "xxhash64(block, get(words, next + n_skipped).word) as block",
+        "next + n_skipped = size(words) as is_final",
     )

@@ -52,7 +52,8 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int
     n_unshared = F.expr("greatest(bit_count(left.bits ^ right.bits), bit_count(left.more_bits ^ right.more_bits))")
     plausible = pairs.where(n_unshared <= n_in_either * ((1 - threshold) / (1 + threshold) + _ROUNDING))
 
-    is_unshared = "not contains(left.text, substr(right.text, i, 3)) and instr(right.text, substr(right.text, i, 3)) = i"
+    trigram = "substr(right.text, i, 3)"
+    is_unshared = f"not contains(left.text, {trigram}) and instr(right.text, {trigram}) = i"
     n_shared = F.expr(f"right.size - size(filter(sequence(1, length(right.text) - 2), i -> {is_unshared}))")
     measured = computed_once(plausible.where("left > right").distinct(), n_shared=n_shared).select(
         F.col("left.text").alias("left"),

@@ -13,22 +13,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelink import storage
-from sitelink.session import concurrently, is_single_machine
+from sitelink.session import concurrently, is_single_machine, qualified
 
 _made_in_scope: ContextVar[list[storage.OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session may leave it unset."""
+    if folder := spark.conf.get("spark.checkpoint.dir", None):
+        return qualified(spark, folder)
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder and not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
     if not context.getCheckpointDir():
         if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sitelink-"))
-    # Spark's own subfolder of the setting: private to this application and qualified with its file system.
     return context.getCheckpointDir()
 
 

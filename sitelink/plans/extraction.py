@@ -46,7 +46,7 @@ def load_index(lines: DataFrame, output: str, domain: str = DOMAIN) -> DataFrame
 def fetch_crawl(inputs: CrawlInputs, output: str, layout: manifest.Layout = manifest.archive_path) -> DataFrame:
     """Copy the domain's archives to `archives`, and store and return the `manifest` of all outcomes."""
     entries = manifest.archived_entries(inputs.index, inputs.domain)
-    fetched = manifest.fetch_manifest(entries, inputs.store, storage.absolute(output), inputs.local, layout)
+    fetched = manifest.fetch_manifest(entries, inputs.store, output, inputs.local, layout)
     return replace_parquet(fetched, storage.join(output, "manifest")).rows
 
 
@@ -92,7 +92,10 @@ def extract_strictly(records: DataFrame, output: str) -> DataFrame:
 
 
 def extract_resumably(
-    archives: DataFrame, warehouse: Warehouse, archives_per_commit: int = ARCHIVES_PER_COMMIT, max_commits: int | None = None
+    archives: DataFrame,
+    warehouse: Warehouse,
+    archives_per_commit: int = ARCHIVES_PER_COMMIT,
+    max_commits: int | None = None,
 ) -> DataFrame:
     """Add the unfinished archives' `pages` and `quarantine` rows, and return the `ledger` of finished ones.
 

@@ -18,7 +18,7 @@ from sitelink.quality.constraints import repeated_keys, verdict
 from sitelink.register.cleaning import clean_release
 from sitelink.session import concurrently
 from sitelink.sources.catalog import create_database
-from sitelink.sources.folders import input_paths
+from sitelink.sources.folders import input_paths, refuse_overlap
 from sitelink.sources.register_files import raw_register, read_register_files
 from sitelink.sources.warehouse import Snapshot, Warehouse
 
@@ -50,7 +50,7 @@ def refresh(
     earlier changes nothing for readers and can simply be started again.
     """
     listed = [crawl.index] if crawl.local is None else [crawl.index, crawl.local]
-    storage.refuse_overlap(output, [register_folder, *crawl.store.input_paths(), *input_paths(*listed)])
+    refuse_overlap(spark, output, [register_folder, *crawl.store.input_paths(), *input_paths(*listed)])
     warehouse = Warehouse(spark, output)
     row_counts = {}
 

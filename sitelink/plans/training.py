@@ -15,7 +15,9 @@ def score_reviewed_links(reviews: DataFrame, websites: DataFrame, register: Data
     """Learn link scores from the reviews; store and return the held-out `scores` of all proposed links."""
     evidence = links.LinkEvidence.gather(websites, register)
     model, scored = links.train_link_model(evidence, labelled_pairs(reviews, websites, register))
-    scores, _ = concurrently(lambda: _store(scored, output, "scores"), lambda: model.save(storage.join(output, "model")))
+    scores, _ = concurrently(
+        lambda: _store(scored, output, "scores"), lambda: model.save(storage.join(output, "model"))
+    )
     _store(score_quality(scores), output, "quality")
     return scores
 

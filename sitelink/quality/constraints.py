@@ -62,7 +62,9 @@ def is_too_long(widths: Mapping[str, int]) -> Column:
 def length_violations(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """One copy of a row per over-long value, with `column_name`, `n_chars` and `max_chars`."""
     measures = (
-        F.struct(F.lit(name).alias("column_name"), stored_length(name).alias("n_chars"), F.lit(width).alias("max_chars"))
+        F.struct(
+            F.lit(name).alias("column_name"), stored_length(name).alias("n_chars"), F.lit(width).alias("max_chars")
+        )
         for name, width in widths.items()
     )
     return rows.where(is_too_long(widths)).select("*", F.inline(F.array(*measures))).where("n_chars > max_chars")

@@ -68,7 +68,9 @@ def build_and_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every declared constraint and publish only the tables without errors; return the verdicts."""
     verdicts = publish_tables(*tables(spark, data_dir, "websites", "abr_data"), dataset.new_warehouse(spark))
-    return verdicts.select("table_name", "check_name", "failures", "should_warn", "should_error", "severity", "published")
+    return verdicts.select(
+        "table_name", "check_name", "failures", "should_warn", "should_error", "severity", "published"
+    )
 
 
 def upsert_websites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List missing and repeated primary keys in the stored tables and in the incoming release."""
     violations = {
-        name: constraints.primary_key_violations(table(spark, data_dir, name), key) for name, key in PRIMARY_KEYS.items()
+        name: constraints.primary_key_violations(table(spark, data_dir, name), key)
+        for name, key in PRIMARY_KEYS.items()
     }
     return _recorded(spark, violations)
 

@@ -124,7 +124,8 @@ FROM websites LEFT JOIN newest USING (url)
 
 UNCRAWLED_LINKED_HOSTS = rf"""
 WITH targets AS (
-    SELECT url, unnest(regexp_extract_all(decode(payload, 'ignore'), '(?i)href\s*=\s*["'']?https?://[^"''\s<>]+')) AS link
+    SELECT url,
+        unnest(regexp_extract_all(decode(payload, 'ignore'), '(?i)href\s*=\s*["'']?https?://[^"''\s<>]+')) AS link
     FROM {RESPONSES}),
 links AS (SELECT url, {host("url")} AS linking_host, {host("link")} AS host FROM targets)
 SELECT host, count(DISTINCT linking_host) AS n_linking_hosts, count(DISTINCT url) AS n_linking_pages

@@ -22,7 +22,9 @@ def _one_byte_each(key: str) -> str:
     return f"array_to_string(list_transform(string_split({key}, ''), lambda letter: {narrowed}), '')"
 
 
-NORMALIZE_WEBSITES = f"SELECT website_id, host, key AS name_key, {industry_key('industry')} AS industry_key FROM {_PAGES}"
+NORMALIZE_WEBSITES = f"""
+SELECT website_id, host, key AS name_key, {industry_key("industry")} AS industry_key FROM {_PAGES}
+"""
 
 MAPPING_BY_URL = f"""
 SELECT DISTINCT url, try_cast(abn AS BIGINT) AS abn FROM {LINKS} links
@@ -52,8 +54,11 @@ FUZZY_NAME_MAPPING = f"""
 WITH titles AS (SELECT DISTINCT key AS title FROM {_PAGES} WHERE length(key) >= 8),
 closest AS (
     SELECT DISTINCT ON (title) title, abn, key, levenshtein(title_bytes, key_bytes)::INT AS distance
-    FROM (SELECT *, {_one_byte_each("title")} AS title_bytes, length(title) + unnest([-2, -1, 0, 1, 2]) AS n_chars FROM titles)
-    JOIN (SELECT *, {_one_byte_each("key")} AS key_bytes, length(key) AS n_chars FROM {_NAMES} WHERE length(key) >= 8) USING (n_chars)
+    FROM (
+        SELECT *, {_one_byte_each("title")} AS title_bytes, length(title) + unnest([-2, -1, 0, 1, 2]) AS n_chars
+        FROM titles)
+    JOIN (SELECT *, {_one_byte_each("key")} AS key_bytes, length(key) AS n_chars FROM {_NAMES} WHERE length(key) >= 8)
+        USING (n_chars)
     WHERE distance <= 2 ORDER BY distance, abn, key)
 SELECT website_id, abn, distance, 1 - distance / greatest(length(title), length(closest.key)) AS confidence_score
 FROM {_PAGES} pages JOIN closest ON title = pages.key
@@ -112,12 +117,14 @@ WHERE valid_from <= day AND (valid_to IS NULL OR valid_to > day)
 
 TIERED_MAPPING = f"""
 WITH offers AS (
-    SELECT website_id, abn, if(match_kind = 'exact', 1, 2) AS strength FROM ({NORMALIZED_NAME_MAPPING}) WHERE abn IS NOT NULL
+    SELECT website_id, abn, if(match_kind = 'exact', 1, 2) AS strength
+        FROM ({NORMALIZED_NAME_MAPPING}) WHERE abn IS NOT NULL
     UNION ALL SELECT website_id, abn, 3 FROM ({TITLE_CONTAINS_NAME_MAPPING})
     UNION ALL SELECT website_id, abn, 4 FROM {_PAGES} JOIN ({HOST_LABEL_MAPPING}) USING (host)),
 chosen AS (
     SELECT DISTINCT ON (website_id) *, count(*) OVER (PARTITION BY website_id, strength) AS n_candidates
-    FROM offers LEFT JOIN (SELECT DISTINCT abn, true AS is_active FROM abr_data WHERE business_status = 'REGD') USING (abn)
+    FROM offers
+    LEFT JOIN (SELECT DISTINCT abn, true AS is_active FROM abr_data WHERE business_status = 'REGD') USING (abn)
     ORDER BY strength, is_active NULLS LAST, abn)
 SELECT website_id, abn, coalesce(['exact', 'normalized', 'contained', 'host'][strength], 'none') AS tier,
     coalesce(n_candidates, 0) AS n_candidates

@@ -57,5 +57,6 @@ edges(a, b) AS (SELECT src_row, first_row FROM numbers UNION SELECT first_row, s
 reach(origin, src_row) AS (
     SELECT src_row, src_row FROM register_rows
     UNION SELECT origin, b FROM reach JOIN edges ON a = src_row WHERE b > origin)
-SELECT src_row, min(origin) AS entity_row, count(*) OVER (PARTITION BY min(origin)) AS n_rows FROM reach GROUP BY src_row
+SELECT src_row, min(origin) AS entity_row, count(*) OVER (PARTITION BY min(origin)) AS n_rows
+FROM reach GROUP BY src_row
 """

@@ -75,7 +75,8 @@ MAPPING_ACCURACY = " UNION ALL ".join(
         count(hit) FILTER (label) AS true_pos, count(hit) FILTER (NOT label) AS false_pos,
         count(*) FILTER (label AND hit IS NULL) AS false_neg, count(*) FILTER (NOT label AND hit IS NULL) AS true_neg,
         true_pos / nullif(count(hit), 0) AS precision_rate, true_pos / nullif(count(*) FILTER (label), 0) AS recall_rate
-    FROM {LABELLED_PAIRS} LEFT JOIN (SELECT DISTINCT website_id, abn, true AS hit FROM ({links})) USING (website_id, abn)
+    FROM {LABELLED_PAIRS}
+    LEFT JOIN (SELECT DISTINCT website_id, abn, true AS hit FROM ({links})) USING (website_id, abn)
     WHERE label IS NOT NULL"""
     for method, links in _METHODS.items()
 )
@@ -88,6 +89,7 @@ FROM {PAGES_WITH_LINK_COUNT}
 
 EXACT_MATCH_RATE = f"""
 SELECT crawl, count(*) AS n_pages,
-    count(*) FILTER (company_name <> '' AND company_name IN (SELECT company_name FROM abr_data)) / count(*) AS match_rate
+    count(*) FILTER (company_name <> '' AND company_name IN (SELECT company_name FROM abr_data))
+        / count(*) AS match_rate
 FROM {EXTRACTED_PAGES} GROUP BY crawl
 """

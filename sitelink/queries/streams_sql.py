@@ -11,7 +11,8 @@ from sitelink.queries.common_sql import (
 )
 
 STREAM_ARCHIVE_MANIFEST = f"""
-SELECT DISTINCT file_name, {ARCHIVE_BASE_URL} || file_name AS url, 'archives/' || string_split(file_name, '/')[-1] AS path
+SELECT DISTINCT file_name, {ARCHIVE_BASE_URL} || file_name AS url,
+    'archives/' || string_split(file_name, '/')[-1] AS path
 FROM {INDEX_ENTRIES} WHERE in_domain AND file_name <> ''
 """
 

@@ -8,9 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink import storage
 from sitelink.operators.rows import spread
 from sitelink.operators.scratch import materialize
+from sitelink.session import qualified
 from sitelink.sources.batches import map_rows
 from sitelink.sources.downloads import NOT_FOUND, Patience, download
 from sitelink.sources.folders import input_paths, write_files
@@ -37,13 +37,15 @@ class RemoteArchives:
 
     def copy(self, wanted: DataFrame) -> DataFrame:
         """Download the files in parallel."""
-        fetch = partial(download, storage.absolute(self.base_url), patience=self.patience)
+        fetch = partial(download, qualified(wanted.sparkSession, self.base_url), patience=self.patience)
 
         def copy_each(files: Iterator[tuple]) -> Iterator[tuple]:
             return ((file_name, location, *fetch(file_name, location)) for file_name, location in files)
 
         files = spread(wanted.select("file_name", "location"), "location")
-        return materialize(map_rows(files, copy_each, "file_name string, location string, n_bytes bigint, error string"))
+        return materialize(
+            map_rows(files, copy_each, "file_name string, location string, n_bytes bigint, error string")
+        )
 
     def input_paths(self) -> list[str]:
         """The base folder or address."""

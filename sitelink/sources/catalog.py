@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sitelink import storage
-from sitelink.sources.folders import input_paths
+from sitelink.session import qualified
+from sitelink.sources.folders import input_paths, refuse_overlap
 
 # CSV settings under which every value survives: nothing is trimmed, and line breaks are not rewritten.
 _CSV = {
@@ -27,7 +27,7 @@ _CSV_ROWS_PER_FILE = 1_000_000
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     """Make sure that a database exists. A new one keeps its tables in `folder`."""
     statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder"
-    spark.sql(statement, {"name": name, "folder": folder})
+    spark.sql(statement, {"name": name, "folder": qualified(spark, folder)})
 
 
 def declare_source(
@@ -44,7 +44,7 @@ def declare_source(
             raise ValueError(f"{name} is not an external table; replacing it would delete its data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.catalog.createTable(name, storage.absolute(path), file_format, struct, **(options or {}))
+    return spark.catalog.createTable(name, qualified(spark, path), file_format, struct, **(options or {}))
 
 
 def rebuild_table(rows: DataFrame, name: str) -> DataFrame:
@@ -58,7 +58,7 @@ def export_csv_source(rows: DataFrame, name: str, folder: str) -> DataFrame:
 
     Null is written as an empty field and '' as a pair of quotes.
     """
-    storage.refuse_overlap(folder, input_paths(rows))
+    refuse_overlap(rows.sparkSession, folder, input_paths(rows))
     rows.write.mode("overwrite").options(**_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
     # Empty fields always read as null. So does the null marker, which by default is ''; no value is this one.
     options = {**_CSV, "nullValue": uuid.uuid4().hex}

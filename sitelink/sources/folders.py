@@ -1,7 +1,7 @@
 """Folders of files: listing them, filling them from a table, and replacing Parquet datasets."""
 
 import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,6 +14,7 @@ from sitelink.functions.urls import flat_name, last_segment, percent_decoded, ur
 from sitelink.operators.rows import spread
 from sitelink.operators.scratch import materialize
 from sitelink.operators.sizing import fits_broadcast
+from sitelink.session import qualified
 from sitelink.sources.batches import map_rows
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -43,6 +44,7 @@ def file_listing(binary_files: DataFrame) -> DataFrame:
 
 def unpack_files(files: DataFrame, content: str, folder: str) -> DataFrame:
     """Write each row's `content` to a file in `folder` named after its `file_name`, and list the files."""
+    folder = qualified(files.sparkSession, folder)
     storage.make_folder(folder)
     return write_files(files.withColumn("location", url_under(folder, flat_name("file_name"))), content)
 
@@ -75,9 +77,17 @@ def input_paths(*tables: DataFrame) -> list[str]:
     return [unquote(uri) for table in tables for uri in table.inputFiles()]
 
 
+def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Raise ValueError if an input lies in `output`, where writing the output could destroy it."""
+    folder = storage.canonical(qualified(spark, output))
+    for path in inputs:
+        if storage.canonical(qualified(spark, path)).startswith(folder):
+            raise ValueError(f"the output folder {output} contains the input {path}")
+
+
 def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Written:
     """Replace a Parquet dataset. A folder that holds one of the rows' own inputs is refused."""
-    storage.refuse_overlap(folder, input_paths(rows))
+    refuse_overlap(rows.sparkSession, folder, input_paths(rows))
     counter = Observation()
     counted = rows.observe(counter, F.count("*").alias("n_rows"))
     counted.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)

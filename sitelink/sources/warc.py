@@ -36,14 +36,17 @@ _BUFFER_BYTES = 4 << 20
 _STRETCH_BYTES = 32 << 20
 
 
-def scan_archives(archives: DataFrame, url_contains: str | None = None, max_task_bytes: int = MAX_TASK_BYTES) -> DataFrame:
+def scan_archives(
+    archives: DataFrame, url_contains: str | None = None, max_task_bytes: int = MAX_TASK_BYTES
+) -> DataFrame:
     """Each archive's complete records, numbered by `record_no`, followed by one closing row.
 
     The closing row has `is_end` true and the number that the next record would have had. Its `damage` says
     why the file could not be read further, or is null after a sound file. Storage errors are not damage:
     they fail the task, which Spark retries.
 
-    A table that holds the archives' `file_bytes` may stand in for the listing. With `url_contains`, only responses whose URL holds that text are decoded and returned.
+    A table that holds the archives' `file_bytes` may stand in for the listing. With `url_contains`, only
+    responses whose URL holds that text are decoded and returned.
     """
     schema = f"file_name string, record_no bigint, {_RECORD}, is_end boolean, damage string"
     return map_rows(_segments(archives, max_task_bytes), partial(_scan_segments, url_contains), schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sitelink import storage
 from sitelink.operators.rows import first_per_key, union_all
+from sitelink.session import qualified
 from sitelink.sources.catalog import declare_source
 from sitelink.sources.folders import Written, replace_parquet
 
@@ -35,7 +36,7 @@ class Snapshot:
     """The tables of a warehouse as of one commit."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder = spark, qualified(spark, folder)
         commits = [name for name in storage.list_names(self._path("_commits")) if name.endswith(".json")]
         state = {"version": 0, "batch_id": None, "tables": {}}
         if commits:

@@ -1,11 +1,13 @@
-"""Single files on local, HDFS or object storage, addressed by the same paths that Spark takes."""
+"""Single files on local, HDFS or object storage, addressed by the same paths that Spark takes.
+
+A path without a scheme is local here, so pass one from a user through `session.qualified` first.
+"""
 
 import os
 import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterable
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -21,11 +23,6 @@ def join(folder: str, *parts: str) -> str:
     return "/".join([folder.rstrip("/"), *parts])
 
 
-def absolute(path: str) -> str:
-    """A path that means the same from any working folder."""
-    return path if _URI.fullmatch(path) else os.path.abspath(path)
-
-
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for sequential or ranged reads."""
     filesystem, name = _locate(path)
@@ -72,12 +69,11 @@ def write_atomically(path: str, *contents: BinaryIO) -> int:
     return n_bytes
 
 
-def refuse_overlap(output: str, inputs: Iterable[str]) -> None:
-    """Raise ValueError if an input lies in `output`, where writing the output could destroy it."""
-    folder = _canonical(output)
-    for path in inputs:
-        if _canonical(path).startswith(folder):
-            raise ValueError(f"the output folder {output} contains the input {path}")
+def canonical(path: str) -> str:
+    """One spelling per place, ending in '/', so that a folder is a prefix of exactly what it contains."""
+    scheme, authority, name = _split(path)
+    name = os.path.realpath(name) if scheme == "file" else posixpath.normpath(name)
+    return f"{scheme}://{authority}{name.rstrip('/')}/"
 
 
 class OwnFolder:
@@ -108,9 +104,3 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), name
     filesystem, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return filesystem, root.rstrip("/") + name
-
-
-def _canonical(path: str) -> str:
-    scheme, authority, name = _split(path)
-    name = os.path.realpath(name) if scheme == "file" else posixpath.normpath(name)
-    return f"{scheme}://{authority}{name.rstrip('/')}/"

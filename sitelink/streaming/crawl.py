@@ -44,12 +44,16 @@ def maintain_websites(archives: DataFrame, target: StreamTarget, url_marker: str
         merged = materialize(
             union_all([touched, found.accepted.withColumn("n_captures", F.lit(1))])
             .groupBy("url")
-            .agg(F.max("website_id").alias("website_id"), F.sum("n_captures").alias("n_captures"), newest.alias("newest"))
+            .agg(
+                F.max("website_id").alias("website_id"), F.sum("n_captures").alias("n_captures"), newest.alias("newest")
+            )
             .selectExpr("*", "newest.*", "date(newest.captured_at) as crawl_date")
             .select(*stored.columns)
         )
         last_id = stored.agg(F.max("website_id")).first()[0] or 0
-        inserted = number_rows(merged.where("website_id is null").drop("website_id"), ["url"], "website_id", last_id + 1)
+        inserted = number_rows(
+            merged.where("website_id is null").drop("website_id"), ["url"], "website_id", last_id + 1
+        )
         tables.merge("websites", ["url"], merged.where("website_id is not null").union(inserted))
 
     return target.start(archives, apply)

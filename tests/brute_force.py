@@ -108,7 +108,10 @@ def read_response(message):
 
 
 def archives(data_dir):
-    return {row["file_name"]: read_archive(row["file_name"], row["file_bytes"]) for row in read_table(data_dir, "crawl_archives")}
+    return {
+        row["file_name"]: read_archive(row["file_name"], row["file_bytes"])
+        for row in read_table(data_dir, "crawl_archives")
+    }
 
 
 def wanted(records):
@@ -199,7 +202,9 @@ def resume_extraction(data_dir):
 
 def fetch_records_by_offset(data_dir):
     store = {row["file_name"]: row["file_bytes"] for row in read_table(data_dir, "crawl_archives")}
-    entries = [entry for entry in index_entries(data_dir) if entry.get("status") == "200" and entry["filename"] in store]
+    entries = [
+        entry for entry in index_entries(data_dir) if entry.get("status") == "200" and entry["filename"] in store
+    ]
     ranges = {(entry["filename"], entry.get("offset", ""), entry.get("length", "")) for entry in entries}
     for name, offset, length in ((name, int(at), int(n)) for name, at, n in ranges if at.isdigit() and n.isdigit()):
         content = store[name][offset : offset + length]
@@ -217,7 +222,9 @@ def index_archive_reconciliation(data_dir):
     for row in read_table(data_dir, "warc_records"):
         records.append((row["file_name"], row["rec_type"], dict(row["headers"]).get("warc-target-uri")))
     delivered = {(name, url) for name, rec_type, url in records if rec_type == "response" and url}
-    counts = [Counter(name for name, _ in pairs) for pairs in (indexed & delivered, indexed - delivered, delivered - indexed)]
+    counts = [
+        Counter(name for name, _ in pairs) for pairs in (indexed & delivered, indexed - delivered, delivered - indexed)
+    ]
     return [(name, *(count[name] for count in counts)) for name in {name for name, _ in indexed | delivered}]
 
 

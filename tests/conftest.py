@@ -63,7 +63,12 @@ def odd_data(tmp_path_factory):
 @pytest.fixture
 def raw_files(tmp_path):
     """A made-up crawl and register as plain files: `index`, `store`, `local` and `register`."""
-    pages = [("https://a.com.au/", "ACME"), ("https://a.com.au/", "Later"), ("https://b.com.au/", "B"), ("https://c.com.au/", "")]
+    pages = [
+        ("https://a.com.au/", "ACME"),
+        ("https://a.com.au/", "Later"),
+        ("https://b.com.au/", "B"),
+        ("https://c.com.au/", ""),
+    ]
     archives = ["segment/one.warc.gz", "segment/one.warc.gz", "gone.warc.gz"]
     companies = [files.register_line(*company) for company in (("ACME", "011"), ("OLD ACME", "011"), ("ZED", "12"))]
     contents = {

@@ -12,7 +12,8 @@ from tests.helpers import assert_matches_sql, assert_same_rows, read_table, run_
 def roc_auc(scored):
     """The share of (true, false) pairs of (label, score) rows that are in the right order."""
     false = sorted(score for label, score in scored if not label)
-    return mean((bisect_left(false, score) + bisect_right(false, score)) / 2 for label, score in scored if label) / len(false)
+    n_beaten = ((bisect_left(false, score) + bisect_right(false, score)) / 2 for label, score in scored if label)
+    return mean(n_beaten) / len(false)
 
 
 def labels(data_dir):
@@ -80,7 +81,9 @@ def unlabelled_link_score(result, data_dir):
 
 
 def learned_mapping(result, data_dir):
-    assert_same_rows(result.select(["website_id"]), [(page["website_id"],) for page in read_table(data_dir, "websites")])
+    assert_same_rows(
+        result.select(["website_id"]), [(page["website_id"],) for page in read_table(data_dir, "websites")]
+    )
     abns = {company["abn"] for company in read_table(data_dir, "abr_data")} - {None}
     assert all(abn is score is None or (abn in abns and 0.5 <= score <= 1) for _, abn, score in tuples(result))
 

@@ -13,7 +13,14 @@ NAMES = [
     *(None, "", " ", "PTY LTD", "Home", "Acme Tools", "ACME-TOOLS LIMITED", "Acme Toosl Pty. Ltd.", "ACME TOOLS "),
     *("Welcome to Acme Tools North", "ACME TOOLS NORTH PTY LTD", "Tools by Acme", "Acme Tools | Café Étoile"),
     *("CAFÉ ÉTOILE PTY LTD", "Cafe Etoile", "BRAVO BAKERY", "BRAVO BAKERY BRAVO BAKERY", "BRAVO BAKERIES", "ZED"),
-    *('QUOTE "Q", TAB\t\\ & BREAK\r\nCO', "首页 🌏", "é" * 255 + "  ", "🌏" * 255, "X" * 256, "word " * 300 + "Bravo Bakery"),
+    *(
+        'QUOTE "Q", TAB\t\\ & BREAK\r\nCO',
+        "首页 🌏",
+        "é" * 255 + "  ",
+        "🌏" * 255,
+        "X" * 256,
+        "word " * 300 + "Bravo Bakery",
+    ),
     *(f"CHAIN {word} CO" for word in "ANT BEE CAT DOG EEL FOX GNU HEN".split()),
 ]
 ABNS = [None, "", "0", "007", "51824753556", "51 824 753 556", "51824753557", "5182475355X", "1" * 19]
@@ -26,7 +33,17 @@ INDUSTRIES = [None, None, None, "", " ", "Retail", " retail ", "Mining", "Arts &
 STATUSES = [None, "REGD", "REGD", "DRGD", "DRGD", "regd"]
 # The second lies in the hour that Sydney skips when daylight saving begins.
 TIMES = [None, datetime(2023, 10, 1, 2, 30), datetime(2023, 1, 31, 23, 59, 59, 999999), datetime(2023, 6, 30, 3)]
-DAYS = [None, "31/02/2020", "2020-01-01", "1/2/2020", "01/01/1901", "31/01/2023", "15/03/2023", "30/06/2023", "01/10/2023"]
+DAYS = [
+    None,
+    "31/02/2020",
+    "2020-01-01",
+    "1/2/2020",
+    "01/01/1901",
+    "31/01/2023",
+    "15/03/2023",
+    "30/06/2023",
+    "01/10/2023",
+]
 
 
 def write_odd_dataset(folder):
@@ -99,15 +116,32 @@ def _index_lines(draw, pick):
         )
         for _ in range(300)
     ]
-    return [("2023-26", line) for line in broken] + [(pick(["2023-22", "2023-34"], "2023-30"), line) for line in entries]
+    return [("2023-26", line) for line in broken] + [
+        (pick(["2023-22", "2023-34"], "2023-30"), line) for line in entries
+    ]
 
 
 def _records(draw, pick):
     titles = ["", " ", "A <b>B</b>", "\n Caf&eacute; &amp; Co&nbsp;", "BRAVO BAKERY", "CHAIN ANT CO", "Home"]
-    extras = ["", "", '<meta name="industry">', "<META CONTENT=' Mining ' NAME=industry>", "<!-- <title>Old</title> -->"]
-    extras += ["<footer>abn: 51 824 753 556, ABN 700000000011, ABN:70000000002</footer>", "<h1>Home | Bravo Bakery</h1>"]
+    extras = [
+        "",
+        "",
+        '<meta name="industry">',
+        "<META CONTENT=' Mining ' NAME=industry>",
+        "<!-- <title>Old</title> -->",
+    ]
+    extras += [
+        "<footer>abn: 51 824 753 556, ABN 700000000011, ABN:70000000002</footer>",
+        "<h1>Home | Bravo Bakery</h1>",
+    ]
     extras += ['<a href="HTTP://New.example.com.au:80/">A</a> <a href=https://hot.example.com.au>B</a>']
-    dates = [None, "unknown", "2023-02-30T00:00:00Z", "2023-10-01T02:30:00Z", *(f"2023-08-0{n}T04:05:06Z" for n in (1, 2, 3))]
+    dates = [
+        None,
+        "unknown",
+        "2023-02-30T00:00:00Z",
+        "2023-10-01T02:30:00Z",
+        *(f"2023-08-0{n}T04:05:06Z" for n in (1, 2, 3)),
+    ]
 
     def record(number, url, status, location, rec_type="response"):
         headers = {"warc-target-uri": url, "warc-date": draw.choice(dates)}
@@ -126,7 +160,9 @@ def _records(draw, pick):
         }
 
     records = [
-        record(n, pick(URLS, HOT_URL), draw.choice([None, 200, 200, 200, 301, 304, 404]), pick([*URLS, "/"], HOT_URL), kind)
+        record(
+            n, pick(URLS, HOT_URL), draw.choice([None, 200, 200, 200, 301, 304, 404]), pick([*URLS, "/"], HOT_URL), kind
+        )
         for n, kind in enumerate(["response"] * 240 + ["request", "revisit"] * 5)
     ]
     records += [record(300 + n, f"https://long.example.org:81/{n}?q", 302, f"/{n + 1}?q") for n in range(20)]
@@ -170,9 +206,17 @@ def _archives():
     ]
     ranges = [(sound.index(member), len(member)) for member in members]
     start, length = ranges[2]
-    ranges += [ranges[2], (start + 1, length), (start, length - 1), (start, length + ranges[3][1]), (len(sound) - 5, 99)]
+    ranges += [
+        ranges[2],
+        (start + 1, length),
+        (start, length - 1),
+        (start, length + ranges[3][1]),
+        (len(sound) - 5, 99),
+    ]
     lines = [files.index_line(site, "a/sound.warc.gz", offset=str(at), length=str(n)) for at, n in ranges]
-    lines += [files.index_line(site, name, offset="0", length="10") for name in [*list(contents)[1:6], "a/gone.warc.gz"]]
+    lines += [
+        files.index_line(site, name, offset="0", length="10") for name in [*list(contents)[1:6], "a/gone.warc.gz"]
+    ]
     return archives, lines
 
 

@@ -32,6 +32,8 @@ def test_a_refresh_runs_with_relative_paths_where_tasks_cannot_import_the_packag
     settings = ("ui.enabled=false", "sql.shuffle.partitions=2", f"checkpoint.dir={raw_files}/shared")
     submit_arguments = " ".join(f"--conf spark.{setting}" for setting in settings) + " pyspark-shell"
     environment = {**os.environ, "PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": submit_arguments}
-    subprocess.run([sys.executable, "-c", script, *arguments.split()], cwd=raw_files, env=environment, check=True, timeout=600)
+    subprocess.run(
+        [sys.executable, "-c", script, *arguments.split()], cwd=raw_files, env=environment, check=True, timeout=600
+    )
     mapping = Warehouse(spark, str(raw_files / "out")).read("website_abr_mapping")
     assert_same_rows(mapping.select("abn"), [("011",), (None,), ("12",)])

@@ -33,7 +33,9 @@ def test_link_scores_separate_true_links_and_the_saved_model_gives_them_again(sp
     assert_same_rows(spark.read.parquet(str(tmp_path / "quality")), [(len(labelled), area, error)])
 
     examples = LinkEvidence.gather(websites, register).patterns(scores.drop("confidence_score"))
-    assert_same_rows(PatternClassifier.load(str(tmp_path / "model")).score(examples).select(*scores.columns), tuples(scores))
+    assert_same_rows(
+        PatternClassifier.load(str(tmp_path / "model")).score(examples).select(*scores.columns), tuples(scores)
+    )
 
 
 def test_a_score_depends_neither_on_its_pages_labels_nor_on_row_order(spark, datasets):
@@ -79,9 +81,13 @@ def test_a_host_never_votes_for_its_own_industry(spark, tmp_path, declared, pred
 
 
 def test_names_are_found_in_headings_and_footers_of_unseen_sites(spark, tmp_path):
-    words = [first + last for first in ("Bal", "Cor", "Dun", "Fen", "Gil", "Har") for last in ("by", "ford", "ton", "wick")]
+    words = [
+        first + last for first in ("Bal", "Cor", "Dun", "Fen", "Gil", "Har") for last in ("by", "ford", "ton", "wick")
+    ]
     register = [(f"700000000{n:02d}", f"{word.upper()} FOODS PTY LTD") for n, word in enumerate(words)]
-    layouts = ("<h1>About us | {0}</h1>", "<h1>Welcome to <b>{0}</b></h1>", "<h1>News</h1><footer>&copy; 2023 {0}</footer>")
+    layouts = (
+        "<h1>About us | {0}</h1>", "<h1>Welcome to <b>{0}</b></h1>", "<h1>News</h1><footer>&copy; 2023 {0}</footer>"
+    )
     pages = [(word, f"{word} Foods", layout.format(f"{word} Foods")) for word in words for layout in layouts]
     pages += [(word, f"{word} Foods", f"<footer>ABN {abn}</footer>") for word, (abn, _) in zip(words, register)]
     pages += [(word, "Home", "<h1>About us</h1>") for word in words[:5]]
@@ -92,6 +98,8 @@ def test_names_are_found_in_headings_and_footers_of_unseen_sites(spark, tmp_path
         | {"http_status": 200, "payload": files.page(title, body)}
         for n, (host, title, body) in enumerate(pages)
     ]
-    names = training.name_untitled_pages(frame(spark, WARC_RECORDS, records), frame(spark, ABR_DATA, register), str(tmp_path))
+    names = training.name_untitled_pages(
+        frame(spark, WARC_RECORDS, records), frame(spark, ABR_DATA, register), str(tmp_path)
+    )
     found = [name for _, name in sorted(tuples(names.select("record_id", "company_name")))]
     assert found == [None] * 5 + ["Zed & Co"] * 3 + ["BALFORD FOODS PTY LTD"]

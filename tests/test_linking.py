@@ -50,7 +50,9 @@ def test_a_name_shared_by_all_hosts_and_all_companies_is_never_expanded(spark):
         "'Retail' as industry",
         "cast(null as timestamp_ntz) as extracted_at",
     )
-    register = spark.range(n).selectExpr("string(id + 100000) as abn", "'SAME NAME' as company_name", "'' as business_status")
+    register = spark.range(n).selectExpr(
+        "string(id + 100000) as abn", "'SAME NAME' as company_name", "'' as business_status"
+    )
 
     def distinct(job, *columns):
         result = job(websites, register).selectExpr(*columns)
@@ -72,7 +74,9 @@ def test_the_review_sample_ignores_row_order(spark, datasets):
 def test_a_sampled_match_rate_is_close_to_the_true_one(spark, datasets):
     data_dir = str(datasets / "sf0.1")
     estimates = estimated_match_rate(*tables(spark, data_dir, "warc_records", "abr_data"), n_sampled=2000)
-    for found, true in zip(sorted(tuples(estimates)), sorted(tuples(run_sql(data_dir, reports_sql.EXACT_MATCH_RATE))), strict=True):
+    for found, true in zip(
+        sorted(tuples(estimates)), sorted(tuples(run_sql(data_dir, reports_sql.EXACT_MATCH_RATE))), strict=True
+    ):
         assert found[:2] == true[:2] and 0 < abs(found[2] - true[2]) < 0.03
 
 

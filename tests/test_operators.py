@@ -92,13 +92,19 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(spark, at_scale,
 def test_runs_join_up_across_the_slices_of_a_hot_group(spark, at_scale):
     draw = random.Random(4)
     values = [value for _ in range(12) for value in [draw.choice([None, "", "a"])] * draw.choice([1, 2, 60])]
-    rows = [(key, n, value) for key, length in (("hot", len(values)), ("cold", 3)) for n, value in enumerate(values[:length])]
+    rows = [
+        (key, n, value)
+        for key, length in (("hot", len(values)), ("cold", 3))
+        for n, value in enumerate(values[:length])
+    ]
     expected = []
     for key, group in itertools.groupby(rows, lambda row: row[0]):
         runs = [list(run) for _, run in itertools.groupby(group, lambda row: row[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(*run[0], run_no, len(run), end) for run_no, (run, end) in enumerate(zip(runs, ends), 1)]
-    assert_same_rows(collapse_runs(frame(spark, "key string, n int, value string", rows), ["key"], ["n"], "value"), expected)
+    assert_same_rows(
+        collapse_runs(frame(spark, "key string, n int, value string", rows), ["key"], ["n"], "value"), expected
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_loose_ends(spark):
@@ -133,8 +139,9 @@ def test_assignment_equals_the_sequential_rule(spark, max_local_bids):
     seats = [(draw.choice("aaaaaabbbcdefg"), f"s{n:02d}") for n in range(30)]
     bids = [(f"b{n:02d}", pool, draw.choice([1, 1, 2])) for n in range(40) for pool in {"a", draw.choice("abcdefg")}]
     pairs = [(bidder, seat, weight) for bidder, pool, weight in bids for seat_pool, seat in seats if seat_pool == pool]
-    tables = frame(spark, "bidder string, pool string, weight bigint", bids), frame(spark, "pool string, seat string", seats)
-    assert_same_rows(greedy_assignment(*tables, max_local_bids), greedy_pairs(pairs))
+    bid_table = frame(spark, "bidder string, pool string, weight bigint", bids)
+    seat_table = frame(spark, "pool string, seat string", seats)
+    assert_same_rows(greedy_assignment(bid_table, seat_table, max_local_bids), greedy_pairs(pairs))
 
 
 def test_picks_from_shortlists_equal_picks_from_all_sets(spark):

@@ -34,7 +34,11 @@ FRAGMENTS = [
     *("<!-- <title>Old</title> -->", "<script>'<title>S</title><!--'</script>", "<style>a>b{}<title></STYLE>"),
     *("<a href='<title>'>", '<img alt="a > b" src=x>', "<a href=x?a='b>", "<script src=x />"),
     *("<meta name=industry>", "<meta name='industry' content='A &amp; B'>", '<META CONTENT="a>b" NAME="industry"/>'),
-    *("<meta name = industry content = Bare>", "<meta name=industry content=1 content=2>", "<meta name=industry name=x>"),
+    *(
+        "<meta name = industry content = Bare>",
+        "<meta name=industry content=1 content=2>",
+        "<meta name=industry name=x>",
+    ),
     *("<meta name=industry2 content=X>", "<metas name=industry>", "<meta name=industry content=\"it's\nlong\">"),
     *("Acme", " ", "\n", "&amp;", "&#8211;", "&nbsp;", "é", " < ", "industry"),
 ]

@@ -47,7 +47,11 @@ def test_index_files_are_read_line_by_line(spark, tmp_path):
         ("Transfer-Encoding: chunked", b"<html>not chunked after all", b"<html>not chunked after all"),
         ("Content-Encoding: gzip", b"not gzip after all", b"not gzip after all"),
         ("Content-Encoding: deflate", zlib.compress(b"page"), b"page"),
-        ("Transfer-Encoding: chunked\r\nContent-Encoding: GZIP", files.chunked(gzip.compress(b"page", mtime=0)), b"page"),
+        (
+            "Transfer-Encoding: chunked\r\nContent-Encoding: GZIP",
+            files.chunked(gzip.compress(b"page", mtime=0)),
+            b"page",
+        ),
     ],
     ids=["chunk_extensions", "falsely_chunked", "falsely_gzipped", "deflate", "both"],
 )
@@ -72,11 +76,15 @@ def test_damage_ends_only_its_own_file_and_has_a_reason(spark, tmp_path):
 
 def test_the_members_of_a_large_zip_are_shared_among_tasks(spark, tmp_path):
     members = {f"{n}.xml": files.entities(files.entity(n, "NAME")) for n in range(7)}
-    (tmp_path / "large.zip").write_bytes(files.zip_file({**members, "bad.xml": files.entities(files.entity(9, "A & B"))}))
+    (tmp_path / "large.zip").write_bytes(
+        files.zip_file({**members, "bad.xml": files.entities(files.entity(9, "A & B"))})
+    )
     (tmp_path / "junk.zip").write_bytes(b"junk" * 500)
     scanned = scan_bulk_extract(list_files(spark, str(tmp_path)), bytes_per_task=700)
     assert_same_rows(bulk_entities(scanned).select("abn"), [(str(n),) for n in range(7)])
-    assert_same_rows(unreadable_parts(scanned), [("large.zip", "bad.xml", "malformed_xml"), ("junk.zip", None, "unreadable_zip")])
+    assert_same_rows(
+        unreadable_parts(scanned), [("large.zip", "bad.xml", "malformed_xml"), ("junk.zip", None, "unreadable_zip")]
+    )
 
 
 def test_register_columns_follow_the_header(spark, tmp_path):
@@ -89,7 +97,14 @@ def test_register_columns_follow_the_header(spark, tmp_path):
 @pytest.mark.parametrize("max_task_bytes", [400, 4000])
 def test_a_large_register_file_reads_the_same_in_parts(spark, tmp_path, max_task_bytes):
     draw = random.Random(2)
-    names = ["PLAIN", '5" NAILS', '"TWO\nLINES"', '"\n"', '"A\t""\n""B\r\nC\t"', '"' + "LOOKS\tLIKE A RECORD\n" * 3 + '"']
+    names = [
+        "PLAIN",
+        '5" NAILS',
+        '"TWO\nLINES"',
+        '"\n"',
+        '"A\t""\n""B\r\nC\t"',
+        '"' + "LOOKS\tLIKE A RECORD\n" * 3 + '"',
+    ]
     lines = [f"{draw.choice(names)}\t{n}" + draw.choice(["", "\r", "\n"]) for n in range(300)]
     (tmp_path / "large%.tsv").write_bytes("\n".join(["Company Name\tABN", *lines]).encode())
     (tmp_path / "small.tsv").write_bytes(b"Company Name\tABN\nSMALL\t1")
@@ -108,7 +123,9 @@ def test_a_large_archive_reads_the_same_in_segments(spark, tmp_path):
     archives = list_files(spark, str(tmp_path))
     in_segments, whole = (scan_archives(archives, max_task_bytes=n).drop("headers") for n in (8000, 10**6))
     assert_same_rows(in_segments, tuples(whole))
-    assert len({task for name, task in tuples(in_segments.selectExpr("file_name", "spark_partition_id()")) if name == "sound"}) > 4
+    assert len(
+        {task for name, task in tuples(in_segments.selectExpr("file_name", "spark_partition_id()")) if name == "sound"}
+    ) > 4
 
 
 def test_a_failed_write_leaves_no_file(tmp_path):

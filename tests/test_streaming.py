@@ -87,8 +87,12 @@ def test_a_late_row_with_a_lower_id_changes_an_earlier_verdict(spark, tmp_path,
 
 
 def test_a_late_older_register_row_loses_and_unusable_rows_are_set_aside(spark, tmp_path, target):
-    for rows in ([(1, "11", "NEW", "01/02/2023"), (2, "0", "A", None)], [(3, "11", "OLD", "02/01/2023"), (4, None, "B", None)]):
+    for rows in (
+        [(1, "11", "NEW", "01/02/2023"), (2, "0", "A", None)], [(3, "11", "OLD", "02/01/2023"), (4, None, "B", None)]
+    ):
         records = [dict(zip(("src_row", "raw_abn", "raw_name", "raw_name_start"), row)) for row in rows]
         maintain_register(deliver(spark, tmp_path / "inbox", REGISTER_ROWS, records), target).awaitTermination()
     assert_same_rows(target.warehouse.read("register").select("abn", "company_name"), [("11", "NEW")])
-    assert_same_rows(target.warehouse.read("quarantine").select("src_row", "reason"), [(2, "placeholder"), (4, "missing")])
+    assert_same_rows(
+        target.warehouse.read("quarantine").select("src_row", "reason"), [(2, "placeholder"), (4, "missing")]
+    )
