@@ -19,7 +19,7 @@ from sitelink.functions.urls import host_label
 from sitelink.learning.patterns import PatternClassifier, fold_of, pattern_of
 from sitelink.linking.rules import hosted_pages, longest_contained_keys, with_key
 from sitelink.operators.joins import lookup, with_presence
-from sitelink.operators.rows import first_per_key, union_all
+from sitelink.operators.rows import computed_once, first_per_key, union_all
 from sitelink.operators.scratch import materialize
 from sitelink.register.cleaning import current_register
 
@@ -104,13 +104,15 @@ def find_page_names(records: DataFrame, register: DataFrame, min_score: float =
 def _page_texts(records: DataFrame) -> DataFrame:
     """The live pages with the plain text of their first heading, subheading and footer."""
     page = utf8_text(F.col("payload"))
-    texts = {source: markup.inner_markup(markup.first_element(page, tag)) for source, tag in ELEMENTS.items()}
+    elements = {source: markup.first_element(page, tag) for source, tag in ELEMENTS.items()}
+    live = computed_once(records.where("http_status = 200"), **elements)
+    texts = {source: markup.inner_markup(F.col(source)) for source in ELEMENTS}
     texts["footer"] = F.regexp_replace(texts["footer"], _LINK, "\n")
     plain = {
         source: markup.unescaped(markup.without_tags(text, "\n" if source == "footer" else " "))
         for source, text in texts.items()
     }
-    return extract_pages(records.where("http_status = 200").withColumns(plain), *ELEMENTS)
+    return extract_pages(live.withColumns(plain), *ELEMENTS)
 
 
 def _phrases(pages: DataFrame, companies: DataFrame) -> DataFrame:

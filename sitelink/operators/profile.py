@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.operators.rows import named, union_all
+from sitelink.operators.rows import union_all
 
 
 def column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row of `column_name` and text `value` for every cell of the given columns."""
     cells = (
-        F.struct(F.lit(name).alias("column_name"), named(name).cast("string").alias("value"))
+        F.struct(F.lit(name).alias("column_name"), _column(name).cast("string").alias("value"))
         for name in columns
     )
     return rows.select(F.inline(F.array(*cells)))
@@ -45,3 +45,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(n_given).alias("top_count"),
         )
     )
+
+
+def _column(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks, as a file's header may."""
+    return F.col("`" + name.replace("`", "``") + "`")

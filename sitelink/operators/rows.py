@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from sitelink.session import shuffle_partitions
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as a file's header may."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -87,11 +87,13 @@ def test_the_members_of_a_large_zip_are_shared_among_tasks(spark, tmp_path):
     )
 
 
-def test_register_columns_follow_the_header(spark, tmp_path):
-    (tmp_path / "list.tsv").write_bytes(b'ABN\tA.B\tCompany Name\r\n007\t\t"A ""B"""\r\n\r\n008\tx\r\n')
+def test_register_columns_follow_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a 1%.tsv").write_bytes(b'ABN\tA.B\tCompany Name\r\n007\t\t"A ""B"""\r\n\r\n008\tx\r\n')
+    (tmp_path / "b.tsv").write_bytes('\ufeff"Company Name"\tABN\nC\t009'.encode())
     records = read_register_files(spark, str(tmp_path))
-    assert records.columns == ["file_name", "ABN", "A.B", "Company Name"]
-    assert_same_rows(records, [("list.tsv", "007", None, 'A "B"'), ("list.tsv", "008", "x", None)])
+    expected = [("a 1%.tsv", "007", None, 'A "B"'), ("a 1%.tsv", "008", "x", None), ("b.tsv", "009", None, "C")]
+    assert len(records.columns) == 4
+    assert_same_rows(records.select("file_name", "ABN", "`A.B`", "Company Name"), expected)
 
 
 @pytest.mark.parametrize("max_task_bytes", [400, 4000])
