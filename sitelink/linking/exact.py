@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.functions.abn import numeric_abn
-from sitelink.operators.joins import fanout_join, lookup, with_presence
+from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import ascending, union_all
+from sitelink.operators.scratch import materialize
 from sitelink.register.cleaning import current_register
 
 MATCHED_SCORE = 1.0
@@ -79,11 +80,16 @@ def link_changes(websites: DataFrame, old_register: DataFrame, new_register: Dat
     The registers are compared first, so only names that changed hands are joined to the pages.
     """
     versions = union_all(
-        name_holders(register).withColumn("change", F.lit(change))
-        for register, change in ((old_register, "removed"), (new_register, "added"))
+        register.where("abn is not null").select("company_name", "abn", F.lit(is_new).alias("is_new"))
+        for register, is_new in ((old_register, False), (new_register, True))
     )
-    changed = versions.groupBy("company_name", "abn").agg(F.max("change").alias("change"), F.count("*").alias("n"))
-    changed = with_presence(changed.where("n = 1"), old_register, "abn", "in_old")
-    changed = with_presence(changed, new_register, "abn", "in_new")
-    reason = F.when(~F.col("in_old"), "new_abn").when(~F.col("in_new"), "dropped_abn").otherwise("renamed")
-    return page_links(websites, changed.select("company_name", "abn", "change", reason.alias("reason")))
+    holders = materialize(
+        versions.groupBy("company_name", "abn").agg(
+            F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
+        )
+    )
+    reason = F.when(~F.bool_or("in_old"), "new_abn").when(~F.bool_or("in_new"), "dropped_abn").otherwise("renamed")
+    changed = holders.where("company_name != '' and in_old != in_new").selectExpr(
+        "company_name", "abn", "if(in_new, 'added', 'removed') as change"
+    )
+    return page_links(websites, lookup(changed, holders.groupBy("abn").agg(reason.alias("reason")), "abn"))

@@ -18,7 +18,7 @@ from sitelink.operators.scratch import materialize, materialize_all
 Splitter = Callable[[DataFrame], DataFrame]
 
 # A block with more rows than this would hold up its task even if it gave few pairs.
-MAX_BLOCK_ROWS = 100_000
+MAX_BLOCK_ROWS = 20_000
 
 
 def blocked_pairs(
@@ -40,7 +40,8 @@ def blocked_pairs(
             return _pair_up(left=[*lefts, left], right=[*rights, right])
         lefts.append(lookup(left, crowded, "block", "left_anti"))
         rights.append(lookup(right, crowded, "block", "left_anti"))
-        left, right = materialize_all(*(lookup(side, crowded, "block", "left_semi") for side in (left, right)))
+        promising = crowded.where("n_pairs > 0")
+        left, right = materialize_all(*(lookup(side, promising, "block", "left_semi") for side in (left, right)))
 
 
 def _crowded_blocks(left: DataFrame, right: DataFrame, pairs_per_row: int) -> DataFrame:
@@ -48,10 +49,10 @@ def _crowded_blocks(left: DataFrame, right: DataFrame, pairs_per_row: int) -> Da
         side.where("not is_final").select("block", F.lit(is_left).alias("is_left"))
         for side, is_left in ((left, True), (right, False))
     )
-    n_rows = F.count("*")
-    n_pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    is_crowded = (n_pairs > n_rows * pairs_per_row) | ((n_rows > MAX_BLOCK_ROWS) & (n_pairs > 0))
-    return members.groupBy("block").agg(is_crowded.alias("is_crowded")).where("is_crowded").select("block")
+    sizes = members.groupBy("block").agg(
+        F.count("*").alias("n_rows"), F.expr("double(count_if(is_left)) * count_if(not is_left) as n_pairs")
+    )
+    return sizes.where(f"n_pairs > n_rows * {pairs_per_row} or n_rows > {MAX_BLOCK_ROWS}")
 
 
 def _pair_up(**sides: list[DataFrame]) -> DataFrame:

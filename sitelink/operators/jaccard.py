@@ -21,7 +21,7 @@ from sitelink.operators.scratch import materialize
 PAIRS_PER_ROW = 512
 
 # Any order of trigrams gives the exact result, so all but this many of the commonest count as equally rare.
-RANKED_TRIGRAMS = 20_000
+RANKED_TRIGRAMS = 8192
 
 _ROUNDING = 1e-9
 

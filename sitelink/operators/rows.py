@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelink.session import shuffle_partitions
+from sitelink.session import is_single_machine, shuffle_partitions
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -47,4 +47,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows out to all tasks ahead of a step that costs far more than their size suggests."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
+    spark = rows.sparkSession
+    n_tasks, n_cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    return rows.repartition(min(n_tasks, 2 * n_cores) if is_single_machine(spark) else max(n_tasks, n_cores), *by)

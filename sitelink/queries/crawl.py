@@ -14,7 +14,7 @@ from sitelink.queries.dataset import ARCHIVE_BASE_URL, RUN_TIME, table, tables
 from sitelink.sources.archive_stores import PackedArchives
 from sitelink.sources.crawl_index import domain_entries
 from sitelink.sources.folders import write_files
-from sitelink.sources.warc import scan_archives
+from sitelink.sources.warc import scan_headers
 
 # The crawl whose archives a dataset holds.
 NEWEST_CRAWL = "2023-42"
@@ -105,7 +105,7 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per archive that the pages the index promises are those that were delivered."""
     lines, records, archives = tables(spark, data_dir, "crawl_index", "warc_records", "crawl_archives")
-    return changes.reconcile_deliveries(lines, pages.responses(records), pages.responses(scan_archives(archives)))
+    return changes.reconcile_deliveries(lines, pages.responses(records), pages.responses(scan_headers(archives)))
 
 
 def archive_yield_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ class RemoteArchives:
         def copy_each(files: Iterator[tuple]) -> Iterator[tuple]:
             return ((file_name, location, *fetch(file_name, location)) for file_name, location in files)
 
-        files = spread(wanted.select("file_name", "location"), "location")
+        files = spread(wanted.select("file_name", "location"))
         return materialize(
             map_rows(files, copy_each, "file_name string, location string, n_bytes bigint, error string")
         )

@@ -32,7 +32,7 @@ def scan_bulk_extract(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) ->
     if "location" in files.columns:
         n_shares = F.floor(F.col("n_bytes") / bytes_per_task) + 1
         share = F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("share")
-        shares = spread(files.select("file_name", "location", share, n_shares), "location", "share")
+        shares = spread(files.select("file_name", "location", share, n_shares))
     else:
         shares = file_sources(files).selectExpr("*", "0 as share", "1 as n_shares")
     schema = f"file_name string, member string, record {RECORD_SCHEMA}, reason string"

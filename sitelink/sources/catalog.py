@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitelink.session import qualified
-from sitelink.sources.folders import input_paths, refuse_overlap
+from sitelink.sources.folders import require_replaceable
 
 # CSV settings under which every value survives: nothing is trimmed, and line breaks are not rewritten.
 _CSV = {
@@ -58,7 +58,7 @@ def export_csv_source(rows: DataFrame, name: str, folder: str) -> DataFrame:
 
     Null is written as an empty field and '' as a pair of quotes.
     """
-    refuse_overlap(rows.sparkSession, folder, input_paths(rows))
+    require_replaceable(folder, rows)
     rows.write.mode("overwrite").options(**_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(folder)
     # Empty fields always read as null. So does the null marker, which by default is ''; no value is this one.
     options = {**_CSV, "nullValue": uuid.uuid4().hex}

@@ -1,6 +1,7 @@
 """Folders of files: listing them, filling them from a table, and replacing Parquet datasets."""
 
 import io
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -19,6 +20,8 @@ from sitelink.sources.batches import map_rows
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)|\w+=")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -62,9 +65,9 @@ def file_sources(files: DataFrame) -> DataFrame:
     only while they are small; a large table is spread over many tasks as it is.
     """
     if "location" in files.columns:
-        return spread(files.selectExpr("file_name", "location as source"), "source")
+        return spread(files.selectExpr("file_name", "location as source"))
     packed = files.selectExpr("file_name", "file_bytes as source")
-    return spread(packed, "file_name") if fits_broadcast(packed) else packed
+    return spread(packed) if fits_broadcast(packed) else packed
 
 
 def open_source(source: str | bytes) -> pa.NativeFile:
@@ -85,9 +88,17 @@ def refuse_overlap(spark: SparkSession, output: str, inputs: Iterable[str]) -> N
             raise ValueError(f"the output folder {output} contains the input {path}")
 
 
-def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Written:
-    """Replace a Parquet dataset. A folder that holds one of the rows' own inputs is refused."""
+def require_replaceable(folder: str, rows: DataFrame) -> None:
+    """Raise ValueError unless the folder holds nothing but earlier output that the rows don't read."""
     refuse_overlap(rows.sparkSession, folder, input_paths(rows))
+    for name in storage.list_names(qualified(rows.sparkSession, folder)):
+        if not _SPARK_OUTPUT.match(name):
+            raise ValueError(f"the output folder {folder} holds {name}, which is not part of a dataset")
+
+
+def replace_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Written:
+    """Replace a Parquet dataset. A folder that holds an input or anything else is refused."""
+    require_replaceable(folder, rows)
     counter = Observation()
     counted = rows.observe(counter, F.count("*").alias("n_rows"))
     counted.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)

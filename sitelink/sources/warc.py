@@ -5,7 +5,7 @@ the files themselves, so no archive is ever held whole and none passes through a
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
 from itertools import groupby
@@ -29,6 +29,7 @@ _RECORD = (
     "rec_type string, headers map<string,string>, http_status int, http_content_type string, "
     "http_location string, payload binary"
 )
+_SCANNED = f"file_name string, record_no bigint, {_RECORD}, is_end boolean, damage string"
 _NO_RECORD = (None,) * 6
 _BUFFER_BYTES = 4 << 20
 
@@ -48,8 +49,13 @@ def scan_archives(
     A table that holds the archives' `file_bytes` may stand in for the listing. With `url_contains`, only
     responses whose URL holds that text are decoded and returned.
     """
-    schema = f"file_name string, record_no bigint, {_RECORD}, is_end boolean, damage string"
-    return map_rows(_segments(archives, max_task_bytes), partial(_scan_segments, url_contains), schema)
+    decode = _decode if url_contains is None else partial(_decode_if_wanted, url_contains)
+    return map_rows(_segments(archives, max_task_bytes), partial(_scan_segments, decode), _SCANNED)
+
+
+def scan_headers(archives: DataFrame) -> DataFrame:
+    """Like `scan_archives`, but with only each record's type and headers: no body is decoded or returned."""
+    return map_rows(_segments(archives, MAX_TASK_BYTES), partial(_scan_segments, _without_body), _SCANNED)
 
 
 def damaged_files(scanned: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def _segments(archives: DataFrame, max_task_bytes: int) -> DataFrame:
         return file_sources(archives).selectExpr(*whole)
     is_large = F.col("n_bytes") > max_task_bytes
     pieces = cut_into_segments(archives.where(is_large), max_task_bytes // 16, _probe_members)
-    return file_sources(archives.where(~is_large)).selectExpr(*whole).union(spread(pieces, "location", "start"))
+    return file_sources(archives.where(~is_large)).selectExpr(*whole).union(spread(pieces))
 
 
 def _probe_members(file: pa.NativeFile, first_byte: int, end: int) -> Iterator[tuple[int, int, int]]:
@@ -95,7 +101,7 @@ def _probe_members(file: pa.NativeFile, first_byte: int, end: int) -> Iterator[t
         searched = max(stop - first_byte, found + 1)
 
 
-def _scan_segments(url_contains: str | None, segments: Iterator[tuple]) -> Iterator[tuple]:
+def _scan_segments(decode: Callable[[dict, bytes], tuple | None], segments: Iterator[tuple]) -> Iterator[tuple]:
     for file_name, source, start, stop, record_no in segments:
         damage = None
         with io.BufferedReader(open_source(source), _BUFFER_BYTES) as stream:
@@ -103,8 +109,8 @@ def _scan_segments(url_contains: str | None, segments: Iterator[tuple]) -> Itera
             try:
                 for n_packed, headers, block in warc_format.read_records(stream):
                     position, record_no = position + n_packed, record_no + 1
-                    if url_contains is None or _is_response_for(headers, url_contains):
-                        yield file_name, record_no, *_decode(headers, block), False, None
+                    if record := decode(headers, block):
+                        yield file_name, record_no, *record, False, None
                     if position == stop:
                         break
             except warc_format.Damage as error:
@@ -130,8 +136,13 @@ def _only_record(packed: bytes) -> tuple:
     return _decode(*record) if n_packed == len(packed) else _NO_RECORD
 
 
-def _is_response_for(headers: dict[str, str], text: str) -> bool:
-    return headers.get("warc-type") == "response" and text in headers.get("warc-target-uri", "")
+def _decode_if_wanted(url_contains: str, headers: dict[str, str], block: bytes) -> tuple | None:
+    is_wanted = headers.get("warc-type") == "response" and url_contains in headers.get("warc-target-uri", "")
+    return _decode(headers, block) if is_wanted else None
+
+
+def _without_body(headers: dict[str, str], _block: bytes) -> tuple:
+    return headers.get("warc-type"), headers, *_NO_RECORD[2:]
 
 
 def _decode(headers: dict[str, str], block: bytes) -> tuple:

@@ -11,8 +11,8 @@ from tests import files
 from tests.helpers import large_table_plans
 from tests.odd_dataset import write_odd_dataset
 
-# The tests run thousands of tiny stages, so the JVM is set up for short-lived work.
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The tests run thousands of tiny stages, each with generated code of its own.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from sitelink.linking.host_kinds import company_pages, host_kinds
 from sitelink.queries import links_sql, reports_sql
 from sitelink.queries.dataset import tables
 from sitelink.schemas import ABR_DATA, WARC_RECORDS, WEBSITES
+from sitelink.session import concurrently
 from tests import files
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, run_sql, tuples, write_dataset
 
@@ -54,15 +55,17 @@ def test_a_name_shared_by_all_hosts_and_all_companies_is_never_expanded(spark):
         "string(id + 100000) as abn", "'SAME NAME' as company_name", "'' as business_status"
     )
 
-    def distinct(job, *columns):
+    def check(job, columns, expected):
         result = job(websites, register).selectExpr(*columns)
-        return tuples(result.groupBy(result.columns).count())
-
-    assert distinct(ownership.host_owners, "abn", "n_candidates") == [("100000", n, n)]
-    assert distinct(ownership.web_profiles, "n_pages", "industry") == [(n, "retail", n)]
-    assert distinct(ownership.site_clusters, "n_hosts", "n_abns") == [(n, n, 2 * n)]
-    assert distinct(ownership.official_sites, "host = abn") == [(True, n)]
-    assert distinct(tiers.strongest_links, "abn", "n_candidates") == [("100000", n, n)]
+        assert tuples(result.groupBy(result.columns).count()) == [expected]
+
+    concurrently(
+        partial(check, ownership.host_owners, ["abn", "n_candidates"], ("100000", n, n)),
+        partial(check, ownership.web_profiles, ["n_pages", "industry"], (n, "retail", n)),
+        partial(check, ownership.site_clusters, ["n_hosts", "n_abns"], (n, n, 2 * n)),
+        partial(check, ownership.official_sites, ["host = abn"], (True, n)),
+        partial(check, tiers.strongest_links, ["abn", "n_candidates"], ("100000", n, n)),
+    )
 
 
 def test_the_review_sample_ignores_row_order(spark, datasets):

@@ -170,6 +170,15 @@ def test_an_output_folder_may_not_hold_its_own_input(spark, tmp_path):
     assert replace_parquet(stored.rows, str(tmp_path / "a b" / "tab")).n_rows == stored.rows.count() == 1
 
 
+def test_only_a_dataset_is_replaced(spark, tmp_path):
+    for value in ("old", "new"):
+        stored = replace_parquet(frame(spark, ROWS, [(1, value)]), str(tmp_path), ["value"])
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        replace_parquet(frame(spark, ROWS, []), str(tmp_path))
+    assert tuples(stored.rows) == [(1, "new")]
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     kept = materialize(spark.range(3))
     before = storage.list_names(shared_folder(spark))
