@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.functions.urls import flat_name, last_segment, url_under
-from sitelink.operators.rows import first_per_key, top_per_key, union_all
+from sitelink.operators.rows import top_per_key, union_all
 from sitelink.operators.scratch import materialize
 from sitelink.session import qualified
 from sitelink.sources.archive_stores import ArchiveStore
@@ -67,7 +67,8 @@ def fetch_manifest(
 
 
 def readable_archives(manifest: DataFrame) -> DataFrame:
-    """The available archives of a manifest, once each."""
-    return first_per_key(manifest.where("available"), ["file_name"], ["origin"]).select(
-        "file_name", "location", "n_bytes"
-    )
+    """The available archives of a manifest, once each. A local file may go by its last segment alone."""
+    available = manifest.where("available")
+    indexed, local = available.where("origin = 'index'"), available.where("origin = 'local'")
+    indexed_names = indexed.select(F.explode(F.array("file_name", last_segment("file_name"))).alias("file_name"))
+    return indexed.union(local.join(indexed_names, "file_name", "left_anti")).select("file_name", "location", "n_bytes")

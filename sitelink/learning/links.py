@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.functions.names import key_label, key_words
+from sitelink.functions.names import key_label, key_words, name_key
 from sitelink.functions.urls import host_label, host_of
 from sitelink.learning.mixture import match_probabilities
 from sitelink.learning.patterns import PatternClassifier, fold_of, pattern_of
@@ -13,7 +13,7 @@ from sitelink.linking.evaluation import PAIR
 from sitelink.linking.rules import with_key
 from sitelink.linking.tiers import ACTIVE_STATUS, TIERS, tier_offers
 from sitelink.operators.joins import lookup
-from sitelink.operators.rows import first_per_key
+from sitelink.operators.rows import first_per_key, union_all
 from sitelink.operators.scratch import materialize
 from sitelink.register.cleaning import current_register
 
@@ -56,10 +56,10 @@ class LinkEvidence:
     @classmethod
     def gather(cls, websites: DataFrame, register: DataFrame) -> "LinkEvidence":
         """Describe each page, and each company by its newest register row."""
-        pages = with_key(websites).select(
+        pages = websites.select(
             "website_id",
             F.col("company_name").alias("title"),
-            F.col("key").alias("title_key"),
+            name_key("company_name").alias("title_key"),
             host_label(host_of("url")).alias("host_label"),
         )
         companies = materialize(
@@ -82,6 +82,16 @@ class LinkEvidence:
         sides = lookup(lookup(pairs, self.pages, "website_id", "inner"), self.companies, "abn", "inner")
         return sides.withColumns({name: F.expr(sql) for name, sql in (TITLE_AGREEMENTS | HOST_AGREEMENTS).items()})
 
+    def unrelated_pairs(self, n_slots: int = 20_000) -> DataFrame:
+        """Pages and companies paired by chance: in each hash slot, one of the pages with one of the companies."""
+
+        def drawn(rows: DataFrame, key: str) -> DataFrame:
+            slots = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_slots)).alias("slot"))
+            return slots.agg(F.min_by(key, F.xxhash64(key)).alias(key))
+
+        pairs = drawn(self.pages, "website_id").join(drawn(self.companies, "abn"), "slot")
+        return pairs.select(*PAIR, F.lit(True).alias("is_unrelated"))
+
     def patterns(self, pairs: DataFrame) -> DataFrame:
         """Add the `pattern` of all features, and the page's `fold`."""
         features = {name: F.expr(CIRCUMSTANCES.get(name, name)) for name in FEATURES}
@@ -103,7 +113,9 @@ def unsupervised_scores(evidence: LinkEvidence, pairs: DataFrame) -> DataFrame:
         return F.coalesce(*levels, F.lit(0))
 
     fields = {"title_level": TITLE_AGREEMENTS, "host_level": HOST_AGREEMENTS}
-    levels = evidence.compare(pairs).select(*PAIR, *(strength(kinds).alias(name) for name, kinds in fields.items()))
+    both = union_all([pairs.withColumn("is_unrelated", F.lit(False)), evidence.unrelated_pairs()])
+    strengths = (strength(kinds).alias(name) for name, kinds in fields.items())
+    levels = evidence.compare(materialize(both)).select(*both.columns, *strengths)
     n_levels = {name: len(kinds) + 1 for name, kinds in fields.items()}
     return match_probabilities(materialize(levels), n_levels).select(*PAIR, "confidence_score")
 

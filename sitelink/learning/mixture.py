@@ -1,4 +1,8 @@
-"""Match probabilities without labels: the Fellegi-Sunter model, fitted by expectation maximisation."""
+"""Match probabilities without labels: the Fellegi-Sunter model, fitted by expectation maximisation.
+
+How false links agree is measured on unrelated pairs and then held fixed. Left free, that class would absorb
+any one large site whose pages all agree in the same way.
+"""
 
 from collections.abc import Mapping
 
@@ -10,45 +14,47 @@ from pyspark.sql import functions as F
 MAX_STEPS = 500
 TOLERANCE = 1e-9
 
-# Before any data: how often a field agrees at all in true and in false links, and how many pairs that
-# belief is worth. It also decides which of the two fitted classes is the true links.
-_PRIOR_AGREEMENT = (0.8, 0.02)
+# Before any data: how often a field agrees at all in true and in false links, and how many pairs that is worth.
+_TRUE_AGREEMENT = 0.8
+_FALSE_AGREEMENT = 0.02
 _PRIOR_PAIRS = 10.0
 
 
 def match_probabilities(pairs: DataFrame, n_levels: Mapping[str, int]) -> DataFrame:
-    """Add a `confidence_score` to pairs with one agreement level per field; level 0 is no agreement.
+    """The pairs that are not `is_unrelated`, with a `confidence_score`.
 
-    Spark counts the pairs per combination of levels. The model sees only those few counts, so one pass over
-    the pairs serves all of its steps.
+    Each pair has one agreement level per field, 0 for none. Spark counts the pairs per combination of levels.
+    The model sees only those few counts, so one pass over the pairs serves all of its steps.
     """
     fields = list(n_levels)
-    counts = np.zeros(list(n_levels.values()))
-    for *levels, n_pairs in pairs.groupBy(*fields).count().collect():
-        counts[tuple(levels)] = n_pairs
-    combinations = dict(zip(fields, np.indices(counts.shape, np.int32).reshape(len(fields), -1)))
-    scores = pa.table({**combinations, "confidence_score": _fit(counts).ravel()})
-    return pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(scores)), fields)
-
-
-def _fit(counts: np.ndarray) -> np.ndarray:
-    """The probability of a true link in each cell of a table of counts."""
-    shares, chance = (np.zeros_like(counts), np.zeros_like(counts)), np.zeros_like(counts)
+    proposed, unrelated = np.zeros([2, *n_levels.values()])
+    for is_unrelated, *levels, n_pairs in pairs.groupBy("is_unrelated", *fields).count().collect():
+        (unrelated if is_unrelated else proposed)[tuple(levels)] = n_pairs
+    combinations = dict(zip(fields, np.indices(proposed.shape, np.int32).reshape(len(fields), -1)))
+    scores = pa.table({**combinations, "confidence_score": fit_mixture(proposed, unrelated).ravel()})
+    return pairs.where("not is_unrelated").join(F.broadcast(pairs.sparkSession.createDataFrame(scores)), fields)
+
+
+def fit_mixture(proposed: np.ndarray, unrelated: np.ndarray) -> np.ndarray:
+    """The probability of a true link in each cell of a table of counts, with one axis per field."""
+    if_false = _likelihood(unrelated, _FALSE_AGREEMENT)
+    chance = np.full(proposed.shape, 0.5)
     for _ in range(MAX_STEPS):
-        true, false = (_likelihood(share, prior) for share, prior in zip(shares, _PRIOR_AGREEMENT))
-        earlier, chance = chance, true / (true + false)
+        true_pairs = proposed * chance
+        true_share = (true_pairs.sum() + 1) / (proposed.sum() + 2)
+        true = true_share * _likelihood(true_pairs, _TRUE_AGREEMENT)
+        earlier, chance = chance, true / (true + (1 - true_share) * if_false)
         if np.abs(chance - earlier).max() < TOLERANCE:
             break
-        shares = counts * chance, counts * (1 - chance)
     return chance
 
 
 def _likelihood(counts: np.ndarray, prior_agreement: float) -> np.ndarray:
-    """One class's expected pairs per cell, if its fields agree independently of each other."""
-    expected = np.full(counts.shape, counts.sum() + _PRIOR_PAIRS)
+    """The share of one class's pairs in each cell, if its fields agree independently of each other."""
+    likelihood = np.ones(counts.shape)
     for axis, n_levels in enumerate(counts.shape):
         prior = np.array([1 - prior_agreement] + [prior_agreement / (n_levels - 1)] * (n_levels - 1))
         seen = counts.sum(axis=tuple(other for other in range(counts.ndim) if other != axis), keepdims=True)
         smoothed = seen + _PRIOR_PAIRS * prior.reshape(seen.shape)
-        expected *= smoothed / smoothed.sum()
-    return expected
+        likelihood *= smoothed / smoothed.sum()
+    return likelihood

@@ -1,7 +1,7 @@
 """Web archives as tables of records.
 
-Archives are given as a listing, as `folders.list_files` returns it. Tasks stream
-the files themselves, so no archive is ever held whole and none passes through a shuffle.
+Archives are given as a listing, as `folders.list_files` returns it. Tasks stream the files themselves, so no
+archive is ever held whole and none passes through a shuffle.
 """
 
 import io

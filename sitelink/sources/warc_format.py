@@ -14,7 +14,8 @@ HTTP_RECORD_TYPES = ("request", "response", "revisit")
 _GZIP = 16 + zlib.MAX_WBITS
 _CONTENT_CODINGS = {"gzip": (_GZIP,), "x-gzip": (_GZIP,), "deflate": (zlib.MAX_WBITS, -zlib.MAX_WBITS)}
 _READ_BYTES = 1 << 16
-_EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
+_EMPTY_LINE = re.compile(rb"\n\r?\n")
+_LENGTH = re.compile("[0-9]{1,18}")
 _STATUS_LINE = re.compile(r"HTTP/\S*\s+([0-9]{3})(?![0-9])", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 
@@ -58,7 +59,7 @@ def _split_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """A record's headers and its block, which is framed by Content-Length whatever it contains."""
     version, headers, rest = _split_message(member)
     declared = headers.get("content-length", "")
-    if not version.startswith("WARC/") or not re.fullmatch("[0-9]{1,18}", declared):
+    if not version.startswith("WARC/") or not _LENGTH.fullmatch(declared):
         raise Damage("not_warc")
     length = int(declared)
     if len(rest) < length:
@@ -71,7 +72,8 @@ def _split_record(member: bytes) -> tuple[dict[str, str], bytes]:
 def _split_message(message: bytes) -> tuple[str, dict[str, str], bytes]:
     """The first line, the headers by lower-cased name, and whatever follows the empty line."""
     head, *rest = _EMPTY_LINE.split(message, maxsplit=1)
-    first_line, *lines = re.sub(r"\r?\n(?=[ \t])", "", head.decode(errors="replace")).split("\n")
+    unfolded = head.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ")
+    first_line, *lines = unfolded.decode(errors="replace").split("\n")
     headers = {}
     for line in lines:
         name, colon, value = line.partition(":")

@@ -9,7 +9,7 @@ import io
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,14 @@ from sitelink.sources.folders import Written, replace_parquet
 MAX_PENDING_MERGES = 8
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Table:
+    """The folders of a table's rows, and of the later merges that override them by `keys`."""
+
     schema: str
-    parts: Sequence[str] = ()
-    merges: Sequence[str] = ()
-    keys: Sequence[str] = ()
+    parts: list[str] = field(default_factory=list)
+    merges: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
 
 
 class Snapshot:
@@ -86,11 +88,11 @@ class Transaction(Snapshot):
         return written
 
     def append(self, name: str, rows: DataFrame) -> Written:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table that is never merged into, creating it if need be."""
         if name not in self:
             return self.replace(name, rows)
         part, written = self._write(name, rows)
-        self._tables[name] = replace(self._tables[name], parts=[*self._tables[name].parts, part])
+        self._tables[name].parts.append(part)
         return written
 
     def merge(self, name: str, keys: Sequence[str], upserts: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -103,8 +105,9 @@ class Transaction(Snapshot):
         if deletes is not None:
             changes.append(deletes.select(*keys, F.lit(True).alias("_deleted")))
         part, _ = self._write(name, union_all(changes).withColumn("_merge_no", F.lit(len(table.merges))))
-        self._tables[name] = replace(table, merges=[*table.merges, part], keys=list(keys))
-        if len(table.merges) >= MAX_PENDING_MERGES:
+        table.merges.append(part)
+        table.keys = list(keys)
+        if len(table.merges) > MAX_PENDING_MERGES:
             self.replace(name, self.read(name))
 
     def keep_published(self, name: str) -> None:

@@ -46,8 +46,8 @@ DAYS = [
 ]
 
 
-def write_odd_dataset(folder):
-    draw = random.Random(7)
+def write_odd_dataset(folder, seed=7):
+    draw = random.Random(seed)
 
     def pick(values, hot):
         """One value holds about a third of the rows."""

@@ -2,10 +2,12 @@
 
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sitelink.learning.links import LinkEvidence, train_link_model
+from sitelink.learning.mixture import fit_mixture
 from sitelink.learning.patterns import PatternClassifier
 from sitelink.linking.evaluation import labelled_pairs
 from sitelink.plans import training
@@ -56,6 +58,11 @@ def test_scores_learned_without_labels_agree_with_them(spark, large):
     assert abs(mean(score - label for label, score in labelled)) <= 0.15
 
 
+def test_one_large_site_that_agrees_by_title_alone_is_not_taken_for_false_links():
+    chance = fit_mixture(np.array([[3000.0, 200.0], [3000.0, 1200.0]]), np.array([[9990.0, 5.0], [5.0, 0.0]]))
+    assert chance[0, 0] < 0.2 and min(chance[1, 0], chance[0, 1], chance[1, 1]) > 0.9
+
+
 def test_the_learned_mapping_is_precise_and_finds_most_links(spark, large):
     known = labels(large)
     verdicts = [known.get((page, abn)) for page, abn, _ in tuples(learned_mapping(spark, large))]

@@ -247,6 +247,12 @@ def test_database_loads_keep_equal_rows_but_not_those_of_repeated_tasks(spark, m
     assert_same_rows(database.read("t", "value", ["a", "it's"]), rows)
 
 
+def test_a_replaced_database_table_takes_text_of_any_length(spark):
+    database, rows = serving_database(spark), [(1, "🌏" * 50_000)]
+    database.replace(frame(spark, ROWS, rows), "t")
+    assert_same_rows(database.read("t"), rows)
+
+
 def test_a_refused_append_leaves_the_database_table_unchanged(spark):
     database = serving_database(spark)
     database.execute('CREATE TABLE t ("key" INT PRIMARY KEY, "value" VARCHAR(9))')
