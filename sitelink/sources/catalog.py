@@ -39,11 +39,12 @@ def declare_source(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Give existing files a table name, replacing an earlier declaration. No file is touched."""
+    # The catalog would take a missing path for an empty table; a reader refuses it.
+    struct = spark.read.load(path, file_format, schema, **(options or {})).schema
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it would delete its data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.catalog.createTable(name, qualified(spark, path), file_format, struct, **(options or {}))
 
 

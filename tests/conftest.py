@@ -56,7 +56,7 @@ def at_scale(spark):
 
 
 @pytest.fixture(scope="session")
-def odd_data(tmp_path_factory):
+def odd_data(spark, tmp_path_factory):
     return write_odd_dataset(tmp_path_factory.mktemp("odd"))
 
 

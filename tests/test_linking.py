@@ -17,7 +17,7 @@ from tests.helpers import assert_matches_sql, assert_same_rows, frame, run_sql,
 
 
 @pytest.fixture(scope="module")
-def common_words(tmp_path_factory):
+def common_words(spark, tmp_path_factory):
     """Names drawn from so few words that every block is crowded."""
     draw = random.Random(10)
     words = "north south metal works group trade first".split()

@@ -12,6 +12,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from sitelink import storage
@@ -196,6 +197,11 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(export_csv_source(exported, f"{new_database(spark)}.texts", str(tmp_path)), rows)
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_table(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        declare_source(spark, f"{new_database(spark)}.missing", str(tmp_path / "missing"), ROWS)
+
+
 def test_declaring_a_source_never_drops_a_managed_table(spark, tmp_path):
     name = f"{new_database(spark)}.owned"
     rebuild_table(frame(spark, ROWS, [(1, "a")]), name)
