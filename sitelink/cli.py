@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -11,12 +11,14 @@ from sitelink.operators.scratch import scratch_scope
 from sitelink.plans.extraction import CrawlInputs, extract_resumably
 from sitelink.plans.refresh import refresh
 from sitelink.plans.register_loads import build_register
+from sitelink.plans.serving import load_database
 from sitelink.queries import all_queries
 from sitelink.queries.dataset import table_path
 from sitelink.schemas import TABLES
 from sitelink.session import build_session
 from sitelink.sources.archive_stores import RemoteArchives
 from sitelink.sources.crawl_index import DOMAIN, read_index_lines
+from sitelink.sources.database import Database
 from sitelink.sources.folders import list_files, refuse_overlap, replace_parquet
 from sitelink.sources.warehouse import Warehouse
 from sitelink.streaming.crawl import maintain_websites
@@ -43,8 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe every query.")
     run_time = {"type": datetime.fromisoformat, "default": datetime.now(UTC), "help": "UTC; by default, now"}
+    skip_blank_names = {"action": "store_true", "help": "don't match blank titles to blank names"}
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[..., int | None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
@@ -57,7 +60,8 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--output", required=True, help="warehouse folder")
     full.add_argument("--database", help="catalog database in which to name the published tables")
     full.add_argument("--domain", default=DOMAIN, help="domain whose pages are wanted (default: %(default)s)")
-    full.add_argument("--skip-blank-names", action="store_true", help="don't match blank titles to blank names")
+    full.add_argument("--max-entries", type=int, help="for a trial run, use only so many index entries")
+    full.add_argument("--skip-blank-names", **skip_blank_names)
     full.add_argument("--run-time", **run_time)
 
     register = command("register", _register)
@@ -71,6 +75,11 @@ def _parser() -> argparse.ArgumentParser:
         archives.add_argument("--output", required=True, help="warehouse folder")
     archives.add_argument("--interval", help="such as '5 minutes'; without it, stop once caught up")
 
+    load = command("load", _load)
+    load.add_argument("--warehouse", required=True, help="output folder of a refresh")
+    load.add_argument("--jdbc-url", required=True, help="PostgreSQL or Derby database")
+    load.add_argument("--skip-blank-names", **skip_blank_names)
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="dataset folder")
@@ -86,6 +95,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         local=list_files(spark, options.local) if options.local else None,
         domain=options.domain,
         url_marker="." + options.domain.removeprefix("*."),
+        max_entries=options.max_entries,
     )
     outcome = refresh(
         spark, crawl, options.register, options.output, options.run_time, options.database, not options.skip_blank_names
@@ -110,6 +120,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     maintain_websites(arriving_files(spark, options.archives), target).awaitTermination()
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load published pages and companies into a database, and rebuild the mapping there."""
+    load_database(Warehouse(spark, options.warehouse), Database(spark, options.jdbc_url), not options.skip_blank_names)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on a dataset."""
     query = all_queries()[options.name]

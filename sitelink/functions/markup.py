@@ -31,9 +31,12 @@ def first_element(page: Column | str, tag: str) -> Column:
 
     An element that is never closed runs to the end of the page. Pass the result to `inner_markup`.
     """
-    opening, closing = (f"<{slash}{re.escape(tag)}{_NAME_END}" for slash in ("", "/"))
-    element = f"{opening}{_TAG_BODY}((?<=/)>|>{_walk_to(closing)})"
-    return F.regexp_extract(page, rf"(?is)\A{_walk_to(opening)}{element}", 1)
+    return F.regexp_extract(page, _next_element(tag), 1)
+
+
+def all_elements(page: Column | str, tag: str) -> Column:
+    """An array of all the page's `tag` elements, each in the form that `first_element` gives."""
+    return F.array_remove(F.regexp_extract_all(page, F.lit(_next_element(tag))), "")
 
 
 def inner_markup(element: Column) -> Column:
@@ -87,5 +90,10 @@ def _named(name: str) -> str:
     return rf"[\s/]*+{re.escape(name)}(?=[\s/>=])"
 
 
+def _next_element(tag: str) -> str:
+    opening, closing = (f"<{slash}{re.escape(tag)}{_NAME_END}" for slash in ("", "/"))
+    return rf"(?is)\G{_walk_to(opening)}(?:{opening}{_TAG_BODY}((?<=/)>|>{_walk_to(closing)})|.*+)"
+
+
 def _walk_to(target: str) -> str:
     return f"(?:[^<]++|{_COMMENT}|{_CODE}|(?!{target})(?:{_OTHER_TAG}|<))*+"

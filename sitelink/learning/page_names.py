@@ -102,11 +102,11 @@ def find_page_names(records: DataFrame, register: DataFrame, min_score: float =
 
 
 def _page_texts(records: DataFrame) -> DataFrame:
-    """The live pages with the plain text of their first heading, subheading and footer."""
+    """The live pages with the plain text of their headings, subheadings and footers."""
     page = utf8_text(F.col("payload"))
-    elements = {source: markup.first_element(page, tag) for source, tag in ELEMENTS.items()}
+    elements = {source: markup.all_elements(page, tag) for source, tag in ELEMENTS.items()}
     live = computed_once(records.where("http_status = 200"), **elements)
-    texts = {source: markup.inner_markup(F.col(source)) for source in ELEMENTS}
+    texts = {source: F.array_join(F.transform(source, markup.inner_markup), "\n") for source in ELEMENTS}
     texts["footer"] = F.regexp_replace(texts["footer"], _LINK, "\n")
     plain = {
         source: markup.unescaped(markup.without_tags(text, "\n" if source == "footer" else " "))

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from sitelink import storage
 from sitelink.crawl import manifest, pages
 from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, scratch_scope
 from sitelink.session import concurrently
 from sitelink.sources.archive_stores import ArchiveStore
 from sitelink.sources.crawl_index import DOMAIN, domain_entries, parse_index
@@ -26,13 +27,17 @@ LEDGER_SCHEMA = "file_name string, n_records bigint, n_pages bigint, n_rejected
 
 @dataclass(frozen=True)
 class CrawlInputs:
-    """The index lines, the store that holds the archives they name, and any archives already at hand."""
+    """The index lines, the store that holds the archives they name, and any archives already at hand.
+
+    For a trial run, `max_entries` fetches only the archives of each crawl's first so many entries.
+    """
 
     index: DataFrame
     store: ArchiveStore
     local: DataFrame | None = None
     domain: str = DOMAIN
     url_marker: str = pages.URL_MARKER
+    max_entries: int | None = None
 
 
 def load_index(lines: DataFrame, output: str, domain: str = DOMAIN) -> DataFrame:
@@ -43,13 +48,17 @@ def load_index(lines: DataFrame, output: str, domain: str = DOMAIN) -> DataFrame
     return entries.drop("json_line")
 
 
+@scratch_scope()
 def fetch_crawl(inputs: CrawlInputs, output: str, layout: manifest.Layout = manifest.archive_path) -> DataFrame:
     """Copy the domain's archives to `archives`, and store and return the `manifest` of all outcomes."""
     entries = manifest.archived_entries(inputs.index, inputs.domain)
+    if inputs.max_entries is not None:
+        entries = manifest.first_entries(entries, inputs.max_entries)
     fetched = manifest.fetch_manifest(entries, inputs.store, output, inputs.local, layout)
     return replace_parquet(fetched, storage.join(output, "manifest")).rows
 
 
+@scratch_scope()
 def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
     """Store every record with its headers and decoded body; a damaged file ends with a row saying why."""
     records = scan_archives(archives).where("not is_end or damage is not null").drop("is_end")
@@ -62,6 +71,7 @@ def scan_crawl(inputs: CrawlInputs, output: str) -> pages.ArchivePages:
     return pages.archive_pages(manifest.readable_archives(fetched), inputs.url_marker)
 
 
+@scratch_scope()
 def build_websites(inputs: CrawlInputs, output: str, run_time: datetime) -> Written:
     """Replace `websites` with the crawl's accepted pages, and `quarantine` with what could not be used."""
     found = scan_crawl(inputs, output)
@@ -102,20 +112,13 @@ def extract_resumably(
     Pages and ledger are committed together, so wherever a run stops, the next one neither loses nor repeats
     a page. `max_commits` ends a run early, to fit a time slot.
     """
-    n_commits = 0
-    while max_commits is None or n_commits < max_commits:
-        unfinished = archives.join(warehouse.read("ledger", LEDGER_SCHEMA), "file_name", "left_anti")
-        next_up = materialize(unfinished.orderBy("file_name").limit(archives_per_commit))
-        if next_up.isEmpty():
-            break
-        found = pages.archive_pages(next_up)
-        with warehouse.transaction() as tables:
-            written, refused = concurrently(
-                lambda: tables.append("pages", found.accepted.select("file_name", *pages.PAGE_COLUMNS)),
-                lambda: tables.append("quarantine", found.quarantine),
-            )
-            tables.append("ledger", _ledger_rows(found.ends, written.rows, refused.rows))
-        n_commits += 1
+    for _ in count() if max_commits is None else range(max_commits):
+        with scratch_scope():
+            unfinished = archives.join(warehouse.read("ledger", LEDGER_SCHEMA), "file_name", "left_anti")
+            next_up = materialize(unfinished.orderBy("file_name").limit(archives_per_commit))
+            if next_up.isEmpty():
+                break
+            _commit_archives(next_up, warehouse)
     return warehouse.read("ledger", LEDGER_SCHEMA)
 
 
@@ -134,15 +137,23 @@ def extract_indexed_ranges(lines: DataFrame, archives: DataFrame, domain: str =
     return pages.with_page_fields(records).select(*place, F.expr(outcome).alias("outcome"), *pages.PAGE_COLUMNS)
 
 
-def _ledger_rows(ends: DataFrame, written: DataFrame, refused: DataFrame) -> DataFrame:
-    tallies = [
-        ends.selectExpr("file_name", "record_no - 1 as n_records", "damage is not null as damaged"),
-        written.selectExpr("file_name", "true as is_page"),
-        refused.where("url is not null").selectExpr("file_name", "false as is_page"),
-    ]
-    return union_all(tallies).groupBy("file_name").agg(
-        F.max("n_records").alias("n_records"),
-        F.count_if("is_page").alias("n_pages"),
-        F.count_if(~F.col("is_page")).alias("n_rejected"),
-        F.max("damaged").alias("damaged"),
-    )
+def _commit_archives(archives: DataFrame, warehouse: Warehouse) -> None:
+    """The ledger counts the rows as they were written, so it can't disagree with the tables."""
+    found = pages.archive_pages(archives)
+    with warehouse.transaction() as tables:
+        written, refused = concurrently(
+            lambda: tables.append("pages", found.accepted.select("file_name", *pages.PAGE_COLUMNS)),
+            lambda: tables.append("quarantine", found.quarantine),
+        )
+        tallies = [
+            found.ends.selectExpr("file_name", "record_no - 1 as n_records", "damage is not null as damaged"),
+            written.rows.selectExpr("file_name", "true as is_page"),
+            refused.rows.where("url is not null").selectExpr("file_name", "false as is_page"),
+        ]
+        ledger = union_all(tallies).groupBy("file_name").agg(
+            F.max("n_records").alias("n_records"),
+            F.count_if("is_page").alias("n_pages"),
+            F.count_if(~F.col("is_page")).alias("n_rejected"),
+            F.max("damaged").alias("damaged"),
+        )
+        tables.append("ledger", ledger)

@@ -13,12 +13,13 @@ from sitelink.crawl.pages import PAGE_COLUMNS
 from sitelink.functions.dates import load_time
 from sitelink.linking.exact import link_changes
 from sitelink.operators.numbering import number_rows
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, scratch_scope
 from sitelink.register.cleaning import DESCRIPTION
 from sitelink.schemas import ABR_DATA, WEBSITES
 from sitelink.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def merge_pages(warehouse: Warehouse, pages: DataFrame, run_time: datetime, last_used_id: int = 0) -> DataFrame:
     """Merge pages, one per URL, into `websites`. Returns their stored rows with the `action` taken.
 
@@ -76,6 +77,7 @@ def merge_release(warehouse: Warehouse, release: DataFrame, run_time: datetime)
         return outcomes
 
 
+@scratch_scope()
 def merge_links(
     warehouse: Warehouse, websites: DataFrame, old_register: DataFrame, new_register: DataFrame
 ) -> DataFrame:

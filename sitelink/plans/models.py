@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitelink.linking.exact import scored_mapping
 from sitelink.operators.rows import union_all
+from sitelink.operators.scratch import scratch_scope
 from sitelink.quality.constraints import repeated_keys, verdict
 from sitelink.session import concurrently
 from sitelink.sources.catalog import rebuild_table
@@ -15,6 +16,7 @@ def rebuild_staging(spark: SparkSession, source: str, target: str) -> DataFrame:
     return rebuild_table(spark.table(source), target)
 
 
+@scratch_scope()
 def rebuild_mapping(spark: SparkSession, websites: str, register: str, target: str) -> DataFrame:
     """Rebuild the scored, numbered mapping from two named tables."""
     return rebuild_table(scored_mapping(spark.table(websites), spark.table(register)), target)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitelink import storage
 from sitelink.linking.exact import scored_mapping
 from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, scratch_scope
 from sitelink.quality.table_checks import table_verdicts
 from sitelink.session import concurrently
 from sitelink.sources.folders import replace_parquet
@@ -41,6 +41,7 @@ def withhold_failures(staged: Transaction, verdict_folder: str, *more_verdicts:
     return stored.rows
 
 
+@scratch_scope()
 def publish_tables(websites: DataFrame, register: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stage both tables and their mapping, and publish those without errors. Returns the stored `verdicts`."""
     with warehouse.transaction() as staged:

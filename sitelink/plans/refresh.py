@@ -11,6 +11,7 @@ from sitelink import storage
 from sitelink.crawl.pages import websites_table
 from sitelink.linking.exact import scored_mapping
 from sitelink.operators.rows import ascending, union_all
+from sitelink.operators.scratch import scratch_scope
 from sitelink.plans.extraction import CrawlInputs, scan_crawl
 from sitelink.plans.publish import withhold_failures
 from sitelink.quality.admission import admit_pages
@@ -34,6 +35,7 @@ class Refreshed:
     row_counts: Mapping[str, int]
 
 
+@scratch_scope()
 def refresh(
     spark: SparkSession,
     crawl: CrawlInputs,

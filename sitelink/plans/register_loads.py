@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from sitelink import storage
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, scratch_scope
 from sitelink.register.cleaning import clean_release
 from sitelink.session import concurrently
 from sitelink.sources.bulk_extract import bulk_entities, scan_bulk_extract, unreadable_parts
@@ -16,12 +16,14 @@ from sitelink.sources.register_files import raw_register, read_register_files
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def convert_release(spark: SparkSession, folder: str, output: str) -> Written:
     """Replace `output` with a release's raw records as Parquet, which later jobs can split and prune."""
     refuse_overlap(spark, output, [folder])
     return replace_parquet(raw_register(read_register_files(spark, folder)), output)
 
 
+@scratch_scope()
 def build_register(spark: SparkSession, folder: str, output: str, run_time: datetime) -> Written:
     """Replace `output` with abr_data, cleaned from the release in `folder`."""
     refuse_overlap(spark, output, [folder])
@@ -30,6 +32,7 @@ def build_register(spark: SparkSession, folder: str, output: str, run_time: date
     return register
 
 
+@scratch_scope()
 def load_bulk_extract(files: DataFrame, output: str) -> Written:
     """Replace `entities` with those of the listed ZIP files, and `quarantine` with their unreadable parts."""
     scanned = materialize(scan_bulk_extract(files))

@@ -7,10 +7,12 @@ from sitelink.learning import industry, links
 from sitelink.learning.page_names import find_page_names
 from sitelink.learning.patterns import score_quality
 from sitelink.linking.evaluation import labelled_pairs
+from sitelink.operators.scratch import scratch_scope
 from sitelink.session import concurrently
 from sitelink.sources.folders import replace_parquet
 
 
+@scratch_scope()
 def score_reviewed_links(reviews: DataFrame, websites: DataFrame, register: DataFrame, output: str) -> DataFrame:
     """Learn link scores from the reviews; store and return the held-out `scores` of all proposed links."""
     evidence = links.LinkEvidence.gather(websites, register)
@@ -22,6 +24,7 @@ def score_reviewed_links(reviews: DataFrame, websites: DataFrame, register: Data
     return scores
 
 
+@scratch_scope()
 def choose_links(reviews: DataFrame, websites: DataFrame, register: DataFrame, output: str) -> DataFrame:
     """Learn link scores from the reviews; store and return each page's most probable company as `links`."""
     evidence = links.LinkEvidence.gather(websites, register)
@@ -37,6 +40,7 @@ def choose_links(reviews: DataFrame, websites: DataFrame, register: DataFrame, o
     return chosen
 
 
+@scratch_scope()
 def classify_hosts(websites: DataFrame, output: str) -> DataFrame:
     """Learn industries from the hosts that declare one; store and return `predictions` for all hosts."""
     examples = industry.HostExamples.gather(websites)
@@ -46,6 +50,7 @@ def classify_hosts(websites: DataFrame, output: str) -> DataFrame:
     return predictions
 
 
+@scratch_scope()
 def name_untitled_pages(records: DataFrame, register: DataFrame, output: str) -> DataFrame:
     """Learn what an owner's name looks like; store and return the `names` of pages whose title lacks it."""
     found = find_page_names(records, register)

@@ -10,6 +10,7 @@ import pytest
 import sitelink
 from sitelink.cli import main
 from sitelink.queries import all_queries
+from sitelink.queries.builds import serving_database
 from sitelink.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows
 
@@ -26,6 +27,21 @@ def test_a_query_is_stored_outside_its_dataset(spark, odd_data, tmp_path):
         main(["query", "unique_abn", "--data", odd_data, "--output", f"{odd_data}/abr_data.parquet"])
 
 
+def test_a_trial_refresh_can_be_loaded_into_a_database(spark, raw_files):
+    inputs = [f"--{name}={raw_files / name}" for name in ("index", "store", "local", "register", "output")]
+    database = serving_database(spark)
+    assert main(["refresh", *inputs, "--max-entries=1"]) == 0
+    assert main(["load", f"--warehouse={raw_files / 'output'}", f"--jdbc-url={database.url}"]) == 0
+    links = database.read("website_abr_mapping").join(database.read("websites"), "website_id")
+    assert_same_rows(links.select("url", "abn"), [("https://z.com.au/", "12")])
+
+
+@pytest.mark.parametrize(("command", "table"), [("extract", "pages"), ("watch", "websites")])
+def test_a_folder_of_archives_is_extracted(spark, raw_files, command, table):
+    assert main([command, f"--archives={raw_files / 'local'}", f"--output={raw_files / 'output'}"]) == 0
+    assert_same_rows(Warehouse(spark, str(raw_files / "output")).read(table).select("company_name"), [("ZED",)])
+
+
 def test_a_refresh_runs_with_relative_paths_where_tasks_cannot_import_the_package(spark, raw_files):
     script = f"import sys; sys.path.append({str(Path(sitelink.__file__).parents[1])!r}); import sitelink.__main__"
     arguments = "--master local[2] refresh --index index --store store --local local --register register --output out"
