@@ -58,7 +58,7 @@ class PatternClassifier:
             totals = seen.groupby(["pattern", "label"], as_index=False).sum()
             training = examples.sparkSession.createDataFrame(pa.Table.from_pandas(totals)).coalesce(1)
             learner = LogisticRegression(
-                weightCol="count", regParam=_PENALTY_ROWS / totals["count"].sum(), standardization=False, tol=1e-4
+                weightCol="count", regParam=_PENALTY_ROWS / totals["count"].sum(), standardization=False, tol=1e-3
             )
             return learner.fit(_with_features(training, n_features))
 

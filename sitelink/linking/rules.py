@@ -57,24 +57,20 @@ def longest_contained_keys(titles: DataFrame, names: DataFrame) -> DataFrame:
 
     Returns `title`, which is the `short_id` of the title's key, the name's `key` and `n_words`. Each place
     in a title is first looked up by its two opening words, which tells the only lengths worth trying there,
-    so the work is linear in the length of the title. `names` is read three times and should be stored.
+    so the work is linear in the length of the title. `names` is read twice and should be stored.
     """
     n_words = F.size(key_words("key")).alias("n_words")
-    longest = names.select(n_words).agg(F.max("n_words")).first()[0] or 0
     openings = names.select(F.substring_index("key", " ", 2).alias("opening"), n_words).where("n_words > 1").distinct()
-    places = (
-        titles.select("key")
-        .where(F.col("key").contains(" "))
-        .distinct()
-        .select(short_id(F.col("key")).alias("title"), key_words("key").alias("words"))
-        .selectExpr("*", "explode(sequence(1, size(words) - 1)) as place")
-        .selectExpr("title", f"slice(words, place, {max(longest, 2)}) as words")
-        .selectExpr("*", "concat_ws(' ', words[0], words[1]) as opening")
+    titles = materialize(titles.select("key").where(F.col("key").contains(" ")).distinct())
+    titles = titles.select(short_id(F.col("key")).alias("title"), key_words("key").alias("words"))
+    places = titles.selectExpr("*", "explode(sequence(1, size(words) - 1)) as place").selectExpr(
+        "title", "place", "concat(words[place - 1], ' ', words[place]) as opening"
     )
     tried = (
         lookup(places, openings, "opening", "inner")
-        .where("n_words <= size(words)")
-        .selectExpr("title", "n_words", "array_join(slice(words, 1, n_words), ' ') as key")
+        .join(titles, "title")
+        .where("place + n_words - 1 <= size(words)")
+        .selectExpr("title", "n_words", "array_join(slice(words, place, n_words), ' ') as key")
     )
     found = lookup(tried, names.select("key").distinct(), "key", "left_semi")
     rank = F.rank().over(Window.partitionBy("title").orderBy(F.desc("n_words")))

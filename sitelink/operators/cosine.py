@@ -5,7 +5,7 @@ that it shares with a partner lies near the front (prefix filtering: Bayardo, Ma
 are blocked on that word, and a crowded block is split on the second shared word, then on the third.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelink.functions.text import short_id
@@ -31,47 +31,58 @@ def cosine_join(
     """All pairs (`left`, `right`, `similarity`) at or above `threshold`, each text given by its `short_id`.
 
     Both sides are one-column tables of texts whose distinct words are separated by single spaces. `weights`
-    holds one `weight` per `word`; any other word has the default weight.
+    holds one positive `weight` per `word`; any other word has the default weight.
     """
     texts = left.toDF("text").selectExpr("text", "true as is_left").union(right.selectExpr("*", "false")).distinct()
     words = texts.withColumn("id", short_id(F.col("text"))).withColumn("word", F.explode(F.split("text", " ")))
     weighted = lookup(words.drop("text"), weights, "word").fillna(default_weight, ["weight"])
-    # A list holds the words of one text, so it is as bounded as a row.
-    ranked = F.sort_array(F.collect_list(F.struct(F.pow("weight", 2).alias("square"), "word")), asc=False)
-    vectors = materialize(spread(weighted, "id").groupBy("is_left", "id").agg(ranked.alias("words")))
+    vectors = materialize(_vectors(weighted))
 
-    # The cosine is at most the norm that the shared words have in either unit vector.
-    slack = _squared_norm(F.col("words")) * (1 - threshold**2 + _ROUNDING)
-    rows = vectors.withColumns({"item": F.struct("id"), "next": F.lit(0), "slack": slack})
-    sides = {"left": rows.where("is_left"), "right": rows.where("not is_left")}
-    pairs = blocked_pairs(*sides.values(), _split, _split, pairs_per_row)
-    pairs = materialize(pairs.selectExpr("left.id as left", "right.id as right").distinct())
+    # The cosine is at most the norm that the shared words have in either unit vector. So they must carry this
+    # share of both masses, which also keeps the masses close to each other.
+    share = threshold**2 - _ROUNDING
+    start = {"item": F.struct("id", "mass"), "next": F.lit(0), "slack": F.col("mass") * (1 - share)}
+    sides = {"left": vectors.where("is_left"), "right": vectors.where("not is_left")}
+    pairs = blocked_pairs(*(side.withColumns(start) for side in sides.values()), _split, _split, pairs_per_row)
+    pairs = pairs.where(F.least("left.mass", "right.mass") >= F.greatest("left.mass", "right.mass") * share)
+    pairs = materialize(
+        pairs.selectExpr("left.id as left", "right.id as right", "sqrt(left.mass * right.mass) as norms").distinct()
+    )
     for name, side in sides.items():
         pairs = lookup(pairs, side.selectExpr(f"id as {name}", f"words as {name}_words"), name, "inner")
 
     ours, theirs = F.col("left_words"), F.col("right_words")
     shared = F.filter(ours, lambda entry: F.array_contains(theirs["word"], entry["word"]))
-    cosine = F.try_divide(_squared_norm(shared), F.sqrt(_squared_norm(ours) * _squared_norm(theirs)))
+    cosine = F.aggregate(shared, F.lit(0.0), lambda total, entry: total + entry["square"]) / F.col("norms")
     alike = computed_once(pairs, similarity=cosine).where(F.col("similarity") >= threshold)
     return alike.select("left", "right", "similarity")
 
 
-def _squared_norm(words: Column) -> Column:
-    return F.aggregate(words, F.lit(0.0), lambda total, entry: total + entry["square"])
+def _vectors(weighted: DataFrame) -> DataFrame:
+    """Each text's `words`, heaviest first with their squared weights and running sum, and its whole `mass`.
+
+    A group holds the words of one text, so it is as bounded as a row.
+    """
+    text = ["is_left", "id"]
+    heaviest_first = Window.partitionBy(*text).orderBy(F.desc("square"), "word")
+    return (
+        spread(weighted.withColumn("square", F.pow("weight", 2)), "id")
+        .withColumn("so_far", F.sum("square").over(heaviest_first.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*text)
+        .agg(F.sort_array(F.collect_list(F.struct("so_far", "square", "word"))).alias("words"))
+        .withColumn("mass", F.element_at("words", -1)["so_far"])
+    )
 
 
 def _split(rows: DataFrame) -> DataFrame:
     """One row per word that could be shared next. The place after the last stands for 'no more shared'."""
-    slack_left = """aggregate(
-        slice(words, next + 1, size(words)),
-        array(slack),
-        (slacks, entry) -> if(array_min(slacks) < 0, slacks, array_append(slacks, array_min(slacks) - entry.square)))"""
-    choices = rows.selectExpr("item", "words", "block", "next", f"posexplode({slack_left}) as (n_skipped, slack)")
-    return choices.where("slack >= 0").selectExpr(
+    skipped = "zeroifnull(get(words, place - 1).so_far) - zeroifnull(get(words, next - 1).so_far)"
+    choices = rows.selectExpr("*", "explode(sequence(next, size(words))) as place")
+    return choices.where(f"{skipped} <= slack").selectExpr(
         "item",
         "words",
-        "slack",
-        "next + n_skipped + 1 as next",
-        "xxhash64(block, get(words, next + n_skipped).word) as block",
-        "next + n_skipped = size(words) as is_final",
+        f"slack - ({skipped}) as slack",
+        "place + 1 as next",
+        "xxhash64(block, get(words, place).word) as block",
+        "place = size(words) as is_final",
     )

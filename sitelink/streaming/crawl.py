@@ -12,7 +12,7 @@ from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize
 from sitelink.sources.crawl_index import DOMAIN
 from sitelink.sources.warehouse import Transaction
-from sitelink.streaming.runner import StreamTarget, first_arrivals
+from sitelink.streaming.runner import StreamTarget
 
 QUEUE_SCHEMA = "file_name string, url string, path string"
 WEBSITES_SCHEMA = (
@@ -27,9 +27,12 @@ PROGRESS_SCHEMA = (
 
 def queue_archives(lines: DataFrame, target: StreamTarget, base_url: str, domain: str = DOMAIN) -> StreamingQuery:
     """Append each archive to `download_queue` when an index line under the domain first names it."""
-    archives = first_arrivals(archived_entries(lines, domain).select("file_name"))
-    queue = archives.withColumns({"url": url_under(base_url, "file_name"), "path": archive_path("file_name")})
-    return target.start(queue, lambda batch, tables: tables.append("download_queue", batch))
+
+    def apply(batch: DataFrame, tables: Transaction) -> None:
+        places = {"url": url_under(base_url, "file_name"), "path": archive_path("file_name")}
+        tables.append("download_queue", batch.withColumns(places))
+
+    return target.start_on_new_rows(archived_entries(lines, domain).select("file_name"), apply)
 
 
 def maintain_websites(archives: DataFrame, target: StreamTarget, url_marker: str = URL_MARKER) -> StreamingQuery:
@@ -79,4 +82,4 @@ def track_progress(records: DataFrame, target: StreamTarget, url_marker: str = U
         totals = (F.sum(name).alias(name) for name in stored.columns[1:])
         tables.replace("hourly_progress", stored.union(added).groupBy("hour_start").agg(*totals))
 
-    return target.start(first_arrivals(measures), apply)
+    return target.start_on_new_rows(measures, apply)

@@ -8,8 +8,9 @@ from sitelink.crawl.pages import accepted, wanted_responses, with_page_fields
 from sitelink.linking.exact import MATCHED_SCORE, name_holders, page_links, scored_pairs
 from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize
+from sitelink.session import concurrently
 from sitelink.sources.warehouse import Transaction
-from sitelink.streaming.runner import StreamTarget, first_arrivals
+from sitelink.streaming.runner import StreamTarget
 
 CAPTURE_LINKS_SCHEMA = "record_id bigint, url string, abn string, confidence_score double"
 MAPPING_SCHEMA = "website_id bigint, abn string, confidence_score double"
@@ -23,7 +24,7 @@ def link_arriving_pages(records: DataFrame, target: StreamTarget, register: Data
     def apply(batch: DataFrame, tables: Transaction) -> None:
         tables.append("capture_links", scored_pairs(batch, names, match_blank=False).drop("company_name"))
 
-    return target.start(first_arrivals(pages), apply)
+    return target.start_on_new_rows(pages, apply)
 
 
 def maintain_mapping(websites: DataFrame, register: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -37,9 +38,10 @@ def maintain_mapping(websites: DataFrame, register: DataFrame, target: StreamTar
     def apply(batch: DataFrame, tables: Transaction) -> None:
         earlier_pages = tables.read("pages", "website_id bigint, company_name string")
         earlier_holders = tables.read("holders", "company_name string, abn string")
-        pages = tables.append("pages", batch.where("website_id is not null").drop("abn")).rows
-        holders = tables.append("holders", name_holders(batch).exceptAll(earlier_holders)).rows
-
+        pages, holders = concurrently(
+            lambda: tables.append("pages", batch.where("website_id is not null").drop("abn")).rows,
+            lambda: tables.append("holders", name_holders(batch).exceptAll(earlier_holders)).rows,
+        )
         first_links = scored_pairs(pages, tables.read("holders")).drop("company_name")
         late_links = materialize(page_links(earlier_pages, holders))
         tables.merge(

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from sitelink.operators.scratch import scratch_folder, scratch_scope
 from sitelink.session import overridden
 from sitelink.sources.warehouse import Transaction, Warehouse
 
+BatchStep = Callable[[DataFrame, Transaction], object]
+
 # Late data counts however late it is, so state never expires. RocksDB keeps it off the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +24,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so two must not override them at once.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -33,38 +40,42 @@ class StreamTarget:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, apply: Callable[[DataFrame, Transaction], None]) -> StreamingQuery:
-        """Start a query that hands each batch to `apply`, inside one transaction.
+    def start(self, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
+        """Start a query that hands each batch of a stateless stream to `apply`, inside one transaction."""
+        return self._start(stream, partial(self._apply_once, apply))
+
+    def start_on_new_rows(self, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
+        """Like `start`, but each distinct row is handed over only once, however often and late it is repeated.
 
-        The batch's id is committed with the tables. If the query stops between that commit and Spark's own,
-        the batch comes again and is recognised.
+        `dropDuplicates` would shuffle every copy of a hot row to one task. An aggregation merges the copies
+        before the shuffle, and a row is new as long as its first and its latest batch are the same.
         """
         spark = self.warehouse.spark
+        seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+        new_rows = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
 
+        @scratch_scope()
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                # Storing the batch advances Spark's state exactly once, which a repeated batch needs too.
-                path = scratch_folder(spark, "batch")
-                batch.write.parquet(path)
-                applied = self.warehouse.snapshot().batch_id
-                if applied is not None and batch_id < applied:
-                    raise RuntimeError(f"the saved progress in {self.warehouse.folder} is older than its tables")
-                if batch_id != applied:
-                    with self.warehouse.transaction(batch_id) as tables:
-                        apply(spark.read.schema(batch.schema).parquet(path), tables)
+            # Storing the batch advances Spark's state exactly once, which a repeated batch needs too.
+            path = scratch_folder(spark, "batch")
+            batch.write.parquet(path)
+            self._apply_once(apply, spark.read.schema(batch.schema).parquet(path), batch_id)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with overridden(spark, _STATE_STORE | partitions):
-            return writer.start(checkpointLocation=storage.join(self.warehouse.folder, "_progress"))
+        with _starting, overridden(spark, _STATE_STORE | partitions):
+            return self._start(new_rows.drop("is_new"), handle)
 
+    def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
+        return writer.start(checkpointLocation=storage.join(self.warehouse.folder, "_progress"))
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first appears.
-
-    `dropDuplicates` would shuffle every copy of a hot row to one task. An aggregation merges the copies before
-    the shuffle, and a row is new as long as its first and its latest batch are the same.
-    """
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+    @scratch_scope()
+    def _apply_once(self, apply: BatchStep, batch: DataFrame, batch_id: int) -> None:
+        """The batch's id is committed with the tables, so a batch that comes again after a crash is skipped."""
+        applied = self.warehouse.snapshot().batch_id
+        if applied is not None and batch_id < applied:
+            raise RuntimeError(f"the saved progress in {self.warehouse.folder} is older than its tables")
+        if batch_id != applied:
+            with self.warehouse.transaction(batch_id) as tables:
+                apply(batch, tables)

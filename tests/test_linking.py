@@ -8,6 +8,7 @@ import pytest
 from sitelink.linking import ownership, similarity, tiers
 from sitelink.linking.evaluation import estimated_match_rate, sample_for_review
 from sitelink.linking.host_kinds import company_pages, host_kinds
+from sitelink.linking.rules import by_contained_name
 from sitelink.queries import links_sql, reports_sql
 from sitelink.queries.dataset import tables
 from sitelink.schemas import ABR_DATA, WARC_RECORDS, WEBSITES
@@ -68,6 +69,16 @@ def test_a_name_shared_by_all_hosts_and_all_companies_is_never_expanded(spark):
     )
 
 
+def test_a_huge_title_counts_in_full_and_in_linear_time(spark):
+    filler = " ".join(f"W{n}" for n in range(150_000))
+    long_name = filler[: filler.index(" W2000 ")]
+    websites = frame(spark, WEBSITES, [(1, None, f"X{filler} Acme Tools"), (2, None, f"{long_name}S")])
+    register = frame(spark, ABR_DATA, [("11", "ACME TOOLS"), ("12", long_name)])
+    jobs = (by_contained_name, similarity.by_weighted_words, similarity.by_closest_name)
+    found = concurrently(*(lambda job=job: tuples(job(websites, register).select("website_id", "abn")) for job in jobs))
+    assert found == [[(1, "11")], [(2, "12")], [(2, "12")]]
+
+
 def test_the_review_sample_ignores_row_order(spark, datasets):
     websites, register = tables(spark, str(datasets / "sf0.01"), "websites", "abr_data")
     shuffled = sample_for_review(websites.repartition(5, "url"), register.repartition(3))
