@@ -1,9 +1,9 @@
 """An exact self-join on the Jaccard similarity of trigram sets.
 
 As in `cosine`, texts are blocked on the first trigram that they could share, rarest first, and crowded blocks
-are split on the next. Each text also carries its trigrams hashed into two bitmaps. Every bit in which two
-bitmaps differ proves an unshared trigram, which rules out nearly all candidates in a few instructions
-(Sandes, Teodoro and Melo, "Bitmap filter", Information Systems 2020).
+are split on the next. Each text also carries its trigrams hashed into a bitmap. Every bit in which two bitmaps
+differ proves an unshared trigram, which rules out nearly all candidates in a few instructions (Sandes, Teodoro
+and Melo, "Bitmap filter", Information Systems 2020).
 """
 
 import zlib
@@ -12,6 +12,7 @@ from collections.abc import Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sitelink.operators.blocking import blocked_pairs
 from sitelink.operators.rows import computed_once, spread
@@ -23,58 +24,73 @@ PAIRS_PER_ROW = 512
 # Any order of trigrams gives the exact result, so all but this many of the commonest count as equally rare.
 RANKED_TRIGRAMS = 8192
 
+_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
+_WORD_BITS = 63
 _ROUNDING = 1e-9
 
 
 def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int = PAIRS_PER_ROW) -> DataFrame:
     """Once each, the pairs (`left`, `right`, `similarity`) of a one-column table's distinct texts."""
     distinct = texts.toDF("text").where("length(text) >= 3").distinct()
-    distinct = materialize(spread(distinct, F.xxhash64("text")))
-    places = distinct.selectExpr("text", "explode(sequence(1, length(text) - 2)) as place")
-    counts = places.groupBy(F.expr("substr(text, place, 3)")).count()
-    commonest = counts.orderBy(F.desc("count")).limit(RANKED_TRIGRAMS).toArrow().to_pydict()
-    frequencies = dict(zip(*commonest.values()))
-
-    def describe(batch: pa.Array) -> pa.Array:
-        return _trigram_sets(batch.to_pylist(), frequencies)
-
-    described = F.arrow_udf(describe, "rest string, bits bigint, more_bits bigint")("text")
-    sets = materialize(distinct.select("text", described.alias("set")).select("text", "set.*"))
-    sets = sets.withColumn("size", F.expr("int(length(rest) div 3)"))
+    sets = materialize(_with_trigram_sets(materialize(spread(distinct, F.xxhash64("text")))))
 
     def side(share: float) -> DataFrame:
         slack = F.floor(F.col("size") * (1 - share + _ROUNDING)).cast("int")
-        return sets.select(F.struct("size", "text", "bits", "more_bits").alias("item"), "rest", slack.alias("slack"))
+        return sets.select(F.struct("size", "text", *_BITMAP_WORDS).alias("item"), "rest", slack.alias("slack"))
 
     # The right-hand set is the smaller of a pair, so more of it must be shared.
     pairs = blocked_pairs(side(threshold), side(2 * threshold / (1 + threshold)), _split, _split, pairs_per_row)
-    n_in_either = F.expr("left.size + right.size")
-    n_unshared = F.expr("greatest(bit_count(left.bits ^ right.bits), bit_count(left.more_bits ^ right.more_bits))")
-    plausible = pairs.where(n_unshared <= n_in_either * ((1 - threshold) / (1 + threshold) + _ROUNDING))
-
-    trigram = "substr(right.text, i, 3)"
-    is_unshared = f"not contains(left.text, {trigram}) and instr(right.text, {trigram}) = i"
-    n_shared = F.expr(f"right.size - size(filter(sequence(1, length(right.text) - 2), i -> {is_unshared}))")
-    measured = computed_once(plausible.where("left > right").distinct(), n_shared=n_shared).select(
-        F.col("left.text").alias("left"),
-        F.col("right.text").alias("right"),
-        (F.col("n_shared") / (n_in_either - F.col("n_shared"))).alias("similarity"),
+    n_unshared = " + ".join(f"bit_count(left.{word} ^ right.{word})" for word in _BITMAP_WORDS)
+    most_unshared = F.expr("left.size + right.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING)
+    plausible = (
+        pairs.where(F.expr(n_unshared) <= most_unshared)
+        .where("left.size > right.size or left.size = right.size and left.text > right.text")
+        .selectExpr("left.text as left", "right.text as right")
+        .distinct()
     )
-    return measured.where(F.col("similarity") >= threshold)
+    return computed_once(plausible, similarity=_jaccard("left", "right")).where(F.col("similarity") >= threshold)
+
+
+def _with_trigram_sets(texts: DataFrame) -> DataFrame:
+    """Add the `size` of each text's set, its trigrams run together rarest first as `rest`, and their bitmap."""
+    places = texts.selectExpr("text", "explode(sequence(1, length(text) - 2)) as place")
+    counts = places.groupBy(F.expr("substr(text, place, 3) as trigram")).count()
+    commonest = counts.orderBy(F.desc("count")).limit(RANKED_TRIGRAMS).toArrow().to_pydict()
+    frequencies = dict(zip(commonest["trigram"], commonest["count"]))
 
+    @F.arrow_udf(f"size int, rest string, {', '.join(f'{word} bigint' for word in _BITMAP_WORDS)}")
+    def describe(batch: pa.Array) -> pa.Array:
+        return _describe(batch.to_pylist(), frequencies)
+
+    return texts.select("text", describe("text").alias("set")).select("text", "set.*")
 
-def _trigram_sets(texts: list[str], frequencies: Mapping[str, int]) -> pa.StructArray:
-    """Each text's distinct trigrams run together, rarest first, and their two bitmaps."""
-    sets = [{text[place : place + 3] for place in range(len(text) - 2)} for text in texts]
+
+def _describe(texts: list[str], frequencies: Mapping[str, int]) -> pa.StructArray:
+    sets = [_trigrams(text) for text in texts]
     ranked = sorted((frequencies.get(gram, 0), gram) for gram in set().union(*sets))
     rank = {gram: position for position, (_, gram) in enumerate(ranked)}
-    fields = {"rest": pa.array(["".join(sorted(grams, key=rank.get)) for grams in sets], pa.string())}
-    for name, n_bits in (("bits", 63), ("more_bits", 61)):
-        bit = {gram: 1 << zlib.crc32(gram.encode()) % n_bits for gram in rank}
-        fields[name] = pa.array([sum(set(map(bit.get, grams))) for grams in sets], pa.int64())
+    bit = {gram: 1 << zlib.crc32(gram.encode()) % (_WORD_BITS * len(_BITMAP_WORDS)) for gram in rank}
+    bitmaps = [sum(set(map(bit.get, grams))) for grams in sets]
+    fields = {
+        "size": pa.array(map(len, sets), pa.int32()),
+        "rest": pa.array(["".join(sorted(grams, key=rank.get)) for grams in sets], pa.string()),
+    }
+    for position, word in enumerate(_BITMAP_WORDS):
+        shift, mask = position * _WORD_BITS, (1 << _WORD_BITS) - 1
+        fields[word] = pa.array([(bitmap >> shift) & mask for bitmap in bitmaps], pa.int64())
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+@F.arrow_udf(DoubleType())
+def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
+    pairs = zip(map(_trigrams, left.to_pylist()), map(_trigrams, right.to_pylist()))
+    return pa.array([len(ours & theirs) / len(ours | theirs) for ours, theirs in pairs], pa.float64())
+
+
+def _trigrams(text: str) -> set[str]:
+    return {text[place : place + 3] for place in range(len(text) - 2)}
+
+
 def _split(rows: DataFrame) -> DataFrame:
     """One row per trigram that could be shared next. Skipping them all stands for 'no more shared'."""
     choices = rows.selectExpr("*", "explode(sequence(0, least(slack, int(length(rest) div 3)))) as n_skipped")
