@@ -7,7 +7,7 @@ Taking a host's own contribution out of the counts gives exactly the model train
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.functions.names import industry_key
@@ -75,15 +75,7 @@ def predict_industries(examples: HostExamples, model: DataFrame) -> DataFrame:
         .agg(F.sum(vote).alias("votes"))
     )
     elected = first_per_key(votes, ["host"], [F.desc("votes"), "industry"])
-
-    largest = model.where("word is null").orderBy(F.desc("n_hosts"), "industry").limit(2).collect()
-    standings = [F.lit(None).cast("struct<rank: bigint, industry: string>")] * 2
-    for row in largest:
-        n_others = row.n_hosts - F.col("label").eqNullSafe(row.industry).cast("bigint")
-        standings.append(
-            F.when(n_others > 0, F.struct((-n_others).alias("rank"), F.lit(row.industry).alias("industry")))
-        )
-    predicted = F.coalesce("industry", F.least(*standings)["industry"])
+    predicted = F.coalesce("industry", _commonest_of_others(model))
     return examples.labels.join(elected, "host", "left").select("host", "label", predicted.alias("predicted"))
 
 
@@ -91,3 +83,15 @@ def prediction_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the number of labelled hosts and the share of them that were predicted right."""
     labelled = predictions.where("label is not null")
     return labelled.selectExpr("count(*) as n_labelled", "avg(int(predicted <=> label)) as accuracy")
+
+
+def _commonest_of_others(model: DataFrame) -> Column:
+    """The commonest industry without a host's own `label`. Leaving one host out can only swap the top two."""
+    top_two = model.where("word is null").orderBy(F.desc("n_hosts"), "industry").limit(2)
+    leaders = top_two.agg(F.sort_array(F.collect_list(F.struct("n_hosts", "industry")))).scalar()
+
+    def standing(leader: Column) -> Column:
+        n_others = leader["n_hosts"] - F.col("label").eqNullSafe(leader["industry"]).cast("int")
+        return F.when(n_others > 0, F.struct((-n_others).alias("rank"), leader["industry"].alias("industry")))
+
+    return F.least(standing(F.get(leaders, 0)), standing(F.get(leaders, 1)))["industry"]

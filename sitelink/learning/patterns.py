@@ -1,8 +1,8 @@
 """Cross-fitted logistic regression on yes/no features.
 
 With k such features there are at most 2^k patterns, however many rows there are. One pass counts the labels
-per pattern, which is all that the model needs, and scoring is a column expression. The counts
-are whole numbers, so neither partitioning nor row order can change a score.
+per pattern, which is all that the model needs, and scoring is a column expression. The counts are whole
+numbers, so neither partitioning nor row order can change a score.
 """
 
 from collections.abc import Mapping, Sequence

@@ -11,7 +11,7 @@ from sitelink.functions.names import industry_key
 from sitelink.functions.urls import host_of
 from sitelink.linking.exact import holders_online, with_link_count
 from sitelink.linking.rules import hosted_pages
-from sitelink.operators.assignment import MAX_LOCAL_BIDS, greedy_assignment
+from sitelink.operators.assignment import greedy_assignment
 from sitelink.operators.cohorts import with_cohort
 from sitelink.operators.components import connected_components
 from sitelink.operators.joins import fanout_join, lookup
@@ -45,18 +45,17 @@ def host_owners(websites: DataFrame, register: DataFrame) -> DataFrame:
 def inherited_links(websites: DataFrame, register: DataFrame, min_share: float = 0.5) -> DataFrame:
     """Pages without a link of their own, with the owner of their host if it has `min_share` of the URLs."""
     owners = host_owners(websites, register).where(F.col("abn").isNotNull() & (F.col("share") >= min_share))
-    pages = lookup(
-        hosted_pages(websites.select("website_id", "url", "company_name")), materialize(owners), "host", "inner"
-    )
-    return with_link_count(pages, register).where("n_links = 0").select("website_id", "abn", "share")
+    pages = hosted_pages(websites.select("website_id", "url", "company_name"))
+    owned = lookup(pages, materialize(owners), "host", "inner")
+    return with_link_count(owned, register).where("n_links = 0").select("website_id", "abn", "share")
 
 
-def official_sites(websites: DataFrame, register: DataFrame, max_local_bids: int = MAX_LOCAL_BIDS) -> DataFrame:
+def official_sites(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Hosts and companies paired one to one, the pair with the most linked URLs first."""
     members = company_cohorts(websites, register)
     bids = _votes(hosted_pages(websites), members).selectExpr("host as bidder", "cohort as pool", "votes as weight")
     seats = members.selectExpr("cohort as pool", "abn as seat").distinct()
-    return greedy_assignment(bids, seats, max_local_bids).toDF("host", "abn", "n_pages")
+    return greedy_assignment(bids, seats).toDF("host", "abn", "n_pages")
 
 
 def web_profiles(websites: DataFrame, register: DataFrame) -> DataFrame:
@@ -87,9 +86,7 @@ def site_clusters(websites: DataFrame, register: DataFrame) -> DataFrame:
     shown = hosted_pages(websites).select("host", "company_name").distinct()
     shown = lookup(shown, holders.select("company_name").distinct(), "company_name", "left_semi")
     edges = union_all(
-        side.select(
-            F.concat(F.lit(f"{kind}:"), kind).alias("src"), F.concat(F.lit("name:"), "company_name").alias("dst")
-        )
+        side.selectExpr(f"concat('{kind}:', {kind}) as src", "concat('name:', company_name) as dst")
         for side, kind in ((shown, "host"), (holders, "abn"))
     )
     members = connected_components(gathered(edges, "dst")).selectExpr(

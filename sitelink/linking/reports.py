@@ -52,15 +52,15 @@ def industries_by_location(websites: DataFrame, register: DataFrame, addresses:
     place = ["state", "postcode"]
     located = lookup(company_cohorts(websites, register), addresses, "abn")
     companies = materialize(located.groupBy("company_name", "cohort", *place).agg(F.count("*").alias("n_companies")))
-    pages = websites.groupBy("company_name", industry_key("industry").alias("industry")).count()
-    linked, cell = fanout_join(pages, companies, "company_name"), [*place, "industry"]
+    industry = industry_key("industry").alias("industry")
+    pages = websites.groupBy("company_name", industry).agg(F.count("*").alias("n_pages"))
+    linked = fanout_join(pages, companies, "company_name")
+
     # A cohort counts once however many of its names are in a cell, and a name once however many cohorts.
-    tallies = [
-        linked.select(*cell, *unit).distinct() for unit in (("cohort", "n_companies"), ("company_name", "count"))
-    ]
-    return union_all(tallies).groupBy(*cell).agg(
-        F.sum("n_companies").alias("n_companies"), F.sum("count").alias("n_pages")
-    )
+    cell = [*place, "industry"]
+    cohorts = linked.select(*cell, "cohort", "n_companies").distinct()
+    names = linked.select(*cell, "company_name", "n_pages").distinct()
+    return union_all([cohorts, names]).groupBy(*cell).agg(*(F.sum(n).alias(n) for n in ("n_companies", "n_pages")))
 
 
 def deregistered_online(current_pages: DataFrame, register: DataFrame) -> DataFrame:
@@ -91,6 +91,7 @@ def unmatched_titles(websites: DataFrame, register: DataFrame, n: int = 100) ->
     titles = websites.where("company_name is not null").groupBy("company_name").agg(
         F.count_distinct(host_of("url")).alias("n_hosts"), F.count("*").alias("n_pages")
     )
+    # Spark may move an anti join ahead of the grouping, where a hot title is not yet reduced to one row.
     unmatched = titles.join(register.groupBy("company_name").count(), "company_name", "left").where("count is null")
     order = [F.desc("n_hosts"), F.desc("n_pages"), "company_name"]
     return top_per_key(unmatched, [], order, n, "position").select("position", *titles.columns)

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             F.xxhash64("src", F.lit(level)).alias("src_rank"),
             F.xxhash64("dst", F.lit(level)).alias("dst_rank"),
         )
-        pieces = ranked.mapInArrow(lambda batches: _contract(batches, chunk_edges), "node string, hub string")
+        pieces = ranked.mapInArrow(lambda batches: _hubs_by_chunk(batches, chunk_edges), "node string, hub string")
         pieces = materialize(pieces)
         best_hub = F.min_by("hub", F.xxhash64("hub", F.lit(level)))
         is_split = F.min("hub") != F.max("hub")
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+def _hubs_by_chunk(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     held, n_edges = [], 0
     for batch in batches:
         held.append(batch)

@@ -42,21 +42,10 @@ def maintain_websites(archives: DataFrame, target: StreamTarget, url_marker: str
         found = archive_pages(batch, url_marker)
         tables.append("quarantine", found.quarantine)
         stored = tables.read("websites", WEBSITES_SCHEMA)
-        touched = stored.join(found.accepted.select("url").distinct(), "url", "left_semi")
-        newest = F.max(F.struct("captured_at", "file_name", "record_no", "company_name", "industry"))
-        merged = materialize(
-            union_all([touched, found.accepted.withColumn("n_captures", F.lit(1))])
-            .groupBy("url")
-            .agg(
-                F.max("website_id").alias("website_id"), F.sum("n_captures").alias("n_captures"), newest.alias("newest")
-            )
-            .selectExpr("*", "newest.*", "date(newest.captured_at) as crawl_date")
-            .select(*stored.columns)
-        )
+        merged = materialize(_with_captures(stored, found.accepted))
         last_id = stored.agg(F.max("website_id")).first()[0] or 0
-        inserted = number_rows(
-            merged.where("website_id is null").drop("website_id"), ["url"], "website_id", last_id + 1
-        )
+        new_urls = merged.where("website_id is null").drop("website_id")
+        inserted = number_rows(new_urls, ["url"], "website_id", last_id + 1)
         tables.merge("websites", ["url"], merged.where("website_id is not null").union(inserted))
 
     return target.start(archives, apply)
@@ -83,3 +72,16 @@ def track_progress(records: DataFrame, target: StreamTarget, url_marker: str = U
         tables.replace("hourly_progress", stored.union(added).groupBy("hour_start").agg(*totals))
 
     return target.start_on_new_rows(measures, apply)
+
+
+def _with_captures(stored: DataFrame, captures: DataFrame) -> DataFrame:
+    """The rows of the captured URLs once the captures are counted in. New URLs have no id yet."""
+    touched = stored.join(captures.select("url").distinct(), "url", "left_semi")
+    newest = F.max(F.struct("captured_at", "file_name", "record_no", "company_name", "industry"))
+    return (
+        union_all([touched, captures.withColumn("n_captures", F.lit(1))])
+        .groupBy("url")
+        .agg(F.max("website_id").alias("website_id"), F.sum("n_captures").alias("n_captures"), newest.alias("newest"))
+        .selectExpr("*", "newest.*", "date(newest.captured_at) as crawl_date")
+        .select(*stored.columns)
+    )
