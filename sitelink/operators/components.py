@@ -16,13 +16,14 @@ CHUNK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Give each `node` of the text edges (`src`, `dst`) a `component`, named after an arbitrary member.
+    """Give each `node` of the edges (`src`, `dst`) a `component`, named after an arbitrary member.
 
     In a pass, every task joins up the edges it happens to hold and elects a hub for each piece. A node seen
     by several tasks then ties their hubs together, and those ties are the edges of the next pass. Only hubs
     survive, and they are elected by a fresh hash each time, so even a long chain shrinks geometrically. A
     node of any degree leaves one row per chunk of edges.
     """
+    kind = edges.schema["src"].dataType.simpleString()
     levels = []
     for level in count():
         ranked = edges.select(
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             F.xxhash64("src", F.lit(level)).alias("src_rank"),
             F.xxhash64("dst", F.lit(level)).alias("dst_rank"),
         )
-        pieces = ranked.mapInArrow(lambda batches: _hubs_by_chunk(batches, chunk_edges), "node string, hub string")
+        pieces = ranked.mapInArrow(lambda batches: _hubs_by_chunk(batches, chunk_edges), f"node {kind}, hub {kind}")
         pieces = materialize(pieces)
         best_hub = F.min_by("hub", F.xxhash64("hub", F.lit(level)))
         is_split = F.min("hub") != F.max("hub")
@@ -50,6 +51,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
+def least_connected(hub: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Add edges to pieces in which `hub[node]` is the least connected node. `hub` may be overwritten."""
+    while (apart := hub[src] != hub[dst]).any():
+        src, dst = hub[src[apart]], hub[dst[apart]]
+        np.minimum.at(hub, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(hub, further := hub[hub]):
+            hub = further
+    return hub
+
+
 def _hubs_by_chunk(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     held, n_edges = [], 0
     for batch in batches:
@@ -71,11 +82,6 @@ def _elect_hubs(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     src, dst = np.split(np.argsort(by_rank)[codes], 2)
 
-    hub = np.arange(len(by_rank))
-    while (apart := hub[src] != hub[dst]).any():
-        src, dst = hub[src[apart]], hub[dst[apart]]
-        np.minimum.at(hub, np.maximum(src, dst), np.minimum(src, dst))
-        while not np.array_equal(hub, further := hub[hub]):
-            hub = further
+    hub = least_connected(np.arange(len(by_rank)), src, dst)
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "hub": nodes.take(hub)})

@@ -5,10 +5,11 @@ and column pruning.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from sitelink import storage
 from sitelink.session import concurrently, is_single_machine, qualified
 
 _made_in_scope: ContextVar[list[storage.OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+_stored_in: WeakKeyDictionary[DataFrame, storage.OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,18 +34,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    folder = storage.OwnFolder(shared_folder(spark), label)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a DataFrame once and return a scan of the stored result."""
-    path = scratch_folder(rows.sparkSession, "step")
+    folder = _new_folder(rows.sparkSession, "step")
     # Dictionaries take time to build, and would make a table with a hot value look far smaller than it is.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path, compression=compression)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _stored_in[stored] = folder
+    return stored
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -51,6 +52,31 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(*(partial(materialize, rows) for rows in tables))
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing reads any more. Any other DataFrame is left alone."""
+    for rows in tables:
+        if folder := _stored_in.pop(rows, None):
+            folder.remove()
+
+
+def tidily(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function remove those of its scratch folders that its result doesn't scan."""
+
+    @wraps(build)
+    def tidy_build(*args, **kwargs) -> DataFrame:
+        outer = _made_in_scope.get()
+        with scratch_scope():
+            result = build(*args, **kwargs)
+            scanned = {name for file in result.inputFiles() for name in file.split("/")}
+            made = _made_in_scope.get()
+            if outer is not None:
+                outer.extend(folder for folder in made if folder.name in scanned)
+            made[:] = [folder for folder in made if folder.name not in scanned]
+        return result
+
+    return tidy_build
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside a block when it ends, once its results are stored elsewhere."""
@@ -62,3 +88,10 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> storage.OwnFolder:
+    folder = storage.OwnFolder(shared_folder(spark), label)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder

@@ -80,7 +80,8 @@ class OwnFolder:
     """A new, uniquely named folder. Only its maker knows the name, so it is safe to remove again."""
 
     def __init__(self, parent: str, label: str) -> None:
-        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
 
     def remove(self) -> None:
         """Remove the folder, if anything was written to it."""
