@@ -5,6 +5,8 @@ columns of `documents`. A null or blank text goes in the first stage, repeated r
 table gives an empty result.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from sitelink.llm.queries import BYTE_TOKENIZER, END_OF_DOCUMENT, corpus_table,
 from sitelink.llm.secrets import without_secrets
 from sitelink.llm.simhash import drop_near_duplicates
 from sitelink.llm.tokens import tokenizer_path
-from sitelink.operators.scratch import discard, tidily
+from sitelink.operators.scratch import discard, materialize, tidily
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's `documents`. Each stage's result is stored as Parquet and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, tidily(stage)(spark, docs, sf_dir)
+        earlier, docs = docs, _stored_result(stage, spark, docs, sf_dir)
         discard(earlier)
     return docs
+
+
+@tidily
+def _stored_result(stage: Callable[..., DataFrame], spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return materialize(stage(spark, docs, sf_dir))
