@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from sitelink.llm.batches import lists, offsets
 from sitelink.llm.neighbour_graph import Nodes, descend, flattened
+from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import top_per_key, union_all
 from sitelink.operators.scratch import discard, materialize
+from sitelink.session import RELEASE_SHUFFLES, overridden
 
 _BEAMS = "key long, query array<double>, beam array<long>, scores array<double>, frontier array<long>"
 
@@ -28,12 +30,13 @@ class NeighbourIndex:
         usual = rows.agg(F.mode(F.size("vector"), True)).first()[0]
         rows = rows.where(F.size("vector") == F.lit(usual))
         distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("least_id"), F.max("vec_id").alias("most_id"))
-        self.nodes = Nodes(materialize(distinct.withColumn("node", F.monotonically_increasing_id())))
+        self.nodes = Nodes(number_rows(distinct, ["least_id", "vector"], "node"))
         self.copies = rows.join(self.nodes.rows.where("least_id < most_id"), "vector").select("node", "vec_id")
         self.degree = degree
-        self.links = descend(self.nodes, degree, max_rounds, tolerance)
+        with overridden(embeddings.sparkSession, RELEASE_SHUFFLES):
+            self.links = descend(self.nodes, degree, max_rounds, tolerance)
 
-    def search(self, queries: DataFrame, k: int, beam_width: int = 128, skip_own_id: bool = False) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam_width: int = 224, skip_own_id: bool = False) -> DataFrame:
         """The `k` nearest rows found for each (`query_id`, `embedding`), as `query_id`, `rank`, `vec_id`, `score`.
 
         A walk keeps the best `beam_width` nodes seen, and moves on to the links of those it has not left from
@@ -46,7 +49,8 @@ class NeighbourIndex:
         asked = _usable(queries, "query_id").where(F.size("vector") == self.nodes.dimensions)
         asked = asked.select("query_id", F.col("vector").cast("array<double>").alias("query"))
         walkers = materialize(asked.select("query").distinct().withColumn("key", F.monotonically_increasing_id()))
-        ended = self._walk(walkers, max(beam_width, k + 1))
+        with overridden(queries.sparkSession, RELEASE_SHUFFLES):
+            ended = self._walk(walkers, max(beam_width, k + 1))
 
         # Beyond its first k + 1 nodes, a beam matters only where scores tie.
         reached = ended.select("key", F.get("scores", k).alias("least"), F.inline(F.arrays_zip("beam", "scores")))
@@ -65,13 +69,14 @@ class NeighbourIndex:
         norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
         longest = self.nodes.rows.orderBy(norm.desc(), "least_id").select("node").limit(width)
         entries = _longs([node for (node,) in longest.collect()])
+        with_own = F.array_union(F.slice(entries, 1, self.degree), F.array("node"))
         own = self.nodes.rows.select(F.col("vector").cast("array<double>").alias("query"), "node")
         steps = walkers.join(own, "query", "left").select(
             "key",
             "query",
             _longs([]).alias("beam"),
             F.array().cast("array<double>").alias("scores"),
-            F.array_union(entries, F.array_compact(F.array("node"))).alias("members"),
+            F.when(F.isnull("node"), entries).otherwise(with_own).alias("members"),
         )
         n_references = walkers.count() * width
         links = self.links.selectExpr("key as node", "members")
