@@ -11,9 +11,9 @@ from sitelink.linking.exact import with_link_count
 from sitelink.linking.rules import key_holders, longest_contained_keys, with_key
 from sitelink.linking.similarity import by_closest_name
 from sitelink.linking.tiers import strongest_links
-from sitelink.operators.joins import fanout_join, lookup, with_presence
+from sitelink.operators.joins import lookup, with_presence
 from sitelink.operators.rows import top_per_key, union_all
-from sitelink.operators.scratch import materialize, materialize_all
+from sitelink.operators.scratch import materialize, materialize_all, tidily
 from sitelink.session import concurrently
 
 PAIR = ["website_id", "abn"]
@@ -33,6 +33,7 @@ def labelled_pairs(reviews: DataFrame, websites: DataFrame, register: DataFrame)
     return _existing(reviews.groupBy(*PAIR).agg(F.max(verdict)["is_match"].alias("label")), websites, register)
 
 
+@tidily
 def rule_accuracy(reviews: DataFrame, websites: DataFrame, register: DataFrame) -> DataFrame:
     """Each matching rule's confusion counts, precision and recall over the reviewed links.
 
@@ -46,7 +47,7 @@ def rule_accuracy(reviews: DataFrame, websites: DataFrame, register: DataFrame)
 
     def by_containment() -> DataFrame:
         titled = pairs.select(*PAIR, short_id(F.col("key")).alias("title"))
-        offered = fanout_join(titled, longest_contained_keys(pairs, keys), "title")
+        offered = lookup(titled, longest_contained_keys(pairs, keys), "title", "inner")
         return lookup(offered, keys, ["key", "abn"], "left_semi").select(*PAIR).distinct()
 
     rules = {
@@ -56,7 +57,7 @@ def rule_accuracy(reviews: DataFrame, websites: DataFrame, register: DataFrame)
         "fuzzy_name_mapping": lambda: by_closest_name(pages, register),
         "tiered_mapping": lambda: strongest_links(pages, register),
     }
-    return confusion_counts(dict(zip(rules, concurrently(*rules.values()))), truth)
+    return materialize(confusion_counts(dict(zip(rules, concurrently(*rules.values()))), truth))
 
 
 def confusion_counts(predictions: Mapping[str, DataFrame], truth: DataFrame) -> DataFrame:

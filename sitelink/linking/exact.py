@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sitelink.functions.abn import numeric_abn
 from sitelink.operators.joins import fanout_join, lookup
-from sitelink.operators.numbering import number_rows
+from sitelink.operators.numbering import number_in_ranges, range_numbers
 from sitelink.operators.rows import ascending, union_all
 from sitelink.operators.scratch import materialize
 from sitelink.register.cleaning import current_register
+from sitelink.session import concurrently
 
 MATCHED_SCORE = 1.0
 UNMATCHED_SCORE = 0.8
@@ -25,17 +26,26 @@ def scored_pairs(pages: DataFrame, register: DataFrame, match_blank: bool = True
     Case and white space matter and null never matches. A blank title matches every register row whose
     missing name was filled with '', which multiplies rows on real data; `match_blank=False` prevents that.
     """
-    names = register.select("company_name", "abn", F.lit(True).alias("is_matched"))
-    if not match_blank:
-        names = names.where("company_name != ''")
+    names = _matchable(register, match_blank).withColumn("is_matched", F.lit(True))
     pairs = fanout_join(pages, names, "company_name", "left")
     return pairs.select(*pages.columns, "abn", confidence_score(F.col("is_matched")))
 
 
 def scored_mapping(websites: DataFrame, register: DataFrame, match_blank: bool = True) -> DataFrame:
-    """The mapping table: the scored pairs, numbered without gaps by `website_id`, then `abn`."""
-    pairs = scored_pairs(websites.select("website_id", "company_name"), register, match_blank)
-    return number_rows(pairs.drop("company_name"), ascending("website_id", "abn"), "mapping_id")
+    """The mapping table: the scored pairs, numbered without gaps by `website_id`, then `abn`.
+
+    Where each range of pages starts follows from the number of rows per name, so the pairs are made only once.
+    """
+    pages = websites.select("website_id", "company_name")
+
+    def measured_ranges() -> tuple[Column, dict[int, int]]:
+        range_no = range_numbers(pages, "website_id")
+        counted = lookup(pages, _matchable(register, match_blank).groupBy("company_name").count(), "company_name")
+        return range_no, dict(counted.groupBy(range_no).agg(F.sum(F.coalesce("count", F.lit(1)))).collect())
+
+    pairs, (range_no, sizes) = concurrently(lambda: scored_pairs(pages, register, match_blank), measured_ranges)
+    mapping_id = number_in_ranges(F.col("range_no"), sizes, ascending("website_id", "abn")).alias("mapping_id")
+    return pairs.withColumn("range_no", range_no).select(mapping_id, "website_id", "abn", "confidence_score")
 
 
 def name_holders(register: DataFrame) -> DataFrame:
@@ -93,3 +103,8 @@ def link_changes(websites: DataFrame, old_register: DataFrame, new_register: Dat
         "company_name", "abn", "if(in_new, 'added', 'removed') as change"
     )
     return page_links(websites, lookup(changed, holders.groupBy("abn").agg(reason.alias("reason")), "abn"))
+
+
+def _matchable(register: DataFrame, match_blank: bool) -> DataFrame:
+    names = register.select("company_name", "abn")
+    return names if match_blank else names.where("company_name != ''")

@@ -44,12 +44,10 @@ def hosted_pages(websites: DataFrame) -> DataFrame:
 
 def by_name_key(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Each page with the companies whose name has the same key, and the `match_kind`."""
-    pages, names = keyed_pages(websites), materialize(keyed_names(register))
-    pairs = fanout_join(pages, names.select("key", "abn").distinct(), "key", "left")
-    exact = names.select("company_name", "abn", F.lit("exact").alias("match_kind"))
-    return lookup(pairs.drop("key"), exact, ["company_name", "abn"]).selectExpr(
-        "website_id", "abn", "coalesce(match_kind, if(abn is null, 'none', 'normalized')) as match_kind"
-    )
+    holders = keyed_names(register).groupBy("key", "abn").agg(F.collect_list("company_name").alias("spellings"))
+    kind = "case when abn is null then 'none' when array_contains(spellings, company_name) then 'exact'"
+    pairs = fanout_join(keyed_pages(websites), holders, "key", "left")
+    return pairs.selectExpr("website_id", "abn", f"{kind} else 'normalized' end as match_kind")
 
 
 def longest_contained_keys(titles: DataFrame, names: DataFrame) -> DataFrame:

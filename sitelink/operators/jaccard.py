@@ -10,9 +10,8 @@ import zlib
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from sitelink.operators.blocking import blocked_pairs
 from sitelink.operators.rows import computed_once, spread
@@ -45,10 +44,11 @@ def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int
     plausible = (
         pairs.where(F.expr(n_unshared) <= most_unshared)
         .where("left.size > right.size or left.size = right.size and left.text > right.text")
-        .selectExpr("left.text as left", "right.text as right")
+        .selectExpr("left.text as left", "right.text as right", "left.size + right.size as sizes")
         .distinct()
     )
-    return computed_once(plausible, similarity=_jaccard("left", "right")).where(F.col("similarity") >= threshold)
+    shared = computed_once(plausible, n=F.size(F.array_intersect(_trigram_array("left"), _trigram_array("right"))))
+    return shared.selectExpr("left", "right", "n / (sizes - n) as similarity").where(F.col("similarity") >= threshold)
 
 
 def _with_trigram_sets(texts: DataFrame) -> DataFrame:
@@ -81,10 +81,8 @@ def _describe(texts: list[str], frequencies: Mapping[str, int]) -> pa.StructArra
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-@F.arrow_udf(DoubleType())
-def _jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(map(_trigrams, left.to_pylist()), map(_trigrams, right.to_pylist()))
-    return pa.array([len(ours & theirs) / len(ours | theirs) for ours, theirs in pairs], pa.float64())
+def _trigram_array(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."))
 
 
 def _trigrams(text: str) -> set[str]:

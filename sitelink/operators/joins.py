@@ -1,10 +1,9 @@
-"""Equi-joins that salt hot keys.
+"""Equi-joins that stay balanced when a key is hot.
 
-A side within Spark's broadcast threshold needs no shuffle, so it gets a plain join. Beyond that, keys are
-counted first, and each hot key is spread over a grid of tasks: a left row picks one line of the grid, a right
-row picks one column, and each is copied along its choice, so every pair meets exactly once. Other keys are
-joined as usual. Unlike adaptive skew handling, this also works next to an aggregation and for keys whose
-input is small but whose output is large.
+A lookup's output is no larger than its input, so Spark's adaptive skew handling can split it by size. A fan-out can
+turn a few rows into very many, which Spark doesn't see coming. There the keys are counted first, and each hot key is
+spread over a grid of tasks: a left row picks one line of the grid, a right row picks one column, and each is copied
+along its choice, so every pair meets exactly once.
 """
 
 import math
@@ -14,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.operators.sizing import KEY_HASH, fits_broadcast, hot_keys, key_hash, key_loads, rereadable
+from sitelink.operators.scratch import materialize
+from sitelink.operators.sizing import KEY_HASH, fits_broadcast, hot_keys, key_hash, key_loads
 from sitelink.session import shuffle_partitions
 
 # Cells are hashed to tasks, so several small ones per task even out better than one large one.
 _CELLS_PER_TASK = 8
 
-# Rows that take up this little of the broadcast threshold can't overload a task, however they are keyed.
-_NEGLIGIBLE_SHARE = 0.25
+# A task that scans rows may turn each into at most this many before they are dealt out to all tasks.
+_LOCAL_FANOUT = 64
 
 _Grids = dict[int, tuple[int, int]]
 
@@ -29,30 +29,27 @@ _Grids = dict[int, tuple[int, int]]
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with any key distribution to a table that has at most a few rows per key.
 
+    Spark splits a skewed join only if both sides are shuffled for it and no later step relies on its partitioning,
+    which is not so next to an aggregation or another join on the same key. This join always qualifies.
     `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table) or fits_broadcast(rows, _NEGLIGIBLE_SHARE):
-        return rows.join(table, keys, how)
-    rows = rereadable(rows)
-    if fits_broadcast(rows, _NEGLIGIBLE_SHARE):
-        return rows.join(table, keys, how)
-    hot, task_share = hot_keys(key_loads(rows, keys))
-    grids = {key[KEY_HASH]: _grid(key.work, 1, key.work / task_share) for key in hot}
-    return _salted_join(rows, table, keys, how, grids)
+    # The same values, but Spark no longer takes the rows to be partitioned by them.
+    recomputed = {key: F.least(key, key) for key in keys}
+    return rows.join(table.withColumns(recomputed), keys, how).withColumns(recomputed)
 
 
 def fanout_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables in which a key may repeat any number of times. `how` is 'inner' or 'left'."""
+    """Join two tables in which a key may repeat any number of times. `how` is 'inner' or 'left'.
+
+    The keys of `left` are read twice, so a costly one should be stored.
+    """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
-        return left.join(right, keys, how)
-    right = rereadable(right.where(_all_present(keys)))
-    if fits_broadcast(right):
-        return left.join(right, keys, how)
-    left = rereadable(left)
+    right = right.where(_all_present(keys))
+    if fits_broadcast(right) or fits_broadcast(right := materialize(right)):
+        return _spread_prolific(left, right, keys).join(right, keys, how)
     hot, task_share = hot_keys(_pair_loads(left, right, keys))
     grids = {key[KEY_HASH]: _grid(key.n_left, key.n_right, key.work / task_share) for key in hot}
     return _salted_join(left, right, keys, how, grids)
@@ -72,6 +69,15 @@ def _all_present(keys: Sequence[str]) -> Column:
     return condition
 
 
+def _spread_prolific(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out the left rows that have many partners in a right side of broadcast size; the others stay put."""
+    prolific = [key[KEY_HASH] for key in key_loads(right.coalesce(1), keys).where(f"work > {_LOCAL_FANOUT}").collect()]
+    if not prolific:
+        return left
+    is_prolific = key_hash(keys).isin(prolific)
+    return left.where(~is_prolific).union(left.where(is_prolific).repartition(shuffle_partitions(left.sparkSession)))
+
+
 def _pair_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the rows on each side and the work of reading them and writing their pairs."""
     hashed = key_hash(keys).alias(KEY_HASH)

@@ -1,17 +1,21 @@
 """Gap-free row numbers over a whole table, without moving it to one task."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelink.operators.scratch import materialize
+from sitelink.session import shuffle_partitions
 
 # monotonically_increasing_id counts a partition's rows in its lower bits and names the partition above them.
 _ROW_BITS = 33
 
+# Ranges are hashed to tasks, so several per task even out.
+_RANGES_PER_TASK = 4
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Put a column in front that counts the rows from `start` in the given order.
@@ -31,5 +35,27 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     # The first range always leaves a file, so a single file needs no counting.
     sizes = dict(placed.groupBy(range_no).count().collect()) if len(placed.inputFiles()) > 1 else {}
     offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start))
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), range_no)
+    offset = F.get(_integers(offsets), range_no)
     return placed.select((offset + place.bitwiseAND((1 << _ROW_BITS) - 1)).alias(name), *rows.columns)
+
+
+def range_numbers(rows: DataFrame, key: str) -> Column:
+    """The number of the range that an integer `key` lies in, among ranges of about equally many rows. Null is last."""
+    n_steps = (_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession) - 1).bit_length()
+    fractions = ", ".join(f"{cut / 2**n_steps:.17f}D" for cut in range(1, 2**n_steps))
+    cuts = _integers(rows.agg(F.percentile_approx(key, F.expr(f"array({fractions})"), 2 << n_steps)).first()[0] or [])
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.col(key) <= F.get(cuts, below + step - 1), below).otherwise(below + step)
+
+    return F.aggregate(F.lit([1 << step for step in reversed(range(n_steps))]), F.lit(0), bisect)
+
+
+def number_in_ranges(range_no: Column, sizes: Mapping[int, int], order: Sequence[Column | str]) -> Column:
+    """Gap-free numbers from 1 for rows whose count per range is known beforehand, so that they needn't be stored."""
+    offsets = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0))
+    return F.get(_integers(offsets), range_no) + F.row_number().over(Window.partitionBy(range_no).orderBy(*order))
+
+
+def _integers(values: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")

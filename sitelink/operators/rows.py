@@ -19,14 +19,17 @@ def top_per_key(
 ) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `position`.
 
-    Spark applies such a rank limit before the shuffle too, so even the hottest key sends on no more than `n`
-    rows per input partition.
+    Even the hottest key sends on no more than `n` rows per input partition. Spark sees to that for a small `n`;
+    for a larger one, the rows of each partition are ranked on their own first.
     """
-    limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if n > limit:
-        raise ValueError(f"raise spark.sql.optimizer.windowGroupLimitThreshold to keep {n} rows per key")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(position, rank).where(F.col(position) <= n)
+
+    def first(ranked: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return ranked.withColumn(position, rank).where(F.col(position) <= n)
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows.withColumn("_origin", F.spark_partition_id()), *keys, "_origin").drop("_origin")
+    return first(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

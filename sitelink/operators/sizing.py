@@ -1,6 +1,5 @@
 """Size checks that decide between a plain plan and one that splits hot keys."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -14,10 +13,8 @@ KEY_HASH = "_key_hash"
 # A key with less work than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
 
-# Any further key holds too small a share to matter much, and is processed like all the others.
-MAX_HOT_KEYS = 256
-
-_COSTLY_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window|MapIn\w+|\w+EvalPython)\b", re.MULTILINE)
+# So many of the heaviest keys come with the first pass. Should all be hot, a second pass fetches the others.
+FIRST_HOT_KEYS = 256
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,16 +22,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether Spark's size estimate lies within that share of spark.sql.autoBroadcastJoinThreshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit * share
-
-
-def rereadable(rows: DataFrame) -> DataFrame:
-    """The same rows in a form that is cheap to read twice: a scan as it is, anything costlier stored."""
-    plan = rows._jdf.queryExecution().optimizedPlan().toString()
-    return materialize(rows) if _COSTLY_STEP.search(plan) else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate lies within spark.sql.autoBroadcastJoinThreshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -43,15 +33,19 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(loads: DataFrame) -> tuple[list[Row], float]:
-    """From one row per key with its `work`, the keys that would fill over half a task, and a task's share."""
-    n_tasks = shuffle_partitions(loads.sparkSession)
+    """From one row per key with its `work`, all keys that would fill over half a task, and a task's share.
+
+    There can't be more such keys than twice the number of tasks.
+    """
     total = Observation()
     observed = loads.observe(total, F.sum("work").alias("work"))
-    heaviest = observed.orderBy(F.desc("work")).limit(min(2 * n_tasks, MAX_HOT_KEYS)).collect()
+    heaviest = observed.orderBy(F.desc("work")).limit(FIRST_HOT_KEYS).collect()
     if not heaviest:
         return [], 0.0
-    task_share = total.get["work"] / n_tasks
-    return [key for key in heaviest if key.work > max(task_share / 2, MIN_HOT_ROWS)], task_share
+    task_share = total.get["work"] / shuffle_partitions(loads.sparkSession)
+    least_hot = max(task_share / 2, MIN_HOT_ROWS)
+    hot = [key for key in heaviest if key.work > least_hot]
+    return loads.where(F.col("work") > least_hot).collect() if len(hot) == FIRST_HOT_KEYS else hot, task_share
 
 
 def key_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,7 +55,7 @@ def key_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def gathered(rows: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each ordinary key into one task, while those of a hot key are dealt out to all."""
-    rows = rereadable(rows)
+    rows = materialize(rows)
     hot, _ = hot_keys(key_loads(rows, [key]))
     is_hot = key_hash([key]).isin([load[KEY_HASH] for load in hot])
     return rows.withColumn("_salt", F.when(is_hot, F.hash("*"))).hint("rebalance", key, "_salt").drop("_salt")

@@ -45,13 +45,11 @@ def foreign_key_violations(rows: DataFrame, column: str, parent: DataFrame) -> D
     return lookup(rows.dropna(subset=[column]), parent.select(column).distinct(), column, "left_anti")
 
 
-def orphan_rows(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows that break any of several foreign keys, once each."""
-    checked = rows
+def with_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
+    """The rows with their foreign keys looked up, and the condition under which a row breaks any of them."""
     for column, parent in parents.items():
-        checked = with_presence(checked, parent, column, f"_has_{column}")
-    is_broken = (F.col(column).isNotNull() & ~F.col(f"_has_{column}") for column in parents)
-    return checked.where(reduce(or_, is_broken)).select(*rows.columns)
+        rows = with_presence(rows, parent, column, f"_has_{column}")
+    return rows, reduce(or_, (F.col(column).isNotNull() & ~F.col(f"_has_{column}") for column in parents))
 
 
 def is_too_long(widths: Mapping[str, int]) -> Column:
@@ -72,13 +70,13 @@ def length_violations(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 def verdict(violations: DataFrame, **labels: str) -> DataFrame:
     """One row, also for a check that passes: the labels, the number of `failures` and two flags."""
-    failures = F.count("*")
-    return violations.agg(
-        *(F.lit(value).alias(name) for name, value in labels.items()),
-        failures.alias("failures"),
-        (failures > 0).alias("should_warn"),
-        (failures > 0).alias("should_error"),
-    )
+    named = (F.lit(value).alias(name) for name, value in labels.items())
+    return violations.agg(*named, *verdict_columns(F.count("*")))
+
+
+def verdict_columns(failures: Column) -> list[Column]:
+    """A number of failures, and the two flags that say whether there are any."""
+    return [failures.alias("failures"), (failures > 0).alias("should_warn"), (failures > 0).alias("should_error")]
 
 
 def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

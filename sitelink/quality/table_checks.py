@@ -1,9 +1,11 @@
 """The constraints declared on the three published tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sitelink.operators.rows import union_all
 from sitelink.quality import constraints
+from sitelink.quality.constraints import is_too_long
 from sitelink.schemas import MAPPING_WIDTHS, REGISTER_WIDTHS, WEBSITE_WIDTHS
 
 # A fault in the pages is this pipeline's own and blocks publishing. The register is someone else's data.
@@ -12,29 +14,45 @@ SEVERITY = {"websites": "error", "abr_data": "warn", "website_abr_mapping": "war
 
 def table_verdicts(websites: DataFrame, register: DataFrame, mapping: DataFrame) -> DataFrame:
     """One verdict per table and kind of constraint, with its `severity`."""
-    violations = {
-        "websites": {
-            "primary_key": constraints.primary_key_violations(websites, "website_id"),
-            "not_null": constraints.not_null_violations(websites, "url"),
-            "unique": constraints.unique_violations(websites, ["url"]),
-            "max_length": websites.where(constraints.is_too_long(WEBSITE_WIDTHS)),
-        },
-        "abr_data": {
-            "primary_key": constraints.primary_key_violations(register, "abn"),
-            "not_null": constraints.not_null_violations(register, "company_name"),
-            "max_length": register.where(constraints.is_too_long(REGISTER_WIDTHS)),
-        },
-        "website_abr_mapping": {
-            "primary_key": constraints.primary_key_violations(mapping, "mapping_id"),
-            "unique": constraints.unique_violations(mapping, ["website_id", "abn"]),
-            "foreign_key": constraints.orphan_rows(
-                mapping.select("website_id", "abn"), {"abn": register, "website_id": websites}
-            ),
-            "max_length": mapping.where(constraints.is_too_long(MAPPING_WIDTHS)),
-        },
-    }
-    return union_all(
-        constraints.verdict(found, table_name=table, check_name=check, severity=SEVERITY[table])
-        for table, checks in violations.items()
-        for check, found in checks.items()
+    parents = {"abn": register, "website_id": websites}
+    referring, is_orphan = constraints.with_references(mapping, parents)
+    verdicts = [
+        _row_verdicts(
+            "websites", websites, "website_id", not_null=F.isnull("url"), max_length=is_too_long(WEBSITE_WIDTHS)
+        ),
+        _unique_verdict("websites", websites, "url"),
+        _row_verdicts(
+            "abr_data", register, "abn", not_null=F.isnull("company_name"), max_length=is_too_long(REGISTER_WIDTHS)
+        ),
+        _row_verdicts(
+            "website_abr_mapping",
+            referring,
+            "mapping_id",
+            foreign_key=is_orphan,
+            max_length=is_too_long(MAPPING_WIDTHS),
+        ),
+        _unique_verdict("website_abr_mapping", mapping, "website_id", "abn"),
+    ]
+    return union_all(verdicts)
+
+
+def _row_verdicts(table: str, rows: DataFrame, key: str, **faults: Column) -> DataFrame:
+    """The verdicts on a table's primary key and on each kind of faulty row, from one pass."""
+    keys = rows.groupBy(key).agg(
+        F.count("*").alias("n_rows"), *(F.count_if(is_faulty).alias(check) for check, is_faulty in faults.items())
+    )
+    totals = keys.agg(
+        F.count_if(F.isnull(key) | (F.col("n_rows") > 1)).alias("primary_key"),
+        *(F.zeroifnull(F.sum(check)).alias(check) for check in faults),
     )
+    return totals.unpivot([], None, "check_name", "failures").select(
+        F.lit(table).alias("table_name"),
+        "check_name",
+        F.lit(SEVERITY[table]).alias("severity"),
+        *constraints.verdict_columns(F.col("failures")),
+    )
+
+
+def _unique_verdict(table: str, rows: DataFrame, *keys: str) -> DataFrame:
+    repeated = constraints.unique_violations(rows, keys)
+    return constraints.verdict(repeated, table_name=table, check_name="unique", severity=SEVERITY[table])
