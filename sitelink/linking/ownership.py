@@ -9,29 +9,29 @@ from pyspark.sql import functions as F
 
 from sitelink.functions.names import industry_key
 from sitelink.functions.urls import host_of
-from sitelink.linking.exact import holders_online, with_link_count
+from sitelink.linking.exact import holders_online, name_holders, with_link_count
 from sitelink.linking.rules import hosted_pages
 from sitelink.operators.assignment import greedy_assignment
-from sitelink.operators.cohorts import with_cohort
+from sitelink.operators.cohorts import Cohorts
 from sitelink.operators.components import connected_components
-from sitelink.operators.joins import fanout_join, lookup
-from sitelink.operators.rows import first_per_key, union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.joins import lookup
+from sitelink.operators.rows import union_all
+from sitelink.operators.scratch import materialize, tidily
 from sitelink.operators.sizing import gathered
 
 
-def company_cohorts(websites: DataFrame, register: DataFrame) -> DataFrame:
-    """The `company_name`, `abn` and `cohort` of every company whose name is on some page."""
-    return materialize(with_cohort(holders_online(websites, register), "abn", "company_name"))
-
-
+@tidily
 def host_owners(websites: DataFrame, register: DataFrame) -> DataFrame:
-    """Per host, the company linked to most of its URLs, and the `share` of URLs that vote for it."""
+    """Per host, the company linked to most of its URLs, and the `share` of URLs that vote for it.
+
+    `n_winners` counts the companies with that many votes; the least number is chosen among them.
+    """
     pages = hosted_pages(websites)
-    winner = F.min(F.struct(-F.col("votes"), "abn", "votes"))
-    results = _votes(pages, company_cohorts(websites, register)).groupBy("host").agg(
-        winner.alias("winner"), F.sum("n_abns").alias("n_abns")
+    levels = _votes(pages, _company_cohorts(pages, register)).groupBy("host", "votes").agg(
+        F.min("least_abn").alias("abn"), F.sum("n_abns").alias("n_winners"), F.sum("n_further").alias("n_abns")
     )
+    winner = F.max(F.struct("votes", "abn", "n_winners"))
+    results = levels.groupBy("host").agg(winner.alias("winner"), F.sum("n_abns").alias("n_abns"))
     hosts = pages.groupBy("host").agg(F.count_distinct("url").alias("n_pages"))
     return hosts.join(results, "host", "left").selectExpr(
         "host",
@@ -39,47 +39,64 @@ def host_owners(websites: DataFrame, register: DataFrame) -> DataFrame:
         "n_pages",
         "zeroifnull(n_abns) as n_candidates",
         "zeroifnull(winner.votes) / n_pages as share",
+        "zeroifnull(winner.n_winners) as n_winners",
     )
 
 
-def inherited_links(websites: DataFrame, register: DataFrame, min_share: float = 0.5) -> DataFrame:
-    """Pages without a link of their own, with the owner of their host if it has `min_share` of the URLs."""
-    owners = host_owners(websites, register).where(F.col("abn").isNotNull() & (F.col("share") >= min_share))
+@tidily
+def inherited_links(websites: DataFrame, register: DataFrame) -> DataFrame:
+    """Pages without a link of their own, with the one company that is linked to over half of their host's URLs."""
+    owners = host_owners(websites, register).where("share > 0.5 and n_winners = 1")
     pages = hosted_pages(websites.select("website_id", "url", "company_name"))
     owned = lookup(pages, materialize(owners), "host", "inner")
     return with_link_count(owned, register).where("n_links = 0").select("website_id", "abn", "share")
 
 
+@tidily
 def official_sites(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Hosts and companies paired one to one, the pair with the most linked URLs first."""
-    members = company_cohorts(websites, register)
-    bids = _votes(hosted_pages(websites), members).selectExpr("host as bidder", "cohort as pool", "votes as weight")
-    seats = members.selectExpr("cohort as pool", "abn as seat").distinct()
+    pages = hosted_pages(websites)
+    cohorts = _company_cohorts(pages, register)
+    bids = _votes(pages, cohorts).selectExpr("host as bidder", "votes as weight", "cohort as pool", "abn as seat")
+    seats = cohorts.holdings.selectExpr("cohort as pool", "abn as seat").dropna().distinct()
     return greedy_assignment(bids, seats).toDF("host", "abn", "n_pages")
 
 
+@tidily
 def web_profiles(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Every company's linked URLs and hosts, main URL, commonest industry and latest extraction."""
-    members = company_cohorts(websites, register)
-    pages = websites.select("company_name", "url", industry_key("industry").alias("industry"), "extracted_at")
-    linked = materialize(fanout_join(pages, members.select("company_name", "cohort").distinct(), "company_name"))
-
-    urls = linked.groupBy("cohort", "url").agg(F.max("extracted_at").alias("extracted_at"))
-    presence = urls.groupBy("cohort").agg(
-        F.count("url").alias("n_pages"),
-        F.count_distinct(host_of("url")).alias("n_hosts"),
-        F.min(F.when(F.col("url").isNotNull(), F.struct(F.length("url"), "url")))["url"].alias("main_url"),
-        F.max("extracted_at").alias("last_extracted"),
+    cohorts = _company_cohorts(websites, register)
+    industry = industry_key("industry").alias("industry")
+    links = cohorts.links(websites.select("company_name", "url", host_of("url").alias("host"), industry, "extracted_at"))
+
+    declared = links.where("industry is not null").groupBy("cohort", "abn", "industry").count()
+    inherited = declared.where("abn is null").selectExpr("cohort", "industry", "count as inherited")
+    facts = [
+        cohorts.distinct_links(links.dropna(subset="url"), ["url"]).withColumn("n_pages", F.lit(1)),
+        cohorts.distinct_links(links.dropna(subset="host"), ["host"]).withColumn("n_hosts", F.lit(1)),
+        links.withColumn("shortest", F.expr("if(url is null, null, struct(length(url), url))")),
+        lookup(declared, inherited, ["cohort", "industry"]).withColumn(
+            "commonest", F.expr("struct(-count - zeroifnull(inherited), industry)")
+        ),
+    ]
+    merges = {"n_pages": F.sum, "n_hosts": F.sum, "shortest": F.min, "commonest": F.min, "extracted_at": F.max}
+    summary = F.struct(*(merge(fact).alias(fact) for fact, merge in merges.items()))
+    summaries = materialize(union_all(facts).groupBy("cohort", "abn").agg(summary.alias("summary")))
+
+    members = cohorts.holdings.select("abn", "cohort").dropna().distinct()
+    shared = lookup(members, summaries.where("abn is null").selectExpr("cohort", "summary as shared"), "cohort")
+    own = summaries.selectExpr("abn", "summary as own")
+    return register.select("abn").dropna().distinct().join(shared, "abn", "left").join(own, "abn", "left").selectExpr(
+        "abn",
+        "zeroifnull(own.n_pages) + zeroifnull(shared.n_pages) as n_pages",
+        "zeroifnull(own.n_hosts) + zeroifnull(shared.n_hosts) as n_hosts",
+        "least(own.shortest, shared.shortest).url as main_url",
+        "least(own.commonest, shared.commonest).industry as industry",
+        "greatest(own.extracted_at, shared.extracted_at) as last_extracted",
     )
-    declared = linked.where("industry is not null").groupBy("cohort", "industry").count()
-    profiles = presence.join(first_per_key(declared, ["cohort"], [F.desc("count"), "industry"]), "cohort", "left")
-
-    online = lookup(members.select("abn", "cohort").distinct(), profiles, "cohort")
-    companies = register.select("abn").dropna().distinct().join(online, "abn", "left")
-    columns = ("abn", "n_pages", "n_hosts", "main_url", "industry", "last_extracted")
-    return companies.select(*columns).fillna(0, ["n_pages", "n_hosts"])
 
 
+@tidily
 def site_clusters(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Every linked host and company, with the cluster that chains of links put it in."""
     holders = materialize(holders_online(hosted_pages(websites), register))
@@ -101,8 +118,29 @@ def site_clusters(websites: DataFrame, register: DataFrame) -> DataFrame:
     return lookup(members, clusters, "component", "inner").drop("component")
 
 
-def _votes(pages: DataFrame, members: DataFrame) -> DataFrame:
-    """Per `host` and `cohort`: the distinct URLs that link them, the cohort's size and its least `abn`."""
-    cohorts = members.groupBy("company_name", "cohort").agg(F.count("*").alias("n_abns"), F.min("abn").alias("abn"))
-    linked = fanout_join(pages.select("company_name", "host", "url"), cohorts, "company_name")
-    return linked.groupBy("host", "cohort", "n_abns", "abn").agg(F.count_distinct("url").alias("votes"))
+def _company_cohorts(pages: DataFrame, register: DataFrame) -> Cohorts:
+    return Cohorts.form(name_holders(register), pages, "abn", "company_name")
+
+
+def _votes(pages: DataFrame, cohorts: Cohorts) -> DataFrame:
+    """The distinct URLs that link a `host` to a whole `cohort` (`abn` is null), or to one company that has more.
+
+    A row stands for `n_abns` companies from `least_abn` on, of which `n_further` are in no other row of the host.
+    """
+    links = cohorts.distinct_links(cohorts.links(pages.select("company_name", "host", "url")), ["host", "url"])
+    tallies = materialize(links.groupBy("host", "cohort", "abn").agg(F.count("*").alias("votes")))
+    sizes = cohorts.holdings.groupBy("cohort").agg(
+        F.count_distinct("abn").alias("n_abns"), F.min("abn").alias("least_abn")
+    )
+    shared = tallies.where("abn is null")
+    inherited = shared.selectExpr("host", "cohort", "votes as inherited")
+    own = lookup(tallies.where("abn is not null"), inherited, ["host", "cohort"]).selectExpr(
+        "host",
+        "cohort",
+        "abn",
+        "votes + zeroifnull(inherited) as votes",
+        "1L as n_abns",
+        "abn as least_abn",
+        "bigint(inherited is null) as n_further",
+    )
+    return own.unionByName(lookup(shared, sizes, "cohort", "inner").withColumn("n_further", F.col("n_abns")))

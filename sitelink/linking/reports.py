@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from sitelink.functions.names import industry_key, name_key
 from sitelink.functions.urls import host_of
-from sitelink.linking.exact import with_link_count
-from sitelink.linking.ownership import company_cohorts
+from sitelink.linking.exact import name_holders, with_link_count
 from sitelink.linking.rules import hosted_pages
+from sitelink.operators.cohorts import Cohorts
 from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.rows import top_per_key, union_all
 from sitelink.operators.scratch import materialize
@@ -50,17 +50,21 @@ def industries_by_location(websites: DataFrame, register: DataFrame, addresses:
     Pages are counted per name and companies per cohort and place first; only these counts are joined.
     """
     place = ["state", "postcode"]
-    located = lookup(company_cohorts(websites, register), addresses, "abn")
-    companies = materialize(located.groupBy("company_name", "cohort", *place).agg(F.count("*").alias("n_companies")))
     industry = industry_key("industry").alias("industry")
-    pages = websites.groupBy("company_name", industry).agg(F.count("*").alias("n_pages"))
-    linked = fanout_join(pages, companies, "company_name")
-
-    # A cohort counts once however many of its names are in a cell, and a name once however many cohorts.
-    cell = [*place, "industry"]
-    cohorts = linked.select(*cell, "cohort", "n_companies").distinct()
-    names = linked.select(*cell, "company_name", "n_pages").distinct()
-    return union_all([cohorts, names]).groupBy(*cell).agg(*(F.sum(n).alias(n) for n in ("n_companies", "n_pages")))
+    pages = materialize(websites.groupBy("company_name", industry).agg(F.count("*").alias("n_pages")))
+    cohorts = Cohorts.form(name_holders(register), pages, "abn", "company_name")
+    located = materialize(lookup(cohorts.holdings, addresses, "abn"))
+    companies = located.select("abn", "cohort", *place).distinct()
+
+    links = cohorts.distinct_links(cohorts.links(pages.withColumn("industry", F.struct("industry"))), ["industry"])
+    links = materialize(links.select("industry.industry", "cohort", "abn"))
+    by_cohort = companies.groupBy("cohort", *place).agg(F.count("*").alias("n_companies"))
+    counts = [
+        fanout_join(links.where("abn is null"), by_cohort, "cohort"),
+        lookup(links.drop("cohort"), companies, "abn", "inner").withColumn("n_companies", F.lit(1)),
+        fanout_join(pages, located.select("company_name", *place).distinct(), "company_name"),
+    ]
+    return union_all(counts).groupBy(*place, "industry").agg(*(F.sum(n).alias(n) for n in ("n_companies", "n_pages")))
 
 
 def deregistered_online(current_pages: DataFrame, register: DataFrame) -> DataFrame:

@@ -1,85 +1,67 @@
 """One company per page, from the strongest rule that offers any."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.functions.names import key_label
 from sitelink.functions.text import short_id
 from sitelink.functions.urls import host_label, host_of
-from sitelink.linking.rules import keyed_names, longest_contained_keys, with_key
-from sitelink.operators.cohorts import with_cohort
-from sitelink.operators.joins import fanout_join, lookup, with_presence
-from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize, materialize_all
+from sitelink.linking.rules import longest_contained_keys, with_key
+from sitelink.operators.cohorts import Cohorts
+from sitelink.operators.joins import lookup, with_presence
+from sitelink.operators.scratch import materialize, tidily
 
 TIERS = ("exact", "normalized", "contained", "host")
 ACTIVE_STATUS = "REGD"
 
 
-def tier_offers(websites: DataFrame, register: DataFrame) -> DataFrame:
-    """Per `website_id`, one column for each tier: its preferred `abn` and `n_candidates`, or null.
+@tidily
+def strongest_links(websites: DataFrame, register: DataFrame, *keep: str) -> DataFrame:
+    """One row per page: the `abn` and `n_candidates` of the first `tier` with an offer, or tier 'none'.
 
-    Registered companies are preferred, then the least number. Each rule's companies are counted and reduced
-    to one per name before they meet the pages, so the work is linear however widely a name is shared.
+    Registered companies are preferred, then the least number. Each rule's companies are counted and reduced to one
+    per name before they meet the pages. Columns of the pages that `keep` names are passed on.
     """
-    pages = websites.select("website_id", "company_name", host_label(host_of("url")).alias("label"))
-    titles, names = materialize_all(with_key(pages.select("company_name").distinct()).dropna(), keyed_names(register))
-    contained = materialize(longest_contained_keys(titles, names))
-
-    shown = union_all([_forms(titles, "company_name", "key"), _forms(contained, "key"), _forms(pages, "label")])
-    held = materialize(_holders_of(shown, names, register))
-    by_form, by_containment = materialize_all(
-        held.groupBy("form", "text").agg(_offer(F.count("*"), "offer")), _contained_offers(contained, held)
-    )
+    active = with_presence(register, register.where(F.col("business_status") == ACTIVE_STATUS), "abn", "is_active")
+    ranked = active.selectExpr("abn", "company_name", "struct(not is_active as is_inactive, abn) as preference")
+    names = materialize(with_key(ranked).dropna().withColumn("label", key_label("key")))
+    forms = names.unpivot("preference", ["company_name", "key", "label"], "form", "text")
+    by_form = materialize(forms.distinct().groupBy("form", "text").agg(_offer(F.count("*")).alias("offer")))
 
     def offers(form: str, tier: str) -> DataFrame:
-        return by_form.where(F.col("form") == form).select(F.col("text").alias(form), F.col("offer").alias(tier))
+        return by_form.where(F.col("form") == form).selectExpr(f"text as {form}", f"offer as by_{tier}")
 
+    titles = with_key(websites.select("company_name").distinct()).dropna()
     by_title = titles.join(offers("company_name", "exact"), "company_name", "left")
-    by_title = lookup(by_title, offers("key", "normalized"), "key")
-    by_title = lookup(by_title.withColumn("title", short_id(F.col("key"))), by_containment, "title")
-    by_host = lookup(pages, offers("label", "host"), "label")
-    return lookup(by_host, materialize(by_title.drop("key", "title")), "company_name").select("website_id", *TIERS)
-
-
-def strongest_links(websites: DataFrame, register: DataFrame) -> DataFrame:
-    """One row per page: the `abn` and `n_candidates` of the first `tier` with an offer, or tier 'none'."""
-    offer = F.coalesce(*TIERS)
-    tier = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in TIERS), F.lit("none"))
-    return tier_offers(websites, register).select(
+    by_title = materialize(lookup(by_title, offers("key", "normalized"), "key"))
+    contained = _contained_offers(by_title.where("by_normalized is null"), names)
+    by_title = lookup(by_title.withColumn("title", short_id(F.col("key"))), contained, "title").drop("key", "title")
+    columns = dict.fromkeys(["website_id", "company_name", *keep])
+    pages = websites.select(*columns, host_label(host_of("url")).alias("label"))
+    offered = lookup(lookup(pages, offers("label", "host"), "label"), by_title, "company_name")
+
+    offer = F.coalesce(*(F.col(f"by_{tier}").withField("tier", F.lit(tier)) for tier in TIERS))
+    return offered.select(
         "website_id",
+        *keep,
         offer["abn"].alias("abn"),
-        tier.alias("tier"),
+        F.coalesce(offer["tier"], F.lit("none")).alias("tier"),
         F.zeroifnull(offer["n_candidates"]).alias("n_candidates"),
     )
 
 
-def _offer(n_candidates: Column, tier: str) -> Column:
-    return F.struct(F.min("preference")["abn"].alias("abn"), n_candidates.alias("n_candidates")).alias(tier)
+def _offer(n_candidates: Column) -> Column:
+    return F.struct(F.min("preference")["abn"].alias("abn"), n_candidates.alias("n_candidates"))
 
 
-def _forms(rows: DataFrame, *forms: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row of `form` and `text` for each of the given columns."""
-    return rows.unpivot(list(keep), list(forms), "form", "text")
-
-
-def _holders_of(shown: DataFrame, names: DataFrame, register: DataFrame) -> DataFrame:
-    """The companies behind each form of a name that some page shows, with their order of `preference`."""
-    held = _forms(names.withColumn("label", key_label("key")), "company_name", "key", "label", keep=["abn"])
-    held = lookup(held, shown.distinct(), ["form", "text"], "left_semi").distinct()
-    held = with_presence(held, register.where(F.col("business_status") == ACTIVE_STATUS), "abn", "is_active")
-    return held.withColumn("preference", F.expr("struct(not is_active as is_inactive, abn)"))
-
-
-def _contained_offers(contained: DataFrame, held: DataFrame) -> DataFrame:
-    """A title may hold several names of one company, so its companies are counted by cohort."""
-    holders = held.where("form = 'key'").selectExpr("text as key", "abn", "preference")
-    cohorts = (
-        with_cohort(holders, "abn", "key")
-        .groupBy("key", "cohort")
-        .agg(F.count("*").alias("n_abns"), F.min("preference").alias("preference"))
+def _contained_offers(titles: DataFrame, names: DataFrame) -> DataFrame:
+    """A title may hold several names of one company, which must count once without all holders being listed."""
+    contained = materialize(longest_contained_keys(titles, names).drop("n_words"))
+    cohorts = Cohorts.form(names.select("key", "preference").distinct(), contained, "preference", "key")
+    sizes = cohorts.holdings.dropna().groupBy("cohort").agg(
+        F.count_distinct("preference").alias("n_abns"), F.min("preference").alias("best")
+    )
+    reached = lookup(cohorts.distinct_links(cohorts.links(contained), ["title"]), sizes, "cohort").selectExpr(
+        "title", "if(preference is null, n_abns, 1) as n_abns", "coalesce(preference, best) as preference"
     )
-    reached = fanout_join(contained, cohorts, "key").select("title", "cohort", "n_abns", "preference").distinct()
-    return reached.groupBy("title").agg(_offer(F.sum("n_abns"), "contained"))
+    return reached.groupBy("title").agg(_offer(F.sum("n_abns")).alias("by_contained"))

@@ -1,110 +1,111 @@
 """One-to-one greedy matching of bidders to seats.
 
 The result is what one gets by going through all (bidder, seat) pairs by weight descending, then bidder, then
-seat, and taking each pair whose two sides are still free. Seats that attract the same bids form a pool, and
-bids name the pool, so a thousand bidders on a thousand like seats are a thousand rows and not a million. A
-pool hands out its seats in ascending order.
+seat, and taking each pair whose two sides are still free. A bid names a seat, or a whole pool of seats, so a
+thousand bidders on a thousand like seats are a thousand rows and not a million.
+
+The rule is sequential, so the ordered bids are cut into slices, which are all played at once. Each slice assumes
+that the slices before it take what they took in the previous pass. A pass that changes nothing has therefore found
+the sequential result. Connected bids lie next to each other, so a chain of any length within a slice is settled in
+one pass. Of a pool's seats only the number taken is passed on, so its slices don't wait for each other either.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from itertools import groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelink.operators.components import connected_components
 from sitelink.operators.joins import lookup
+from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import top_per_key, union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import discard, materialize, tidily
 from sitelink.operators.sequences import running_totals
-from sitelink.session import concurrently
 
-# The largest contest that one task may play out in order.
-MAX_LOCAL_BIDS = 50_000
+# About as many bids as one task plays in order.
+SLICE_BIDS = 50_000
 
-_QUEUE = ("bidder", "pool", "weight", "place", "seat")
+_TAKE = ("slice", "bidder", "weight", "pool", "seat", "is_named")
 
 
-def greedy_assignment(bids: DataFrame, seats: DataFrame, max_local_bids: int = MAX_LOCAL_BIDS) -> DataFrame:
-    """Match `bids` (bidder, pool, weight) to `seats` (pool, seat), giving (bidder, seat, weight).
+@tidily
+def greedy_assignment(bids: DataFrame, seats: DataFrame, slice_bids: int = SLICE_BIDS) -> DataFrame:
+    """Match `bids` (bidder, weight, pool, seat) to seats, giving (bidder, seat, weight).
 
-    Bids that are not connected through bidders and pools can't affect each other. Connected contests of a
-    checked, small size are played out inside tasks. In larger ones, all bids whose fate is already certain
-    are decided at once, which breaks them up for the next pass.
+    `seats` lists the (pool, seat) of every seat that is in a pool. A bid with a null seat is for each seat of its
+    pool. A bid that names its seat has that seat's pool, or null if it is in none.
     """
-    seats, bids = concurrently(
-        lambda: materialize(running_totals(seats, ["pool"], ["seat"], {"place": F.lit(1)})),
-        lambda: materialize(bids.withColumn("won", F.lit(False))),
-    )
-    matches = []
+    bids = materialize(bids.withColumn("is_named", F.col("seat").isNotNull()))
+    is_one_slice = bids.count() <= slice_bids
+    bids = bids.withColumn("slice", F.lit(0)) if is_one_slice else _sliced(bids, slice_bids)
+    assumed = bids.select(*_TAKE).limit(0)
     while True:
-        queues = materialize(_queue_up(bids, seats))
-        contests = materialize(_with_contest(queues))
-        is_open, is_small = F.col("is_open"), F.col("n_bids") <= max_local_bids
-        matches.append(contests.where(~is_open).select("bidder", "seat", "weight"))
-        matches.append(_play_out(contests.where(is_open & is_small), max_local_bids))
-        large = contests.where(is_open & ~is_small)
-        if large.isEmpty():
-            return union_all(matches)
-        bids = _decide_certain(large)
-
-
-def _queue_up(bids: DataFrame, seats: DataFrame) -> DataFrame:
-    """Add each bid's `place` in its pool's queue and the range of seats that it could get.
-
-    That is `best_seat` if no undecided bid ahead of it wins, and `seat` if all do. A bid without even a best
-    seat is dropped.
-    """
-    amounts = {"place": F.lit(1), "n_won": F.col("won").cast("int")}
-    queued = running_totals(bids, ["pool"], [F.desc("weight"), "bidder"], amounts)
-    queued = queued.withColumn("best_place", F.expr("n_won + int(not won)"))
-    best_seats = seats.selectExpr("pool", "place as best_place", "seat as best_seat")
-    return lookup(queued, best_seats, ["pool", "best_place"], "inner").join(seats, ["pool", "place"], "left")
-
-
-def _with_contest(queues: DataFrame) -> DataFrame:
-    """Add each bid's connected `component`, how many bids that has, and whether any of them is undecided."""
-    bids = queues.withColumn("node", F.concat(F.lit("p"), "pool"))
-    edges = bids.select(F.concat(F.lit("b"), "bidder").alias("src"), F.col("node").alias("dst"))
-    labelled = lookup(bids, connected_components(edges), "node", "inner")
-    sizes = labelled.groupBy("component").agg(
-        F.count("*").alias("n_bids"), F.bool_or(~F.col("won")).alias("is_open")
-    )
-    return lookup(labelled, sizes, "component", "inner").drop("node")
-
-
-def _play_out(contests: DataFrame, max_local_bids: int) -> DataFrame:
-    """Pack small contests into groups of bounded size and run the greedy rule on each group."""
-    n_groups = contests.sparkSession.sparkContext.defaultParallelism + contests.count() // max_local_bids
-    packed = contests.select(*_QUEUE, F.pmod(F.xxhash64("component"), F.lit(n_groups)).alias("group"))
-    return packed.groupBy("group").applyInPandas(_match_in_order, contests.select("bidder", "seat", "weight").schema)
-
-
-def _match_in_order(queues: pd.DataFrame) -> pd.DataFrame:
-    seat_at = {(bid.pool, bid.place): bid.seat for bid in queues.dropna(subset="seat").itertuples()}
-    in_order = queues.sort_values(["weight", "bidder"], ascending=[False, True]).itertuples()
-    next_place, matches = defaultdict(lambda: 1), {}
-    for (weight, bidder), bids in groupby(in_order, key=lambda bid: (bid.weight, bid.bidder)):
-        places = [(bid.pool, next_place[bid.pool]) for bid in bids]
-        free = [place for place in places if place in seat_at]
-        if free and bidder not in matches:
-            pool, place = min(free, key=seat_at.get)
-            matches[bidder] = (bidder, seat_at[pool, place], weight)
-            next_place[pool] += 1
-    return pd.DataFrame(list(matches.values()), columns=["bidder", "seat", "weight"])
-
-
-def _decide_certain(queues: DataFrame) -> DataFrame:
-    """Mark the bids whose worst seat still beats their bidder's next option, and drop those bidders' others."""
-    live = queues.where("not won")
-    option = F.struct("pool", "weight", "seat", "best_seat")
-    choices = (
-        top_per_key(live, ["bidder"], [F.desc("weight"), "best_seat"], 2, "choice")
-        .groupBy("bidder")
-        .agg(*(F.max(F.when(F.col("choice") == n, option)).alias(name) for n, name in ((1, "top"), (2, "next"))))
-    )
-    is_certain = "top.seat is not null and (next is null or next.weight < top.weight or top.seat < next.best_seat)"
-    winners = materialize(choices.where(is_certain).selectExpr("bidder", "top.pool", "top.weight", "true as won"))
-    remaining = (queues.where("won"), winners, lookup(live, winners, "bidder", "left_anti"))
-    return union_all(part.select("bidder", "pool", "weight", "won") for part in remaining)
+        takes = _play_slices(bids, seats, assumed, slice_bids)
+        if is_one_slice or takes.union(assumed).groupBy(*_TAKE).count().where("count = 1").isEmpty():
+            return takes.select("bidder", "seat", "weight")
+        discard(assumed)
+        assumed = takes
+
+
+def _sliced(bids: DataFrame, slice_bids: int) -> DataFrame:
+    """Add the `slice`. A bidder's bids of one weight are a turn, and stay together."""
+    target = F.coalesce(F.concat(F.lit("p"), "pool"), F.concat(F.lit("s"), "seat"))
+    edges = bids.withColumns({"src": F.concat(F.lit("b"), "bidder"), "dst": target})
+    labelled = lookup(edges, connected_components(edges).withColumnRenamed("node", "src"), "src")
+    numbered = number_rows(materialize(labelled.drop("src", "dst")), ["component", F.desc("weight"), "bidder"], "n", 0)
+    turns = numbered.groupBy("bidder", "weight").agg(F.expr(f"min(n) div {slice_bids} as slice"))
+    return materialize(lookup(numbered, turns, ["bidder", "weight"]).select(*_TAKE))
+
+
+@tidily
+def _play_slices(bids: DataFrame, seats: DataFrame, assumed: DataFrame, slice_bids: int) -> DataFrame:
+    """What every slice takes, if the earlier ones take what is `assumed`."""
+    # Bids on a pool use up, in order, its seats that no bid takes by name. `rank` is a seat's place among those.
+    named = assumed.where("is_named").groupBy("seat").agg(F.min("slice").alias("named_in"))
+    is_plain = F.isnull("named_in").cast("long")
+    ranked = running_totals(seats.join(named, "seat", "left"), ["pool"], ["seat"], {"rank": is_plain})
+    ranked = materialize(ranked.withColumn("rank", F.col("rank") + 1 - is_plain))
+
+    uses = union_all([bids.withColumn("is_bid", F.lit(True)), assumed.where("not is_named")]).dropna(subset="pool")
+    pools = uses.groupBy("pool", "slice").agg(F.count("is_bid").alias("n_bids"), F.count("*").alias("n_uses"))
+    earlier = Window.partitionBy("pool").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    pools = pools.withColumn("n_gone", F.zeroifnull(F.sum(F.col("n_uses") - F.col("n_bids")).over(earlier)))
+
+    is_free = "coalesce(named_in >= slice, true) and coalesce(rank > n_gone, true)"
+    unmatched = lookup(bids, assumed.groupBy("bidder").agg(F.min("slice").alias("matched_in")), "bidder")
+    unmatched = unmatched.where("coalesce(matched_in >= slice, true)")
+    by_name = lookup(unmatched.where("is_named"), named, "seat")
+    by_name = lookup(lookup(by_name, ranked.select("seat", "rank"), "seat"), pools, ["pool", "slice"])
+    within_reach = pools.withColumn("rank", F.expr("explode(sequence(n_gone + 1, n_gone + n_bids))"))
+    offered = union_all([by_name, within_reach.join(ranked, ["pool", "rank"])]).where(is_free).select(*_TAKE)
+
+    # A slice has at most `slice_bids` turns, so neither a turn nor a pool gets beyond that many free seats.
+    lists = offered.withColumn("list", F.coalesce("bidder", "pool"))
+    reachable = top_per_key(lists, ["slice", "list", "weight"], ["seat"], slice_bids, "place")
+    rows = union_all([reachable, unmatched.where("not is_named")]).select(*_TAKE)
+    takes = rows.groupBy("slice").applyInArrow(_play_in_order, rows.schema.toNullable())
+    return materialize(takes)
+
+
+def _play_in_order(rows: pa.Table) -> pa.Table:
+    """Run the greedy rule on one slice. Rows without a bidder are the free seats of its pools."""
+    rows = rows.sort_by([("weight", "descending"), ("bidder", "ascending"), ("seat", "ascending")])
+    queues, taken, takes = defaultdict(deque), set(), {}
+    for row in rows.filter(rows["bidder"].is_null()).to_pylist():
+        queues[row["pool"]].append(row["seat"])
+
+    def free_seat(bid: dict) -> str | None:
+        queue = deque([bid["seat"]]) if bid["is_named"] else queues[bid["pool"]]
+        while queue and queue[0] in taken:
+            queue.popleft()
+        return queue[0] if queue else None
+
+    bids = rows.filter(rows["bidder"].is_valid()).to_pylist()
+    for (_, bidder), turn in groupby(bids, lambda bid: (bid["weight"], bid["bidder"])):
+        options = [bid | {"seat": seat} for bid in turn if (seat := free_seat(bid)) is not None]
+        if options and bidder not in takes:
+            takes[bidder] = min(options, key=lambda option: (option["seat"], option["is_named"]))
+            taken.add(takes[bidder]["seat"])
+    return pa.Table.from_pylist(list(takes.values()), rows.schema)

@@ -1,23 +1,52 @@
-"""Grouping interchangeable members, so that a widely shared name is joined once and not once per holder."""
+"""Linking items to the members that hold their names, without multiplying out a widely shared name.
+
+A name that k items show and m members hold stands for k x m links. If either number is small, the links are few
+and are listed. The other names are *wide*. Members that hold the same wide names form a cohort, whatever else they
+hold, and are linked as one. So a member has its cohort's items, and a few of its own.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.operators.joins import lookup
-from sitelink.operators.sizing import rereadable
-
-
-def with_cohort(holdings: DataFrame, member: str, name: str) -> DataFrame:
-    """Add a `cohort` to distinct (member, name) rows. All members of a cohort hold the same set of names.
-
-    Whatever is reached through names is therefore the same for them all and can be computed per cohort.
-    A member with more than two names is a cohort of its own, so no list of names is ever built.
-    """
-    holdings = rereadable(holdings)
-    identity = F.struct(
-        F.min(name).alias("first"),
-        F.max(name).alias("last"),
-        F.when(F.count("*") > 2, F.col(member)).alias("only"),
-    )
-    cohorts = holdings.groupBy(member).agg(F.sha2(F.to_json(identity), 224).alias("cohort"))
-    return lookup(holdings, cohorts, member, "inner")
+from sitelink.operators.rows import union_all
+from sitelink.operators.scratch import materialize
+
+# A name is wide if more items than this show it and more members than this hold it.
+MAX_LISTED = 16
+
+
+@dataclass(frozen=True)
+class Cohorts:
+    """Distinct `holdings` of a `name` by a `member`, with the member's `cohort` or null, and whether it `is_wide`."""
+
+    holdings: DataFrame
+    member: str
+    name: str
+
+    @classmethod
+    def form(cls, holdings: DataFrame, items: DataFrame, member: str, name: str) -> "Cohorts":
+        """Group the holders of the names that the items show. `holdings` may have more columns."""
+        uses = union_all([holdings.select(name, F.lit(True).alias("is_held")), items.select(name)])
+        counts = uses.groupBy(name).agg(F.expr("least(count(is_held), count(*) - count(is_held)) as fewer"))
+        shown = counts.where("fewer > 0").select(name, (F.col("fewer") > MAX_LISTED).alias("is_wide"))
+        marked = lookup(holdings, shown, name, "inner")
+        # 128 bits stand for a set of names, so that no list of them is ever built.
+        digest = F.concat_ws("/", *(F.bit_xor(F.xxhash64(F.lit(seed), name)) for seed in (1, 2)))
+        cohorts = marked.where("is_wide").groupBy(member).agg(digest.alias("cohort"))
+        return cls(materialize(lookup(marked, cohorts, member)), member, name)
+
+    def links(self, items: DataFrame) -> DataFrame:
+        """Each item with every `cohort` that holds its wide name (the member is null), or else with every holder."""
+        single = F.when(~F.col("is_wide"), F.col(self.member)).alias(self.member)
+        holders = self.holdings.select(self.name, "cohort", single).distinct()
+        return materialize(lookup(items, holders, self.name, "inner").drop(self.name))
+
+    def distinct_links(self, links: DataFrame, item: Sequence[str]) -> DataFrame:
+        """The distinct links of the `item` columns, less those of a member whose cohort has the same item."""
+        distinct = links.select(*item, "cohort", self.member).distinct()
+        shared = distinct.where(F.isnull(self.member))
+        return shared.unionByName(lookup(distinct.dropna(subset=self.member), shared, [*item, "cohort"], "left_anti"))
