@@ -6,23 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.functions.names import key_label, key_words, name_key
+from sitelink.functions.text import short_id
 from sitelink.functions.urls import host_label, host_of
 from sitelink.learning.mixture import match_probabilities
 from sitelink.learning.patterns import PatternClassifier, fold_of, pattern_of
 from sitelink.linking.evaluation import PAIR
-from sitelink.linking.rules import with_key
-from sitelink.linking.tiers import ACTIVE_STATUS, TIERS, tier_offers
+from sitelink.linking.rules import longest_contained_keys, with_key
+from sitelink.linking.tiers import ACTIVE_STATUS
+from sitelink.operators.edit_distance import edit_distance_join
 from sitelink.operators.joins import lookup
-from sitelink.operators.rows import first_per_key, union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.numbering import number_rows
+from sitelink.operators.rows import first_per_key, top_per_key, union_all
+from sitelink.operators.scratch import materialize, materialize_all
 from sitelink.register.cleaning import current_register
 
-# How a page and a company can agree. `lead` is the first word of the company's name key.
+_MAX_EDITS = 2
+_MIN_NEAR_CHARS = 8
+_DNS_LABEL_CHARS = 63
+
+# How a page and a company can agree. `lead` is the first word of the company's name key, `opening` the first two.
 TITLE_AGREEMENTS = {
     "title_is_name": "title = company_name and key is not null",
     "title_has_same_key": "title_key = key",
     "title_holds_key": "contains(concat(' ', title_key, ' '), concat(' ', key, ' '))",
-    "title_is_near_key": "length(key) >= 8 and levenshtein(title_key, key, 2) >= 0",
+    "title_is_near_key": f"length(key) >= {_MIN_NEAR_CHARS} and levenshtein(title_key, key, {_MAX_EDITS}) >= 0",
+    "title_holds_opening": "contains(concat(' ', title_key, ' '), concat(' ', opening, ' '))",
     "title_holds_lead": "contains(concat(' ', title_key, ' '), concat(' ', lead, ' '))",
 }
 HOST_AGREEMENTS = {
@@ -31,6 +39,7 @@ HOST_AGREEMENTS = {
         "least(length(host_label), length(key_label)) >= 4"
         " and (startswith(host_label, key_label) or startswith(key_label, host_label))"
     ),
+    "host_holds_opening": "opening != lead and contains(host_label, replace(lower(opening), ' '))",
     "host_holds_lead": "length(lead) >= 4 and contains(host_label, lower(lead))",
 }
 _TITLE_AGREES, _HOST_AGREES = (f"({' or '.join(names)})" for names in (TITLE_AGREEMENTS, HOST_AGREEMENTS))
@@ -69,28 +78,24 @@ class LinkEvidence:
                 "key",
                 key_label("key").alias("key_label"),
                 F.substring_index("key", " ", 1).alias("lead"),
-                (F.col("business_status") == ACTIVE_STATUS).alias("is_active"),
+                F.substring_index("key", " ", 2).alias("opening"),
+                F.col("business_status").eqNullSafe(ACTIVE_STATUS).alias("is_active"),
             )
         )
         counted = companies
         for part in ("key", "lead"):
             counted = lookup(counted, companies.groupBy(part).agg(F.count("*").alias(f"n_with_{part}")), part)
-        return cls(pages, materialize(counted))
+        return cls(*materialize_all(pages, counted))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Add one column per kind of agreement to pairs of `website_id` and `abn`."""
-        sides = lookup(lookup(pairs, self.pages, "website_id", "inner"), self.companies, "abn", "inner")
-        return sides.withColumns({name: F.expr(sql) for name, sql in (TITLE_AGREEMENTS | HOST_AGREEMENTS).items()})
-
-    def unrelated_pairs(self, n_slots: int = 20_000) -> DataFrame:
-        """Pages and companies paired by chance: in each hash slot, one of the pages with one of the companies."""
+        return _with_agreements(lookup(pairs.join(self.pages, "website_id"), self.companies, "abn", "inner"))
 
-        def drawn(rows: DataFrame, key: str) -> DataFrame:
-            slots = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(n_slots)).alias("slot"))
-            return slots.agg(F.min_by(key, F.xxhash64(key)).alias(key))
-
-        pairs = drawn(self.pages, "website_id").join(drawn(self.companies, "abn"), "slot")
-        return pairs.select(*PAIR, F.lit(True).alias("is_unrelated"))
+    def compare_by_chance(self) -> DataFrame:
+        """Like `compare`, for every page and a company that a hash chooses for it from the whole register."""
+        companies = number_rows(self.companies, ["abn"], "slot", start=0)
+        slot = F.pmod(F.xxhash64("website_id"), F.lit(max(companies.count(), 1)))
+        return _with_agreements(self.pages.withColumn("slot", slot).join(companies, "slot"))
 
     def patterns(self, pairs: DataFrame) -> DataFrame:
         """Add the `pattern` of all features, and the page's `fold`."""
@@ -105,6 +110,16 @@ def train_link_model(evidence: LinkEvidence, labelled: DataFrame) -> tuple[Patte
     return model, model.score(examples).select(*PAIR, "label", "confidence_score")
 
 
+def train_link_chooser(examples: DataFrame, candidates: DataFrame) -> PatternClassifier:
+    """Train on the patterns of labelled pairs, and of the other candidates of pages whose owner is known.
+
+    Reviewers seldom see a near miss. Without these rivals as false examples, any agreement would look decisive.
+    """
+    labelled = examples.where("label is not null")
+    rivals = candidates.join(labelled.where("label"), "website_id", "left_semi").join(labelled, PAIR, "left_anti")
+    return PatternClassifier.fit(union_all([labelled, rivals.withColumn("label", F.lit(False))]), len(FEATURES))
+
+
 def unsupervised_scores(evidence: LinkEvidence, pairs: DataFrame) -> DataFrame:
     """Score pairs by fitting a mixture of true and false links to how strongly titles and hosts agree."""
 
@@ -113,29 +128,60 @@ def unsupervised_scores(evidence: LinkEvidence, pairs: DataFrame) -> DataFrame:
         return F.coalesce(*levels, F.lit(0))
 
     fields = {"title_level": TITLE_AGREEMENTS, "host_level": HOST_AGREEMENTS}
-    both = union_all([pairs.withColumn("is_unrelated", F.lit(False)), evidence.unrelated_pairs()])
-    strengths = (strength(kinds).alias(name) for name, kinds in fields.items())
-    levels = evidence.compare(materialize(both)).select(*both.columns, *strengths)
+    strengths = [strength(kinds).alias(name) for name, kinds in fields.items()]
+    levels = union_all(
+        compared.select(*PAIR, F.lit(is_unrelated).alias("is_unrelated"), *strengths)
+        for compared, is_unrelated in ((evidence.compare(pairs), False), (evidence.compare_by_chance(), True))
+    )
     n_levels = {name: len(kinds) + 1 for name, kinds in fields.items()}
     return match_probabilities(materialize(levels), n_levels).select(*PAIR, "confidence_score")
 
 
-def candidate_links(websites: DataFrame, register: DataFrame, evidence: LinkEvidence) -> DataFrame:
+def candidate_links(evidence: LinkEvidence) -> DataFrame:
     """The pairs worth scoring, drawn from the whole register.
 
-    A page's candidates are the company that each matching tier prefers, and every company that is the only
-    one to begin with a word of the title or with the host's label.
+    A page reaches the names that equal its title, as written or as keys, are within two edits of it, are the longest
+    inside it, or spell its host; and those whose first one or two words are in its title or begin its host.
+
+    Companies that are reached in the same way and are alike in status and in having namesakes look the same to the
+    model. Every such class is scored, through its least ABN, so a common name or first word is split into a few
+    classes rather than listed or dropped.
     """
-    offered = F.explode(F.array(*(F.col(tier)["abn"] for tier in TIERS)))
-    by_tier = tier_offers(websites, register).select("website_id", offered.alias("abn"))
-    words = key_words(F.concat_ws(" ", "title_key", F.upper("host_label")))
-    by_lead = lookup(
-        evidence.pages.select("website_id", F.explode(F.array_distinct(words)).alias("lead")),
-        evidence.companies.where("n_with_lead = 1").select("lead", "abn"),
-        "lead",
-        "inner",
+    companies = evidence.companies.where("key is not null")
+    named = companies.groupBy("company_name", "key", "is_active").agg(F.min("abn").alias("abn"))
+    # Of two spellings, at least one is not the title itself.
+    keyed = top_per_key(named, ["key", "is_active"], ["abn"], 2, "spelling")
+    begun = companies.withColumn("clue", F.explode(F.array("key_label", key_label("lead"), key_label("opening"))))
+    begun = begun.groupBy("clue", "is_active", F.expr("n_with_key > 1"), F.expr("clue = key_label"))
+    classes = union_all(
+        [
+            named.selectExpr("'name' as kind", "company_name as clue", "abn"),
+            keyed.selectExpr("'key' as kind", "key as clue", "abn"),
+            begun.agg(F.min("abn").alias("abn")).selectExpr("'label' as kind", "clue", "abn"),
+        ]
     )
-    return by_tier.dropna().union(by_lead.select(*PAIR)).distinct()
+
+    titles = materialize(evidence.pages.selectExpr("title_key as key").dropna().distinct())
+    near = edit_distance_join(titles, companies.select("key").where(f"length(key) >= {_MIN_NEAR_CHARS}"), _MAX_EDITS)
+    related = longest_contained_keys(titles, companies).select("title", "key")
+    related = related.union(near.select(short_id(F.col("left")), "right"))
+    pages = evidence.pages
+    titled = pages.select("website_id", short_id(F.col("title_key")).alias("title"))
+    word_pairs = F.regexp_extract_all("title_key", F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"))
+    labels = F.transform(F.concat(key_words("title_key"), word_pairs), key_label)
+    lengths = F.sequence(F.lit(4), F.least(F.length("host_label"), F.lit(_DNS_LABEL_CHARS)))
+    host_starts = F.transform(lengths, lambda length: F.left("host_label", length))
+    clues = union_all(
+        rows.select("website_id", F.lit(kind).alias("kind"), clue.alias("clue"))
+        for rows, kind, clue in (
+            (pages, "name", F.col("title")),
+            (pages, "key", F.col("title_key")),
+            (lookup(titled, related, "title", "inner"), "key", F.col("key")),
+            (pages, "label", F.explode(F.array_distinct(labels))),
+            (pages, "label", F.explode(F.array_union(host_starts, F.array("host_label")))),
+        )
+    )
+    return lookup(clues, classes, ["kind", "clue"], "inner").select(*PAIR).distinct()
 
 
 def most_probable_links(websites: DataFrame, scored: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -143,3 +189,7 @@ def most_probable_links(websites: DataFrame, scored: DataFrame, min_score: float
     probable = scored.where(F.col("confidence_score") >= min_score)
     best = first_per_key(probable, ["website_id"], [F.desc("confidence_score"), "abn"])
     return websites.select("website_id").join(best, "website_id", "left").select(*PAIR, "confidence_score")
+
+
+def _with_agreements(sides: DataFrame) -> DataFrame:
+    return sides.withColumns({name: F.expr(sql) for name, sql in (TITLE_AGREEMENTS | HOST_AGREEMENTS).items()})

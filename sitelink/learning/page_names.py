@@ -26,7 +26,7 @@ from sitelink.register.cleaning import current_register
 # An unregistered phrase on this many hosts, such as 'Home' or 'Contact', belongs to none of them.
 MIN_GENERIC_HOSTS = 5
 
-ELEMENTS = {"heading": "h1", "subheading": "h2", "footer": "footer"}
+ELEMENTS = {"heading": "h1", "subheading": "h[2-6]", "footer": "footer"}
 
 FEATURES = {
     "in_heading": "source = 'heading'",
@@ -105,6 +105,7 @@ def _page_texts(records: DataFrame) -> DataFrame:
     """The live pages with the plain text of their headings, subheadings and footers."""
     page = utf8_text(F.col("payload"))
     elements = {source: markup.all_elements(page, tag) for source, tag in ELEMENTS.items()}
+    elements["footer"] = F.array_append(elements["footer"], markup.footer(page))
     live = computed_once(records.where("http_status = 200"), **elements)
     texts = {source: F.array_join(F.transform(source, markup.inner_markup), "\n") for source in ELEMENTS}
     texts["footer"] = F.regexp_replace(texts["footer"], _LINK, "\n")
@@ -112,7 +113,7 @@ def _page_texts(records: DataFrame) -> DataFrame:
         source: markup.unescaped(markup.without_tags(text, "\n" if source == "footer" else " "))
         for source, text in texts.items()
     }
-    return extract_pages(live.withColumns(plain), *ELEMENTS)
+    return extract_pages(live.withColumns(plain), *ELEMENTS, url_marker="")
 
 
 def _phrases(pages: DataFrame, companies: DataFrame) -> DataFrame:

@@ -28,10 +28,12 @@ def score_reviewed_links(reviews: DataFrame, websites: DataFrame, register: Data
 def choose_links(reviews: DataFrame, websites: DataFrame, register: DataFrame, output: str) -> DataFrame:
     """Learn link scores from the reviews; store and return each page's most probable company as `links`."""
     evidence = links.LinkEvidence.gather(websites, register)
-    (model, scored), candidates = concurrently(
-        lambda: links.train_link_model(evidence, labelled_pairs(reviews, websites, register)),
-        lambda: evidence.patterns(links.candidate_links(websites, register, evidence)),
+    examples, candidates = concurrently(
+        lambda: evidence.patterns(labelled_pairs(reviews, websites, register)),
+        lambda: evidence.patterns(links.candidate_links(evidence)),
     )
+    model = links.train_link_chooser(examples, candidates)
+    scored = model.score(examples)
     chosen, *_ = concurrently(
         lambda: _store(links.most_probable_links(websites, model.score(candidates)), output, "links"),
         lambda: _store(score_quality(scored), output, "quality"),
