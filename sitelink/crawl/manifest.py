@@ -1,18 +1,25 @@
 """From the crawl index to archives in the user's own storage."""
 
+import hashlib
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from sitelink import storage
 from sitelink.functions.urls import flat_name, last_segment, url_under
+from sitelink.operators.joins import lookup
 from sitelink.operators.rows import top_per_key, union_all
 from sitelink.operators.scratch import materialize
 from sitelink.session import qualified
 from sitelink.sources.archive_stores import ArchiveStore
 from sitelink.sources.crawl_index import DOMAIN, domain_entries
 
-Layout = Callable[[str], Column]
+Layout = Callable[[DataFrame], DataFrame]
+
+_UNUSABLE_PATH = r"/\.{0,2}(/|\z)|[^/]{256}|\x00"
 
 
 def archive_path(file_name: Column | str) -> Column:
@@ -20,9 +27,21 @@ def archive_path(file_name: Column | str) -> Column:
     return url_under("archives", last_segment(file_name))
 
 
-def unique_archive_path(file_name: Column | str) -> Column:
-    """Like `archive_path`, but under the whole name, for stores in which last segments may repeat."""
-    return url_under("archives", flat_name(file_name))
+def short_paths(files: DataFrame) -> DataFrame:
+    """Add a `path` under each name's last segment, or under the whole name where different names share that.
+
+    A name that can't be a path, or would lead out of the folder, is encoded as in `lasting_paths`.
+    """
+    named = files.withColumn("path", archive_path("file_name"))
+    shared = named.groupBy("path").agg((F.min("file_name") != F.max("file_name")).alias("is_shared"))
+    path = F.when(F.col("is_shared"), url_under("archives", "file_name")).otherwise(F.col("path"))
+    usable = F.when(~path.rlike(_UNUSABLE_PATH), path).otherwise(url_under("archives", flat_name("file_name")))
+    return lookup(named, shared, "path").withColumn("path", usable).drop("is_shared")
+
+
+def lasting_paths(files: DataFrame) -> DataFrame:
+    """Add a `path` under the encoded whole name, which stays the same whatever else a run fetches."""
+    return files.withColumn("path", url_under("archives", flat_name("file_name")))
 
 
 def archived_entries(lines: DataFrame, domain: str = DOMAIN) -> DataFrame:
@@ -40,24 +59,26 @@ def fetch_manifest(
     store: ArchiveStore,
     folder: str,
     local: DataFrame | None = None,
-    layout: Layout = archive_path,
+    layout: Layout = short_paths,
 ) -> DataFrame:
     """Copy each archive that the entries name into `folder`, once, and list these and the `local` files.
 
     A failed copy is a row with an `error` and doesn't stop the others. An archive that is both indexed and
     local is listed under both origins.
     """
-    location = url_under(qualified(entries.sparkSession, folder), layout("file_name"))
-    listed = materialize(entries.groupBy("file_name").agg(F.count("*").alias("n_entries"), location.alias("location")))
-    fetched = listed.join(store.copy(listed).drop("location"), "file_name")
-    parts = [fetched.withColumns({"origin": F.lit("index"), "url": url_under(store.base_url, "file_name")})]
+    parts = [entries.groupBy("file_name").agg(F.count("*").alias("n_entries"), F.lit("index").alias("origin"))]
     if local is not None:
         parts.append(local.withColumns({"origin": F.lit("local"), "n_entries": F.lit(0)}))
+    listed = materialize(layout(union_all(parts)))
+    location = url_under(qualified(entries.sparkSession, folder), "path").alias("location")
+    wanted = listed.where("origin = 'index'").select("file_name", "origin", "path", "n_entries", location)
+    fetched = wanted.join(store.copy(wanted).drop("location"), "file_name")
+    parts = [fetched.withColumn("url", url_under(store.base_url, "file_name")), listed.where("origin = 'local'")]
     return union_all(parts).select(
         "file_name",
         "origin",
         "url",
-        layout("file_name").alias("path"),
+        "path",
         "n_entries",
         F.col("error").isNull().alias("available"),
         "n_bytes",
@@ -67,8 +88,25 @@ def fetch_manifest(
 
 
 def readable_archives(manifest: DataFrame) -> DataFrame:
-    """The available archives of a manifest, once each. A local file may go by its last segment alone."""
-    available = manifest.where("available")
-    indexed, local = available.where("origin = 'index'"), available.where("origin = 'local'")
-    indexed_names = indexed.select(F.explode(F.array("file_name", last_segment("file_name"))).alias("file_name"))
-    return indexed.union(local.join(indexed_names, "file_name", "left_anti")).select("file_name", "location", "n_bytes")
+    """The available archives of a manifest, once each.
+
+    A local file is an indexed archive if it has the same name, or the same last segment, size and content.
+    Only files that could be such a pair are opened to find out.
+    """
+    keys = ["segment", "n_bytes"]
+    available = manifest.where("available").withColumn("segment", last_segment("file_name"))
+    in_doubt = F.expr("min(origin) != max(origin) and min(file_name) != max(file_name) as in_doubt")
+    files = lookup(available, available.groupBy(*keys).agg(in_doubt), keys)
+    digest = _file_digest(F.when(F.col("in_doubt"), F.col("location")))
+    files = materialize(files.withColumn("identity", F.coalesce(F.concat("segment", digest), "file_name")))
+    indexed, local = files.where("origin = 'index'"), files.where("origin = 'local'")
+    return indexed.unionByName(local.join(indexed, "identity", "left_anti")).select("file_name", "location", "n_bytes")
+
+
+@F.arrow_udf(StringType())
+def _file_digest(locations: pa.Array) -> pa.Array:
+    def digest(location: str) -> str:
+        with storage.open_file(location) as file:
+            return hashlib.file_digest(file, "sha256").hexdigest()
+
+    return pa.array([location and digest(location) for location in locations.to_pylist()], pa.string())

@@ -91,15 +91,19 @@ class ArchivePages:
 
 
 def archive_pages(archives: DataFrame, url_marker: str = URL_MARKER) -> ArchivePages:
-    """Read listed archives once, reducing each wanted page to its fields in the task that unpacks it."""
-    scanned = _with_capture(scan_archives(archives, url_marker))
-    fields = ("file_name", "record_no", "captured_at", *PAGE_COLUMNS, "reject_reason")
-    rows = materialize(with_page_fields(scanned).select(*fields, "is_end", "damage"))
-    pages = rows.where("not is_end").select(*fields)
+    """Read listed archives once, and sort what they yield."""
+    rows = materialize(scanned_pages(archives, url_marker))
+    pages = rows.where("not is_end and damage is null").drop("is_end", "damage")
     quarantine = union_all([rejected(pages, "file_name", "record_no"), damaged_files(rows)])
     return ArchivePages(accepted(pages), quarantine, rows.where("is_end"))
 
 
+def scanned_pages(archives: DataFrame, url_marker: str = URL_MARKER) -> DataFrame:
+    """The rows of `scan_archives`, each wanted page reduced to its fields in the task that unpacks it."""
+    scanned = with_page_fields(_with_capture(scan_archives(archives, url_marker)))
+    return scanned.select("file_name", "record_no", "captured_at", *PAGE_COLUMNS, "reject_reason", "is_end", "damage")
+
+
 def newest_per_url(captures: DataFrame) -> DataFrame:
     """Each URL's latest capture; an undated one counts as oldest, and ties go to the highest record."""
     return first_per_key(captures, ["url"], [F.desc("captured_at"), F.desc("record_id")])

@@ -19,7 +19,7 @@ _VALUE = rf"(?>{_QUOTED}|[^\s>]*+)"
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _TAG_BODY = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 _NAME_END = r"(?=[\s/>])"
-_COMMENT = r"<!--.*?(?:--\s*+>|\z)"
+_COMMENT = r"<!--(?>-?>|.*?(?:--(?:!|\s*+)>|\z))"
 _CODE = "|".join(
     rf"<{name}{_NAME_END}{_TAG_BODY}(?<!/)>.*?(?:</\s*+{name}\s*+>|\z)" for name in ("script", "style")
 )
@@ -35,10 +35,24 @@ def first_element(page: Column | str, tag: str) -> Column:
 
 
 def all_elements(page: Column | str, tag: str) -> Column:
-    """An array of all the page's `tag` elements, each in the form that `first_element` gives."""
+    """An array of all elements whose name matches the pattern `tag`, each as `first_element` gives it."""
     return F.array_remove(F.regexp_extract_all(page, F.lit(_next_element(tag))), "")
 
 
+def all_tags(page: Column | str, tag: str) -> Column:
+    """An array of all the page's opening tags of one name, with their attributes."""
+    opening = f"<{re.escape(tag)}{_NAME_END}"
+    pattern = rf"(?is)\G{_walk_to(opening)}(?:({opening}{_TAG_BODY}>)|.*+)"
+    return F.array_remove(F.regexp_extract_all(page, F.lit(pattern)), "")
+
+
+def footer(page: Column | str) -> Column:
+    """All from the first element whose class or id holds the word 'footer' on, as `first_element` gives it."""
+    marked = rf"""[\s/]*+(?:class|id)\s*+=\s*+(?:["'][^"'<>]*?\b)?footer\b"""
+    opening = rf"<(?:div|section|p|td){_NAME_END}(?=(?:(?!{marked}){_ATTRIBUTE})*+{marked})"
+    return F.regexp_extract(page, rf"(?is)\A{_walk_to(opening)}{opening}{_TAG_BODY}(>.*+)", 1)
+
+
 def inner_markup(element: Column) -> Column:
     """What lies between an element's tags, without comments; null for a missing element."""
     return F.when(element != "", F.regexp_replace(element, rf"(?s)\A>|{_COMMENT}", ""))
@@ -46,12 +60,12 @@ def inner_markup(element: Column) -> Column:
 
 def first_meta(page: Column | str, name: str) -> Column:
     """The page's first meta tag whose name attribute is exactly `name`, or '' if there is none."""
-    exact = f"(?-i:{re.escape(name)})"
+    exact = "".join(map(_spellings, name))
     naming = rf"""{_named("name")}\s*+=\s*+(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))"""
     ending = rf"{naming}(?:(?!{_named('name')}){_ATTRIBUTE})*+[\s/]*+>"
     meta = rf"<meta{_NAME_END}(?:(?!{ending}){_ATTRIBUTE})*+{ending}"
     search = F.regexp_extract(page, rf"(?is)\A{_walk_to(meta)}({meta})", 1)
-    return F.when(F.contains(page, F.lit(name)), search).otherwise("")
+    return F.when(F.contains(page, F.lit(name)) | F.contains(page, F.lit("&#")), search).otherwise("")
 
 
 def attribute_value(tag: Column, name: str) -> Column:
@@ -86,12 +100,18 @@ def _unescape(text: str) -> str:
         return html.unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
+def _spellings(character: str) -> str:
+    """A character in its own case, or as a decimal or hexadecimal reference."""
+    code = ord(character)
+    return f"(?:(?-i:{re.escape(character)})|&#(?:0*+{code}(?![0-9])|x0*+{code:x}(?![0-9a-f]));?+)"
+
+
 def _named(name: str) -> str:
     return rf"[\s/]*+{re.escape(name)}(?=[\s/>=])"
 
 
 def _next_element(tag: str) -> str:
-    opening, closing = (f"<{slash}{re.escape(tag)}{_NAME_END}" for slash in ("", "/"))
+    opening, closing = (f"<{slash}{tag}{_NAME_END}" for slash in ("", "/"))
     return rf"(?is)\G{_walk_to(opening)}(?:{opening}{_TAG_BODY}((?<=/)>|>{_walk_to(closing)})|.*+)"
 
 

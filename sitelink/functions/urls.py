@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_NAME_CHARS = 200
+_BREAK = "~/~"
+
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased text between the first '://' and the next '/', '?', '#' or ':'; null if empty."""
@@ -37,13 +40,16 @@ def last_segment(path: Column | str) -> Column:
 
 
 def flat_name(path: Column | str) -> Column:
-    """Percent-encode a whole path into one file name, which no other path shares and Spark doesn't hide."""
+    """Percent-encode a whole path into a file name that no other path shares and Spark doesn't hide.
+
+    A name that is too long for a file system is broken into folders.
+    """
     name = F.url_encode(path)
     for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"^\.", "%2E"), ("^_", "%5F")):
         name = F.regexp_replace(name, pattern, escape)
-    return name
+    return F.regexp_replace(name, f".{{{_MAX_NAME_CHARS}}}(?=.)", f"$0{_BREAK}")
 
 
-def percent_decoded(name: Column | str) -> Column:
-    """Undo `flat_name`. Text with a stray '%' was never encoded and stays as it is."""
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+def unflattened(name: Column | str) -> Column:
+    """The path that `flat_name` was given."""
+    return F.url_decode(F.replace(name, F.lit(_BREAK)))

@@ -49,7 +49,7 @@ def load_index(lines: DataFrame, output: str, domain: str = DOMAIN) -> DataFrame
 
 
 @scratch_scope()
-def fetch_crawl(inputs: CrawlInputs, output: str, layout: manifest.Layout = manifest.archive_path) -> DataFrame:
+def fetch_crawl(inputs: CrawlInputs, output: str, layout: manifest.Layout = manifest.short_paths) -> DataFrame:
     """Copy the domain's archives to `archives`, and store and return the `manifest` of all outcomes."""
     entries = manifest.archived_entries(inputs.index, inputs.domain)
     if inputs.max_entries is not None:
@@ -61,13 +61,13 @@ def fetch_crawl(inputs: CrawlInputs, output: str, layout: manifest.Layout = mani
 @scratch_scope()
 def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
     """Store every record with its headers and decoded body; a damaged file ends with a row saying why."""
-    records = scan_archives(archives).where("not is_end or damage is not null").drop("is_end")
+    records = scan_archives(archives).where("not is_end or damage is not null")
     return replace_parquet(records, output).rows
 
 
 def scan_crawl(inputs: CrawlInputs, output: str) -> pages.ArchivePages:
     """Fetch the crawl's archives into `output` and extract the pages of each once."""
-    fetched = fetch_crawl(inputs, output, manifest.unique_archive_path)
+    fetched = fetch_crawl(inputs, output, manifest.lasting_paths)
     return pages.archive_pages(manifest.readable_archives(fetched), inputs.url_marker)
 
 

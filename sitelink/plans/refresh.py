@@ -20,7 +20,7 @@ from sitelink.register.cleaning import clean_release
 from sitelink.session import concurrently
 from sitelink.sources.catalog import create_database
 from sitelink.sources.folders import input_paths, refuse_overlap
-from sitelink.sources.register_files import raw_register, read_register_files
+from sitelink.sources.register_files import read_raw_register
 from sitelink.sources.warehouse import Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def refresh(
             return stg_websites
 
         def stage_register() -> DataFrame:
-            release = raw_register(read_register_files(spark, register_folder))
+            release = read_raw_register(spark, register_folder)
             return stage("stg_abr", stage("abr_data", clean_release(release, run_time)))
 
         stg_websites, stg_abr = concurrently(stage_crawl, stage_register)

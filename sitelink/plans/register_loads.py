@@ -11,7 +11,7 @@ from sitelink.register.cleaning import clean_release
 from sitelink.session import concurrently
 from sitelink.sources.bulk_extract import bulk_entities, scan_bulk_extract, unreadable_parts
 from sitelink.sources.folders import Written, refuse_overlap, replace_parquet
-from sitelink.sources.register_files import raw_register, read_register_files
+from sitelink.sources.register_files import read_raw_register
 
 log = logging.getLogger(__name__)
 
@@ -20,14 +20,14 @@ log = logging.getLogger(__name__)
 def convert_release(spark: SparkSession, folder: str, output: str) -> Written:
     """Replace `output` with a release's raw records as Parquet, which later jobs can split and prune."""
     refuse_overlap(spark, output, [folder])
-    return replace_parquet(raw_register(read_register_files(spark, folder)), output)
+    return replace_parquet(read_raw_register(spark, folder), output)
 
 
 @scratch_scope()
 def build_register(spark: SparkSession, folder: str, output: str, run_time: datetime) -> Written:
     """Replace `output` with abr_data, cleaned from the release in `folder`."""
     refuse_overlap(spark, output, [folder])
-    register = replace_parquet(clean_release(raw_register(read_register_files(spark, folder)), run_time), output)
+    register = replace_parquet(clean_release(read_raw_register(spark, folder), run_time), output)
     log.info("abr_data: %d rows", register.n_rows)
     return register
 

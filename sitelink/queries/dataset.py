@@ -56,9 +56,14 @@ def register_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk extract's ZIP files as a listing of files in a folder."""
+    return unpack_files(table(spark, data_dir, "bulk_extract"), "file_bytes", scratch_folder(spark, "bulk-files"))
+
+
 def bulk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities of the bulk extract."""
-    return bulk_entities(scan_bulk_extract(table(spark, data_dir, "bulk_extract")))
+    return bulk_entities(scan_bulk_extract(bulk_files(spark, data_dir)))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

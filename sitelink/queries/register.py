@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelink.functions.urls import unflattened
 from sitelink.operators.profile import column_profile
 from sitelink.operators.scratch import scratch_folder
 from sitelink.plans import register_loads
@@ -10,15 +11,15 @@ from sitelink.queries import dataset
 from sitelink.queries.dataset import RUN_TIME, table
 from sitelink.register import audits, entities
 from sitelink.register.cleaning import KEPT_COLUMNS, clean_release
-from sitelink.sources.folders import replace_parquet, unpack_files
-from sitelink.sources.register_files import raw_register, read_register_files
+from sitelink.sources.folders import replace_parquet
+from sitelink.sources.register_files import read_raw_register, read_register_files
 
 
 def register_tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the tab-separated register files, with quoted and multi-line fields, into a raw table."""
     folder, output = dataset.register_folder(spark, data_dir), scratch_folder(spark, "raw-register")
     raw = register_loads.convert_release(spark, folder, output).rows
-    return raw.select("file_name", *KEPT_COLUMNS, "raw_acn", "raw_name_start")
+    return raw.select(unflattened("file_name").alias("file_name"), *KEPT_COLUMNS, "raw_acn", "raw_name_start")
 
 
 def clean_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,7 @@ def dedup_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_extract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the zipped XML bulk extract into rows with postcodes and '|'-separated trading names."""
-    files = unpack_files(table(spark, data_dir, "bulk_extract"), "file_bytes", scratch_folder(spark, "bulk-files"))
-    loaded = register_loads.load_bulk_extract(files, scratch_folder(spark, "bulk")).rows
+    loaded = register_loads.load_bulk_extract(dataset.bulk_files(spark, data_dir), scratch_folder(spark, "bulk")).rows
     return loaded.withColumn("trading_names", F.nullif(F.array_join("trading_names", "|"), F.lit("")))
 
 
@@ -68,7 +68,7 @@ def register_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 def register_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the company files with the bulk extract by business number and name."""
-    raw = raw_register(read_register_files(spark, dataset.register_folder(spark, data_dir)))
+    raw = read_raw_register(spark, dataset.register_folder(spark, data_dir))
     return audits.reconcile_sources(raw, dataset.bulk_register(spark, data_dir))
 
 

@@ -14,7 +14,7 @@ from sitelink.functions.dates import compact_date
 from sitelink.functions.text import stripped
 from sitelink.operators.rows import spread
 from sitelink.sources.batches import map_rows
-from sitelink.sources.folders import file_sources, open_source
+from sitelink.sources.folders import open_source
 
 RECORD_SCHEMA = (
     "struct<abn: string, abn_status: string, company_name: string, state: string, postcode: string, "
@@ -28,13 +28,10 @@ _BAD_CONTENT = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueErro
 
 
 def scan_bulk_extract(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-    """One row per Entity `record` in listed or packed files, and one with a `reason` per unreadable part."""
-    if "location" in files.columns:
-        n_shares = F.floor(F.col("n_bytes") / bytes_per_task) + 1
-        share = F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("share")
-        shares = spread(files.select("file_name", "location", share, n_shares))
-    else:
-        shares = file_sources(files).selectExpr("*", "0 as share", "1 as n_shares")
+    """One row per Entity `record` in listed files, and one with a `reason` per unreadable part."""
+    n_shares = F.floor(F.col("n_bytes") / bytes_per_task) + 1
+    share = F.explode(F.sequence(F.lit(0), n_shares - 1)).alias("share")
+    shares = spread(files.select("file_name", "location", share, n_shares))
     schema = f"file_name string, member string, record {RECORD_SCHEMA}, reason string"
     return map_rows(shares, _scan_shares, schema)
 

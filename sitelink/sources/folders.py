@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelink import storage
-from sitelink.functions.urls import flat_name, last_segment, percent_decoded, url_under
+from sitelink.functions.urls import flat_name, last_segment, url_under
 from sitelink.operators.rows import spread
 from sitelink.operators.scratch import materialize
 from sitelink.operators.sizing import fits_broadcast
@@ -32,14 +32,20 @@ class Written:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files under a folder, as `file_name`, `location` and `n_bytes`. None is opened."""
-    return file_listing(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder))
+    """The non-empty files under a folder, as `file_name` (the path within it), `location` and `n_bytes`."""
+    return file_listing(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), folder)
 
 
-def file_listing(binary_files: DataFrame) -> DataFrame:
-    """The rows of Spark's binaryFile source, batch or stream, in the form of `list_files`."""
+def file_listing(binary_files: DataFrame, folder: str) -> DataFrame:
+    """The rows of Spark's binaryFile source, batch or stream, in the form of `list_files`. No file is opened."""
+    root = storage.path_part(qualified(binary_files.sparkSession, folder)).rstrip("/") + "/"
+    # A folder that is given as a pattern starts where the pattern does.
+    root = re.match(r"[^*?\[{]*/", root)[0]
+    path = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
     return binary_files.select(
-        percent_decoded(last_segment("path")).alias("file_name"),
+        F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+        .otherwise(last_segment(path))
+        .alias("file_name"),
         F.col("path").alias("location"),
         F.col("length").alias("n_bytes"),
     )

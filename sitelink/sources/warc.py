@@ -29,13 +29,16 @@ _RECORD = (
     "rec_type string, headers map<string,string>, http_status int, http_content_type string, "
     "http_location string, payload binary"
 )
-_SCANNED = f"file_name string, record_no bigint, {_RECORD}, is_end boolean, damage string"
+_RANGE = "byte_offset bigint, byte_length bigint"
+_SCANNED = f"file_name string, record_no bigint, {_RECORD}, is_end boolean, damage string, {_RANGE}"
 _NO_RECORD = (None,) * 6
 _BUFFER_BYTES = 4 << 20
 
 # Byte ranges this close together in one archive are read by one task, through one open file.
 _STRETCH_BYTES = 32 << 20
 
+_Decoder = Callable[[dict[str, str], bytes | None], tuple | None]
+
 
 def scan_archives(
     archives: DataFrame, url_contains: str | None = None, max_task_bytes: int = MAX_TASK_BYTES
@@ -44,7 +47,8 @@ def scan_archives(
 
     The closing row has `is_end` true and the number that the next record would have had. Its `damage` says
     why the file could not be read further, or is null after a sound file. Storage errors are not damage:
-    they fail the task, which Spark retries.
+    they fail the task, which Spark retries. A record that is too large for a row comes without its body and
+    with the `damage` 'record_too_large', and the file goes on.
 
     A table that holds the archives' `file_bytes` may stand in for the listing. With `url_contains`, only
     responses whose URL holds that text are decoded and returned.
@@ -59,7 +63,7 @@ def scan_headers(archives: DataFrame) -> DataFrame:
 
 
 def damaged_files(scanned: DataFrame) -> DataFrame:
-    """The files of a scan that end in damage, with the first lost `record_no` and the `reason`."""
+    """The records that a scan could not return, as `file_name`, the first lost `record_no` and the `reason`."""
     return scanned.where("damage is not null").selectExpr("file_name", "record_no", "damage as reason")
 
 
@@ -71,13 +75,13 @@ def read_ranges(ranges: DataFrame, archives: DataFrame) -> DataFrame:
     located = lookup(ranges, archives.select("file_name", "location"), "file_name", "inner")
     wanted = located.select("location", "file_name", "byte_offset", "byte_length")
     in_file_order = spread(wanted, "location", F.floor(F.col("byte_offset") / _STRETCH_BYTES))
-    schema = f"file_name string, byte_offset bigint, byte_length bigint, {_RECORD}"
+    schema = f"file_name string, {_RANGE}, {_RECORD}"
     return map_rows(in_file_order.sortWithinPartitions("location", "byte_offset"), _read_ranges, schema)
 
 
 def _segments(archives: DataFrame, max_task_bytes: int) -> DataFrame:
     whole = ("file_name", "source", "0L as start", "bigint(null) as stop", "0L as n_before")
-    if "location" not in archives.columns or largest_file(archives) <= max_task_bytes:
+    if archives.isStreaming or "location" not in archives.columns or largest_file(archives) <= max_task_bytes:
         return file_sources(archives).selectExpr(*whole)
     is_large = F.col("n_bytes") > max_task_bytes
     pieces = cut_into_segments(archives.where(is_large), max_task_bytes // 16, _probe_members)
@@ -101,7 +105,7 @@ def _probe_members(file: pa.NativeFile, first_byte: int, end: int) -> Iterator[t
         searched = max(stop - first_byte, found + 1)
 
 
-def _scan_segments(decode: Callable[[dict, bytes], tuple | None], segments: Iterator[tuple]) -> Iterator[tuple]:
+def _scan_segments(decode: _Decoder, segments: Iterator[tuple]) -> Iterator[tuple]:
     for file_name, source, start, stop, record_no in segments:
         damage = None
         with io.BufferedReader(open_source(source), _BUFFER_BYTES) as stream:
@@ -109,14 +113,15 @@ def _scan_segments(decode: Callable[[dict, bytes], tuple | None], segments: Iter
             try:
                 for n_packed, headers, block in warc_format.read_records(stream):
                     position, record_no = position + n_packed, record_no + 1
-                    if record := decode(headers, block):
-                        yield file_name, record_no, *record, False, None
+                    record, fault = _try_decoding(decode, headers, block)
+                    if record:
+                        yield file_name, record_no, *record, False, fault, position - n_packed, n_packed
                     if position == stop:
                         break
             except warc_format.Damage as error:
                 damage = str(error)
         if stop is None:
-            yield file_name, record_no + 1, *_NO_RECORD, True, damage
+            yield file_name, record_no + 1, *_NO_RECORD, True, damage, None, None
 
 
 def _read_ranges(ranges: Iterator[tuple]) -> Iterator[tuple]:
@@ -133,19 +138,26 @@ def _only_record(packed: bytes) -> tuple:
         n_packed, *record = next(warc_format.read_records(io.BytesIO(packed)))
     except (warc_format.Damage, StopIteration):
         return _NO_RECORD
-    return _decode(*record) if n_packed == len(packed) else _NO_RECORD
+    return _try_decoding(_decode, *record)[0] if n_packed == len(packed) else _NO_RECORD
+
+
+def _try_decoding(decode: _Decoder, headers: dict[str, str], block: bytes | None) -> tuple[tuple | None, str | None]:
+    try:
+        return decode(headers, block), None
+    except warc_format.TooLarge:
+        return _without_body(headers, block), "record_too_large"
 
 
-def _decode_if_wanted(url_contains: str, headers: dict[str, str], block: bytes) -> tuple | None:
+def _decode_if_wanted(url_contains: str, headers: dict[str, str], block: bytes | None) -> tuple | None:
     is_wanted = headers.get("warc-type") == "response" and url_contains in headers.get("warc-target-uri", "")
     return _decode(headers, block) if is_wanted else None
 
 
-def _without_body(headers: dict[str, str], _block: bytes) -> tuple:
+def _without_body(headers: dict[str, str], _block: bytes | None) -> tuple:
     return headers.get("warc-type"), headers, *_NO_RECORD[2:]
 
 
-def _decode(headers: dict[str, str], block: bytes) -> tuple:
+def _decode(headers: dict[str, str], block: bytes | None) -> tuple:
     rec_type = headers.get("warc-type")
     status, http_headers, body = warc_format.split_block(rec_type, block)
     return rec_type, headers, status, http_headers.get("content-type"), http_headers.get("location"), body

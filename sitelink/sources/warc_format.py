@@ -5,7 +5,7 @@ import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
-# More than this doesn't fit a Spark row, so inflating stops here; it also defuses compression bombs.
+# More than this doesn't fit a Spark row, so such a record is reported without its body.
 MAX_RECORD_BYTES = 1 << 30
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -24,11 +24,18 @@ class Damage(Exception):
     """The bytes at hand are not a whole WARC record."""
 
 
-def read_records(stream: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Each gzip member's packed size, headers and block; raises Damage at the first that isn't a whole record."""
+class TooLarge(Exception):
+    """A sound record, or its decoded body, exceeds MAX_RECORD_BYTES."""
+
+
+def read_records(stream: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes | None]]:
+    """Each gzip member's packed size, headers and block; raises Damage at the first that isn't a whole record.
+
+    The block of a record that is too large is read past and given as None.
+    """
     pending = b""
     while pending := pending or stream.read(_READ_BYTES):
-        inflater, content, n_packed = zlib.decompressobj(_GZIP), bytearray(), 0
+        inflater, content, n_packed, is_too_large = zlib.decompressobj(_GZIP), bytearray(), 0, False
         while not inflater.eof:
             if not (pending := pending or stream.read(_READ_BYTES)):
                 raise Damage("cut_short")
@@ -36,15 +43,20 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[int, dict[str, str], bytes]
                 content += inflater.decompress(pending)
             except zlib.error as error:
                 raise Damage("not_gzip") from error
-            if len(content) > MAX_RECORD_BYTES:
-                raise Damage("record_too_large")
+            if is_too_large := is_too_large or len(content) > MAX_RECORD_BYTES:
+                del content[_READ_BYTES:]
             n_packed += len(pending) - len(inflater.unused_data)
             pending = inflater.unused_data
-        yield n_packed, *_split_record(bytes(content))
+        if is_too_large and content.startswith(b"WARC/"):
+            yield n_packed, _split_message(bytes(content))[1], None
+        else:
+            yield n_packed, *_split_record(bytes(content))
 
 
-def split_block(rec_type: str | None, block: bytes) -> tuple[int | None, dict[str, str], bytes]:
-    """A block's HTTP status, headers and decoded body. A coding that was declared falsely is ignored."""
+def split_block(rec_type: str | None, block: bytes | None) -> tuple[int | None, dict[str, str], bytes]:
+    """A block's HTTP status, headers and decoded body; may raise TooLarge. A falsely declared coding is ignored."""
+    if block is None:
+        raise TooLarge
     if rec_type not in HTTP_RECORD_TYPES:
         return None, {}, block
     first_line, headers, body = _split_message(block)
@@ -96,8 +108,10 @@ def _inflate(body: bytes, coding: str) -> bytes:
     for window_bits in _CONTENT_CODINGS.get(coding, ()):
         inflater = zlib.decompressobj(window_bits)
         try:
-            inflated = inflater.decompress(body, MAX_RECORD_BYTES)
+            inflated = inflater.decompress(body, MAX_RECORD_BYTES + 1)
         except zlib.error:
             continue
-        return body if inflater.unconsumed_tail else inflated
+        if len(inflated) > MAX_RECORD_BYTES:
+            raise TooLarge
+        return inflated
     return body

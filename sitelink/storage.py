@@ -8,6 +8,8 @@ import posixpath
 import re
 import shutil
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -47,8 +49,16 @@ def make_folder(folder: str) -> None:
     filesystem.create_dir(name)
 
 
-def write_atomically(path: str, *contents: BinaryIO) -> int:
-    """Copy streams to a file that appears whole or not at all, and return its size.
+def write_atomically(path: str, content: BinaryIO) -> int:
+    """Copy a stream to a file that appears whole or not at all, and return its size."""
+    with new_file(path) as target:
+        shutil.copyfileobj(content, target, _COPY_BYTES)
+        return target.tell()
+
+
+@contextmanager
+def new_file(path: str) -> Iterator[pa.NativeFile]:
+    """A file to write, which appears under its name only if the block ends well.
 
     Every attempt writes under its own hidden name first, so retried and speculative tasks are harmless.
     """
@@ -59,14 +69,16 @@ def write_atomically(path: str, *contents: BinaryIO) -> int:
     target = filesystem.open_output_stream(draft, compression=None)
     try:
         with target:
-            for content in contents:
-                shutil.copyfileobj(content, target, _COPY_BYTES)
-            n_bytes = target.tell()
+            yield target
         filesystem.move(draft, name)
     except BaseException:
         filesystem.delete_file(draft)
         raise
-    return n_bytes
+
+
+def path_part(path: str) -> str:
+    """The absolute path without scheme and authority."""
+    return posixpath.normpath(_split(path)[2])
 
 
 def canonical(path: str) -> str:

@@ -18,7 +18,7 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str) ->
 def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of the files that arrive in a folder, however old their modification times are."""
     options = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d", "recursiveFileLookup": True}
-    return file_listing(spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**options).load(folder))
+    return file_listing(spark.readStream.load(folder, "binaryFile", FILE_SCHEMA, **options), folder)
 
 
 def instalments(rows: DataFrame, arrival: Column, n: int) -> list[DataFrame]:

@@ -12,6 +12,10 @@ from tests.helpers import frame, tuples
 
 KNOWN_PAGES = {
     "<TITLE lang='a>b'>\n A &amp; B&nbsp;</TITLE >": ("A & B", None, None),
+    "<!--><title>T</title>": ("T", None, None),
+    "<!---><title>T</title>": ("T", None, None),
+    "<!-- a --!><title>T</title>": ("T", None, None),
+    '<meta name="&#105;ndustry" content="Mining">': (None, "Mining", None),
     "<p>No title</p>": (None, None, None),
     "<title>  </title>": ("", None, None),
     "<!-- <title>X</title> --><title>Y</title><title>Z</title>": ("Y", None, None),
@@ -40,6 +44,7 @@ FRAGMENTS = [
         "<meta name=industry name=x>",
     ),
     *("<meta name=industry2 content=X>", "<metas name=industry>", "<meta name=industry content=\"it's\nlong\">"),
+    *('<meta name="&#105;ndustr&#X79" content=R>', "<meta name=&#73;ndustry>", "<meta name=i&#x6edustry>"),
     *("Acme", " ", "\n", "&amp;", "&#8211;", "&nbsp;", "é", " < ", "industry"),
 ]
 
