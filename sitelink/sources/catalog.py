@@ -1,11 +1,14 @@
 """Named tables in the session's catalog."""
 
+import json
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sitelink import storage
 from sitelink.session import qualified
 from sitelink.sources.folders import require_replaceable
 
@@ -38,20 +41,32 @@ def declare_source(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Give existing files a table name, replacing an earlier declaration. No file is touched."""
+    """Give existing files a table name, replacing an earlier declaration. No file is touched.
+
+    A table of the same shape is repointed in one step, so that its name never goes missing.
+    """
     # The catalog would take a missing path for an empty table; a reader refuses it.
     struct = spark.read.load(path, file_format, schema, **(options or {})).schema
+    location = qualified(spark, path)
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        known = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+        if known["type"] != "EXTERNAL":
             raise ValueError(f"{name} is not an external table; replacing it would delete its data")
+        if known["provider"] == file_format and not options and spark.table(name).schema == struct:
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", {"name": name, "location": location})
+            return spark.table(name)
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    return spark.catalog.createTable(name, qualified(spark, path), file_format, struct, **(options or {}))
+    return spark.catalog.createTable(name, location, file_format, struct, **(options or {}))
 
 
 def rebuild_table(rows: DataFrame, name: str) -> DataFrame:
-    """Replace a table with the result of a query, and return it as stored."""
-    rows.write.format("parquet").mode("overwrite").saveAsTable(name)
-    return rows.sparkSession.table(name)
+    """Write a query's result to a new folder in the table's database, and only then point the name at it."""
+    spark = rows.sparkSession
+    database, _, table = name.rpartition(".")
+    home = unquote(spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri)
+    folder = storage.OwnFolder(home, table).path
+    rows.write.parquet(folder)
+    return declare_source(spark, name, folder, rows.schema)
 
 
 def export_csv_source(rows: DataFrame, name: str, folder: str) -> DataFrame:
