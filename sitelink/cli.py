@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load)
     load.add_argument("--warehouse", required=True, help="output folder of a refresh")
     load.add_argument("--jdbc-url", required=True, help="PostgreSQL or Derby database")
+    load.add_argument("--jdbc-properties", help="file of name=value lines, such as user, password and driver")
+    load.add_argument("--schema", help="database schema for the tables; by default, the connection's own")
     load.add_argument("--skip-blank-names", **skip_blank_names)
 
     query = command("query", _query)
@@ -122,7 +125,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load published pages and companies into a database, and rebuild the mapping there."""
-    load_database(Warehouse(spark, options.warehouse), Database(spark, options.jdbc_url), not options.skip_blank_names)
+    lines = Path(options.jdbc_properties).read_text().splitlines() if options.jdbc_properties else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+    database = Database(spark, options.jdbc_url, properties, options.schema)
+    load_database(Warehouse(spark, options.warehouse), database, not options.skip_blank_names)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -29,14 +29,17 @@ def test_a_query_is_stored_outside_its_dataset(spark, odd_data, tmp_path):
 
 def test_a_trial_refresh_can_be_loaded_into_a_database(spark, raw_files):
     inputs = [f"--{name}={raw_files / name}" for name in ("index", "store", "local", "register", "output")]
-    database = serving_database(spark)
+    database = serving_database(spark, default_schema="serving")
+    # Made-up credentials, which Derby accepts unchecked.
+    (raw_files / "login").write_text("user=loader\npassword=made=up\n")
+    connection = [f"--jdbc-url={database.url}", f"--jdbc-properties={raw_files / 'login'}", "--schema=serving"]
     assert main(["refresh", *inputs, "--max-entries=1"]) == 0
-    assert main(["load", f"--warehouse={raw_files / 'output'}", f"--jdbc-url={database.url}"]) == 0
+    assert main(["load", f"--warehouse={raw_files / 'output'}", *connection]) == 0
     links = database.read("website_abr_mapping").join(database.read("websites"), "website_id")
     assert_same_rows(links.select("url", "abn"), [("https://z.com.au/", "12")])
 
 
-@pytest.mark.parametrize(("command", "table"), [("extract", "pages"), ("watch", "websites")])
+@pytest.mark.parametrize(("command", "table"), [("extract", "pages"), ("watch", "website_changes")])
 def test_a_folder_of_archives_is_extracted(spark, raw_files, command, table):
     assert main([command, f"--archives={raw_files / 'local'}", f"--output={raw_files / 'output'}"]) == 0
     assert_same_rows(Warehouse(spark, str(raw_files / "output")).read(table).select("company_name"), [("ZED",)])
