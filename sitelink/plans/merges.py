@@ -1,7 +1,7 @@
 """Applying a new crawl or register release to stored tables.
 
-Each job stores only the rows that change, together with a log of them, in one commit. Applying the same input
-again changes no stored value.
+A merge is one join of the stored table with the new input, written as the table's next version. Applying the same
+input again changes no stored value.
 """
 
 from datetime import datetime
@@ -9,71 +9,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.crawl.pages import PAGE_COLUMNS
+from sitelink.crawl.pages import accepted, extract_pages, newest_per_url, rejected
 from sitelink.functions.dates import load_time
-from sitelink.linking.exact import link_changes
+from sitelink.linking.exact import link_changes, scored_pairs
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.scratch import materialize, scratch_scope
+from sitelink.quality.constraints import repeated_keys, verdict
 from sitelink.register.cleaning import DESCRIPTION
 from sitelink.schemas import ABR_DATA, WEBSITES
+from sitelink.session import concurrently
 from sitelink.sources.warehouse import Warehouse
 
+MAPPING_SCHEMA = "website_id bigint, url string, abn string, confidence_score double, linked_at timestamp_ntz"
+
 
 @scratch_scope()
 def merge_pages(warehouse: Warehouse, pages: DataFrame, run_time: datetime, last_used_id: int = 0) -> DataFrame:
-    """Merge pages, one per URL, into `websites`. Returns their stored rows with the `action` taken.
+    """Merge pages, one per URL, into `websites`. Logs and returns their stored rows with the `action` taken.
 
     Known URLs keep their id. New ones are numbered in URL order after every stored id and `last_used_id`,
     which keeps the ids of rows that were removed earlier from being given out again.
     """
     with warehouse.transaction() as tables:
-        stored = tables.read("websites", WEBSITES)
-        known = stored.select("url", "website_id", F.struct("company_name", "industry").alias("before"))
-        action = (
-            F.when(F.col("website_id").isNull(), "inserted")
-            .when(F.col("before") == F.struct("company_name", "industry"), "confirmed")
-            .otherwise("updated")
-        )
-        matched = materialize(
-            pages.join(known, "url", "left").select(
-                "website_id",
-                *PAGE_COLUMNS,
-                F.col("captured_at").cast("date").alias("crawl_date"),
-                load_time(run_time).alias("extracted_at"),
-                action.alias("action"),
-            )
-        )
-        greatest_id = stored.agg(F.greatest(F.max("website_id"), F.lit(last_used_id))).first()[0]
-        new_pages = matched.where("website_id is null").drop("website_id")
-        inserted = number_rows(new_pages, ["url"], "website_id", greatest_id + 1)
-        changes = tables.append("website_changes", matched.where("website_id is not null").union(inserted)).rows
-        tables.merge("websites", ["url"], changes.drop("action"))
-        return changes
+        merged = _merged_pages(tables.read("websites", WEBSITES), pages, run_time, last_used_id)
+        tables.replace("websites", merged.drop("action"))
+        return tables.append("website_changes", merged.where("action != 'kept'")).rows
 
 
 def merge_release(warehouse: Warehouse, release: DataFrame, run_time: datetime) -> DataFrame:
     """Make `abr_data` hold a full, cleaned release, keeping its postcodes. Returns each ABN's `action`."""
     with warehouse.transaction() as tables:
-        before = tables.read("abr_data", ABR_DATA).withColumn("before", F.struct(*DESCRIPTION))
-        after = release.where("abn is not null").select("abn", F.struct(*DESCRIPTION).alias("after"))
-        action = F.expr(
-            "case when before is null then 'inserted' when after is null then 'deleted'"
-            " when before = after then 'unchanged' else 'updated' end"
-        )
-        is_written = action.isin("inserted", "updated")
-        outcomes = materialize(
-            before.join(after, "abn", "full").select(
-                "abn",
-                *(F.coalesce("after", "before")[name].alias(name) for name in DESCRIPTION),
-                "postcode",
-                F.when(is_written, load_time(run_time)).otherwise(F.col("updated_at")).alias("updated_at"),
-                action.alias("action"),
-            )
-        )
+        outcomes = materialize(_merged_register(tables.read("abr_data", ABR_DATA), release, run_time))
         changes = outcomes.where("action != 'unchanged'")
         tables.append("register_changes", changes.withColumn("changed_at", load_time(run_time)))
-        is_deleted = F.col("action") == "deleted"
-        tables.merge("abr_data", ["abn"], changes.where(~is_deleted).drop("action"), changes.where(is_deleted))
+        tables.replace("abr_data", outcomes.where("action != 'deleted'").drop("action"))
         return outcomes
 
 
@@ -85,6 +54,74 @@ def merge_links(
     pair = ["website_id", "abn"]
     with warehouse.transaction() as tables:
         changes = tables.append("link_changes", link_changes(websites, old_register, new_register)).rows
-        is_added = F.col("change") == "added"
-        tables.merge("links", pair, changes.where(is_added).select(*pair), changes.where(~is_added))
+        untouched = tables.read("links", "website_id bigint, abn string").join(changes, pair, "left_anti")
+        tables.replace("links", untouched.union(changes.where("change = 'added'").select(*pair)))
         return changes
+
+
+@scratch_scope()
+def refresh_incrementally(
+    warehouse: Warehouse, records: DataFrame, release: DataFrame, run_time: datetime, last_used_id: int = 0
+) -> DataFrame:
+    """Apply new crawl records and a cleaned release to `websites`, `abr_data` and `mapping` in one commit.
+
+    Rejected pages go to `quarantine`, and the unique-ABN test's verdict to `verdicts`. Returns the mapping, in
+    which `linked_at` is the time of the run that first had each row.
+    """
+    with warehouse.transaction() as tables:
+        extracted = materialize(extract_pages(records))
+        arrived = newest_per_url(accepted(extracted))
+        pages = _merged_pages(tables.read("websites", WEBSITES), arrived, run_time, last_used_id)
+        companies = _merged_register(tables.read("abr_data", ABR_DATA), release, run_time)
+        websites, register, _ = concurrently(
+            lambda: tables.replace("websites", pages.drop("action")).rows,
+            lambda: tables.replace("abr_data", companies.where("action != 'deleted'").drop("action")).rows,
+            lambda: tables.replace("quarantine", rejected(extracted, "record_id")),
+        )
+        pair = F.struct("website_id", "abn").alias("pair")
+        earlier = tables.read("mapping", MAPPING_SCHEMA).select(pair, F.struct("linked_at").alias("earlier"))
+        links = name_links(websites, register).select("*", pair).join(earlier, "pair", "left")
+        linked_at = F.when(F.isnull("earlier"), load_time(run_time)).otherwise(F.col("earlier.linked_at"))
+        unique_abn = verdict(repeated_keys(register, ["abn"]), table_name="abr_data", check_name="unique_abn")
+        tables.replace("verdicts", unique_abn)
+        return tables.replace("mapping", links.withColumn("linked_at", linked_at).drop("pair", "earlier")).rows
+
+
+def name_links(websites: DataFrame, register: DataFrame) -> DataFrame:
+    """The rows of the incremental `mapping`: each page with every company of its non-blank name, or with none."""
+    pages = websites.select("website_id", "url", "company_name")
+    return scored_pairs(pages, register, match_blank=False).drop("company_name")
+
+
+def _merged_pages(stored: DataFrame, pages: DataFrame, run_time: datetime, last_used_id: int) -> DataFrame:
+    before = F.struct("company_name", "industry", "crawl_date", "extracted_at").alias("before")
+    dates = F.col("captured_at").cast("date").alias("crawl_date"), load_time(run_time).alias("extracted_at")
+    after = F.struct("company_name", "industry", *dates).alias("after")
+    action = F.expr(
+        "case when after is null then 'kept' when before is null then 'inserted'"
+        " when before.company_name <=> after.company_name and before.industry <=> after.industry then 'confirmed'"
+        " else 'updated' end"
+    )
+    sides = stored.select("url", "website_id", before).join(pages.select("url", after), "url", "full")
+    merged = sides.select("website_id", "url", F.coalesce("after", "before").alias("page"), action.alias("action"))
+    merged = materialize(merged.select("website_id", "url", "page.*", "action"))
+    greatest_id = stored.agg(F.greatest(F.max("website_id"), F.lit(last_used_id))).first()[0]
+    new_pages = merged.where("website_id is null").drop("website_id")
+    return merged.where("website_id is not null").union(number_rows(new_pages, ["url"], "website_id", greatest_id + 1))
+
+
+def _merged_register(stored: DataFrame, release: DataFrame, run_time: datetime) -> DataFrame:
+    before = stored.withColumn("before", F.struct(*DESCRIPTION))
+    after = release.where("abn is not null").select("abn", F.struct(*DESCRIPTION).alias("after"))
+    action = F.expr(
+        "case when before is null then 'inserted' when after is null then 'deleted'"
+        " when before = after then 'unchanged' else 'updated' end"
+    )
+    is_written = action.isin("inserted", "updated")
+    return before.join(after, "abn", "full").select(
+        "abn",
+        *(F.coalesce("after", "before")[name].alias(name) for name in DESCRIPTION),
+        "postcode",
+        F.when(is_written, load_time(run_time)).otherwise(F.col("updated_at")).alias("updated_at"),
+        action.alias("action"),
+    )

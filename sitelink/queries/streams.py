@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitelink.functions.urls import unflattened
 from sitelink.operators.scratch import scratch_folder
 from sitelink.operators.sizing import estimated_bytes
 from sitelink.queries.dataset import ARCHIVE_BASE_URL, new_warehouse, table, tables
@@ -31,8 +32,9 @@ def stream_archive_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, warehouse = scratch_folder(spark, "inbox"), new_warehouse(spark)
     for delivery in instalments(table(spark, data_dir, "crawl_archives"), _day("published_at"), N_DELIVERIES):
         unpack_files(delivery, "file_bytes", inbox)
-        crawl.maintain_websites(arriving_files(spark, inbox), StreamTarget(warehouse)).awaitTermination()
-    return warehouse.read("websites", crawl.WEBSITES_SCHEMA).drop("captured_at", "file_name", "record_no")
+        archives = arriving_files(spark, inbox).withColumn("file_name", unflattened("file_name"))
+        crawl.maintain_websites(archives, StreamTarget(warehouse)).awaitTermination()
+    return crawl.latest_websites(warehouse)
 
 
 def stream_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def stream_archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per business number while register rows arrive out of order."""
     warehouse = _replay(register.maintain_register, (table(spark, data_dir, "register_rows"), F.hash("src_row")))
-    return warehouse.read("register", register.REGISTER_SCHEMA)
+    return register.latest_register(warehouse)
 
 
 def stream_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def stream_two_sided_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the mapping while pages and register rows both arrive, replacing rows that find a company."""
     websites, companies = tables(spark, data_dir, "websites", "abr_data")
     warehouse = _replay(mapping.maintain_mapping, (websites, _day("extracted_at")), (companies, F.hash("*")))
-    return warehouse.read("mapping", mapping.MAPPING_SCHEMA)
+    return mapping.latest_mapping(warehouse)
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,28 @@
-"""Parquet tables that change together, in steps that readers see whole or not at all.
+"""Parquet tables that are published together, by a pointer that readers see whole or not at all.
 
-Spark writes every change to a new folder. A numbered commit file, written last, lists the folders that make
-up each table. Output of a run that stopped before its commit is listed nowhere and so is never read. Nothing
-is overwritten or deleted, which also keeps earlier readers working. One job may write at a time.
+Spark writes every table to a new folder. A numbered commit file, written last, names each table's folders. Output of
+a run that stopped before its commit is named nowhere and so is never read. Nothing is overwritten or deleted, which
+also keeps earlier readers working. One job may write at a time.
 """
 
 import io
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitelink import storage
-from sitelink.operators.rows import first_per_key, union_all
 from sitelink.session import qualified
 from sitelink.sources.catalog import declare_source
 from sitelink.sources.folders import Written, replace_parquet
 
-# A merge stores only the changed rows. After this many, the table is rewritten so that reads stay cheap.
-MAX_PENDING_MERGES = 8
-
 
 @dataclass
 class _Table:
-    """The folders of a table's rows, and of the later merges that override them by `keys`."""
-
     schema: str
-    parts: list[str] = field(default_factory=list)
-    merges: list[str] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    parts: list[str]
 
 
 class Snapshot:
@@ -53,30 +44,21 @@ class Snapshot:
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A table's rows. With a `schema`, a table that was never written reads as empty."""
-        table = self._tables.get(name, _Table(schema)) if schema else self._tables[name]
-        rows = self._scan(table.parts, table.schema)
-        if not table.merges:
-            return rows
-        changes = self._scan(table.merges, f"{table.schema}, _merge_no int, _deleted boolean")
-        is_changed = [rows[key].eqNullSafe(changes[key]) for key in table.keys]
-        newest = first_per_key(changes, table.keys, [F.desc("_merge_no"), "_deleted"]).where("not _deleted")
-        return rows.join(changes, is_changed, "left_anti").union(newest.select(*rows.columns))
+        if schema and name not in self:
+            return self._spark.createDataFrame([], schema).limit(0)
+        table = self._tables[name]
+        return self._spark.read.schema(table.schema).parquet(*map(self._path, table.parts))
 
     def declare(self, name: str, database: str) -> None:
         """Point the catalog table `database.name` at this version of a table that is replaced as a whole."""
         table = self._tables[name]
-        if len(table.parts) != 1 or table.merges:
+        if len(table.parts) != 1:
             raise ValueError(f"{name} is spread over several folders; replace it with its own rows first")
         declare_source(self._spark, f"{database}.{name}", self._path(table.parts[0]), table.schema)
 
     def _path(self, *parts: str) -> str:
         return storage.join(self._folder, *parts)
 
-    def _scan(self, parts: Sequence[str], schema: str) -> DataFrame:
-        if not parts:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(self._path, parts))
-
 
 class Transaction(Snapshot):
     """Changes that are written at once but published only by `commit`. Its reads see its own changes."""
@@ -88,28 +70,13 @@ class Transaction(Snapshot):
         return written
 
     def append(self, name: str, rows: DataFrame) -> Written:
-        """Add rows to a table that is never merged into, creating it if need be."""
+        """Add rows to a table, creating it if need be."""
         if name not in self:
             return self.replace(name, rows)
         part, written = self._write(name, rows)
         self._tables[name].parts.append(part)
         return written
 
-    def merge(self, name: str, keys: Sequence[str], upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Remove the keys of `deletes`, then insert or overwrite the rows of `upserts`. Null is a key too."""
-        if name not in self:
-            self.replace(name, upserts)
-            return
-        table = self._tables[name]
-        changes = [upserts.withColumn("_deleted", F.lit(False))]
-        if deletes is not None:
-            changes.append(deletes.select(*keys, F.lit(True).alias("_deleted")))
-        part, _ = self._write(name, union_all(changes).withColumn("_merge_no", F.lit(len(table.merges))))
-        table.merges.append(part)
-        table.keys = list(keys)
-        if len(table.merges) > MAX_PENDING_MERGES:
-            self.replace(name, self.read(name))
-
     def keep_published(self, name: str) -> None:
         """Take back this transaction's changes to one table."""
         published = Snapshot(self._spark, self._folder)._tables

@@ -1 +1,4 @@
-"""Structured Streaming jobs that keep warehouse tables current. Each takes streams and returns its query."""
+"""Structured Streaming jobs. Each takes streams and returns its query.
+
+What a job must remember per key is in Spark's state store, and a batch writes only the rows that it changes.
+"""

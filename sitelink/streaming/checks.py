@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelink.operators.rows import first_per_key, union_all
-from sitelink.operators.scratch import materialize
 from sitelink.quality.constraints import is_too_long
 from sitelink.schemas import WEBSITE_WIDTHS
 from sitelink.sources.warehouse import Transaction
-from sitelink.streaming.runner import StreamTarget
+from sitelink.streaming.runner import StreamTarget, keyed_state
 
 VERDICT_SCHEMA = (
     "extracted_at timestamp_ntz, n_rows bigint, n_null_url bigint, n_too_long bigint, n_repeated bigint, "
@@ -23,31 +22,28 @@ def check_loads(websites: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `load_verdicts`: per load, its rows and those with a missing, over-long or repeated value.
 
     The row with the lowest id owns a URL and every other is a repeat. A late row can take a URL over, which
-    turns a row of an earlier load into a repeat, so the owners are kept in `url_owners`.
+    turns a row of an earlier load into a repeat. Only then is the former owner looked up in `url_owners`.
     """
+    owner = F.min(F.struct("website_id", "batch_time", "extracted_at")).alias("owner")
+    state = keyed_state(websites.where("url is not null"), ["url"], owner, F.max("batch_time").alias("now"))
+    new_owners = state.where("owner.batch_time = now").select("url", "owner.website_id", "owner.extracted_at", "is_new")
+    # Every row with a URL is booked as a repeat, and the URL's owner of the moment is credited with one.
+    arrivals = websites.select(
+        "extracted_at",
+        F.lit(1).alias("n_rows"),
+        F.isnull("url").cast("int").alias("n_null_url"),
+        is_too_long(WEBSITE_WIDTHS).cast("int").alias("n_too_long"),
+        F.isnotnull("url").cast("int").alias("n_repeated"),
+    )
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        owners = tables.read("url_owners", "url string, website_id bigint, extracted_at timestamp_ntz")
-        claims = batch.where("url is not null").select(*owners.columns)
-        before = materialize(owners.join(claims.select("url").distinct(), "url", "left_semi"))
-        after = materialize(first_per_key(before.union(claims), ["url"], ["website_id"]))
-        tables.merge("url_owners", ["url"], after)
-
-        # Every row with a URL is booked as a repeat, and the URL's owner of the moment is credited with one.
-        bookings = [
-            tables.read("load_verdicts", VERDICT_SCHEMA),
-            batch.selectExpr(
-                "extracted_at",
-                "1 as n_rows",
-                "int(url is null) as n_null_url",
-                "int(is_too_long) as n_too_long",
-                "int(url is not null) as n_repeated",
-            ),
-            before.selectExpr("extracted_at", "1 as n_repeated"),
-            after.selectExpr("extracted_at", "-1 as n_repeated"),
-        ]
+        bookings = [tables.read("load_verdicts", VERDICT_SCHEMA), batch]
+        taken_over = batch.where("not is_new").select("url")
+        if not taken_over.isEmpty():
+            former = first_per_key(tables.read("url_owners").join(taken_over, "url"), ["url"], ["website_id"])
+            bookings.append(former.withColumn("n_repeated", F.lit(1)))
         totals = union_all(bookings).groupBy("extracted_at").agg(*(F.sum(n).alias(n) for n in ("n_rows", *_FAULTS)))
         tables.replace("load_verdicts", totals.withColumn("should_error", F.greatest(*_FAULTS) > 0))
+        tables.append("url_owners", batch.where("url is not null").select("url", "website_id", "extracted_at"))
 
-    rows = websites.select("url", "website_id", "extracted_at", is_too_long(WEBSITE_WIDTHS).alias("is_too_long"))
-    return target.start(rows, apply)
+    return target.start(union_all([arrivals, new_owners.withColumn("n_repeated", F.lit(-1))]), apply)

@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelink.crawl.manifest import archive_path, archived_entries
-from sitelink.crawl.pages import URL_MARKER, archive_pages, responses
+from sitelink.crawl.pages import PAGE_COLUMNS, URL_MARKER, responses, scanned_pages
 from sitelink.functions.urls import url_under
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize
 from sitelink.sources.crawl_index import DOMAIN
-from sitelink.sources.warehouse import Transaction
-from sitelink.streaming.runner import StreamTarget
+from sitelink.sources.warehouse import Transaction, Warehouse
+from sitelink.streaming.runner import StreamTarget, keyed_state
 
 QUEUE_SCHEMA = "file_name string, url string, path string"
 WEBSITES_SCHEMA = (
-    "website_id bigint, url string, company_name string, industry string, crawl_date date, n_captures bigint, "
-    "captured_at timestamp_ntz, file_name string, record_no bigint"
+    "website_id bigint, url string, company_name string, industry string, crawl_date date, n_captures bigint"
 )
 PROGRESS_SCHEMA = (
     "hour_start timestamp_ntz, n_responses bigint, n_in_scope bigint, n_failed bigint, n_late bigint, "
@@ -36,19 +34,30 @@ def queue_archives(lines: DataFrame, target: StreamTarget, base_url: str, domain
 
 
 def maintain_websites(archives: DataFrame, target: StreamTarget, url_marker: str = URL_MARKER) -> StreamingQuery:
-    """Keep each URL's newest capture in `websites` as archives arrive. A URL's id never changes."""
+    """Keep each URL's newest capture as archives arrive, for `latest_websites`. A URL's id never changes."""
+    rows = scanned_pages(archives, url_marker).where("not is_end or damage is not null")
+    reason = F.coalesce("damage", "reject_reason").alias("reason")
+    # A fault passes through the state as a key of its own; a second branch would read every archive again.
+    rows = rows.withColumn("fault", F.when(reason.isNotNull(), F.struct("file_name", "record_no", "url", reason)))
+    newest = F.max(F.struct("captured_at", "file_name", "record_no", "company_name", "industry")).alias("newest")
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        found = archive_pages(batch, url_marker)
-        tables.append("quarantine", found.quarantine)
-        stored = tables.read("websites", WEBSITES_SCHEMA)
-        merged = materialize(_with_captures(stored, found.accepted))
-        last_id = stored.agg(F.max("website_id")).first()[0] or 0
-        new_urls = merged.where("website_id is null").drop("website_id")
-        inserted = number_rows(new_urls, ["url"], "website_id", last_id + 1)
-        tables.merge("websites", ["url"], merged.where("website_id is not null").union(inserted))
+        tables.append("quarantine", batch.where("fault is not null").select("fault.*"))
+        pages = batch.where("fault is null").selectExpr("*", "newest.*", "date(newest.captured_at) as crawl_date")
+        (n_urls,) = tables.read("url_count", "n_urls bigint").first() or (0,)
+        new_pages = number_rows(pages.where("is_new"), ["url"], "website_id", n_urls + 1)
+        changes = union_all([new_pages, pages.where("not is_new")])
+        tables.append("website_changes", changes.select("website_id", *PAGE_COLUMNS, "crawl_date", "n_captures"))
+        tables.replace("url_count", new_pages.agg((F.count("*") + n_urls).alias("n_urls")))
 
-    return target.start(archives, apply)
+    return target.start(keyed_state(rows, ["url", "fault"], newest, F.count("*").alias("n_captures")), apply)
+
+
+def latest_websites(warehouse: Warehouse) -> DataFrame:
+    """The websites table as of the last batch. A URL's id is on its first change."""
+    latest = F.max_by(F.struct("company_name", "industry", "crawl_date", "n_captures"), "n_captures").alias("latest")
+    pages = warehouse.read("website_changes", WEBSITES_SCHEMA).groupBy("url")
+    return pages.agg(F.max("website_id").alias("website_id"), latest).select("website_id", "url", "latest.*")
 
 
 def track_progress(records: DataFrame, target: StreamTarget, url_marker: str = URL_MARKER) -> StreamingQuery:
@@ -72,16 +81,3 @@ def track_progress(records: DataFrame, target: StreamTarget, url_marker: str = U
         tables.replace("hourly_progress", stored.union(added).groupBy("hour_start").agg(*totals))
 
     return target.start_on_new_rows(measures, apply)
-
-
-def _with_captures(stored: DataFrame, captures: DataFrame) -> DataFrame:
-    """The rows of the captured URLs once the captures are counted in. New URLs have no id yet."""
-    touched = stored.join(captures.select("url").distinct(), "url", "left_semi")
-    newest = F.max(F.struct("captured_at", "file_name", "record_no", "company_name", "industry"))
-    return (
-        union_all([touched, captures.withColumn("n_captures", F.lit(1))])
-        .groupBy("url")
-        .agg(F.max("website_id").alias("website_id"), F.sum("n_captures").alias("n_captures"), newest.alias("newest"))
-        .selectExpr("*", "newest.*", "date(newest.captured_at) as crawl_date")
-        .select(*stored.columns)
-    )

@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelink.crawl.pages import accepted, wanted_responses, with_page_fields
-from sitelink.linking.exact import MATCHED_SCORE, name_holders, page_links, scored_pairs
+from sitelink.linking.exact import confidence_score, name_holders, scored_pairs
 from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize
-from sitelink.session import concurrently
-from sitelink.sources.warehouse import Transaction
+from sitelink.sources.warehouse import Transaction, Warehouse
 from sitelink.streaming.runner import StreamTarget
 
 CAPTURE_LINKS_SCHEMA = "record_id bigint, url string, abn string, confidence_score double"
-MAPPING_SCHEMA = "website_id bigint, abn string, confidence_score double"
 
 
 def link_arriving_pages(records: DataFrame, target: StreamTarget, register: DataFrame) -> StreamingQuery:
@@ -27,29 +25,34 @@ def link_arriving_pages(records: DataFrame, target: StreamTarget, register: Data
     return target.start_on_new_rows(pages, apply)
 
 
-def maintain_mapping(websites: DataFrame, register: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `mapping` current while both pages and register rows arrive.
+def maintain_mapping(
+    websites: DataFrame, register: DataFrame, target: StreamTarget, page_salts: int = 8, company_salts: int = 2
+) -> StreamingQuery:
+    """Append the `pages` that arrive and the `links` that either side completes, for `latest_mapping`.
 
-    A stream-stream join could neither withdraw a page's unmatched row nor split a hot name. So both sides
-    are kept as tables, and a batch adds its pages' links to all companies and its companies' links to the
-    earlier pages.
+    Both sides wait in the state of a stream-stream join. A hot name can't be foreseen there, so each name is spread
+    over a grid of `page_salts` by `company_salts` cells; the first run fixes both numbers.
     """
 
+    def placed(rows: DataFrame, identity: str, picked: tuple[str, int], copied: tuple[str, int]) -> DataFrame:
+        rows = rows.withColumn(picked[0], F.pmod(F.hash(identity), F.lit(picked[1])))
+        return rows.withColumn(copied[0], F.explode(F.lit(list(range(copied[1])))))
+
+    line, column = ("line", page_salts), ("column", company_salts)
+    pages = websites.where("company_name != ''").select("website_id", "company_name")
+    cell = ["company_name", "line", "column"]
+    links = placed(pages, "website_id", line, column).join(placed(name_holders(register), "abn", column, line), cell)
+
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        earlier_pages = tables.read("pages", "website_id bigint, company_name string")
-        earlier_holders = tables.read("holders", "company_name string, abn string")
-        pages, holders = concurrently(
-            lambda: tables.append("pages", batch.where("website_id is not null").drop("abn")).rows,
-            lambda: tables.append("holders", name_holders(batch).exceptAll(earlier_holders)).rows,
-        )
-        first_links = scored_pairs(pages, tables.read("holders")).drop("company_name")
-        late_links = materialize(page_links(earlier_pages, holders))
-        tables.merge(
-            "mapping",
-            ["website_id", "abn"],
-            upserts=first_links.union(late_links.withColumn("confidence_score", F.lit(MATCHED_SCORE))),
-            deletes=late_links.select("website_id", F.lit(None).cast("string").alias("abn")).distinct(),
-        )
-
-    sides = [websites.select("website_id", "company_name"), register.select("company_name", "abn")]
-    return target.start(union_all(sides), apply)
+        tables.append("pages", batch.where("abn is null").drop("abn"))
+        tables.append("links", batch.where("abn is not null"))
+
+    return target.start(union_all([links.select("website_id", "abn"), websites.select("website_id")]), apply, "append")
+
+
+def latest_mapping(warehouse: Warehouse) -> DataFrame:
+    """The mapping as of the last batch: every link, and one row for each page that has none yet."""
+    tables = warehouse.snapshot()
+    links = tables.read("links", "website_id bigint, abn string")
+    mapping = tables.read("pages", "website_id bigint").join(links, "website_id", "left")
+    return mapping.select("*", confidence_score(F.col("abn").isNotNull()))

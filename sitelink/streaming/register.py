@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitelink.functions.abn import is_given
 from sitelink.functions.dates import register_date
-from sitelink.register.cleaning import kept_columns, one_per_abn, with_defaults
-from sitelink.sources.warehouse import Transaction
-from sitelink.streaming.runner import StreamTarget
+from sitelink.operators.rows import union_all
+from sitelink.register.cleaning import DESCRIPTION, kept_columns, one_per_abn, with_defaults
+from sitelink.sources.warehouse import Transaction, Warehouse
+from sitelink.streaming.runner import StreamTarget, keyed_state
 
 REGISTER_SCHEMA = (
     "abn string, company_name string, business_status string, entity_type string, name_start date, src_row bigint"
@@ -16,22 +17,23 @@ REGISTER_SCHEMA = (
 
 
 def maintain_register(rows: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep each ABN's row with the latest name in `register`; rows without an ABN go to `quarantine`.
-
-    The table is the job's only state: a batch's rows compete with the stored rows of the same numbers, and
-    only those that win are written.
-    """
+    """Keep each ABN's row with the latest name, for `latest_register`; rows without an ABN go to `quarantine`."""
+    has_abn = is_given(F.col("raw_abn"))
+    dated = rows.where(has_abn).withColumn("name_start", register_date("raw_name_start"))
+    latest = F.max(F.struct("name_start", "src_row", *DESCRIPTION, "batch_time")).alias("latest")
+    arrived = with_defaults(kept_columns(dated, "name_start", "src_row"))
+    state = keyed_state(arrived, ["abn"], latest, F.max("batch_time").alias("now"))
+    changed = state.where("latest.batch_time = now").select("abn", "latest.*")
+    reason = F.when(F.col("raw_abn").isNull(), "missing").otherwise("placeholder")
 
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        has_abn = is_given(F.col("raw_abn"))
-        reason = F.when(F.col("raw_abn").isNull(), "missing").otherwise("placeholder")
-        tables.append("quarantine", batch.where(~has_abn).withColumn("reason", reason))
-
-        dated = batch.where(has_abn).withColumn("name_start", register_date("raw_name_start"))
-        arrived = with_defaults(kept_columns(dated, "name_start", "src_row")).withColumn("is_new", F.lit(True))
-        stored = tables.read("register", REGISTER_SCHEMA).withColumn("is_new", F.lit(False))
-        rivals = stored.join(arrived.select("abn").distinct(), "abn", "left_semi").union(arrived)
-        winners = one_per_abn(rivals, [F.desc("name_start"), F.desc("src_row"), "is_new"])
-        tables.merge("register", ["abn"], winners.where("is_new").drop("is_new"))
-
-    return target.start(rows, apply)
+        tables.append("quarantine", batch.where("reason is not null").select(*rows.columns, "reason"))
+        winners = batch.where("reason is null").select("abn", *DESCRIPTION, "name_start", "src_row")
+        tables.append("register_changes", winners)
+
+    return target.start(union_all([changed, rows.where(~has_abn).withColumn("reason", reason)]), apply)
+
+
+def latest_register(warehouse: Warehouse) -> DataFrame:
+    """The register as of the last batch: one row per ABN."""
+    return one_per_abn(warehouse.read("register_changes", REGISTER_SCHEMA), [F.desc("name_start"), F.desc("src_row")])

@@ -1,11 +1,11 @@
 """Applying a stream's batches to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # A query copies the session's settings as it starts, so two must not override them at once.
@@ -40,42 +41,38 @@ class StreamTarget:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
-        """Start a query that hands each batch of a stateless stream to `apply`, inside one transaction."""
-        return self._start(stream, partial(self._apply_once, apply))
-
-    def start_on_new_rows(self, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
-        """Like `start`, but each distinct row is handed over only once, however often and late it is repeated.
-
-        `dropDuplicates` would shuffle every copy of a hot row to one task. An aggregation merges the copies
-        before the shuffle, and a row is new as long as its first and its latest batch are the same.
-        """
-        spark = self.warehouse.spark
-        seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-        new_rows = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
-
-        @scratch_scope()
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Storing the batch advances Spark's state exactly once, which a repeated batch needs too.
-            path = scratch_folder(spark, "batch")
-            batch.write.parquet(path)
-            self._apply_once(apply, spark.read.schema(batch.schema).parquet(path), batch_id)
-
+    def start(self, stream: DataFrame, apply: BatchStep, output_mode: str = "update") -> StreamingQuery:
+        """Start a query that hands each batch's output to `apply`, inside one transaction."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+        writer = writer.foreachBatch(partial(self._apply_once, apply))
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _starting, overridden(spark, _STATE_STORE | partitions):
-            return self._start(new_rows.drop("is_new"), handle)
+        with _starting, overridden(self.warehouse.spark, _STATE_STORE | partitions):
+            return writer.start(checkpointLocation=storage.join(self.warehouse.folder, "_progress"))
 
-    def _start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-        return writer.start(checkpointLocation=storage.join(self.warehouse.folder, "_progress"))
+    def start_on_new_rows(self, stream: DataFrame, apply: BatchStep) -> StreamingQuery:
+        """Like `start`, but each distinct row is handed over only once, however often and late it is repeated."""
+        return self.start(keyed_state(stream, stream.columns).where("is_new").drop("is_new"), apply)
 
     @scratch_scope()
     def _apply_once(self, apply: BatchStep, batch: DataFrame, batch_id: int) -> None:
         """The batch's id is committed with the tables, so a batch that comes again after a crash is skipped."""
-        applied = self.warehouse.snapshot().batch_id
+        spark, applied = self.warehouse.spark, self.warehouse.snapshot().batch_id
         if applied is not None and batch_id < applied:
             raise RuntimeError(f"the saved progress in {self.warehouse.folder} is older than its tables")
+        # Storing the batch advances Spark's state exactly once, which a repeated batch needs too.
+        path = scratch_folder(spark, "batch")
+        batch.write.parquet(path)
         if batch_id != applied:
             with self.warehouse.transaction(batch_id) as tables:
-                apply(batch, tables)
+                apply(spark.read.schema(batch.schema).parquet(path), tables)
+
+
+def keyed_state(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Per key that a batch touches, the totals over all its rows so far, and whether the key `is_new`.
+
+    An aggregation merges a hot key's rows before the shuffle, which neither `dropDuplicates` nor a stateful
+    function does. The totals may refer to `batch_time`, which tells the batches apart.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(is_new, *totals)

@@ -16,15 +16,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from sitelink import storage
-from sitelink.operators.scratch import materialize, scratch_scope, shared_folder
+from sitelink.functions.urls import unflattened
+from sitelink.operators.scratch import discard, materialize, scratch_scope, shared_folder, tidily
 from sitelink.queries.builds import serving_database
 from sitelink.queries.dataset import new_database
-from sitelink.sources import warc_format, warehouse
+from sitelink.sources import warc_format
 from sitelink.sources.bulk_extract import bulk_entities, scan_bulk_extract, unreadable_parts
 from sitelink.sources.catalog import declare_source, export_csv_source, rebuild_table
 from sitelink.sources.crawl_index import parse_index, read_index_lines
 from sitelink.sources.downloads import Patience, download
-from sitelink.sources.folders import list_files, replace_parquet
+from sitelink.sources.folders import list_files, replace_parquet, unpack_files
 from sitelink.sources.register_files import read_register_files
 from sitelink.sources.warc import damaged_files, scan_archives
 from sitelink.sources.warehouse import Warehouse
@@ -36,9 +37,10 @@ ROWS = "key int, value string"
 
 def test_index_files_are_read_line_by_line(spark, tmp_path):
     lines = [files.index_line("https://a.com.au/", "f"), "", "{'url': 'single quotes'}", '{"url": "x"}]']
+    lines += ['{"url":"http://a.com.au/"},null] junk', '{"url":"http://a.com.au/"},{}']
     (tmp_path / "index.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     entries = parse_index(read_index_lines(spark, str(tmp_path), "2023-42")).orderBy("line_id")
-    assert tuples(entries.select("is_valid", "in_domain")) == [(True, True)] + [(False, False)] * 3
+    assert tuples(entries.select("is_valid", "in_domain")) == [(True, True)] + [(False, False)] * 5
 
 
 @pytest.mark.parametrize(
@@ -75,6 +77,39 @@ def test_damage_ends_only_its_own_file_and_has_a_reason(spark, tmp_path):
     assert scanned.where("not is_end").count() == 5
 
 
+def test_an_oversized_record_is_reported_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 100_000)
+    bomb = files.http_response(gzip.compress(bytes(100_001)), headers="Content-Encoding: gzip\r\n")
+    records = [
+        files.capture("https://unwanted.example/", "x" * 300_000),
+        files.capture("https://large.com.au/", random.Random(1).randbytes(200_000).hex()),
+        files.warc_record("response", "https://bomb.com.au/", bomb),
+        files.capture("https://after.com.au/", "After"),
+    ]
+    (tmp_path / "file").write_bytes(b"".join(records))
+    scanned = scan_archives(list_files(spark, str(tmp_path)), ".com.au").select("record_no", "payload", "damage")
+    too_large = [(2, None, "record_too_large"), (3, None, "record_too_large")]
+    assert_same_rows(scanned, [*too_large, (4, files.page("After"), None), (5, None, None)])
+
+
+def test_files_with_long_or_hidden_names_can_be_stored_and_listed(spark, tmp_path):
+    names = ["segment/" * 37 + "0.gz", "." * 300, "é" * 300, "_a b+%~/~"]
+    unpack_files(frame(spark, "file_name string, text string", zip(names, names)), "text", str(tmp_path / "a b"))
+    assert_same_rows(list_files(spark, str(tmp_path / "a b")).select(unflattened("file_name")), zip(names))
+
+
+def test_only_a_carriage_return_that_ends_a_line_is_dropped(spark, tmp_path):
+    (tmp_path / "a.tsv").write_bytes(b'Name\tABN\r\n"A\r"\t\n"\r"\n\r\nB\r\nC\t"1\r"\r\n"never closed\t2')
+    expected = [("A\r", None), ("\r", None), ("B", None), ("C", "1\r"), ('"never closed', "2")]
+    assert_same_rows(read_register_files(spark, str(tmp_path)).drop("file_name"), expected)
+
+
+def test_every_register_file_may_have_another_header(spark, tmp_path):
+    for n in range(120):
+        (tmp_path / f"{n}.tsv").write_text(f"Column {n}\tABN\nx\t{n}")
+    assert_same_rows(read_register_files(spark, str(tmp_path)).select("ABN"), zip(map(str, range(120))))
+
+
 def test_the_members_of_a_large_zip_are_shared_among_tasks(spark, tmp_path):
     members = {f"{n}.xml": files.entities(files.entity(n, "NAME")) for n in range(7)}
     (tmp_path / "large.zip").write_bytes(
@@ -112,7 +147,7 @@ def test_a_large_register_file_reads_the_same_in_parts(spark, tmp_path, max_task
     (tmp_path / "large%.tsv").write_bytes("\n".join(["Company Name\tABN", *lines]).encode())
     (tmp_path / "small.tsv").write_bytes(b"Company Name\tABN\nSMALL\t1")
     in_parts = read_register_files(spark, str(tmp_path), max_task_bytes)
-    assert len(in_parts.inputFiles()) > 20_000 / max_task_bytes
+    assert in_parts.selectExpr("spark_partition_id()").distinct().count() > 4 and in_parts.count() == 301
     assert_same_rows(in_parts, tuples(read_register_files(spark, str(tmp_path))))
 
 
@@ -188,6 +223,26 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert storage.list_names(shared_folder(spark)) == before and kept.count() == 3
 
 
+def test_only_scratch_tables_that_nothing_reads_are_removed(spark, tmp_path):
+    given = replace_parquet(spark.range(3), str(tmp_path)).rows
+    before = set(storage.list_names(shared_folder(spark)))
+    result = tidily(lambda: materialize(materialize(given)))()
+    assert result.count() == 3 and len(set(storage.list_names(shared_folder(spark))) - before) == 1
+    discard(result, given)
+    assert set(storage.list_names(shared_folder(spark))) == before and given.count() == 3
+
+
+def test_a_failed_rebuild_leaves_the_earlier_table(spark):
+    name = f"{new_database(spark)}.model"
+    rebuild_table(spark.range(1), name)
+    with pytest.raises(Exception, match="midway"):
+        rebuild_table(spark.range(9).selectExpr("if(id < 8, id, raise_error('midway')) as id"), name)
+    assert tuples(spark.table(name)) == [(0,)]
+    for rows in spark.range(5, 7), frame(spark, ROWS, [(1, "another shape")]):
+        rebuild_table(rows, name)
+        assert_same_rows(spark.table(name), tuples(rows))
+
+
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(8)
     parts = ['"', ",", "\\", "\n", "\r", "\r\n", "\t", " ", "#", "0", "null", "🌏"]
@@ -204,7 +259,7 @@ def test_a_missing_source_is_an_error_and_not_an_empty_table(spark, tmp_path):
 
 def test_declaring_a_source_never_drops_a_managed_table(spark, tmp_path):
     name = f"{new_database(spark)}.owned"
-    rebuild_table(frame(spark, ROWS, [(1, "a")]), name)
+    frame(spark, ROWS, [(1, "a")]).write.saveAsTable(name)
     with pytest.raises(ValueError, match="not an external table"):
         declare_source(spark, name, str(tmp_path), ROWS)
     assert spark.table(name).count() == 1
@@ -221,17 +276,6 @@ def test_warehouse_changes_appear_together_or_not_at_all(spark, tmp_path):
     assert tuples(store.read("a")) == [(1, "old")] and "b" not in store.snapshot()
 
 
-def test_warehouse_merges_equal_a_dictionary_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PENDING_MERGES", 2)
-    store, expected, draw = Warehouse(spark, str(tmp_path)), {}, random.Random(9)
-    for step in range(6):
-        deletes, upserts = ([(key, str(step)) for key in draw.sample([None, *range(6)], 3)] for _ in range(2))
-        with store.transaction() as tables:
-            tables.merge("t", ["key"], frame(spark, ROWS, upserts), frame(spark, ROWS, deletes))
-        expected = {key: value for key, value in expected.items() if key not in dict(deletes)} | dict(upserts)
-        assert_same_rows(store.read("t"), expected.items())
-
-
 def test_a_second_writer_is_noticed(spark, tmp_path):
     store = Warehouse(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another job"), store.transaction(), store.transaction():
@@ -241,12 +285,13 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 def test_database_loads_keep_equal_rows_but_not_those_of_repeated_tasks(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
-    def write_twice(self, url, table, properties):
-        write(self, url, table, properties=properties)
-        write(self, url, table, "append", properties)
+    def write_twice(*arguments):
+        write(*arguments)
+        write(*arguments)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    database, rows = serving_database(spark), [(1, "a"), (1, "a"), (2, None), (None, "it's"), (9, "")]
+    database = serving_database(spark)
+    rows = [(1, "a"), (1, "a"), (2, None), (None, "it's"), (9, ""), (3, "🌏" * 50_000)]
     database.replace(frame(spark, ROWS, [(0, "old")]), "t")
     database.replace(frame(spark, ROWS, rows), "t")
     assert_same_rows(database.read("t", "key"), rows)

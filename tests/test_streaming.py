@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from sitelink.schemas import ABR_DATA, CRAWL_INDEX, REGISTER_ROWS, WEBSITES
 from sitelink.sources.warehouse import Transaction, Warehouse
 from sitelink.streaming.checks import check_loads
-from sitelink.streaming.crawl import maintain_websites, queue_archives
+from sitelink.streaming.crawl import latest_websites, maintain_websites, queue_archives
 from sitelink.streaming.inbox import arriving_files, arriving_rows
-from sitelink.streaming.mapping import maintain_mapping
-from sitelink.streaming.register import maintain_register
+from sitelink.streaming.mapping import latest_mapping, maintain_mapping
+from sitelink.streaming.register import latest_register, maintain_register
 from sitelink.streaming.runner import StreamTarget
 from tests import files
 from tests.helpers import assert_same_rows, frame
@@ -53,7 +53,7 @@ def test_ids_stay_and_an_older_late_capture_only_counts(spark, tmp_path, target)
 
     def run():
         maintain_websites(arriving_files(spark, str(inbox)), target).awaitTermination()
-        return target.warehouse.read("websites").select("website_id", "url", "company_name", "n_captures")
+        return latest_websites(target.warehouse).select("website_id", "url", "company_name", "n_captures")
 
     (inbox / "new.warc.gz").write_bytes(files.capture("z.com.au", "New"))
     assert_same_rows(run(), [(1, "z.com.au", "New", 1)])
@@ -69,7 +69,7 @@ def test_an_unmatched_row_goes_when_its_company_arrives(spark, tmp_path, target)
     def run(pages, companies):
         streams = deliver(spark, tmp_path / "a", WEBSITES, pages), deliver(spark, tmp_path / "b", ABR_DATA, companies)
         maintain_mapping(*streams, target).awaitTermination()
-        return target.warehouse.read("mapping")
+        return latest_mapping(target.warehouse)
 
     assert_same_rows(run([(1, "a", "ACME")], [("12", "ZED")]), [(1, None, 0.8)])
     assert_same_rows(run([(2, "z", "ZED")], [("11", "ACME"), ("12", "ZED")]), [(1, "11", 1.0), (2, "12", 1.0)])
@@ -92,7 +92,8 @@ def test_a_late_older_register_row_loses_and_unusable_rows_are_set_aside(spark,
     ):
         records = [dict(zip(("src_row", "raw_abn", "raw_name", "raw_name_start"), row)) for row in rows]
         maintain_register(deliver(spark, tmp_path / "inbox", REGISTER_ROWS, records), target).awaitTermination()
-    assert_same_rows(target.warehouse.read("register").select("abn", "company_name"), [("11", "NEW")])
+    assert_same_rows(latest_register(target.warehouse).select("abn", "company_name"), [("11", "NEW")])
+    assert target.warehouse.read("register_changes").count() == 1
     assert_same_rows(
         target.warehouse.read("quarantine").select("src_row", "reason"), [(2, "placeholder"), (4, "missing")]
     )
