@@ -1,11 +1,15 @@
-"""Finding sites that the crawl has missed."""
+"""What the links between pages tell: sites that the crawl has missed, and sites that are prominent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.crawl.pages import responses
-from sitelink.functions.text import utf8_text
+from sitelink.crawl.pages import newest_per_url, responses, wanted_responses
+from sitelink.functions import markup
+from sitelink.functions.text import stripped, utf8_text
 from sitelink.functions.urls import host_of, in_domain
+from sitelink.operators.page_rank import page_rank
+from sitelink.operators.rows import computed_once
+from sitelink.operators.scratch import materialize, tidily
 from sitelink.sources.crawl_index import DOMAIN, domain_entries
 
 _LINKED_HOST = r"""(?i)href\s*+=\s*+["']?https?://([^/?#:"'\s<>]+)"""
@@ -25,3 +29,24 @@ def uncrawled_hosts(records: DataFrame, lines: DataFrame, domain: str = DOMAIN)
     )
     indexed = domain_entries(lines, domain).groupBy("host").count()
     return hosts.join(indexed, "host", "left").where("count is null").drop("count")
+
+
+@tidily
+def ranked_hosts(records: DataFrame) -> DataFrame:
+    """Every host of a live page or of a link on one, with its PageRank `score` and its edges `n_in` and `n_out`.
+
+    A URL's newest capture counts. An edge is a host that links to another, however often.
+    """
+    anchors = markup.all_tags(utf8_text(F.col("payload")), "a")
+    hrefs = F.array_compact(F.array_distinct(F.transform(anchors, lambda tag: markup.attribute_value(tag, "href"))))
+    captures = computed_once(wanted_responses(records), hrefs=F.when(F.col("http_status") == 200, hrefs))
+    pages = newest_per_url(captures).where("http_status = 200")
+    links = pages.select(host_of("url").alias("src"), F.explode_outer("hrefs").alias("href")).dropna(subset="src")
+    links = computed_once(links, target=stripped(markup.unescaped("href")))
+    dst = F.when(F.col("target").rlike(r"(?i)\Ahttps?://"), host_of("target"))
+    pairs = materialize(links.select("src", F.nullif(dst, F.col("src")).alias("dst")).distinct())
+
+    outgoing = pairs.selectExpr("src as node", "false as is_in", "dst is not null as is_out")
+    ends = outgoing.union(pairs.dropna().selectExpr("dst", "true", "false"))
+    hosts = ends.groupBy("node").agg(F.count_if("is_in").alias("n_in"), F.count_if("is_out").alias("n_out"))
+    return page_rank(materialize(hosts), pairs.dropna()).withColumnRenamed("node", "host")

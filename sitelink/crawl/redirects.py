@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.crawl.pages import newest_per_url, responses
-from sitelink.functions.urls import absolute_location
+from sitelink.functions.urls import absolute_location, host_of
 from sitelink.operators.chains import follow_chains
 from sitelink.operators.joins import lookup
+from sitelink.operators.rows import first_per_key
 from sitelink.operators.scratch import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -32,3 +33,15 @@ def redirect_destinations(records: DataFrame) -> DataFrame:
         "int(hops) as hops",
         "http_status as final_status",
     )
+
+
+def moved_hosts(records: DataFrame) -> DataFrame:
+    """Each `old_host` with a URL that ends up on another host, and the `new_host` where most of those end.
+
+    `n_moved` of its `n_urls` captured URLs end there. Loops end nowhere, and ties go to the least host.
+    """
+    ends = redirect_destinations(records).select(host_of("url"), host_of("final_url")).toDF("old_host", "new_host")
+    moves = ends.where("old_host != new_host").groupBy("old_host", "new_host").agg(F.count("*").alias("n_moved"))
+    sizes = responses(records).groupBy(host_of("url").alias("old_host")).agg(F.count_distinct("url").alias("n_urls"))
+    main_moves = first_per_key(moves, ["old_host"], [F.desc("n_moved"), "new_host"])
+    return main_moves.join(sizes, "old_host").select("old_host", "new_host", "n_urls", "n_moved")

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.crawl.pages import extract_pages
+from sitelink.crawl.pages import extract_pages, responses
 from sitelink.functions.abn import quoted_abns
 from sitelink.functions.text import short_id, utf8_text
 from sitelink.functions.urls import host_of
 from sitelink.linking.rules import hosted_pages, key_holders, longest_contained_keys, with_key
 from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, tidily
 
 # What registrars and hosting providers put in the title of a domain that has no site yet, as name keys.
 PARKING_PHRASES = (
@@ -24,10 +24,12 @@ PARKING_PHRASES = (
 
 # A company's site names itself, perhaps a former name and a parent. A directory names many companies.
 MIN_DIRECTORY_COMPANIES = 5
+MIN_WITHHELD_COMPANIES = 10
 MIN_ERROR_SHARE = 0.9
 MIN_PARKED_SHARE = 0.5
 
 
+@tidily
 def host_kinds(records: DataFrame, websites: DataFrame, register: DataFrame) -> DataFrame:
     """One row per host with its `host_kind`: 'directory', 'error_only', 'parked' or 'company'.
 
@@ -36,7 +38,7 @@ def host_kinds(records: DataFrame, websites: DataFrame, register: DataFrame) ->
     `parked_share` over its titled pages that are neither.
     """
     quoting = records.withColumn("abns", quoted_abns(utf8_text(F.col("payload"))))
-    captures = materialize(hosted_pages(extract_pages(quoting, "http_status", "abns")))
+    captures = materialize(hosted_pages(extract_pages(quoting, "http_status", "abns", url_marker="")))
     pages = materialize(with_key(_pages_by_outcome(captures, hosted_pages(websites))))
 
     is_parked = F.concat(F.lit(" "), "key", F.lit(" ")).rlike(f" (?:{'|'.join(PARKING_PHRASES)}) ")
@@ -56,10 +58,30 @@ def host_kinds(records: DataFrame, websites: DataFrame, register: DataFrame) ->
     return evidence.select("host", kind.alias("host_kind"), "n_pages", "n_companies", "error_share", "parked_share")
 
 
+def unfit_hosts(links: DataFrame, records: DataFrame) -> DataFrame:
+    """The hosts of a tiered mapping that are beyond doubt no company's site, with their `host_kind`.
+
+    `host_kinds` raises suspicions for review. This rule is stricter, as pages are withheld on its word alone: links
+    to many companies, a parking title on most pages, or several responses that are all errors.
+    """
+    is_parked = F.lower("company_name").contains("domain parked")
+    hosts = links.dropna(subset="host").groupBy("host").agg(
+        F.count_distinct("abn").alias("n_abns"), (F.count_if(is_parked) / F.count("*")).alias("parked_share")
+    )
+    only_fails = F.expr("min(record_id) < max(record_id) and bool_and((http_status >= 400) is true) as only_fails")
+    outcomes = responses(records).groupBy(host_of("url").alias("host")).agg(only_fails)
+    kind = (
+        F.when(F.col("n_abns") >= MIN_WITHHELD_COMPANIES, "directory")
+        .when(F.col("parked_share") > MIN_PARKED_SHARE, "parked")
+        .when(F.col("only_fails"), "error_only")
+    )
+    return hosts.join(outcomes, "host", "left").select("host", kind.alias("host_kind")).dropna()
+
+
 def company_pages(websites: DataFrame, kinds: DataFrame) -> DataFrame:
     """The pages that are fit for linking: all but those on hosts found not to be company sites."""
     flagged = kinds.where("host_kind != 'company'").select("host")
-    return lookup(websites.withColumn("host", host_of("url")), flagged, "host", "left_anti").drop("host")
+    return lookup(websites.withColumn("host", host_of("url")), flagged, "host", "left_anti").select(*websites.columns)
 
 
 def _share(condition: Column, among: Column) -> Column:

@@ -21,8 +21,9 @@ from sitelink.register.cleaning import clean_release, current_register
 from sitelink.session import concurrently, is_single_machine
 from sitelink.sources.catalog import export_csv_source
 from sitelink.sources.database import Database
+from sitelink.sources.register_files import read_raw_register
 
-JDBC_URL_SETTING = "spark.sitelink.jdbc.url"
+JDBC_SETTINGS = "spark.sitelink.jdbc."
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,30 @@ def mapping_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_links(warehouse, websites, register, clean_release(raw, RUN_TIME, "src_row"))
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring stored pages, register and mapping up to date together; return the mapping and which rows are new."""
+    websites, register, records, raw = tables(spark, data_dir, "websites", "abr_data", "warc_records", "register_rows")
+    warehouse = dataset.new_warehouse(spark)
+    with warehouse.transaction() as stored:
+        pages = stored.replace("websites", first_per_key(websites.where("url is not null"), ["url"], ["website_id"]))
+        links = merges.name_links(pages.rows, stored.replace("abr_data", current_register(register)).rows)
+        stored.replace("mapping", links.withColumn("linked_at", F.lit(None).cast("timestamp_ntz")))
+    greatest_id = websites.agg(F.max("website_id")).first()[0]
+    release = clean_release(raw, RUN_TIME, "src_row")
+    mapping = merges.refresh_incrementally(warehouse, records, release, RUN_TIME, greatest_id or 0)
+    return mapping.withColumn("is_new", F.isnotnull("linked_at")).drop("linked_at")
+
+
+def database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the register in a database schema while its mapping refers to it, and rebuild the models there."""
+    websites, register = tables(spark, data_dir, "websites", "abr_data")
+    database = serving_database(spark, default_schema="companies")
+    if not database.has_table("websites"):
+        serving.create_linked_tables(database, websites, current_register(register))
+    release = read_raw_register(spark, dataset.register_folder(spark, data_dir))
+    return serving.refresh_database(database, clean_release(release, RUN_TIME))
+
+
 def load_websites_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the stored pages to a constrained database table that supplies ids and load times."""
     websites, quarantine = table(spark, data_dir, "websites"), scratch_folder(spark, "quarantine")
@@ -138,14 +163,15 @@ def external_csv_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(lambda: round_trip("websites"), lambda: round_trip("abr_data")))
 
 
-def serving_database(spark: SparkSession) -> Database:
-    """The database that spark.sitelink.jdbc.url names.
+def serving_database(spark: SparkSession, default_schema: str | None = None) -> Database:
+    """The database that the settings spark.sitelink.jdbc.url and .schema name; any others there are its properties.
 
-    A single-machine session may leave it unset and gets a new Derby database inside its own process.
+    A single-machine session may leave the URL unset and gets a new Derby database inside its own process.
     Executors elsewhere could not reach that.
     """
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return Database(spark, url)
-    if not is_single_machine(spark):
-        raise ValueError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    return Database(spark, f"jdbc:derby:memory:sitelink_{uuid.uuid4().hex};create=true")
+    names = (key for key in spark.conf.getAll if key.startswith(JDBC_SETTINGS))
+    properties = {key.removeprefix(JDBC_SETTINGS): spark.conf.get(key) for key in names}
+    url, schema = properties.pop("url", None), properties.pop("schema", default_schema)
+    if not url and not is_single_machine(spark):
+        raise ValueError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
+    return Database(spark, url or f"jdbc:derby:memory:sitelink_{uuid.uuid4().hex};create=true", properties, schema)

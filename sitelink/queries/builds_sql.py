@@ -79,6 +79,17 @@ SELECT changed.* REPLACE (target.postcode AS postcode), if(target.abn IS NULL, '
     LEFT JOIN target ON target.abn = changed.abn
 """
 
+INCREMENTAL_REFRESH = f"""
+WITH earlier AS (
+    SELECT website_id, abn FROM (SELECT DISTINCT ON (url) * FROM websites WHERE url IS NOT NULL ORDER BY website_id) w
+    LEFT JOIN {CURRENT_REGISTER} a ON nullif(w.company_name, '') = a.company_name),
+later AS (
+    SELECT website_id, url, abn, if(abn IS NULL, 0.8, 1.0)::DOUBLE AS confidence_score FROM ({UPSERT_WEBSITES}) w
+    LEFT JOIN (FROM ({MERGE_REGISTER}) WHERE action != 'deleted') a ON nullif(w.company_name, '') = a.company_name)
+SELECT later.*, earlier.website_id IS NULL AS is_new
+FROM later LEFT JOIN earlier ON earlier.website_id = later.website_id AND earlier.abn IS NOT DISTINCT FROM later.abn
+"""
+
 MAPPING_DELTA = f"""
 WITH old_links AS (SELECT website_id, abn FROM {LINKS}),
 new_links AS (

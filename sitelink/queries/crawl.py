@@ -9,6 +9,7 @@ from sitelink.crawl.redirects import redirect_destinations
 from sitelink.functions.urls import url_under
 from sitelink.operators.scratch import scratch_folder
 from sitelink.plans import extraction
+from sitelink.plans.export import export_archives
 from sitelink.queries import dataset
 from sitelink.queries.dataset import ARCHIVE_BASE_URL, RUN_TIME, table, tables
 from sitelink.sources.archive_stores import PackedArchives
@@ -36,13 +37,11 @@ def first_index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the newest crawl's archives for the domain to storage once each, and add those already there."""
     index, archives = tables(spark, data_dir, "crawl_index", "crawl_archives")
-    output = scratch_folder(spark, "crawl")
-    local = archives.where("is_local").withColumn("location", url_under(output, manifest.archive_path("file_name")))
-    inputs = extraction.CrawlInputs(
-        index.where(F.col("crawl") == NEWEST_CRAWL),
-        PackedArchives(ARCHIVE_BASE_URL, archives),
-        write_files(local, "file_bytes"),
-    )
+    index, output = index.where(F.col("crawl") == NEWEST_CRAWL), scratch_folder(spark, "crawl")
+    local = archives.where("is_local")
+    names = manifest.archived_entries(index).select("file_name").union(local.select("file_name")).distinct()
+    local = local.join(manifest.short_paths(names), "file_name").withColumn("location", url_under(output, "path"))
+    inputs = extraction.CrawlInputs(index, PackedArchives(ARCHIVE_BASE_URL, archives), write_files(local, "file_bytes"))
     return extraction.fetch_crawl(inputs, output).drop("location", "error")
 
 
@@ -57,7 +56,7 @@ def warc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "http_status",
         F.length("payload").cast("bigint").alias("body_bytes"),
         F.md5("payload").alias("body_md5"),
-        F.col("damage").isNotNull().alias("damaged"),
+        F.col("is_end").alias("damaged"),
     )
 
 
@@ -136,3 +135,10 @@ def website_liveness(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncrawled_linked_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the company hosts that crawled pages link to but the index lacks, as seeds for the next crawl."""
     return uncrawled_hosts(*tables(spark, data_dir, "warc_records", "crawl_index"))
+
+
+def export_domain_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repack the wanted pages of all archives into new archives with their own index; list what reads back."""
+    crawls = table(spark, data_dir, "crawl_archives").select("file_name", "crawl")
+    archives = dataset.archive_files(spark, data_dir).join(crawls, "file_name")
+    return export_archives(archives, scratch_folder(spark, "export"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitelink.linking import exact, ownership, rules, similarity, tiers
 from sitelink.linking.reports import normalized_pages
 from sitelink.operators.scratch import scratch_folder
+from sitelink.plans import sites
 from sitelink.queries import dataset
 from sitelink.queries.dataset import table, tables
 from sitelink.register.entities import aliases, name_history
@@ -83,9 +84,21 @@ def tiered_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_table(links, f"{dataset.new_database(spark)}.tiered_mapping")
 
 
+def company_site_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tiered mapping without the pages of directories, parked domains and error-only hosts."""
+    inputs = tables(spark, data_dir, "websites", "abr_data", "warc_records")
+    return sites.publish_company_sites(*inputs, scratch_folder(spark, "company-sites"))
+
+
+def site_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find hosts whose pages redirect to another host, and carry their company links over to it."""
+    inputs = tables(spark, data_dir, "warc_records", "websites", "abr_data")
+    return sites.publish_migrations(*inputs, scratch_folder(spark, "migrations"))
+
+
 def host_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one company per host, by the number of its pages that bear the company's name."""
-    return ownership.host_owners(*tables(spark, data_dir, "websites", "abr_data"))
+    return ownership.host_owners(*tables(spark, data_dir, "websites", "abr_data")).drop("n_winners")
 
 
 def host_inherited_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from sitelink.queries.common_sql import (
     name_key,
     words,
 )
+from sitelink.queries.crawl_sql import RESOLVE_REDIRECTS
 from sitelink.queries.register_sql import REGISTER_NAME_HISTORY
 
 _PAGES = f"(SELECT *, {name_key('company_name')} AS key, {host('url')} AS host FROM websites)"
@@ -142,8 +143,35 @@ LEFT JOIN winners USING (host)
 """
 
 HOST_INHERITED_MAPPING = f"""
+WITH winners AS (FROM ({HOST_VOTES}) QUALIFY votes = max(votes) OVER (PARTITION BY host))
 SELECT website_id, abn, share FROM {_PAGES} JOIN ({HOST_OWNER}) USING (host)
-WHERE share >= 0.5 AND website_id NOT IN (SELECT website_id FROM {LINKS})
+WHERE share > 0.5 AND website_id NOT IN (SELECT website_id FROM {LINKS})
+    AND host IN (SELECT host FROM winners GROUP BY host HAVING count(*) = 1)
+"""
+
+COMPANY_SITE_MAPPING = f"""
+WITH linked AS (FROM ({TIERED_MAPPING}) JOIN {_PAGES} USING (website_id)),
+unfit AS (
+    SELECT host FROM linked GROUP BY host
+    HAVING count(DISTINCT abn) >= 10 OR 2 * count(*) FILTER (company_name ILIKE '%domain parked%') > count(*)
+    UNION SELECT {host("headers['warc-target-uri']")} FROM warc_records WHERE rec_type = 'response' GROUP BY 1
+    HAVING count(DISTINCT record_id) >= 2 AND count(*) FILTER (http_status >= 400) = count(*))
+SELECT website_id, host, abn, tier, n_candidates FROM linked ANTI JOIN unfit USING (host)
+"""
+
+SITE_MIGRATIONS = f"""
+WITH moves AS (
+    SELECT {host("url")} AS old_host, {host("final_url")} AS new_host, count(*) AS n_moved
+    FROM ({RESOLVE_REDIRECTS}) WHERE old_host != new_host GROUP BY 1, 2),
+sizes AS (
+    SELECT {host("url")} AS old_host, count(DISTINCT url) AS n_urls
+    FROM (SELECT headers['warc-target-uri'] AS url FROM warc_records WHERE rec_type = 'response') GROUP BY 1),
+carried AS (
+    SELECT host AS old_host, abn, count(*) AS n_pages FROM ({TIERED_MAPPING}) JOIN {_PAGES} USING (website_id)
+    WHERE abn IS NOT NULL GROUP BY 1, 2)
+SELECT old_host, new_host, n_urls, n_moved, abn, coalesce(n_pages, 0) AS n_pages
+FROM (SELECT DISTINCT ON (old_host) * FROM moves ORDER BY n_moved DESC, new_host)
+JOIN sizes USING (old_host) LEFT JOIN carried USING (old_host)
 """
 
 COMPANY_SITE_CLUSTERS = f"""

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitelink.crawl.discovery import ranked_hosts
 from sitelink.crawl.pages import current_pages
 from sitelink.linking import evaluation, reports
 from sitelink.linking.host_kinds import host_kinds
-from sitelink.linking.ownership import web_profiles
+from sitelink.linking.ownership import host_owners, web_profiles
 from sitelink.queries.dataset import bulk_register, tables
 from sitelink.register.entities import addresses
+from sitelink.session import concurrently
 
 
 def company_web_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +62,10 @@ def approx_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def non_company_host_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag directories, parked domains and error-only hosts, whose pages are not company sites."""
     return host_kinds(*tables(spark, data_dir, "warc_records", "websites", "abr_data"))
+
+
+def host_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank hosts by the links that other sites give them, to show which unmatched ones to review first."""
+    records, websites, register = tables(spark, data_dir, "warc_records", "websites", "abr_data")
+    ranked, owners = concurrently(lambda: ranked_hosts(records), lambda: host_owners(websites, register))
+    return ranked.join(owners, "host", "left").select("host", "abn", "n_in", "n_out", "score")
