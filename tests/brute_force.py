@@ -178,8 +178,11 @@ def warc_scan(data_dir):
 def fetch_archives(data_dir):
     store = {row["file_name"]: row for row in read_table(data_dir, "crawl_archives")}
     counts = Counter(entry["filename"] for entry in index_entries(data_dir) if entry["crawl"] == "2023-42")
-    for name in {*counts, *store}:
-        path, size = "archives/" + name.split("/")[-1], len(store[name]["file_bytes"]) if name in store else None
+    names = {*counts, *(name for name in store if store[name]["is_local"])}
+    segments = Counter(name.split("/")[-1] for name in names)
+    for name in names:
+        path = "archives/" + (name if segments[name.split("/")[-1]] > 1 else name.split("/")[-1])
+        size = len(store[name]["file_bytes"]) if name in store else None
         if name in counts:
             yield name, "index", ARCHIVE_BASE_URL + name, path, counts[name], name in store, size
         if name in store and store[name]["is_local"]:
@@ -335,3 +338,28 @@ def greedy_pairs(pairs):
 
 def official_site_assignment(data_dir):
     return greedy_pairs(tuples(run_sql(data_dir, HOST_VOTES)))
+
+
+def database_refresh(data_dir):
+    pages = {}
+    for row in sorted(read_table(data_dir, "websites"), key=lambda row: row["website_id"]):
+        widths = {"url": 255, "company_name": 255, "industry": 100}
+        if row["url"] is not None and all(len((row[name] or "").rstrip(" ")) <= n for name, n in widths.items()):
+            pages.setdefault(row["url"][:255], (row["website_id"], row["company_name"] and row["company_name"][:255]))
+    holders, rows = defaultdict(list), []
+    for abn, name, *_ in sorted(clean_register(data_dir), key=lambda company: nulls_last(company[0])):
+        holders[name].append(abn)
+    for website_id, title in pages.values():
+        rows += [(website_id, abn, 1.0) for abn in holders[title]] or [(website_id, None, 0.8)]
+    return [(mapping_id, *row) for mapping_id, row in enumerate(rows, 1)]
+
+
+def linked_urls(body):
+    urls, parser = [], HTMLParser()
+    parser.handle_starttag = lambda tag, attrs: urls.append(tag == "a" and (dict(attrs).get("href") or "").strip())
+    parser.feed(body.decode(errors="ignore"))
+    return [url for url in urls if url and url.lower().startswith(("http://", "https://"))]
+
+
+def host_of(url):
+    return re.split("[/?#:]", url.partition("://")[2])[0].lower() or None

@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from statistics import mean
 
+import numpy as np
+
 from sitelink.queries import builds_sql, checks_sql, common_sql, crawl_sql, links_sql, reports_sql
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, read_table, run_sql, tuples
@@ -101,7 +103,8 @@ def learned_page_company_name(result, data_dir):
     pages = [page for page in run_sql(data_dir, common_sql.EXTRACTED_PAGES).to_pylist() if page["http_status"] == 200]
     untitled = {page["record_id"] for page in pages if "example" in page["url"] and not page["company_name"]}
     named = result["record_id"].to_pylist()
-    assert len(named) == len(set(named)) and untitled <= set(named) <= {page["record_id"] for page in pages}
+    live = {row["record_id"] for row in read_table(data_dir, "warc_records") if row["http_status"] == 200}
+    assert len(named) == len(set(named)) and untitled <= set(named) <= live
     for row in result.to_pylist():
         assert row["confidence_score"] is row["company_name"] is None or 0.5 <= row["confidence_score"] <= 1
 
@@ -111,3 +114,39 @@ def non_company_host_detection(result, data_dir):
     assert len(hosts) == len(set(hosts))
     assert set(run_sql(data_dir, links_sql.HOST_OWNER)["host"].to_pylist()) <= set(hosts)
     assert set(result["host_kind"].to_pylist()) <= {"company", "directory", "parked", "error_only"}
+    captured = (row for row in read_table(data_dir, "warc_records") if row["rec_type"] == "response")
+    urls = {dict(row["headers"]).get("warc-target-uri") or "" for row in captured}
+    assert set(map(brute_force.host_of, urls)) - {None} <= set(hosts)
+
+
+def export_domain_archives(result, data_dir):
+    crawls = {row["file_name"]: row["crawl"] for row in read_table(data_dir, "crawl_archives")}
+    expected = [
+        (crawls[name], name, record_no, url, status, digest)
+        for name, record_no, kind, url, status, _, digest, _ in brute_force.warc_scan(data_dir)
+        if kind == "response" and ".com.au" in (url or "")
+    ]
+    assert_same_rows(result.drop(["file_name", "byte_offset", "byte_length"]), expected)
+    ends = Counter()
+    for row in result.sort_by("byte_offset").to_pylist():
+        assert row["byte_offset"] == ends[row["crawl"], row["file_name"]]
+        ends[row["crawl"], row["file_name"]] += row["byte_length"]
+    assert len(ends) == len({file_name for _, file_name in ends})
+
+
+def host_link_rank(result, data_dir):
+    newest = "SELECT DISTINCT ON (url) url, http_status, payload FROM {} ORDER BY captured_at DESC, record_id DESC"
+    pages = [
+        (brute_force.host_of(url), body)
+        for url, status, body in tuples(run_sql(data_dir, newest.format(common_sql.WANTED_RESPONSES)))
+        if status == 200 and brute_force.host_of(url)
+    ]
+    links = {(host, brute_force.host_of(url)) for host, body in pages for url in brute_force.linked_urls(body)}
+    edges = {(src, dst) for src, dst in links if dst not in (src, None)}
+    hosts = sorted({host for host, _ in pages} | {dst for _, dst in edges})
+    matrix = np.array([(src, dst) in edges for dst in hosts for src in hosts]).reshape(len(hosts), len(hosts))
+    owners = {row[0]: row[1] for row in tuples(run_sql(data_dir, links_sql.HOST_OWNER))}
+    assert_same_rows(result.drop("score"), zip(hosts, map(owners.get, hosts), matrix.sum(axis=1), matrix.sum(axis=0)))
+    walk = matrix | ~matrix.any(axis=0)
+    scores = np.linalg.solve(np.eye(len(hosts)) - 0.85 * walk / walk.sum(axis=0), np.full(len(hosts), 0.15))
+    assert np.allclose(result.sort_by("host")["score"], scores, rtol=1e-7)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sitelink.operators import sizing
+from sitelink.operators import cohorts, sizing
 from sitelink.schemas import TABLES
 from sitelink.session import overridden
 
@@ -20,7 +20,11 @@ from sitelink.session import overridden
 @contextmanager
 def large_table_plans(spark):
     """Make small tables take the paths of large ones: nothing is broadcast, and a few rows make a hot key."""
-    with patch.object(sizing, "MIN_HOT_ROWS", 3), overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with (
+        patch.object(sizing, "MIN_HOT_ROWS", 3),
+        patch.object(cohorts, "MAX_LISTED", 1),
+        overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
         yield
 
 

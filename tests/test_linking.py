@@ -9,11 +9,12 @@ from sitelink.linking import ownership, similarity, tiers
 from sitelink.linking.evaluation import estimated_match_rate, sample_for_review
 from sitelink.linking.host_kinds import company_pages, host_kinds
 from sitelink.linking.rules import by_contained_name
+from sitelink.operators import cohorts
 from sitelink.queries import links_sql, reports_sql
 from sitelink.queries.dataset import tables
 from sitelink.schemas import ABR_DATA, WARC_RECORDS, WEBSITES
 from sitelink.session import concurrently
-from tests import files
+from tests import brute_force, files
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, run_sql, tuples, write_dataset
 
 
@@ -69,6 +70,55 @@ def test_a_name_shared_by_all_hosts_and_all_companies_is_never_expanded(spark):
     )
 
 
+def test_a_shared_name_stays_whole_when_each_company_has_a_second_name_on_a_page(spark):
+    """Every host shows the shared name. Host i also shows the second name of the i-th company from the end."""
+    n = 60_000
+    names = "explode(array('SAME NAME', concat('OWN ', {}))) as company_name"
+    websites = spark.range(100_000, 100_000 + n).selectExpr("id", names.format("259999 - id")).selectExpr(
+        "concat('https://', id, '/', company_name) as url",
+        "company_name",
+        "'Retail' as industry",
+        "cast(null as timestamp_ntz) as extracted_at",
+    )
+    register = spark.range(100_000, 100_000 + n).selectExpr("string(id) as abn", names.format("id"))
+
+    def check(job, columns, expected):
+        result = job(websites, register).selectExpr(*columns)
+        assert tuples(result.groupBy(result.columns).count()) == [expected]
+
+    is_own = "int(host) + int(abn) = 259999 as is_own"
+    concurrently(
+        partial(check, ownership.host_owners, [is_own, "n_candidates", "share"], (True, n, 1.0, n)),
+        partial(check, ownership.web_profiles, ["n_pages", "n_hosts"], (n + 1, n, n)),
+        partial(check, ownership.official_sites, [is_own, "n_pages"], (True, 2, n)),
+    )
+
+
+def test_wide_and_listed_names_together_give_the_plain_results(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohorts, "MAX_LISTED", 5)
+    draw = random.Random(12)
+
+    def name():
+        return f"N {int(draw.paretovariate(0.4))}"
+
+    pages = [
+        (n, f"https://{draw.randrange(25)}/{draw.randrange(4)}", name(), draw.choice([None, *"abc"])) for n in range(150)
+    ]
+    pages += [(n, None, f"{name()} and {name()}") for n in range(150, 200)]
+    data_dir = write_dataset(tmp_path, websites=pages, abr_data=[(str(draw.randrange(40)), name()) for _ in range(120)])
+    inputs = tables(spark, data_dir, "websites", "abr_data")
+    owners, profiles, links, sites = concurrently(
+        lambda: ownership.host_owners(*inputs).drop("n_winners").toArrow(),
+        lambda: ownership.web_profiles(*inputs).toArrow(),
+        lambda: tiers.strongest_links(*inputs).toArrow(),
+        lambda: ownership.official_sites(*inputs).toArrow(),
+    )
+    assert_matches_sql(owners, data_dir, links_sql.HOST_OWNER)
+    assert_matches_sql(profiles, data_dir, reports_sql.COMPANY_WEB_PROFILE)
+    assert_matches_sql(links, data_dir, links_sql.TIERED_MAPPING)
+    assert_same_rows(sites, brute_force.official_site_assignment(data_dir))
+
+
 def test_a_huge_title_counts_in_full_and_in_linear_time(spark):
     filler = " ".join(f"W{n}" for n in range(150_000))
     long_name = filler[: filler.index(" W2000 ")]

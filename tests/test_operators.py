@@ -3,21 +3,24 @@
 import itertools
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sitelink.operators.assignment import greedy_assignment
+from sitelink.operators import assignment
 from sitelink.operators.chains import follow_chains
-from sitelink.operators.cohorts import with_cohort
+from sitelink.operators.cohorts import Cohorts
 from sitelink.operators.components import connected_components
 from sitelink.operators.cover import greedy_picks
 from sitelink.operators.edit_distance import edit_distance_join
 from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.numbering import number_rows
+from sitelink.operators.page_rank import page_rank
 from sitelink.operators.rows import ascending, first_per_key, top_per_key
 from sitelink.operators.sequences import collapse_runs, running_totals
+from sitelink.operators.sizing import hot_keys, key_loads
 from sitelink.session import overridden
 from tests.brute_force import greedy_pairs, nulls_last
 from tests.helpers import assert_same_rows, frame, physical_plan, tuples
@@ -42,7 +45,7 @@ def largest_share(rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot", ["8", "7", "null"], ids=["matched", "unmatched", "null"])
-def test_a_salted_lookup_equals_a_plain_join(spark, at_scale, how, hot):
+def test_a_lookup_equals_a_plain_join(spark, at_scale, how, hot):
     rows, table = skewed(spark, 300, hot=hot), spark.range(0, 300, 2).selectExpr("id as key", "-id as value")
     assert_same_rows(lookup(rows, table, "key", how), tuples(rows.join(table, "key", how)))
 
@@ -68,9 +71,28 @@ def test_first_per_key_reduces_before_the_shuffle(spark):
     assert "Partial" in plan[plan.index("Exchange") :]
 
 
-def test_a_rank_limit_that_could_not_be_applied_early_is_refused(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        top_per_key(skewed(spark, 30), ["key"], ["id"], 10**6, "position")
+def test_a_rank_limit_beyond_sparks_own_is_applied_per_partition_first(spark):
+    top = top_per_key(skewed(spark, 30_000, hot="-1").where("key = -1"), ["key"], ["id"], 1001, "position")
+    assert_same_rows(top, [(-1, 3 * n, n + 1) for n in range(1001)])
+
+
+def test_spark_can_split_a_hot_lookup_between_two_aggregations(spark, at_scale):
+    sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    settings = {f"spark.sql.adaptive.{name}": "10k" for name in sizes}
+    with overridden(spark, settings | {"spark.sql.shuffle.partitions": "40"}):
+        rows = skewed(spark, 60_000).withColumn("id", F.xxhash64("id"))
+        totals = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("id"), F.max("count"))
+        assert len(totals.collect()) == 40_000 and "skew=true" in physical_plan(totals)
+
+
+def test_every_hot_key_is_found(spark, at_scale):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        hot, _ = hot_keys(key_loads(spark.range(3000).selectExpr("id % 300 as key"), ["key"]))
+    assert len(hot) == 300
+
+
+def test_a_large_fanout_from_a_broadcast_leaves_the_scanning_task(spark):
+    assert largest_share(fanout_join(skewed(spark, 900, "a").coalesce(1), skewed(spark, 900, "b"), "key")) < 0.25
 
 
 def test_row_numbers_have_no_gaps_across_ranges_and_ties(spark, uncoalesced):
@@ -126,22 +148,51 @@ def test_chains_end_or_loop(spark):
     assert_same_rows(follow_chains(frame(spark, "node int, target int", pointers)), expected)
 
 
-def test_cohorts_hold_only_members_with_the_same_names(spark):
-    held = {"1": "a", "2": "a", "3": "ac", "4": "ac", "5": "abc", "6": "c"}
+def test_cohorts_are_formed_by_wide_names_alone(spark, at_scale):
+    held = {"1": "a", "2": "ax", "3": "ac", "4": "acy", "5": "c", "6": "z"}
     holdings = frame(spark, "member string, name string", [(member, name) for member in held for name in held[member]])
-    cohorts = with_cohort(holdings, "member", "name").groupBy("cohort").agg(F.sort_array(F.collect_set("member")))
-    assert sorted(members for _, members in tuples(cohorts)) == [["1", "2"], ["3", "4"], ["5"], ["6"]]
+    formed = Cohorts.form(holdings, frame(spark, "name string", zip("aaccxxyz")), "member", "name")
+    cohorts = formed.holdings.dropna().groupBy("cohort").agg(F.sort_array(F.collect_set("member")))
+    assert sorted(members for _, members in tuples(cohorts)) == [["1", "2"], ["3", "4"], ["5"]]
+
 
+def assigned(spark, bids, seats, slice_bids):
+    bid_table = frame(spark, "bidder string, weight bigint, pool string, seat string", bids)
+    return assignment.greedy_assignment(bid_table, frame(spark, "pool string, seat string", seats), slice_bids)
 
-@pytest.mark.parametrize("max_local_bids", [12, 1000], ids=["in_passes", "in_tasks"])
-def test_assignment_equals_the_sequential_rule(spark, max_local_bids):
+
+@pytest.mark.parametrize("slice_bids", [25, 1000], ids=["many_slices", "one_slice"])
+def test_assignment_equals_the_sequential_rule(spark, slice_bids):
     draw = random.Random(6)
-    seats = [(draw.choice("aaaaaabbbcdefg"), f"s{n:02d}") for n in range(30)]
-    bids = [(f"b{n:02d}", pool, draw.choice([1, 1, 2])) for n in range(40) for pool in {"a", draw.choice("abcdefg")}]
-    pairs = [(bidder, seat, weight) for bidder, pool, weight in bids for seat_pool, seat in seats if seat_pool == pool]
-    bid_table = frame(spark, "bidder string, pool string, weight bigint", bids)
-    seat_table = frame(spark, "pool string, seat string", seats)
-    assert_same_rows(greedy_assignment(bid_table, seat_table, max_local_bids), greedy_pairs(pairs))
+    pools = {f"s{n:02d}": draw.choice([*"aaaaaabbbcdefg", None, None]) for n in range(45)}
+    bids = [
+        (f"b{n:02d}", draw.choice([1, 1, 2]), *target)
+        for n in range(50)
+        for seat in [draw.choice(list(pools))]
+        for target in draw.sample([("a", None), (draw.choice("bcdefg"), None), (pools[seat], seat)], 2)
+    ]
+    pairs = [
+        (bidder, seat, weight)
+        for bidder, weight, pool, named in bids
+        for seat in pools
+        if pools[seat] == pool and named in (None, seat)
+    ]
+    seats = [(pool, seat) for seat, pool in pools.items() if pool]
+    assert_same_rows(assigned(spark, bids, seats, slice_bids), greedy_pairs(pairs))
+
+
+def test_a_long_chain_of_bids_takes_few_passes(spark):
+    pairs = [(f"b{(n + 1) // 2}", f"s{n // 2}", 5000 - n) for n in range(3000)]
+    with patch.object(assignment, "_play_slices", wraps=assignment._play_slices) as passes:
+        found = assigned(spark, [(bidder, weight, None, seat) for bidder, seat, weight in pairs], [], 1001)
+    assert_same_rows(found, greedy_pairs(pairs))
+    assert passes.call_count <= 4
+
+
+def test_page_rank_converges_on_cycles_and_dead_ends(spark):
+    nodes, edges = frame(spark, "node string", zip("abcd")), frame(spark, "src string, dst string", ["ab", "ba", "ca"])
+    scores = dict(tuples(page_rank(nodes, edges, damping=0.5, tolerance=1e-4)))
+    assert scores == pytest.approx({"a": 32 / 21, "b": 28 / 21, "c": 12 / 21, "d": 12 / 21}, rel=1e-3)
 
 
 def test_picks_from_shortlists_equal_picks_from_all_sets(spark):
