@@ -1,6 +1,8 @@
 """Connected components by repeated contraction."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -9,39 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.operators.joins import lookup
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, tidily
 
 # The most edges that a task holds in memory at once.
 CHUNK_EDGES = 1_000_000
 
 
+@tidily
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Give each `node` of the edges (`src`, `dst`) a `component`, named after an arbitrary member.
 
     In a pass, every task joins up the edges it happens to hold and elects a hub for each piece. A node seen
     by several tasks then ties their hubs together, and those ties are the edges of the next pass. Only hubs
     survive, and they are elected by a fresh hash each time, so even a long chain shrinks geometrically. A
-    node of any degree leaves one row per chunk of edges.
+    node of any degree leaves one row per chunk of edges. Chunks are filled up, so the edges of the last pass,
+    which fit into one, are joined up completely.
     """
     kind = edges.schema["src"].dataType.simpleString()
+    join_up = partial(_hubs_by_chunk, chunk_edges=chunk_edges)
     levels = []
     for level in count():
-        ranked = edges.select(
-            "src",
-            "dst",
-            F.xxhash64("src", F.lit(level)).alias("src_rank"),
-            F.xxhash64("dst", F.lit(level)).alias("dst_rank"),
-        )
-        pieces = ranked.mapInArrow(lambda batches: _hubs_by_chunk(batches, chunk_edges), f"node {kind}, hub {kind}")
-        pieces = materialize(pieces)
-        best_hub = F.min_by("hub", F.xxhash64("hub", F.lit(level)))
-        is_split = F.min("hub") != F.max("hub")
-        parents = materialize(pieces.groupBy("node").agg(best_hub.alias("parent"), is_split.alias("is_split")))
-        levels.append(parents.drop("is_split"))
-        split = parents.where("is_split")
-        if split.isEmpty():
+        edges = materialize(edges.select("src", "dst"))
+        n_chunks = max(1, math.ceil(edges.count() / chunk_edges))
+        ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in ("src", "dst")})
+        pieces = materialize(ranked.coalesce(n_chunks).mapInArrow(join_up, f"node {kind}, hub {kind}"))
+        if n_chunks == 1:
+            levels.append(pieces.withColumnRenamed("hub", "parent"))
             break
-        ties = lookup(pieces, split, "node", "inner").where("hub != parent")
+        best_hub = F.min_by("hub", F.xxhash64("hub", F.lit(level)))
+        parents = materialize(pieces.groupBy("node").agg(best_hub.alias("parent")))
+        levels.append(parents)
+        ties = lookup(pieces, parents, "node", "inner").where("hub != parent")
         edges = ties.selectExpr("hub as src", "parent as dst").distinct()
 
     labels = levels.pop().withColumnRenamed("parent", "component")
