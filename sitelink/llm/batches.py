@@ -1,11 +1,13 @@
 """Running vectorised code over Arrow batches in slices of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes per byte of input. A larger value is a slice of its own.
@@ -44,6 +46,16 @@ def vectorised(
     return F.arrow_udf(run, return_type)(F.struct(*(column.alias(f"_{i}") for i, column in enumerate(arguments))))
 
 
+def shared(model: object) -> Broadcast:
+    """Broadcast an object of fixed size together with its code, so that executors needn't have this package."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return SparkSession.active().sparkContext.broadcast(WithCode())
+
+
 def whole_keys(
     batches: Iterable[pa.RecordBatch],
     key: str,

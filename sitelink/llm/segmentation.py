@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sitelink.llm.batches import byte_strings, lists, offsets, owners, ranges, scrambled, utf8_bytes, vectorised
+from sitelink.llm.batches import byte_strings, lists, offsets, owners, ranges, scrambled, shared, utf8_bytes, vectorised
 
 _SPACE_MARK = "▁"
 
@@ -34,7 +34,7 @@ class PieceSampler:
 
     def __init__(self, model_file: str, alpha: float = 0.5) -> None:
         self.vocabulary = Vocabulary(SentencePieceProcessor(model_file=model_file), alpha)
-        self._shared = SparkSession.active().sparkContext.broadcast(self.vocabulary)
+        self._shared = shared(self.vocabulary)
 
     def encode(self, text: Column | str, key: Column | str, seed: int = 0) -> Column:
         """The ids of one sampled segmentation of the whole text, always the same for one text, `key` and `seed`.
@@ -42,14 +42,14 @@ class PieceSampler:
         The text is not normalised. A null text gives null and an empty one no ids. A null key is a key like any
         other.
         """
-        shared = self._shared
+        pieces = self._shared
         row_seed = F.xxhash64(F.lit(seed), key)
-        return vectorised(lambda texts, seeds: shared.value.sample(texts, seeds), "array<int>", text, row_seed)
+        return vectorised(lambda texts, seeds: pieces.value.sample(texts, seeds), "array<int>", text, row_seed)
 
     def decode(self, ids: Column | str) -> Column:
         """The exact text that `encode` was given. Null gives null; null, control and unknown ids add nothing."""
-        shared = self._shared
-        return F.make_valid_utf8(vectorised(lambda rows: shared.value.spell(rows), "binary", ids).cast("string"))
+        pieces = self._shared
+        return F.make_valid_utf8(vectorised(lambda rows: pieces.value.spell(rows), "binary", ids).cast("string"))
 
 
 class _Lattice(NamedTuple):

@@ -6,10 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from sitelink.llm.batches import byte_strings, offsets, utf8_bytes, vectorised
+from sitelink.llm.batches import byte_strings, offsets, shared, utf8_bytes, vectorised
 
 ID_BYTES = 4
 
@@ -28,7 +28,7 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
 
     The file is in the format of the `tokenizers` library. It is read where the job starts, and broadcast.
     """
-    encoder = SparkSession.active().sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text("utf-8")))
+    encoder = shared(_Encoder(Path(tokenizer_file).read_text("utf-8")))
     return vectorised(lambda texts: encoder.value.encode(texts, end_id), "binary", text)
 
 
