@@ -73,7 +73,8 @@ class DuplicateLedger:
         both = arrivals.unionByName(state, allowMissingColumns=True)
         with overridden(self.spark, STATE_SETTINGS):
             self._drain(both.writeStream.outputMode("update").foreachBatch(self._decide), "state")
-        self.spark.createDataFrame([], _DECISIONS).limit(0).write.mode("ignore").parquet(self._batch_path(-1))
+        # An empty batch makes the decisions readable before anything has arrived.
+        self.spark.range(0).toDF("doc_id").write.mode("ignore").parquet(self._batch_path(-1))
         return self
 
     def decisions(self) -> DataFrame:
@@ -117,7 +118,7 @@ class DuplicateLedger:
             texts = _texts_at(hits.select(firsts.columns).union(firsts))
             first_texts = texts.where("not is_hit").select("digest", F.col("text").alias("first_text"))
             collisions = texts.where("is_hit").join(first_texts, "digest").where("text != first_text")
-            decisions = arrivals.join(collisions.select("file", "row", "text"), ["file", "row"], "left").selectExpr(
+            decisions = arrivals.join(collisions.select("file", "row", "text"), ["row", "file"], "left").selectExpr(
                 "doc_id",
                 "digest",
                 "file",
@@ -154,7 +155,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = DuplicateLedger(spark, inbox, scratch_folder(spark, "ledger")).catch_up().groups()
     dropped = materialize(groups.where("not kept").select("file", "row"))
     stored = _located(spark.read.schema(delivered.schema).parquet(inbox))
-    kept = stored.join(dropped.hint("shuffle_hash"), ["file", "row"], "left_anti")
+    kept = stored.join(dropped, ["row", "file"], "left_anti")
     return kept.select(*((kept.text if name == "text" else kept.others[name]).alias(name) for name in docs.columns))
 
 
@@ -171,5 +172,5 @@ def _texts_at(places: DataFrame) -> DataFrame:
     if not files:
         return places.withColumn("text", F.lit(""))
     stored = _located(places.sparkSession.read.schema(_DOCUMENTS).parquet(*files))
-    found = stored.join(places.hint("shuffle_hash"), ["file", "row"])
+    found = stored.join(places, ["row", "file"])
     return materialize(found.select(*places.columns, normalised(F.col("text")).alias("text")))
