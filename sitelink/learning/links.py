@@ -22,7 +22,6 @@ from sitelink.register.cleaning import current_register
 
 _MAX_EDITS = 2
 _MIN_NEAR_CHARS = 8
-_DNS_LABEL_CHARS = 63
 
 # How a page and a company can agree. `lead` is the first word of the company's name key, `opening` the first two.
 TITLE_AGREEMENTS = {
@@ -39,7 +38,6 @@ HOST_AGREEMENTS = {
         "least(length(host_label), length(key_label)) >= 4"
         " and (startswith(host_label, key_label) or startswith(key_label, host_label))"
     ),
-    "host_holds_opening": "opening != lead and contains(host_label, replace(lower(opening), ' '))",
     "host_holds_lead": "length(lead) >= 4 and contains(host_label, lower(lead))",
 }
 _TITLE_AGREES, _HOST_AGREES = (f"({' or '.join(names)})" for names in (TITLE_AGREEMENTS, HOST_AGREEMENTS))
@@ -141,7 +139,7 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
     """The pairs worth scoring, drawn from the whole register.
 
     A page reaches the names that equal its title, as written or as keys, are within two edits of it, are the longest
-    inside it, or spell its host; and those whose first one or two words are in its title or begin its host.
+    inside it, or spell its host; and those whose first one or two words are in its title or spell its host.
 
     Companies that are reached in the same way and are alike in status and in having namesakes look the same to the
     model. Every such class is scored, through its least ABN, so a common name or first word is split into a few
@@ -169,8 +167,6 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
     titled = pages.select("website_id", short_id(F.col("title_key")).alias("title"))
     word_pairs = F.regexp_extract_all("title_key", F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"))
     labels = F.transform(F.concat(key_words("title_key"), word_pairs), key_label)
-    lengths = F.sequence(F.lit(4), F.least(F.length("host_label"), F.lit(_DNS_LABEL_CHARS)))
-    host_starts = F.transform(lengths, lambda length: F.left("host_label", length))
     clues = union_all(
         rows.select("website_id", F.lit(kind).alias("kind"), clue.alias("clue"))
         for rows, kind, clue in (
@@ -178,7 +174,7 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
             (pages, "key", F.col("title_key")),
             (lookup(titled, related, "title", "inner"), "key", F.col("key")),
             (pages, "label", F.explode(F.array_distinct(labels))),
-            (pages, "label", F.explode(F.array_union(host_starts, F.array("host_label")))),
+            (pages, "label", F.col("host_label")),
         )
     )
     return lookup(clues, classes, ["kind", "clue"], "inner").select(*PAIR).distinct()

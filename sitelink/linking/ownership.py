@@ -66,8 +66,8 @@ def official_sites(websites: DataFrame, register: DataFrame) -> DataFrame:
 def web_profiles(websites: DataFrame, register: DataFrame) -> DataFrame:
     """Every company's linked URLs and hosts, main URL, commonest industry and latest extraction."""
     cohorts = _company_cohorts(websites, register)
-    industry = industry_key("industry").alias("industry")
-    links = cohorts.links(websites.select("company_name", "url", host_of("url").alias("host"), industry, "extracted_at"))
+    host, industry = host_of("url").alias("host"), industry_key("industry").alias("industry")
+    links = cohorts.links(websites.select("company_name", "url", host, industry, "extracted_at"))
 
     declared = links.where("industry is not null").groupBy("cohort", "abn", "industry").count()
     inherited = declared.where("abn is null").selectExpr("cohort", "industry", "count as inherited")

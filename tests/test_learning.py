@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sitelink.learning.links import LinkEvidence, train_link_model
+from sitelink.learning.links import LinkEvidence, candidate_links, train_link_model
 from sitelink.learning.mixture import fit_mixture
 from sitelink.learning.patterns import PatternClassifier
 from sitelink.linking.evaluation import labelled_pairs
@@ -14,6 +14,7 @@ from sitelink.plans import training
 from sitelink.queries.dataset import table, tables
 from sitelink.queries.learned import learned_mapping, unlabelled_link_score
 from sitelink.schemas import ABR_DATA, WARC_RECORDS, WEBSITES
+from sitelink.session import concurrently
 from tests import files
 from tests.guarantees import labels, roc_auc
 from tests.helpers import assert_same_rows, frame, tuples
@@ -70,6 +71,37 @@ def test_the_learned_mapping_is_precise_and_finds_most_links(spark, large):
     assert verdicts.count(True) >= 0.6 * list(known.values()).count(True)
 
 
+def test_recall_holds_when_every_first_word_has_a_decoy_company(spark, large, tmp_path):
+    reviews, websites, register = tables(spark, large, *REVIEWED)
+    leads = register.selectExpr("substring_index(company_name, ' ', 1) as lead").distinct()
+    decoys = leads.selectExpr("'0' || md5(lead)", "lead || ' DECOY'", "'REGD'").toDF(*register.columns[:3])
+    crowded = register.unionByName(decoys, allowMissingColumns=True)
+    known = labels(large)
+    choices = concurrently(
+        lambda: training.choose_links(reviews, websites, register, str(tmp_path / "plain")),
+        lambda: training.choose_links(reviews, websites, crowded, str(tmp_path / "crowded")),
+    )
+    plain, with_decoys = (sum(known.get(link[:2]) is True for link in tuples(chosen)) for chosen in choices)
+    # A page that shows nothing but the first word has become truly ambiguous.
+    assert with_decoys >= 0.9 * plain
+
+
+def test_every_class_of_namesakes_and_lookalikes_is_a_candidate(spark):
+    register = [
+        ("1", "ACME TOOLS PTY LTD", "REGD"),
+        ("2", "ACME TOOLS PTY LTD", "REGD"),
+        ("3", "ACME TOOLS PTY LTD", "DRGD"),
+        ("4", "Acme Tools", "REGD"),
+        ("5", "ZENITH BOATS", "REGD"),
+        ("6", "ZENITH CARS AND VANS", "REGD"),
+    ]
+    titles = ["Acme Tools", "Zennith Boots", "About Zenith Cars", "Home"]
+    websites = frame(spark, WEBSITES, [(n, None, title) for n, title in enumerate(titles)])
+    evidence = LinkEvidence.gather(websites, frame(spark, ABR_DATA, register))
+    assert_same_rows(candidate_links(evidence), [(0, "1"), (0, "3"), (0, "4"), (1, "5"), (2, "5"), (2, "6")])
+    assert_same_rows(evidence.compare_by_chance().select("website_id"), zip(range(4)))
+
+
 def test_most_held_out_industries_are_right(spark, large, tmp_path):
     predictions = tuples(training.classify_hosts(table(spark, large, "websites"), str(tmp_path)))
     outcomes = [label == predicted for _, label, predicted in predictions if label]
@@ -100,8 +132,11 @@ def test_names_are_found_in_headings_and_footers_of_unseen_sites(spark, tmp_path
     pages += [(word, "Home", "<h1>About us</h1>") for word in words[:5]]
     pages += [("Zed", title, layout.format("Zed &amp; Co")) for title, layout in zip(("Home", "", " "), layouts)]
     pages += [("other", "Home", "<h1>News</h1><footer><a href='/'>Partner Site</a> ABN: 70 000 000 001</footer>")]
+    more_layouts = ("<h4>{0}</h4>", "<div class='page footer'>&copy; 2023 {0}</div>")
+    pages += [(word, f"{word} Foods", layout.format(f"{word} Foods")) for word in words for layout in more_layouts]
+    pages += [("Yew", "Home", layout.format("Yew Bakers")) for layout in more_layouts]
     records = [
-        {"record_id": n, "rec_type": "response", "headers": {"warc-target-uri": f"https://{host}.com.au/{n}"}}
+        {"record_id": n, "rec_type": "response", "headers": {"warc-target-uri": f"https://{host}.example/{n}"}}
         | {"http_status": 200, "payload": files.page(title, body)}
         for n, (host, title, body) in enumerate(pages)
     ]
@@ -109,4 +144,4 @@ def test_names_are_found_in_headings_and_footers_of_unseen_sites(spark, tmp_path
         frame(spark, WARC_RECORDS, records), frame(spark, ABR_DATA, register), str(tmp_path)
     )
     found = [name for _, name in sorted(tuples(names.select("record_id", "company_name")))]
-    assert found == [None] * 5 + ["Zed & Co"] * 3 + ["BALFORD FOODS PTY LTD"]
+    assert found == [None] * 5 + ["Zed & Co"] * 3 + ["BALFORD FOODS PTY LTD"] + ["Yew Bakers"] * 2

@@ -102,7 +102,8 @@ def test_wide_and_listed_names_together_give_the_plain_results(spark, tmp_path,
         return f"N {int(draw.paretovariate(0.4))}"
 
     pages = [
-        (n, f"https://{draw.randrange(25)}/{draw.randrange(4)}", name(), draw.choice([None, *"abc"])) for n in range(150)
+        (n, f"https://{draw.randrange(25)}/{draw.randrange(4)}", name(), draw.choice([None, *"abc"]))
+        for n in range(150)
     ]
     pages += [(n, None, f"{name()} and {name()}") for n in range(150, 200)]
     data_dir = write_dataset(tmp_path, websites=pages, abr_data=[(str(draw.randrange(40)), name()) for _ in range(120)])
