@@ -9,6 +9,7 @@ Where no piece contains two neighbouring bytes, all paths meet. Texts are cut th
 that equal stretches share one forward pass and all stretches of a batch are sampled side by side.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -156,27 +157,34 @@ class Vocabulary:
         return lasts[order], lengths[order], pieces[order]
 
     def _forward(self, data: np.ndarray, bounds: np.ndarray) -> _Lattice:
-        """Give each edge its share of all paths that reach its end, one depth of all stretches at a time."""
+        """Give each edge its share of all paths that reach its end."""
         sizes = np.diff(bounds)
         lasts, lengths, pieces = self._edges(data, np.repeat(bounds[1:], sizes))
-        n_edges = np.bincount(lasts, minlength=len(data))
-        first_edge = offsets(n_edges)
+        depths = ranges(np.ones_like(sizes), sizes)[lasts]
         # An edge that opens its stretch comes from the extra last node, whose log weight stays 0.
-        origins = np.where(lasts - lengths < np.repeat(bounds[:-1], sizes)[lasts], len(data), lasts - lengths)
-        log_weight, cumulative = np.zeros(len(data) + 1), np.empty(len(lasts))
-
-        # No edge ends inside a character that has a piece.
-        reachable = np.flatnonzero(n_edges)
-        depths = ranges(np.zeros_like(sizes), sizes)[reachable]
-        order = np.argsort(depths.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
-        for nodes in filter(len, np.split(reachable[order], np.flatnonzero(np.diff(depths[order])) + 1)):
-            counts = n_edges[nodes]
-            edges, groups = ranges(first_edge[nodes], counts), offsets(counts)[:-1]
-            paths = log_weight[origins[edges]] + self.weights[pieces[edges]]
-            best = np.maximum.reduceat(paths, groups)
-            sums = np.exp(paths - np.repeat(best, counts))
-            for later in (groups[counts > step] + step for step in range(1, counts.max())):
-                sums[later] += sums[later - 1]
-            totals = sums[groups + counts - 1]
-            log_weight[nodes], cumulative[edges] = best + np.log(totals), sums / np.repeat(totals, counts)
-        return _Lattice(first_edge, pieces, lengths, cumulative)
+        origins = np.where(lengths == depths, len(data), lasts - lengths)
+        log_weight = _path_weights(origins, lasts, self.weights[pieces], depths, len(data) + 1)
+
+        cumulative = np.exp(log_weight[origins] + self.weights[pieces] - log_weight[lasts])
+        is_last = np.diff(lasts, append=-1) != 0
+        edges = np.flatnonzero(np.roll(is_last, 1))
+        while len(edges := edges[~is_last[edges]] + 1):
+            cumulative[edges] += cumulative[edges - 1]
+        cumulative[is_last] = 1
+        return _Lattice(offsets(np.bincount(lasts, minlength=len(data))), pieces, lengths, cumulative)
+
+
+def _path_weights(
+    origins: np.ndarray, ends: np.ndarray, weights: np.ndarray, depths: np.ndarray, n_nodes: int
+) -> np.ndarray:
+    """The log of the summed weight of all paths to each node, for one depth of all stretches at a time."""
+    order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+    origins, ends, weights = origins[order], ends[order], weights[order]
+    firsts = np.flatnonzero(np.diff(ends, prepend=-1, append=-1))
+    levels = np.flatnonzero(np.diff(depths[order[firsts[:-1]]], prepend=0, append=0))
+    log_weight = np.zeros(n_nodes)
+    for start, stop in pairwise(levels):
+        groups, edges = firsts[start:stop], slice(firsts[start], firsts[stop])
+        paths = log_weight[origins[edges]] + weights[edges]
+        log_weight[ends[groups]] = np.logaddexp.reduceat(paths, groups - edges.start)
+    return log_weight

@@ -30,10 +30,11 @@ def test_the_library_decodes_the_query_to_the_documents(spark, datasets, library
 
 
 def test_odd_texts_survive_a_round_trip(spark, sampler):
-    texts = [*ODD_TEXTS, "▁a ▁", " ", "<s><0x41></s>", "\U0010ffff�", "a" * 5000, " " * 300, prose(400_000, "long")]
+    texts = [*ODD_TEXTS, "▁a ▁", " ", "<s><0x41></s>", "\U0010ffff�", "a" * 100_000, " " * 300, prose(400_000, "long")]
     rows = [*enumerate(texts), (None, "no key"), (1, texts[1])]
+    round_trip = sampler.decode(sampler.encode("text", "doc_id"))
     for table in rows, [(1, None)], []:
-        assert_same_rows(documents(spark, table).select("doc_id", sampler.decode(sampler.encode("text", "doc_id"))), table)
+        assert_same_rows(documents(spark, table).select("doc_id", round_trip), table)
 
 
 def test_ids_without_text_decode_to_nothing(spark, sampler, library):
@@ -60,6 +61,7 @@ def test_segmentations_are_drawn_in_proportion_to_their_weight(spark, sampler, l
                 yield from ((piece, *rest) for rest in segmentations(text[end:]))
 
     weights = {ids: math.exp(sampler.vocabulary.weights[list(ids)].sum()) for ids in segmentations("▁the▁été")}
-    drawn = Counter(tuple(ids) for (ids,) in tuples(spark.range(100_000).select(sampler.encode(F.lit("the été"), "id"))))
+    samples = spark.range(100_000).select(sampler.encode(F.lit("the été"), "id"))
+    drawn = Counter(tuple(ids) for (ids,) in tuples(samples))
     assert len(weights) > 50 and set(drawn) <= set(weights)
     assert sum(abs(drawn[ids] / 100_000 - weight / sum(weights.values())) for ids, weight in weights.items()) < 0.03
