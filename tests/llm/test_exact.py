@@ -24,7 +24,8 @@ def brute_force(rows):
 
 
 def test_the_query_equals_brute_force(spark, datasets, tmp_path):
-    texts = [*(doc["text"] for doc in read_table(datasets / "sf0.01", "documents")), *ODD_TEXTS, "\tlead trail ", "lead trail"]
+    texts = [*(doc["text"] for doc in read_table(datasets / "sf0.01", "documents")), *ODD_TEXTS]
+    texts += ["\tlead trail ", "lead trail"]
     rows = [*enumerate([*texts, *[prose(400_000, "long")] * 2]), (None, texts[1]), (None, "no id"), (2, texts[2])]
     assert_same_rows(queries.exact_dedup(spark, write_table(tmp_path, "documents", DOCUMENTS, rows)), brute_force(rows))
 

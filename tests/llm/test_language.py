@@ -27,9 +27,11 @@ def test_held_out_documents_are_recognised_without_their_labels(spark, datasets,
 
 def test_odd_rows_and_languages_without_a_known_family(spark):
     # Made-up languages of one word each.
-    taught = [("en", "aaa"), ("en", "aaa"), ("de", "bbb"), ("nl", "ccc"), ("xx", "漢字"), (None, "eee"), ("fr", None), ("it", "1")]
+    taught = [("en", "aaa"), ("en", "aaa"), ("de", "bbb"), ("nl", "ccc"), ("xx", "漢字")]
+    taught += [(None, "eee"), ("fr", None), ("it", "1")]
     model = fit_language_model(with_clashing_columns(frame(spark, "lang string, text string", taught)))
-    texts = {"AAA": "en", "bbb": "de", "漢字": "xx", "aaa " * 100 + "ccc " * 700_000: "nl", "": "und", "1 😀": "und", None: "und"}
+    texts = {"AAA": "en", "bbb": "de", "漢字": "xx", "aaa " * 100 + "ccc " * 700_000: "nl"}
+    texts |= dict.fromkeys(["", "1 😀", None], "und")
     docs = documents(spark, [(None, text) for text in texts])
     assert_same_rows(docs.select("text", model.predict("text").lang), texts.items())
 

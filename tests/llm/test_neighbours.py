@@ -31,7 +31,8 @@ def recall(result, vectors, asked, k, skip_own_id):
 def test_recall_with_a_third_of_the_rows_equal(spark, datasets, tmp_path):
     given = np.array([row["embedding"] for row in read_table(datasets / "sf0.1", "embeddings")], np.float32)
     vectors = np.vstack([given, np.tile(given[7], (1000, 1))])
-    result = queries.nearest_neighbours(spark, write_table(tmp_path, "embeddings", EMBEDDINGS, enumerate(vectors.tolist())))
+    data_dir = write_table(tmp_path, "embeddings", EMBEDDINGS, enumerate(vectors.tolist()))
+    result = queries.nearest_neighbours(spark, data_dir)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall(result, vectors, {i: vectors[i] for i in range(0, len(vectors), 20)}, 20, True) > 0.98
 

@@ -19,8 +19,7 @@ def test_held_out_labels_are_predicted(spark, datasets, tmp_path):
     scores = queries.quality_scores(spark, write_table(tmp_path, "labels", LABELS, labels[::2]))
     kept = dict(tuples(scores.select("doc_id", "keep")))
     kept_share = [np.mean([kept[label["doc_id"]] for label in labels[1::2] if label["quality"] == q]) for q in (0, 1)]
-    print(kept_share)
-    assert len(kept) == 10_000 and kept_share[0] < 0.25 and kept_share[1] > 0.98
+    assert len(kept) == 10_000 and kept_share[0] < 0.03 and kept_share[1] > 0.995
 
 
 def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark):
@@ -31,7 +30,8 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark):
         for path, share in zip("ab", (0.95, 0.7) if host % 3 else (0.3, 0.05))
         for _ in range(100)
     ]
-    sites = [("host1", "a"), ("host1", "b"), ("host0", "a"), ("host0", "new"), ("host0", "b"), ("tiny", "a"), (None, None)]
+    sites = [("host1", "a"), ("host1", "b"), ("host0", "a"), ("host0", "new"), ("host0", "b")]
+    sites += [("tiny", "a"), (None, None)]
     rows += [(["tiny", "a"], -9.0), *((list(site), 0.0) for site in sites)]
     rows = frame(spark, "site array<string>, evidence double", rows)
     priors = SitePriors(rows, base_rate=0.5)
@@ -45,7 +45,8 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_are_shrunk(spark):
 
 def test_the_strength_of_a_prior_is_recovered(spark):
     chance = np.random.default_rng(0)
-    rows = [([str(host)], 30.0 if good else -30.0) for host in range(1500) for good in chance.random(20) < chance.beta(6, 4)]
+    verdicts = [chance.random(20) < chance.beta(6, 4) for _ in range(1500)]
+    rows = [([str(host)], 30.0 if good else -30.0) for host, docs in enumerate(verdicts) for good in docs]
     priors = SitePriors(frame(spark, "site array<string>, evidence double", rows), base_rate=0.5, n_levels=1)
     assert priors.mean == pytest.approx(0.6, abs=0.02) and priors.strengths == [pytest.approx(10, rel=0.2)]
 
@@ -64,7 +65,8 @@ def test_odd_rows_keep_their_columns(spark, datasets):
 def test_without_examples_of_both_classes_every_text_with_words_stays(spark, labels):
     for rows, expected in ([(1, "a"), (2, None)], [(1, True), (2, False)]), ([], []):
         docs = documents(spark, rows)
-        scores = score_quality(docs, fit_quality_classifier(docs, frame(spark, LABELS, labels)), [F.lit("h"), F.lit("p")])
+        classifier = fit_quality_classifier(docs, frame(spark, LABELS, labels))
+        scores = score_quality(docs, classifier, [F.lit("host"), F.lit("path")])
         assert_same_rows(scores.select("doc_id", "keep"), expected)
 
 
@@ -75,7 +77,8 @@ def test_sites_of_urls(spark):
 
 
 def test_samples_are_bounded_and_independent_of_partitions(spark):
-    rows = spark.range(5000).selectExpr("least(id, 3000) as id", "case when id < 7 then 'rare' when id > 9 then 'usual' end as label")
+    label = "case when id < 7 then 'rare' when id > 9 then 'usual' end as label"
+    rows = spark.range(5000).selectExpr("least(id, 3000) as id", label)
     sample = stratified_sample(rows, "label", 50, F.col("id"))
     assert_same_rows(sample.groupBy("label").agg(F.count_distinct("id")), [("rare", 7), ("usual", 50)])
     assert_same_rows(stratified_sample(rows.repartition(5), "label", 50, F.col("id")), tuples(sample))

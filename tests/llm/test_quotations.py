@@ -23,7 +23,7 @@ def test_rewrapped_shortened_and_nested_quotes_find_their_originals(spark, at_sc
     rows = [
         (10, 1, "user", question),
         (7, 2, "assistant", "A user wrote:\n> how do I\n> SORT a list?\nCall sorted on it, please."),
-        (8, 5, "user", "Thanks!\n\n> > How do I sort a list? It holds a million numbers.\n> Call sorted on it, please."),
+        (8, 5, "user", f"Thanks!\n\n> > {question}\n> Call sorted on it, please."),
         (9, 3, "assistant", "> It holds a million numbers.\nThat is few.\n> Unknown words from elsewhere.\nReally."),
         (6, 9, "user", "> > How do I sort a list?\n> This message has been lost.\nSame here."),
         (5, 4, "user", "> Nobody ever said this.\nAlone."),
@@ -62,7 +62,8 @@ def test_odd_rows_ties_and_scopes(spark):
         (7, 3, "user", f">{long}", None),
     ]
     result = linked(spark, rows, scope=F.col("list")).select("message_id", "parent_id", F.length("text"))
-    expected = [(1, None, 0), (2, None, 4), (3, 2, 3), (4, None, 0), (5, None, len(long)), (6, None, len(long)), (7, 5, 0)]
+    expected = [(1, None, 0), (2, None, 4), (3, 2, 3), (4, None, 0)]
+    expected += [(5, None, len(long)), (6, None, len(long)), (7, 5, 0)]
     assert_same_rows(result, expected)
 
 

@@ -18,8 +18,8 @@ BASE = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex"
 
 FRAGMENTS = [
     *("token", "ToKeN", "toKen", "secret", "passwd", "password", "api_key", "APIKEY", "AKIA", "ABCDEFGH", "ghp_"),
-    *("=", ":", ": ", " = ", '"', "'", " ", "\n", "é", "😀", "abcdef012345", "a", "xyz", ".", "@", "://", "eyJ", "xoxb-"),
-    *("-----BEGIN RSA PRIVATE KEY-----", "-----END PRIVATE KEY-----", "eyJa.eyJb.", "://me:"),
+    *("=", ":", ": ", " = ", '"', "'", " ", "\n", "é", "😀", "abcdef012345", "a", "xyz", ".", "@", "://", "eyJ"),
+    *("-----BEGIN RSA PRIVATE KEY-----", "-----END PRIVATE KEY-----", "eyJa.eyJb.", "://me:", "xoxb-"),
 ]
 
 

@@ -33,8 +33,9 @@ def test_the_query_equals_brute_force(spark, datasets, tmp_path):
     rows = [*enumerate([*texts, "A b C", "a B\nc", "É", "é"]), (None, texts[3]), (5, texts[5]), (5, texts[6])]
     prints = [plain_fingerprint(text) for _, text in rows]
     members = classes(prints, close_pairs(list(set(prints)), 4))
+    named = [(doc_id, own) for (doc_id, _), own in zip(rows, prints) if doc_id is not None]
     expected = [
-        (doc_id, f"{own:016x}", min(i for (i, _), other in zip(rows, prints) if other in members[own] and i is not None))
+        (doc_id, f"{own:016x}", min(other_id for other_id, other in named if other in members[own]))
         for (doc_id, _), own in zip(rows, prints)
     ]
     assert max(map(len, members.values())) > 1
