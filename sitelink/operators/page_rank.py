@@ -1,6 +1,6 @@
 """PageRank by repeated joins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sitelink.operators.joins import lookup
@@ -19,11 +19,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     shares = edges.groupBy("src").agg((damping / F.count("*")).alias("share"))
     edges = materialize(lookup(edges, shares, "src").withColumnRenamed("src", "node"))
     state = materialize(nodes.selectExpr("node", "1D as total", "1D as received"))
-    while not state.where(F.col("received") > tolerance * F.col("total")).isEmpty():
+    while True:
         sent = edges.join(state.where("received > 0"), "node")
         sent = sent.selectExpr("dst as node", "share * received as total", "share * received as received")
         sums = (F.sum(name).alias(name) for name in ("total", "received"))
-        earlier, state = state, materialize(union_all([state.drop("received"), sent]).groupBy("node").agg(*sums))
+        stepped = union_all([state.drop("received"), sent]).groupBy("node").agg(*sums)
+        progress = Observation()
+        stepped = stepped.observe(progress, F.expr("max(received / total) as growth"), F.expr("avg(total) as mean"))
+        earlier, state = state, materialize(stepped)
         discard(earlier)
-    mean = state.agg(F.avg("total")).first()[0]
-    return nodes.join(state.select("node", (F.col("total") / F.lit(mean)).alias("score")), "node")
+        if (progress.get["growth"] or 0) <= tolerance:
+            score = F.col("total") / F.lit(progress.get["mean"])
+            return nodes.join(state.select("node", score.alias("score")), "node")

@@ -4,11 +4,13 @@ Writing a result there cuts its lineage, lets it outlive any executor, and gives
 and column pruning.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial, wraps
+from functools import cache, partial, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-machine session may leave it unset."""
     if folder := spark.conf.get("spark.checkpoint.dir", None):
         return qualified(spark, folder)
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        if not is_single_machine(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="sitelink-"))
-    return context.getCheckpointDir()
+    if folder := spark.sparkContext.getCheckpointDir():
+        return folder
+    if not is_single_machine(spark):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return _temporary_folder()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -95,3 +96,11 @@ def _new_folder(spark: SparkSession, label: str) -> storage.OwnFolder:
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return folder
+
+
+@cache
+def _temporary_folder() -> str:
+    """A folder of this process's own, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="sitelink-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"

@@ -144,7 +144,7 @@ def host_link_rank(result, data_dir):
     links = {(host, brute_force.host_of(url)) for host, body in pages for url in brute_force.linked_urls(body)}
     edges = {(src, dst) for src, dst in links if dst not in (src, None)}
     hosts = sorted({host for host, _ in pages} | {dst for _, dst in edges})
-    matrix = np.array([(src, dst) in edges for dst in hosts for src in hosts]).reshape(len(hosts), len(hosts))
+    matrix = np.array([(src, dst) in edges for dst in hosts for src in hosts], bool).reshape(len(hosts), len(hosts))
     owners = {row[0]: row[1] for row in tuples(run_sql(data_dir, links_sql.HOST_OWNER))}
     assert_same_rows(result.drop("score"), zip(hosts, map(owners.get, hosts), matrix.sum(axis=1), matrix.sum(axis=0)))
     walk = matrix | ~matrix.any(axis=0)

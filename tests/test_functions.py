@@ -90,7 +90,7 @@ def test_flat_names_are_visible_and_reversible(spark):
     paths = ["a/b.warc.gz", "../up", "_hidden", "50% off+more*", "ü:[1]", "a%2Fb.warc.gz"]
     flat = applied(spark, urls.flat_name, paths)
     assert not [name for name in flat if name[0] in "._" or set(name) & set("/*:[ ")]
-    assert applied(spark, urls.percent_decoded, flat) == paths
+    assert applied(spark, urls.unflattened, flat) == paths
 
 
 def test_the_load_time_is_utc(spark):
