@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sitelink import storage
-from sitelink.operators.scratch import materialize, scratch_folder, scratch_scope
+from sitelink.llm.prefilter import split_by_presence
+from sitelink.operators.scratch import materialize, scratch_folder, scratch_scope, tidily
 from sitelink.session import overridden
 
 STATE_SETTINGS = {
@@ -28,6 +29,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LOCATOR = ["row", "file"]
 _DOCUMENTS = "doc_id long, text string"
 _ARRIVALS = "doc_id long, digest binary, file string, row long"
 _DECISIONS = f"{_ARRIVALS}, first_id long, is_copy boolean, colliding_text string"
@@ -118,7 +120,7 @@ class DuplicateLedger:
             texts = _texts_at(hits.select(firsts.columns).union(firsts))
             first_texts = texts.where("not is_hit").select("digest", F.col("text").alias("first_text"))
             collisions = texts.where("is_hit").join(first_texts, "digest").where("text != first_text")
-            decisions = arrivals.join(collisions.select("file", "row", "text"), ["row", "file"], "left").selectExpr(
+            decisions = arrivals.join(collisions.select("file", "row", "text"), _LOCATOR, "left").selectExpr(
                 "doc_id",
                 "digest",
                 "file",
@@ -143,6 +145,7 @@ class DuplicateLedger:
         return self._path(f"decisions/batch={batch_id}")
 
 
+@tidily
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that a `DuplicateLedger` keeps, with all their columns unchanged.
 
@@ -155,7 +158,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = DuplicateLedger(spark, inbox, scratch_folder(spark, "ledger")).catch_up().groups()
     dropped = materialize(groups.where("not kept").select("file", "row"))
     stored = _located(spark.read.schema(delivered.schema).parquet(inbox))
-    kept = stored.join(dropped, ["row", "file"], "left_anti")
+    doubtful, safe = split_by_presence(stored, dropped, _LOCATOR)
+    kept = safe.unionByName(doubtful.join(dropped, _LOCATOR, "left_anti"))
     return kept.select(*((kept.text if name == "text" else kept.others[name]).alias(name) for name in docs.columns))
 
 
@@ -172,5 +176,5 @@ def _texts_at(places: DataFrame) -> DataFrame:
     if not files:
         return places.withColumn("text", F.lit(""))
     stored = _located(places.sparkSession.read.schema(_DOCUMENTS).parquet(*files))
-    found = stored.join(places, ["row", "file"])
+    found = split_by_presence(stored, places, _LOCATOR)[0].join(places, _LOCATOR)
     return materialize(found.select(*places.columns, normalised(F.col("text")).alias("text")))

@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.llm.batches import ranges, vectorised, whole_keys
+from sitelink.llm.prefilter import split_by_presence
 from sitelink.llm.words import Words, xxh64
 from sitelink.operators.components import connected_components, least_connected
+from sitelink.operators.joins import lookup
 from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, tidily
 
 BITS = 64
 HASH_SEED = 42
@@ -43,6 +45,7 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     return vectorised(partial(_fingerprints, shingle_words=shingle_words), "long", text)
 
 
+@tidily
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Give every row's `doc_id` its `fingerprint` and a `component_id`: the least id that links lead to.
 
@@ -56,6 +59,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 4, max_distance
     return members.join(names, "component").select("doc_id", "fingerprint", "component_id")
 
 
+@tidily
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row of each class of `near_duplicate_classes`, with all its columns.
 
@@ -64,9 +68,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = docs.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("fingerprint"))
     members = _with_components(materialize(prints), max_distance)
-    keepers = materialize(members.groupBy("component").agg(F.min("identity").alias("identity")).drop("component"))
+    classes = members.groupBy("component").agg(F.min("identity").alias("keeper"), F.count("*").alias("n_rows"))
+    rivals = lookup(members, classes.where("n_rows > 1"), "component", "inner")
+    rivals = materialize(rivals.selectExpr("identity", "identity = keeper as stays").distinct())
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    doubtful, safe = split_by_presence(rows, rivals, ["identity"])
+    cleared = doubtful.join(rivals, "identity", "left").where("stays is not false").dropDuplicates(["identity"])
+    return safe.select("row.*").union(cleared.select("row.*"))
 
 
 def fingerprint_links(
