@@ -26,15 +26,15 @@ from pyspark.sql import functions as F
 
 from sitelink.llm.batches import lists, offsets, owners, ranges, sliced, structs, vectorised
 from sitelink.llm.words import Words
+from sitelink.operators.rows import computed_once
 from sitelink.operators.scratch import materialize
 
+_LOTS = 1 << 16
 _PLACES = "places array<struct<key: long, version: int, start: int>>"
 _REMAINDER = "n_words long, n_removed long, spans array<struct<start: int, end: int>>, text string"
 
 
-def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, anchor_words: int = 12, crowd: int = 20_000
-) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor_words: int = 12, crowd: int = 2000) -> DataFrame:
     """Remove every word that lies in a run of `window` words which also starts elsewhere in the input.
 
     Takes `doc_id` and `text`, and ignores other columns. Returns for every row its `doc_id`, `n_words`,
@@ -42,28 +42,28 @@ def remove_repeated_passages(
     single spaces. All occurrences go, also those within one document.
 
     A null text has no words. Every row is a document of its own, even with a null or repeated id, so repeated
-    rows remove each other. `anchor_words` and `crowd`, the most occurrences of an anchor that share a block,
-    change the cost but never the result.
+    rows remove each other. `anchor_words` and `crowd`, about the most different passages of one anchor in
+    a block, change the cost but never the result.
     """
     anchor_words = min(anchor_words, window)
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    keyed = docs.select("doc_id", "text", key.alias("key"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
 
     find_anchors = partial(_anchor_rows, window=window, anchor_words=anchor_words)
-    anchors = keyed.select("key", "text").mapInArrow(find_anchors, "key long, anchor long")
-    counted = anchors.groupBy("anchor").count().where("count > 1")
-    repeated = materialize(counted.select("anchor", (F.col("count") > crowd).alias("is_crowded")))
+    anchors = keyed.select("key", "text").mapInArrow(find_anchors, "key long, anchor long, lot int")
+    # The least of n random lots is near _LOTS / n. That tells many different passages from many copies of a few.
+    is_crowded = (F.count("*") > crowd) & (F.min("lot") < 4 * _LOTS / crowd)
+    counted = anchors.groupBy("anchor").agg(F.count("*").alias("n"), is_crowded.alias("is_crowded"))
+    repeated = materialize(counted.where("n > 1").drop("n"))
     wanted = anchors.join(repeated, "anchor").groupBy("key").agg(
         F.collect_set("anchor").alias("repeated"),
         F.collect_set(F.expr("if(is_crowded, anchor, null)")).alias("crowded"),
     )
 
     # Both joins read the same columns of `keyed`, which lets Spark shuffle the texts only once.
-    version = F.hash("text")
     file_passages = partial(_passage_rows, window=window, anchor_words=anchor_words)
     factors = (
-        keyed.join(wanted.hint("shuffle_hash"), "key")
-        .withColumn("version", version)
+        keyed.join(wanted, "key")
+        .withColumn("version", F.hash("text"))
         .mapInArrow(file_passages, f"route long, passage string, {_PLACES}")
         .repartition("route")
         .sortWithinPartitions("route")
@@ -72,11 +72,11 @@ def remove_repeated_passages(
         .select("key", "version", "start", F.inline("factors"))
     )
     span = F.expr("struct(version, start + skip as start, length)")
-    found = factors.groupBy("key").agg(F.collect_list(span).alias("found"))
+    found = factors.groupBy("key").agg(F.collect_set(span).alias("found"))
+    # A second hash tells apart the rows whose keys collide.
     own_spans = F.filter("found", lambda span: span.version == F.col("version"))
     return (
-        keyed.join(found.hint("shuffle_hash"), "key", "left")
-        .withColumn("version", F.explode(F.array(version)))
+        computed_once(keyed.join(found, "key", "left"), version=F.hash("text"))
         .select("doc_id", vectorised(_remainders, _REMAINDER, "text", own_spans).alias("remainder"))
         .select("doc_id", "remainder.*")
     )
@@ -99,16 +99,22 @@ def _passages(words: Words, grams: np.ndarray, window: int, reach: int) -> tuple
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    """Each passage's anchor; twice if it recurs nearby, since the passage may then repeat within itself."""
+    """Each passage's anchor and a `lot` that its words decide.
+
+    The row comes twice if the anchor recurs nearby, since the passage may then repeat within itself.
+    """
     reach = window - anchor_words + 1
     for docs in sliced(batches, "text"):
         words = Words(docs["text"])
         grams = words.gram_hashes(anchor_words)
-        anchors, starts, _ = _passages(words, grams, window, reach)
+        anchors, starts, n_windows = _passages(words, grams, window, reach)
         nearby = sliding_window_view(np.pad(grams.view(np.int64), (0, 2 * reach)), 2 * reach)[starts]
         times = np.minimum(np.count_nonzero(nearby == anchors[:, None], axis=1), 2)
         rows = np.searchsorted(words.bounds, starts, "right") - 1
-        yield pa.record_batch({"key": docs["key"].take(rows.repeat(times)), "anchor": anchors.repeat(times)})
+        sums = np.cumsum(grams)
+        lots = (sums[starts + n_windows + reach - 2] - sums[starts] + grams[starts]) % _LOTS
+        found = pa.record_batch({"key": docs["key"].take(rows), "anchor": anchors, "lot": lots.astype(np.int32)})
+        yield found.take(np.arange(len(starts)).repeat(times))
 
 
 def _passage_rows(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
