@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelink.llm.batches import use_small_batches
 from sitelink.llm.exact import drop_exact_duplicates
 from sitelink.llm.packing import pack_documents
 from sitelink.llm.quality import drop_low_quality, fit_quality_classifier
@@ -22,6 +23,7 @@ from sitelink.operators.scratch import discard, materialize, tidily
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, and those that a classifier fitted to the dataset's `labels` rejects."""
+    use_small_batches(spark)
     classifier = fit_quality_classifier(docs, corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, classifier, document_site())
 
@@ -33,16 +35,19 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by SimHash, keep one row with the least id. Texts without words are one group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mask and count `n_chars` anew. Every row stays, and a null text stays null."""
+    use_small_batches(spark)
     return docs.withColumn("text", without_secrets("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all rows with their token ids and places in sequences of 2048. A null text is empty."""
+    use_small_batches(spark)
     pieces = pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), END_OF_DOCUMENT, window=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 8192
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a slice at a time, which keeps the buffers on both sides small."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 8)
+
 
 def sliced(
     batches: Iterable[pa.RecordBatch], column: str | int, max_rows: int = SLICE_ROWS
@@ -31,6 +39,8 @@ def sliced(
             n_rows = int(np.clip(fitting, 1, max_rows))
             yield batch.slice(start, n_rows)
             start += n_rows
+    # Workers outlive their tasks, and an idle one should not hold on to memory.
+    pa.default_memory_pool().release_unused()
 
 
 def vectorised(
