@@ -17,6 +17,8 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 750_000
 REMEMBERED_WORD_BYTES = 32
 
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?)#$%&*"))
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer's file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -74,21 +76,25 @@ class _Encoder:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether no token, and no decision on a token, reaches from a word into the white space behind it."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether the tokenizer starts with the usual byte-level split, and no added token reaches across a word end."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(added["rstrip"] or any(map(str.isspace, added["content"])) for added in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(_word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any() for token in added)
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Flag the places where a space or line feed follows a character that is certainly no white space."""
+    """Flag places that the tokenizer splits at whatever surrounds them, so that equal words become equal parts."""
     padded = np.pad(data, (3, 1))
     current, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     # Beyond ASCII, white space starts with the byte C2, E1, E2 or E3.
     may_follow_space = (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return ((current == 0x20) | (current == 0x0A)) & ~may_follow_space
+    opens_space = ((current == 0x20) | (current == 0x0A)) & ~may_follow_space
+    is_letter = (padded | 0x20) - ord("a") < 26
+    opens_line = np.roll(opens_space, 1) & (last == 0x0A) & is_letter[3:]
+    return opens_space | opens_line | is_letter[2:-1] & _IS_PUNCTUATION.take(current)

@@ -14,7 +14,7 @@ from sitelink.llm.tokens import token_ids, tokenizer_path
 from tests.helpers import assert_same_rows, frame, read_table
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, write_table
 
-FRAGMENTS = [*"aé漢1.' \n\t\r\x0b\x1c\x85\xa0  　😀", "  ", " ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé漢1.,!' \n\n\t\r\x0b\x1c\x85\xa0  　😀", "  ", " ", "'s", "the", "<|endoftext|>"]
 
 
 def packed(ids):
@@ -65,7 +65,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     repeated = sequences((None, packed([1] * 3)), (None, packed([1] * 3)), (2, None), (3, b""))
     assert_same_rows(repeated.drop("offsets"), [(6, packed([1] * 6 + [9, 9]))])
     assert repeated.first().offsets == [0, 3]
-    assert_same_rows(sequences((1, packed(range(12)))).drop("offsets"), [(8, packed(range(8))), (4, packed(range(8, 12)))])
+    long = sequences((1, packed(range(12))))
+    assert_same_rows(long.drop("offsets"), [(8, packed(range(8))), (4, packed(range(8, 12)))])
 
 
 def test_the_solution_meets_the_conditions_of_an_optimum():
