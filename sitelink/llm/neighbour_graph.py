@@ -4,7 +4,7 @@ Nodes start with neighbours from random groups. In each round the graph is joine
 and reverse neighbours form a circle, the members' vectors are joined in, and members that turn out closer to each
 other than to their own neighbours replace those. Nearness is the inner product.
 
-Circles are scored in blocks of bounded size, and a block receives each vector once, however many circles need it.
+Circles are scored in blocks of bounded size, and the circles of a block share the vectors that they need.
 """
 
 import math
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.llm.batches import lists, offsets, ranges, whole_keys
@@ -26,6 +26,10 @@ from sitelink.session import shuffle_partitions
 BLOCK_COMPONENTS = 8 << 20
 BLOCK_REFERENCES = 2 << 20
 
+# Links per node to random others, without which a walk could never leave a cluster.
+SHORTCUTS = 4
+
+_LEAST_REFERENCES = 20_000
 _SCORES_AT_ONCE = 1 << 20
 _PROPOSALS_AT_ONCE = 1 << 20
 _GRAPH = "node long, neighbours array<long>, scores array<float>, is_new array<boolean>"
@@ -35,37 +39,39 @@ _Edges = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class Nodes:
-    """A stored table of (`node`, `vector`), with all vectors of one length."""
+    """A stored table of (`node`, `vector`), with nodes numbered from 1 and all vectors of one length."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows
-        self.count, self.dimensions = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
-
-    def map_blocks(
-        self,
-        requests: DataFrame,
-        n_references: int,
-        compute: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        attributes: DataFrame | None = None,
-    ) -> DataFrame:
-        """Pass blocks of requests (`key`, `members`, ...) to `compute`, each with the nodes that its members name."""
-        capacity = max(1, BLOCK_COMPONENTS // self.dimensions)
+        self.rows, self.vectors = rows, rows.select("node", "vector")
+        self.count, self.dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+
+    def drawn(self, seed: Column, n: int) -> Column:
+        """An array of `n` nodes that a hash of the seed picks."""
+        draws = F.sequence(F.lit(1), F.lit(n))
+        return F.transform(draws, lambda draw: F.pmod(F.xxhash64(seed, draw), F.lit(max(self.count, 1))) + 1)
+
+    def n_blocks(self, n_references: int) -> int:
+        """Into how many blocks to cut work that refers to vectors so many times."""
+        capacity = max(1, BLOCK_COMPONENTS // (self.dimensions or 1))
         per_block = BLOCK_REFERENCES if self.count <= capacity else capacity
-        n_cores = requests.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(1, math.ceil(n_references / per_block), min(n_cores, n_references // 20_000))
-        blocks = requests.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
-        wanted = blocks.select(F.col("block").alias("block"), F.explode("members").alias("node")).distinct()
-        supplied = wanted.join(self.rows.select("node", "vector"), "node")
-        if attributes is not None:
-            supplied = supplied.join(attributes, "node", "left")
-        n_tasks = min(n_blocks, shuffle_partitions(requests.sparkSession))
-        left, right = (side.repartitionById(n_tasks, "block").groupBy("block") for side in (blocks, supplied))
-        return left.cogroup(right).applyInArrow(lambda asked, given: compute(asked, given), schema)
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, math.ceil(n_references / per_block), min(n_cores, n_references // _LEAST_REFERENCES))
+
+
+def map_blocks(
+    requests: DataFrame, table: DataFrame, n_blocks: int, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Pass blocks of requests (`key`, `members`) to `compute`, each with its members' rows of a table, by `node`."""
+    blocks = requests.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
+    wanted = blocks.select("block", "members").mapInArrow(_wanted_nodes, "block int, node long")
+    n_tasks = min(n_blocks, shuffle_partitions(requests.sparkSession))
+    supplied = wanted.repartition("node").distinct().join(table, "node")
+    left, right = (side.repartitionById(n_tasks, "block").groupBy("block") for side in (blocks, supplied))
+    return left.cogroup(right).applyInArrow(lambda asked, given: compute(asked, given.sort_by("node")), schema)
 
 
 def descend(nodes: Nodes, degree: int, max_rounds: int, tolerance: float) -> DataFrame:
-    """Each node (`key`) with its `degree` neighbours and as many reverse neighbours at most, as `members`.
+    """Each `node` with its `links`: `degree` neighbours, at most as many reverse neighbours, and a few shortcuts.
 
     The rounds end once less than `tolerance` of the edges change.
     """
@@ -76,21 +82,23 @@ def descend(nodes: Nodes, degree: int, max_rounds: int, tolerance: float) -> Dat
     circles = circles.withColumn("is_new", F.array_repeat(F.lit(True), F.size("members")))
 
     local_join, merge = partial(_local_join, degree=degree), partial(_merge, degree=degree)
-    graph = None
+    graph, known = None, nodes.vectors.withColumn("floor", F.lit(None).cast("float"))
     for _ in range(max_rounds + 1):
-        floors = graph and graph.select("node", F.get("scores", degree - 1).alias("floor"))
-        offers = nodes.map_blocks(circles, nodes.count * 2 * degree, local_join, _GRAPH, floors)
+        offers = map_blocks(circles, known, nodes.n_blocks(nodes.count * 2 * degree), local_join, _GRAPH)
         if graph:
             offers = offers.union(graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new"))))
         merged = offers.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _GRAPH)
         earlier, graph = (graph, circles), materialize(merged)
         discard(*filter(None, earlier))
         circles = materialize(_circles(graph, degree))
+        known = nodes.vectors.join(graph.select("node", F.get("scores", degree - 1).alias("floor")), "node", "left")
         n_new = graph.agg(F.sum(F.size(F.array_remove("is_new", False)))).first()[0] or 0
         if n_new <= tolerance * nodes.count * degree:
             break
     discard(graph)
-    return circles.select("key", "members")
+    linked = nodes.rows.join(circles.withColumnRenamed("key", "node"), "node", "left")
+    links = F.array_union(F.coalesce("members", F.array()), nodes.drawn(F.col("node"), SHORTCUTS))
+    return materialize(linked.select("node", links.alias("links")))
 
 
 def flattened(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +106,14 @@ def flattened(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return np.asarray(pc.list_flatten(column)), np.asarray(pc.list_value_length(column))
 
 
+def _wanted_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct (block, member) pairs of each batch, so that one shuffle serves `distinct` and the join."""
+    for requests in batches:
+        named, sizes = flattened(requests["members"])
+        pairs = pa.table({"block": np.repeat(requests["block"].to_numpy(), sizes), "node": named})
+        yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
     """A hub keeps only its nearest reverse neighbours; the others still hold it among their own."""
     edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores", "is_new")))
@@ -118,12 +134,9 @@ def _circles(graph: DataFrame, degree: int) -> DataFrame:
 
 def _local_join(circles: pa.Table, nodes: pa.Table, degree: int) -> pa.Table:
     """Offer each member those others of its circle that beat its worst neighbour, unless they have met before."""
-    nodes = nodes.sort_by("node")
     ids = nodes["node"].to_numpy()
     vectors = flattened(nodes["vector"])[0].astype(np.float64).reshape(len(ids), -1)
-    floors = np.full(len(ids), -np.inf, np.float32)
-    if "floor" in nodes.column_names:
-        floors = nodes["floor"].fill_null(-np.inf).to_numpy()
+    floors = nodes["floor"].fill_null(-np.inf).to_numpy()
 
     named, sizes = flattened(circles["members"])
     is_member = np.arange(sizes.max()) < sizes[:, None]

@@ -1,21 +1,23 @@
 """Approximate search for the largest inner products, by greedy walks on an NN-descent graph."""
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.llm.batches import lists, offsets
-from sitelink.llm.neighbour_graph import Nodes, descend, flattened
+from sitelink.llm.batches import lists, offsets, ranges
+from sitelink.llm.neighbour_graph import Nodes, descend, flattened, map_blocks
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import top_per_key, union_all
 from sitelink.operators.scratch import discard, materialize
 from sitelink.session import RELEASE_SHUFFLES, overridden
 
-_BEAMS = "key long, query array<double>, beam array<long>, scores array<double>, frontier array<long>"
+_WALKS = "key long, query array<double>, beam array<long>, scores array<double>, members array<long>"
+_WALK_COLUMNS = [field.split()[0] for field in _WALKS.split(", ")]
 
 
 class NeighbourIndex:
@@ -40,13 +42,13 @@ class NeighbourIndex:
         """The `k` nearest rows found for each (`query_id`, `embedding`), as `query_id`, `rank`, `vec_id`, `score`.
 
         A walk keeps the best `beam_width` nodes seen, and moves on to the links of those it has not left from
-        yet, until none is new. It starts at the longest vectors, and at the query's own if that is in the graph.
+        yet, until none is new. It starts at the longest vectors, and at the query's own or else at random ones.
         Scores are exact, in double precision, and ties go to the smaller id.
 
         Queries follow the same rules as rows. An id that is on several rows is listed once, with its best score,
         and so is a query. With `skip_own_id`, a query never finds the row with its own id.
         """
-        asked = _usable(queries, "query_id").where(F.size("vector") == self.nodes.dimensions)
+        asked = _usable(queries, "query_id").where(F.size("vector") == F.lit(self.nodes.dimensions))
         asked = asked.select("query_id", F.col("vector").cast("array<double>").alias("query"))
         walkers = materialize(asked.select("query").distinct().withColumn("key", F.monotonically_increasing_id()))
         with overridden(queries.sparkSession, RELEASE_SHUFFLES):
@@ -67,31 +69,29 @@ class NeighbourIndex:
     def _walk(self, walkers: DataFrame, width: int) -> DataFrame:
         """Every walker's final beam. All walks take their steps together, one join with the graph per step."""
         norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-        longest = self.nodes.rows.orderBy(norm.desc(), "least_id").select("node").limit(width)
+        longest = self.nodes.rows.orderBy(norm.desc(), "node").select("node").limit(self.degree)
         entries = _longs([node for (node,) in longest.collect()])
-        with_own = F.array_union(F.slice(entries, 1, self.degree), F.array("node"))
+        starts = F.when(F.isnull("node"), self.nodes.drawn(F.lit(0), width)).otherwise(F.array("node"))
         own = self.nodes.rows.select(F.col("vector").cast("array<double>").alias("query"), "node")
         steps = walkers.join(own, "query", "left").select(
             "key",
             "query",
             _longs([]).alias("beam"),
             F.array().cast("array<double>").alias("scores"),
-            F.when(F.isnull("node"), entries).otherwise(with_own).alias("members"),
+            F.array_union(entries, starts).alias("members"),
         )
-        n_references = walkers.count() * width
-        links = self.links.selectExpr("key as node", "members")
+        n_blocks = self.nodes.n_blocks(walkers.count() * width)
         ended = []
         while True:
-            beams = materialize(self.nodes.map_blocks(steps, n_references, partial(_step, width=width), _BEAMS))
+            steps = materialize(steps)
+            beams = materialize(map_blocks(steps, self.nodes.vectors, n_blocks, partial(_step, width=width), _WALKS))
             discard(steps)
-            ended.append(beams.where("size(frontier) = 0"))
-            n_references = (beams.agg(F.sum(F.size("frontier"))).first()[0] or 0) * 2 * self.degree
-            if not n_references:
+            ended.append(beams.where("size(members) = 0"))
+            n_entered = beams.agg(F.sum(F.size("members"))).first()[0]
+            if not n_entered:
                 return union_all(ended)
-            linked = beams.select("key", F.explode("frontier").alias("node")).join(links, "node", "left")
-            ahead = linked.groupBy("key").agg(F.flatten(F.collect_list("members")).alias("members"))
-            steps = beams.join(ahead, "key").withColumn("members", F.array_except("members", "beam"))
-            steps = materialize(steps.drop("frontier"))
+            n_blocks = self.nodes.n_blocks(n_entered * 2 * self.degree)
+            steps = map_blocks(beams.where("size(members) > 0"), self.links, n_blocks, _follow_links, _WALKS)
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -105,22 +105,35 @@ def _longs(values: list[int]) -> Column:
 
 
 def _step(walkers: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
-    """Score each walker's `members`, and let the better ones into its beam; those are its next frontier."""
-    queries = flattened(walkers["query"])[0].reshape(len(walkers), -1)
-    vectors = flattened(nodes["vector"])[0].astype(np.float64).reshape(-1, queries.shape[1])
-    named, n_named = flattened(walkers["members"])
-    rows = np.asarray(pc.index_in(named, nodes["node"]))
-    held, n_held = flattened(walkers["beam"])
-
-    def parts(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        return np.split(values, offsets(sizes)[1:-1])
-
+    """Score each walker's `members` and let the better ones into its beam. Those are its members afterwards."""
+    ids = pd.Index(nodes["node"].to_numpy())
+    queries = _rows(walkers["query"])
+    vectors = flattened(nodes["vector"])[0].astype(np.float64).reshape(-1, len(queries[0]))
     steps = []
-    known = zip(parts(held, n_held), parts(flattened(walkers["scores"])[0], n_held))
-    for query, (beam, scores), members, places in zip(queries, known, parts(named, n_named), parts(rows, n_named)):
+    for query, beam, scores, members in zip(queries, *(_rows(walkers[name]) for name in ("beam", "scores", "members"))):
         seen = np.concatenate([beam, members])
-        scores = np.concatenate([scores, np.einsum("nd,d->n", vectors[places], query)])
+        scores = np.concatenate([scores, np.einsum("nd,d->n", vectors[ids.get_indexer(members)], query)])
         best = np.argsort(-scores, kind="stable")[:width]
         steps.append((seen[best], scores[best], seen[best[best >= len(beam)]]))
-    columns = (lists(offsets(np.array(list(map(len, column)))), np.concatenate(column)) for column in zip(*steps))
-    return pa.table([walkers["key"], walkers["query"], *columns], ["key", "query", "beam", "scores", "frontier"])
+    return pa.table([walkers["key"], walkers["query"], *map(_column, zip(*steps))], _WALK_COLUMNS)
+
+
+def _follow_links(walkers: pa.Table, nodes: pa.Table) -> pa.Table:
+    """Replace each walker's `members` by the nodes that they link to, less those in its beam."""
+    ids = nodes["node"].to_numpy()
+    links, sizes = flattened(nodes["links"])
+    starts, ahead = offsets(sizes), []
+    for beam, members in zip(_rows(walkers["beam"]), _rows(walkers["members"])):
+        rows = np.searchsorted(ids, members)
+        linked = np.sort(pd.unique(links[ranges(starts[rows], sizes[rows])]))
+        ahead.append(linked[~np.isin(linked, beam)])
+    return walkers.select(_WALK_COLUMNS[:-1]).append_column("members", _column(ahead))
+
+
+def _rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    values, sizes = flattened(column)
+    return np.split(values, offsets(sizes)[1:-1])
+
+
+def _column(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    return lists(offsets(np.array(list(map(len, rows)))), np.concatenate(rows))
