@@ -5,7 +5,7 @@ shuffled. Tails are counted by length, `packing_plan` turns that histogram into
 in the plan by its rank among the tails of its length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelink.llm.batches import byte_strings, offsets, owners, ranges, sliced, utf8_bytes
 from sitelink.llm.packing_plan import Run, plan_runs
-from sitelink.llm.tokens import ID_BYTES, token_ids
+from sitelink.llm.tokens import ID_BYTES, token_encoder
 from sitelink.operators.scratch import materialize
 from sitelink.session import shuffle_partitions
 
@@ -24,13 +24,21 @@ _LANES_PER_TASK = 8
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048, max_depth: int = 4
 ) -> DataFrame:
     """Tokenize each `text`, end it with `end_id` and pack the ids as `pack_tokens` does. A null text is empty."""
-    tokenized = docs.select("doc_id", token_ids("text", tokenizer_file, end_id).alias("ids"))
-    return pack_tokens(tokenized, window, max_depth)
+    encode = token_encoder(tokenizer_file, end_id)
+
+    # As two steps, these would take two Python workers per task, and in time each would hold a tokenizer.
+    def tokenize_and_cut(batches: _Batches) -> _Batches:
+        tokenized = (rows.set_column(1, "ids", encode(rows["text"])) for rows in sliced(batches, "text"))
+        return _cut_at_windows(tokenized, window)
+
+    return _packed(docs.select("doc_id", "text"), tokenize_and_cut, window, max_depth)
 
 
 def pack_tokens(docs: DataFrame, window: int = 2048, max_depth: int = 4) -> DataFrame:
@@ -43,21 +51,7 @@ def pack_tokens(docs: DataFrame, window: int = 2048, max_depth: int = 4) -> Data
     Every row is packed, also with a null or repeated `doc_id`; a row without ids gives no piece. Other columns
     are ignored.
     """
-    pieces = docs.select("doc_id", "ids").mapInArrow(
-        partial(_cut_at_windows, window=window),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long",
-    )
-    pieces = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), compression="zstd")
-    tails = pieces.where(F.col("length") < window)
-    histogram = np.zeros(window + 1, np.int64)
-    for length, count in tails.groupBy("length").count().collect():
-        histogram[length] = count
-
-    placed = _placed(_ranked(tails, histogram), plan_runs(histogram, window, max_depth), window)
-    whole = pieces.where(F.col("length") == window).withColumns(
-        {"sequence_id": F.col("number") + int(histogram.sum()), "offset": F.lit(0).cast("long")}
-    )
-    return placed.select(*_PIECE_COLUMNS).union(whole.select(*_PIECE_COLUMNS))
+    return _packed(docs.select("doc_id", "ids"), partial(_cut_at_windows, window=window), window, max_depth)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -74,7 +68,23 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> Da
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def _cut_at_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _packed(docs: DataFrame, cut: Callable[[_Batches], _Batches], window: int, max_depth: int) -> DataFrame:
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    pieces = docs.mapInArrow(cut, f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long")
+    pieces = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), compression="zstd")
+    tails = pieces.where(F.col("length") < window)
+    histogram = np.zeros(window + 1, np.int64)
+    for length, count in tails.groupBy("length").count().collect():
+        histogram[length] = count
+
+    placed = _placed(_ranked(tails, histogram), plan_runs(histogram, window, max_depth), window)
+    whole = pieces.where(F.col("length") == window).withColumns(
+        {"sequence_id": F.col("number") + int(histogram.sum()), "offset": F.lit(0).cast("long")}
+    )
+    return placed.select(*_PIECE_COLUMNS).union(whole.select(*_PIECE_COLUMNS))
+
+
+def _cut_at_windows(batches: _Batches, window: int) -> _Batches:
     for docs in sliced(batches, "ids"):
         data, bounds = utf8_bytes(docs["ids"])
         n_tokens = np.diff(bounds) // ID_BYTES

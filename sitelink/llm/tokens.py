@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +31,13 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
 
     The file is in the format of the `tokenizers` library. It is read where the job starts, and broadcast.
     """
+    return vectorised(token_encoder(tokenizer_file, end_id), "binary", text)
+
+
+def token_encoder(tokenizer_file: str, end_id: int) -> Callable[[pa.Array], pa.Array]:
+    """`token_ids` as a function of an Arrow array, for tasks that go on to work with the ids in Python."""
     encoder = shared(_Encoder(Path(tokenizer_file).read_text("utf-8")))
-    return vectorised(lambda texts: encoder.value.encode(texts, end_id), "binary", text)
+    return lambda texts: encoder.value.encode(texts, end_id)
 
 
 class _Encoder:
