@@ -155,9 +155,17 @@ def score_quality(
 def drop_low_quality(
     docs: DataFrame, classifier: QualityClassifier, site: Sequence[Column], threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that `score_quality` keeps, with all their columns. Texts are read twice rather than stored."""
+    """The rows that `score_quality` keeps, with all their columns.
+
+    Most texts are so clearly good or bad that no prior within PRIOR_RANGE changes their fate. They count toward
+    their site, but are read twice rather than stored or shuffled. Only the others are joined to their site.
+    """
     rows = _with_evidence(docs, F.struct("*"), classifier, site)
-    return SitePriors(rows, classifier.base_rate, len(site)).judge(rows, threshold).where("keep").select("payload.*")
+    always_kept, ever_kept = (_updated(F.lit(prior), F.col("evidence")) >= threshold for prior in PRIOR_RANGE)
+    is_doubtful = ever_kept & ~always_kept
+    voters = materialize(rows.withColumn("payload", F.when(is_doubtful, F.col("payload"))))
+    judged = SitePriors(voters, classifier.base_rate, len(site)).judge(voters.where(is_doubtful), threshold)
+    return rows.where(always_kept).select("payload.*").union(judged.where("keep").select("payload.*"))
 
 
 def _with_evidence(

@@ -1,12 +1,21 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sitelink.llm import queries
-from sitelink.llm.quality import SitePriors, drop_low_quality, fit_quality_classifier, score_quality, url_site
+from sitelink.llm.quality import (
+    QualityClassifier,
+    SitePriors,
+    drop_low_quality,
+    fit_quality_classifier,
+    score_quality,
+    url_site,
+)
 from sitelink.llm.sampling import stratified_sample
+from sitelink.llm.text_signals import SIGNALS
 from tests.helpers import assert_same_rows, frame, read_table, tuples
 from tests.llm.corpora import DOCUMENTS, documents, write_table
 
@@ -51,6 +60,21 @@ def test_the_strength_of_a_prior_is_recovered(spark):
     assert priors.mean == pytest.approx(0.6, abs=0.02) and priors.strengths == [pytest.approx(10, rel=0.2)]
 
 
+def test_only_doubtful_texts_are_joined_to_their_site(spark, at_scale):
+    # Texts of one to four words get the evidence -9, -1, 1 and 9.
+    weights = np.outer(np.array(SIGNALS) == "words", [8.0, 2.0, 8.0])
+    classifier = QualityClassifier(np.tile([1.5, 2.5, 3.5], (len(SIGNALS), 1)), weights, bias=-9.0, base_rate=0.5)
+    good_host, bad_host = [1, 2, 3, 4] + [4] * 96, [1, 2, 3, 4] + [1] * 96
+    docs = documents(spark, [(doc_id, "word " * n) for doc_id, n in enumerate(good_host + bad_host)])
+    site = [F.col("doc_id") < 100]
+    with patch.object(SitePriors, "judge", autospec=True, side_effect=SitePriors.judge) as judge:
+        kept = drop_low_quality(docs, classifier, site)
+    expected = [(doc_id,) for doc_id in [*range(1, 100), 103]]
+    assert_same_rows(kept.select("doc_id"), expected)
+    assert_same_rows(score_quality(docs, classifier, site).where("keep").select("doc_id"), expected)
+    assert_same_rows(judge.call_args.args[1].select("payload.doc_id"), [(1,), (2,), (101,), (102,)])
+
+
 def test_odd_rows_keep_their_columns(spark, datasets):
     given = [queries.corpus_table(spark, str(datasets / "sf0.01"), name) for name in ("documents", "labels")]
     good = given[0].where("doc_id = 1").first().text
