@@ -3,7 +3,7 @@
 Quoted lines start with one '>' per level. Every passage is hashed without its case and line breaks, as a whole, by
 paragraph and by sentence, so a quotation is recognised even when it was rewrapped or shortened. Each hash belongs to
 the message that first wrote it, and a reply's parent is the owner of its shallowest quotations. Only hashes and
-keys are joined; the texts are shuffled once, to be put in order.
+keys are linked and put in order. A text is shuffled to merge repeated messages, and its body once more to its turn.
 """
 
 import re
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sitelink.llm.batches import vectorised
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import union_all
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, tidily
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb[^:]{0,100}|a écrit|escribió)\s?:\s*$")
@@ -31,6 +31,7 @@ _PARSED = "body string, passages array<struct<hash: binary, level: int, n_chars:
 _PASSAGE = pa.struct([("hash", pa.binary()), ("level", pa.int32()), ("n_chars", pa.int32())])
 
 
+@tidily
 def link_quotations(messages: DataFrame, scope: Column | None = None, min_words: int = 4) -> DataFrame:
     """Thread messages (`message_id`, `sent_at`, `role`, `text`) by what they quote.
 
@@ -59,13 +60,12 @@ def link_quotations(messages: DataFrame, scope: Column | None = None, min_words:
         "message_id",
         "parent_id",
         "sent_at",
-        "role",
-        F.col("parsed.body").alias("text"),
     )
     numbered = number_rows(threaded, ["conversation_id", "depth", "sent_at", "message_id"], "number")
     openings = numbered.where("depth = 0").select("conversation_id", F.col("number").alias("opening"))
     turn = (F.col("number") - F.col("opening")).alias("turn")
-    return numbered.join(openings, "conversation_id").select(
+    bodies = parsed.select("message_id", "role", F.col("parsed.body").alias("text"))
+    return numbered.join(openings, "conversation_id").join(bodies, "message_id").select(
         "conversation_id", turn, "message_id", "parent_id", "depth", "role", "text"
     )
 
