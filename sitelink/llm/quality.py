@@ -4,6 +4,8 @@ A classifier turns a text into evidence: the log likelihood ratio of being good.
 comes from the document's surroundings. The share of good documents under a path varies around that of its host, and
 a host's around that of the corpus, each as a beta distribution whose strength is estimated from all documents. A
 site with many documents therefore speaks for itself, while a sparse one is shrunk toward the level above.
+
+Where the labels also mark abuse, the classifier learns its vocabulary, and no site can vouch for an abusive text.
 """
 
 from collections.abc import Sequence
@@ -14,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.llm.batches import lists, vectorised
+from sitelink.llm.abuse import AbuseLexicon, fit_abuse_lexicon
+from sitelink.llm.batches import lists, structs, vectorised
 from sitelink.llm.sampling import stratified_sample
 from sitelink.llm.text_signals import SIGNALS, text_signals
-from sitelink.operators.scratch import materialize
+from sitelink.operators.scratch import materialize, scratch_scope
 
 # The evidence of a text without words, which outweighs any prior.
 NO_TEXT = -100.0
@@ -28,6 +31,9 @@ STRENGTH_RANGE = (2.0, 1e6)
 # No site is trusted or distrusted beyond these shares, so that clear evidence always prevails.
 PRIOR_RANGE = (0.02, 0.98)
 
+# A text is rejected as abusive only when that is this probable, since a clean document is not to be lost to a doubt.
+MAX_TOXICITY = 0.9
+
 _STEPS_PER_SIGNAL = 24
 
 
@@ -38,42 +44,40 @@ class QualityClassifier(NamedTuple):
     weights: np.ndarray
     bias: float
     base_rate: float
+    abuse: AbuseLexicon = AbuseLexicon()
 
-    def evidence(self, text: Column | str) -> Column:
-        """The log likelihood ratio that the whole text is good; NO_TEXT if it is null or has no words."""
-        return vectorised(self._evidence, "double", text)
+    def assess(self, text: Column | str) -> Column:
+        """A struct of the whole text's `evidence` of being good, a log likelihood ratio, and its `toxicity`.
 
-    def _evidence(self, texts: pa.Array) -> pa.Array:
+        If the text is null or has no words, they are NO_TEXT and 0.
+        """
+        return vectorised(self._assess, "evidence double, toxicity double", text)
+
+    def _assess(self, texts: pa.Array) -> pa.Array:
         signals = text_signals(texts)
         evidence = ((signals[:, :, None] > self.steps) * self.weights).sum(axis=(1, 2)) + self.bias
-        return pa.array(np.where(signals[:, SIGNALS.index("words")] > 0, evidence, NO_TEXT))
+        evidence = np.where(signals[:, SIGNALS.index("words")] > 0, evidence, NO_TEXT)
+        return structs(evidence=evidence, toxicity=self.abuse.toxicity(texts))
 
 
+@scratch_scope()
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> QualityClassifier:
     """Learn from the `text` of at most `per_class` documents with `quality` 1 in `labels`, and as many with 0.
 
-    Null labels and ids are passed over, and a repeated label counts once. Unless both classes have an example,
-    nothing can be learned: every text with words then has evidence 0 and counts as good.
+    If the labels have a column `toxic`, abuse is learned likewise. Null labels and ids are passed over, and a
+    repeated label counts once. Unless both classes of a label have an example, nothing can be learned from it:
+    every text with words then has evidence 0 and counts as good, or has toxicity 0.
     """
-    labels = labels.select("doc_id", "quality").where("doc_id is not null and quality in (0, 1)")
+    labels = labels.select("doc_id", "quality", *({"toxic"} & set(labels.columns)))
     present = materialize(labels.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    sample = stratified_sample(present, "quality", per_class, F.col("doc_id"))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    signals = vectorised(_signal_lists, "array<double>", "text")
-    examples = labelled.withColumn("signals", signals).groupBy("quality", "draw").agg(F.min("signals").alias("signals"))
-    examples = examples.toArrow().sort_by([("quality", "ascending"), ("draw", "ascending")])
 
-    is_good = examples["quality"].to_numpy() == 1
-    if is_good.all() or not is_good.any():
-        nothing = np.zeros((len(SIGNALS), 0))
-        return QualityClassifier(nothing, nothing, 0.0, PRIOR_RANGE[1])
-    values = examples["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
-    steps = np.quantile(values, np.linspace(0, 1, _STEPS_PER_SIGNAL + 2)[1:-1], axis=0).T
-    passed = (values[:, :, None] > steps).reshape(len(values), -1)
-    *weights, bias = _logistic_regression(np.column_stack([passed, np.ones(len(values))]), is_good)
-    base_rate = present.agg(F.avg("quality")).first()[0]
-    sample_odds = is_good.sum() / (~is_good).sum()
-    return QualityClassifier(steps, np.reshape(weights, steps.shape), bias - np.log(sample_odds), base_rate)
+    def sample(label: str) -> tuple[DataFrame, float]:
+        known = present.select("doc_id", label).where(F.col(label).isin(0, 1))
+        drawn = stratified_sample(known, label, per_class, F.col("doc_id"))
+        return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), known.agg(F.avg(label)).first()[0]
+
+    classifier = _fit_signals(*sample("quality"))
+    return classifier._replace(abuse=fit_abuse_lexicon(*sample("toxic"))) if "toxic" in labels.columns else classifier
 
 
 class SitePriors:
@@ -143,13 +147,15 @@ def url_site(url: Column) -> list[Column]:
 def score_quality(
     docs: DataFrame, classifier: QualityClassifier, site: Sequence[Column], threshold: float = 0.5
 ) -> DataFrame:
-    """Every row's `doc_id`, `evidence`, `prior`, `score` and whether to `keep` it. `site` names its host and path.
+    """Every row's `doc_id`, `evidence`, `prior`, `score`, `toxicity` and whether to `keep` it.
 
-    A null text or one without words is never kept. Null and repeated ids are scored like any other.
+    `site` names a row's host and path. A row is kept if its score reaches `threshold` and its toxicity is at most
+    MAX_TOXICITY. A null text or one without words is never kept. Null and repeated ids are scored like any other.
     """
     rows = materialize(_with_evidence(docs, F.col("doc_id"), classifier, site))
     judged = SitePriors(rows, classifier.base_rate, len(site)).judge(rows, threshold)
-    return judged.select(F.col("payload").alias("doc_id"), "evidence", "prior", "score", "keep")
+    keep = (F.col("keep") & _is_civil()).alias("keep")
+    return judged.select(F.col("payload").alias("doc_id"), "evidence", "prior", "score", "toxicity", keep)
 
 
 def drop_low_quality(
@@ -162,17 +168,39 @@ def drop_low_quality(
     """
     rows = _with_evidence(docs, F.struct("*"), classifier, site)
     always_kept, ever_kept = (_updated(F.lit(prior), F.col("evidence")) >= threshold for prior in PRIOR_RANGE)
-    is_doubtful = ever_kept & ~always_kept
+    is_doubtful = ever_kept & ~always_kept & _is_civil()
     voters = materialize(rows.withColumn("payload", F.when(is_doubtful, F.col("payload"))))
     judged = SitePriors(voters, classifier.base_rate, len(site)).judge(voters.where(is_doubtful), threshold)
-    return rows.where(always_kept).select("payload.*").union(judged.where("keep").select("payload.*"))
+    return rows.where(always_kept & _is_civil()).select("payload.*").union(judged.where("keep").select("payload.*"))
+
+
+def _fit_signals(labelled: DataFrame, base_rate: float) -> QualityClassifier:
+    signals = vectorised(_signal_lists, "array<double>", "text")
+    examples = labelled.withColumn("signals", signals).groupBy("quality", "draw").agg(F.min("signals").alias("signals"))
+    examples = examples.toArrow().sort_by([("quality", "ascending"), ("draw", "ascending")])
+
+    is_good = examples["quality"].to_numpy() == 1
+    if is_good.all() or not is_good.any():
+        nothing = np.zeros((len(SIGNALS), 0))
+        return QualityClassifier(nothing, nothing, 0.0, PRIOR_RANGE[1])
+    values = examples["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(SIGNALS))
+    steps = np.quantile(values, np.linspace(0, 1, _STEPS_PER_SIGNAL + 2)[1:-1], axis=0).T
+    passed = (values[:, :, None] > steps).reshape(len(values), -1)
+    *weights, bias = _logistic_regression(np.column_stack([passed, np.ones(len(values))]), is_good)
+    sample_odds = is_good.sum() / (~is_good).sum()
+    return QualityClassifier(steps, np.reshape(weights, steps.shape), bias - np.log(sample_odds), base_rate)
 
 
 def _with_evidence(
     docs: DataFrame, payload: Column, classifier: QualityClassifier, site: Sequence[Column]
 ) -> DataFrame:
     names = F.array(*(name.cast("string") for name in site))
-    return docs.select(payload.alias("payload"), names.alias("site"), classifier.evidence("text").alias("evidence"))
+    rows = docs.select(payload.alias("payload"), names.alias("site"), classifier.assess("text").alias("assessed"))
+    return rows.select("payload", "site", "assessed.*")
+
+
+def _is_civil() -> Column:
+    return F.col("toxicity") <= MAX_TOXICITY
 
 
 def _strength(groups: DataFrame, vote_variance: float) -> float:

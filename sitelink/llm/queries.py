@@ -99,6 +99,6 @@ def sampled_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, from its text and from the other documents of its source."""
+    """Each document's probability of being good, from its text and its source's other documents, and of abuse."""
     docs = corpus_table(spark, data_dir, "documents")
     return score_quality(docs, fit_quality_classifier(docs, corpus_table(spark, data_dir, "labels")), document_site())

@@ -1,7 +1,7 @@
 import corpus_pipeline
 from sitelink.llm.queries import corpus_table
 from sitelink.operators.scratch import materialize
-from tests.helpers import read_table, tuples
+from tests.helpers import frame, read_table, tuples
 from tests.llm.corpora import DOCUMENTS, with_clashing_columns, write_table
 
 LABELS = "doc_id long, quality int"
@@ -39,3 +39,16 @@ def test_each_stage_takes_effect(spark, datasets, tmp_path):
 def test_empty_tables(spark, tmp_path):
     write_table(tmp_path, "labels", LABELS, [])
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", DOCUMENTS, [])).collect() == []
+
+
+def test_the_quality_stage_drops_abuse_once_the_labels_mark_it(spark, datasets):
+    data_dir = str(datasets / "sf0.01")
+    given, labels = (read_table(data_dir, name) for name in ("documents", "labels"))
+    clean = {label["doc_id"] for label in labels if label["quality"] and not label["toxic"]}
+    opening = max((doc["text"] for doc in given if doc["doc_id"] in clean), key=len)[:600]
+    # Made-up insults.
+    planted = [(5001, opening), (5002, opening + " You pathetic idiot, you worthless moron, you stupid clown.")]
+    planted = frame(spark, "doc_id long, text string", planted)
+    docs = corpus_table(spark, data_dir, "documents").unionByName(planted, allowMissingColumns=True)
+    kept = {doc_id for (doc_id,) in tuples(corpus_pipeline.filter_quality(spark, docs, data_dir).select("doc_id"))}
+    assert kept & {5001, 5002} == {5001} and len(kept & clean) > 0.99 * len(clean)
