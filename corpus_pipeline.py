@@ -22,7 +22,7 @@ from sitelink.operators.scratch import discard, materialize, tidily
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those that a classifier fitted to the dataset's `labels` rejects."""
+    """Drop documents without words, and those that a classifier fitted to `labels` rejects as poor or abusive."""
     use_small_batches(spark)
     classifier = fit_quality_classifier(docs, corpus_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, classifier, document_site())
