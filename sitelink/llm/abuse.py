@@ -49,7 +49,7 @@ class AbuseLexicon(NamedTuple):
         weights = np.zeros(len(uses.words))
         for length in set(map(len, self.stems)):
             stem = pc.index_in(pc.utf8_slice_codeunits(uses.words, 0, length), pa.array(self.stems))
-            weights += pa.array(self.weights).take(stem).fill_null(0).to_numpy()
+            weights = np.maximum(weights, pa.array(self.weights).take(stem).fill_null(0).to_numpy())
 
         is_marked = weights[uses.word] > 0
         text, word, _ = np.unique([values[is_marked] for values in (uses.text, uses.word, uses.before)], axis=1)

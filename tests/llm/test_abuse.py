@@ -12,7 +12,7 @@ from tests.helpers import frame, read_table, tuples
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns, write_table
 
 EXAMPLES = "text string, toxic int"
-LEXICON = AbuseLexicon(("grök", "blarg "), (3.0, 5.0), other_weight=-0.1, bias=-2.0)
+LEXICON = AbuseLexicon(("grök", "blarg ", "snarfle "), (3.0, 5.0, 4.0), other_weight=-0.1, bias=-2.0)
 
 
 def test_toxicity_by_hand():
