@@ -3,7 +3,7 @@
 Quoted lines start with one '>' per level. Every passage is hashed without its case and line breaks, as a whole, by
 paragraph and by sentence, so a quotation is recognised even when it was rewrapped or shortened. Each hash belongs to
 the message that first wrote it, and a reply's parent is the owner of its shallowest quotations. Only hashes and
-keys are linked and put in order. A text is shuffled to merge repeated messages, and its body once more to its turn.
+keys are linked and put in order. Quoted text is never shuffled, and a message's own text only to reach its turn.
 """
 
 import re
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelink.llm.batches import vectorised
+from sitelink.llm.prefilter import split_by_presence
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize, tidily
@@ -43,16 +44,13 @@ def link_quotations(messages: DataFrame, scope: Column | None = None, min_words:
     `min_words` words. A message that quotes nothing known starts a conversation.
 
     A null text is empty, and a null time comes first. Rows with one id count as one message, the least by time,
-    role and text; a row without id can't be referred to and is left out. Other columns are ignored.
+    role and own text; a row without id can't be referred to and is left out. Other columns are ignored.
     """
-    message = F.struct("sent_at", "role", "text", F.array(F.lit("") if scope is None else scope).alias("scope"))
-    distinct = messages.where("message_id is not null").groupBy("message_id").agg(F.min(message).alias("message"))
-    parse = vectorised(partial(_parsed, min_words=min_words), _PARSED, "message.text")
-    parsed = materialize(
-        distinct.select("message_id", "message.sent_at", "message.role", "message.scope", parse.alias("parsed"))
-    )
-    parents = materialize(_parents(parsed))
-    lineage = union_all(_ancestry(parents))
+    scope = F.array(F.lit("") if scope is None else scope).alias("scope")
+    parse = vectorised(partial(_parsed, min_words=min_words), _PARSED, "text").alias("parsed")
+    rows = messages.where("message_id is not null").select("message_id", "sent_at", "role", parse, scope)
+    parsed = _one_per_id(materialize(rows))
+    lineage = union_all(_ancestry(_parents(parsed)))
 
     threaded = parsed.join(lineage, "message_id", "left").select(
         F.coalesce("ancestor", "message_id").alias("conversation_id"),
@@ -104,12 +102,36 @@ def _units(passage: str, min_words: int) -> Iterator[str]:
                 yield " ".join(words)
 
 
+def _one_per_id(parsed: DataFrame) -> DataFrame:
+    """The least row of each `message_id`. Ids are counted first, so that few rows but the repeated are shuffled."""
+    repeated = materialize(parsed.groupBy("message_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return parsed
+    doubtful, single = split_by_presence(parsed, repeated, ["message_id"])
+    least = doubtful.groupBy("message_id").agg(F.min(F.struct(*parsed.columns)).alias("row"))
+    return materialize(single.unionByName(least.select("row.*")))
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
-    """The `parent_id` of each reply. A hash has one owner, so a passage quoted by many makes no pairs among them."""
+    """Each reply's `parent_id`. Deeper levels, the bulk of a long thread, are looked up only if the first fails."""
+    levels = F.array_remove("parsed.passages.level", 0)
     message = F.struct("sent_at", "message_id").alias("message")
-    passages = parsed.select("scope", message, F.inline("parsed.passages"))
+    messages = parsed.select("message_id", "scope", message, F.array_min(levels).alias("shallowest"), "parsed.passages")
+    passages = messages.select("*", F.inline("passages")).drop("passages")
     owners = materialize(passages.where("level = 0").groupBy("scope", "hash").agg(F.min("message").alias("owner")))
-    quoted = passages.where("level > 0").join(owners, ["scope", "hash"]).where("owner < message")
+    direct = materialize(_most_quoted(passages.where("level = shallowest"), owners))
+
+    nested = parsed.where(F.array_max(levels) > F.array_min(levels)).select("message_id")
+    unlinked = materialize(nested.join(direct, "message_id", "left_anti"))
+    if unlinked.isEmpty():
+        return direct
+    deeper = split_by_presence(passages.where("level > shallowest"), unlinked, ["message_id"])[0]
+    return direct.union(materialize(_most_quoted(deeper.join(unlinked, "message_id", "left_semi"), owners)))
+
+
+def _most_quoted(quotations: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each message's best earlier owner. A hash has one, so a passage quoted by many makes no pairs among them."""
+    quoted = quotations.join(owners, ["scope", "hash"]).where("owner < message")
     support = quoted.groupBy("message.message_id", "owner", "level").agg(F.sum("n_chars").alias("n_chars"))
     best = F.max(F.struct(-F.col("level"), "n_chars", "owner"))
     return support.groupBy("message_id").agg(best.owner.message_id.alias("parent_id"))
