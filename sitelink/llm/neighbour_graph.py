@@ -70,10 +70,10 @@ def map_blocks(
     return left.cogroup(right).applyInArrow(lambda asked, given: compute(asked, given.sort_by("node")), schema)
 
 
-def descend(nodes: Nodes, degree: int, max_rounds: int, tolerance: float) -> DataFrame:
+def descend(nodes: Nodes, degree: int, tolerance: float) -> DataFrame:
     """Each `node` with its `links`: `degree` neighbours, at most as many reverse neighbours, and a few shortcuts.
 
-    The rounds end once less than `tolerance` of the edges change.
+    The descent ends once at most `tolerance` of the edges change, as it must: an edge gives way only to a better one.
     """
     n_groups = max(1, nodes.count // (4 * degree))
     dealt = nodes.rows.select("node", F.explode(F.array(F.lit(0), F.lit(1))).alias("dealing"))
@@ -83,7 +83,7 @@ def descend(nodes: Nodes, degree: int, max_rounds: int, tolerance: float) -> Dat
 
     local_join, merge = partial(_local_join, degree=degree), partial(_merge, degree=degree)
     graph, known = None, nodes.vectors.withColumn("floor", F.lit(None).cast("float"))
-    for _ in range(max_rounds + 1):
+    while True:
         offers = map_blocks(circles, known, nodes.n_blocks(nodes.count * 2 * degree), local_join, _GRAPH)
         if graph:
             offers = offers.union(graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new"))))

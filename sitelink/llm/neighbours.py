@@ -1,6 +1,6 @@
 """Approximate search for the largest inner products, by greedy walks on an NN-descent graph."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,9 +13,13 @@ from sitelink.llm.batches import lists, offsets, ranges
 from sitelink.llm.neighbour_graph import Nodes, descend, flattened, map_blocks
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import top_per_key, union_all
-from sitelink.operators.scratch import discard, materialize
+from sitelink.operators.scratch import discard, materialize, tidily
 from sitelink.session import RELEASE_SHUFFLES, overridden
 
+# Recall is measured on so many of the queries, which are scored against every node.
+PROBES = 256
+
+_NODES_AT_ONCE = 4096
 _WALKS = "key long, query array<double>, beam array<long>, scores array<double>, members array<long>"
 _WALK_COLUMNS = [field.split()[0] for field in _WALKS.split(", ")]
 
@@ -27,7 +31,7 @@ class NeighbourIndex:
     another length than most. Equal vectors share one node, so that copies can't crowd a neighbourhood.
     """
 
-    def __init__(self, embeddings: DataFrame, degree: int = 32, max_rounds: int = 4, tolerance: float = 0.05) -> None:
+    def __init__(self, embeddings: DataFrame, degree: int = 32, tolerance: float = 0.05) -> None:
         rows = _usable(embeddings, "vec_id")
         usual = rows.agg(F.mode(F.size("vector"), True)).first()[0]
         rows = rows.where(F.size("vector") == F.lit(usual))
@@ -36,15 +40,20 @@ class NeighbourIndex:
         self.copies = rows.join(self.nodes.rows.where("least_id < most_id"), "vector").select("node", "vec_id")
         self.degree = degree
         with overridden(embeddings.sparkSession, RELEASE_SHUFFLES):
-            self.links = descend(self.nodes, degree, max_rounds, tolerance)
+            self.links = descend(self.nodes, degree, tolerance)
 
-    def search(self, queries: DataFrame, k: int, beam_width: int = 224, skip_own_id: bool = False) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, beam_width: int = 224, skip_own_id: bool = False, min_recall: float = 0.95
+    ) -> DataFrame:
         """The `k` nearest rows found for each (`query_id`, `embedding`), as `query_id`, `rank`, `vec_id`, `score`.
 
         A walk keeps the best `beam_width` nodes seen, and moves on to the links of those it has not left from
         yet, until none is new. It starts at the longest vectors, and at the query's own or else at random ones.
         Scores are exact, in double precision, and ties go to the smaller id.
 
+        Larger tables need wider beams, so `beam_width` is doubled until the walks of a sample of the queries find
+        `min_recall` of their true neighbours. A beam as wide as the table holds every node, and is exact.
+
         Queries follow the same rules as rows. An id that is on several rows is listed once, with its best score,
         and so is a query. With `skip_own_id`, a query never finds the row with its own id.
         """
@@ -52,7 +61,7 @@ class NeighbourIndex:
         asked = asked.select("query_id", F.col("vector").cast("array<double>").alias("query"))
         walkers = materialize(asked.select("query").distinct().withColumn("key", F.monotonically_increasing_id()))
         with overridden(queries.sparkSession, RELEASE_SHUFFLES):
-            ended = self._walk(walkers, max(beam_width, k + 1))
+            ended = self._walk_widely_enough(walkers, k, max(beam_width, k + 1), min_recall)
 
         # Beyond its first k + 1 nodes, a beam matters only where scores tie.
         reached = ended.select("key", F.get("scores", k).alias("least"), F.inline(F.arrays_zip("beam", "scores")))
@@ -66,12 +75,42 @@ class NeighbourIndex:
         ranked = top_per_key(best, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def _walk_widely_enough(self, walkers: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
+        """Every walker's final beam, at the first width that gives `min_recall`. Only the probes try wider ones."""
+        ended = self._walk(walkers, width)
+        if width >= self.nodes.count:
+            return ended
+        sample = walkers.orderBy(F.xxhash64("query")).limit(PROBES).collect()
+        if not sample:
+            return ended
+        keys = [probe.key for probe in sample]
+        floors = self._true_floors(keys, np.array([probe.query for probe in sample]), k + 1)
+        probes, tried = walkers.where(F.col("key").isin(keys)), ended
+        while width < self.nodes.count and _assured_recall(tried, floors, k) < min_recall:
+            discard(tried)
+            width *= 2
+            tried = self._walk(probes, width)
+        if tried is ended or len(sample) < PROBES:
+            return tried
+        discard(tried)
+        return self._walk(walkers, width)
+
+    def _true_floors(self, keys: list[int], queries: np.ndarray, n: int) -> dict[int, float]:
+        """By key, the score that the `n` nearest of all nodes reach, less an allowance for floating-point error."""
+        scan = partial(_best_scores, keys=np.array(keys), queries=queries, n=n)
+        scores = self.nodes.vectors.mapInArrow(scan, "key long, score double")
+        best = top_per_key(scores, ["key"], [F.desc("score")], n, "place")
+        return dict(best.groupBy("key").agg(F.min("score") - 1e-12 * F.max(F.abs("score"))).collect())
+
+    @tidily
     def _walk(self, walkers: DataFrame, width: int) -> DataFrame:
         """Every walker's final beam. All walks take their steps together, one join with the graph per step."""
         norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
         longest = self.nodes.rows.orderBy(norm.desc(), "node").select("node").limit(self.degree)
         entries = _longs([node for (node,) in longest.collect()])
         starts = F.when(F.isnull("node"), self.nodes.drawn(F.lit(0), width)).otherwise(F.array("node"))
+        if width >= self.nodes.count > 0:
+            starts = F.sequence(F.lit(1).cast("long"), F.lit(self.nodes.count))
         own = self.nodes.rows.select(F.col("vector").cast("array<double>").alias("query"), "node")
         steps = walkers.join(own, "query", "left").select(
             "key",
@@ -87,10 +126,10 @@ class NeighbourIndex:
             beams = materialize(map_blocks(steps, self.nodes.vectors, n_blocks, partial(_step, width=width), _WALKS))
             discard(steps)
             ended.append(beams.where("size(members) = 0"))
-            n_entered = beams.agg(F.sum(F.size("members"))).first()[0]
+            n_entered, n_walking = beams.agg(F.sum(F.size("members")), F.count_if(F.size("members") > 0)).first()
             if not n_entered:
-                return union_all(ended)
-            n_blocks = self.nodes.n_blocks(n_entered * 2 * self.degree)
+                return materialize(union_all(ended).select("key", "beam", "scores"))
+            n_blocks = self.nodes.n_blocks(max(n_entered * 2 * self.degree, n_walking * width))
             steps = map_blocks(beams.where("size(members) > 0"), self.links, n_blocks, _follow_links, _WALKS)
 
 
@@ -104,6 +143,27 @@ def _longs(values: list[int]) -> Column:
     return F.from_json(F.lit(str(values)), "array<long>")
 
 
+def _best_scores(
+    batches: Iterator[pa.RecordBatch], keys: np.ndarray, queries: np.ndarray, n: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's `n` best scores among all nodes that stream by."""
+    best = np.empty((len(keys), 0))
+    for nodes in batches:
+        vectors = flattened(nodes["vector"])[0].reshape(-1, queries.shape[1])
+        for start in range(0, len(vectors), _NODES_AT_ONCE):
+            best = np.hstack([best, queries @ vectors[start : start + _NODES_AT_ONCE].astype(np.float64).T])
+            if best.shape[1] > n:
+                best = np.partition(best, -n, axis=1)[:, -n:]
+    yield pa.record_batch([np.repeat(keys, best.shape[1]), best.ravel()], ["key", "score"])
+
+
+def _assured_recall(beams: DataFrame, floors: dict[int, float], k: int) -> float:
+    """The probes' mean recall less two standard errors. Of the k + 1 best nodes, one may be the query's own."""
+    found = beams.where(F.col("key").isin(list(floors))).select("key", F.slice("scores", 1, k + 1)).collect()
+    n_missed = np.array([k + 1 - sum(score >= floors[key] for score in scores) for key, scores in found])
+    return 1 - (n_missed.mean() + 2 * n_missed.std() / np.sqrt(len(found))) / max(k, 1)
+
+
 def _step(walkers: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
     """Score each walker's `members` and let the better ones into its beam. Those are its members afterwards."""
     ids = pd.Index(nodes["node"].to_numpy())

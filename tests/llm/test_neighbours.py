@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sitelink.llm import queries
+from sitelink.llm import neighbour_graph, queries
 from sitelink.llm.neighbours import NeighbourIndex
 from tests.helpers import assert_same_rows, frame, read_table
 from tests.llm.corpora import with_clashing_columns, write_table
@@ -46,6 +46,28 @@ def test_new_queries_among_clusters_of_unequal_norm(spark, at_scale):
     assert recall(result, vectors, dict(enumerate(asked)), 10, False) > 0.9
 
 
+def test_a_beam_too_narrow_for_the_table_is_widened_for_all_queries(spark):
+    points = np.random.default_rng(5).normal(size=(3400, 48))
+    vectors, asked = np.split((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32), [3000])
+    index = NeighbourIndex(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), degree=16)
+    result = index.search(frame(spark, "query_id long, embedding array<float>", enumerate(asked.tolist())), 10, 20)
+    assert recall(result, vectors, dict(enumerate(asked)), 10, False) > 0.94
+
+
+def test_the_descent_goes_on_until_the_graph_has_settled(spark, monkeypatch):
+    changed, circles = [], neighbour_graph._circles
+
+    def watched(graph, degree):
+        changed.append(np.concatenate([row.is_new for row in graph.collect()]).mean())
+        return circles(graph, degree)
+
+    monkeypatch.setattr(neighbour_graph, "_circles", watched)
+    angles = np.linspace(0, 2 * np.pi, 4000, endpoint=False)
+    ring = np.column_stack([np.cos(angles), np.sin(angles)])
+    NeighbourIndex(frame(spark, EMBEDDINGS, enumerate(ring.tolist())), degree=5)
+    assert changed[-1] <= 0.05 < changed[-2]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0]), (4, [1.0, 0.0])]
