@@ -1,15 +1,16 @@
 """Rebuilding conversations from messages that quote each other.
 
 Quoted lines start with one '>' per level. Every passage is hashed without its case and line breaks, as a whole, by
-paragraph and by sentence, so a quotation is recognised even when it was rewrapped or shortened. Each hash belongs to
-the message that first wrote it, and a reply's parent is the owner of its shallowest quotations. Only hashes and
+paragraph and by sentence, so a quotation is recognised even when it was rewrapped or shortened. A reply's parent is a
+writer of its shallowest quotations. Many may have written the same words, so an original is also keyed by the chain
+of what it quotes, which its replies repeat one level deeper. Each key belongs to its first writer. Only hashes and
 keys are linked and put in order. Quoted text is never shuffled, and a message's own text only to reach its turn.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sitelink.llm.batches import vectorised
 from sitelink.llm.prefilter import split_by_presence
+from sitelink.operators.joins import lookup
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize, tidily
@@ -28,8 +30,12 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|schrieb[^:]{0,100}|a écrit|escrib
 _PARAGRAPH_BREAK = re.compile(r"\n\s*\n")
 _SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+")
 
-_PARSED = "body string, passages array<struct<hash: binary, level: int, n_chars: int>>"
+_PARSED = (
+    "body string, passages array<struct<hash: binary, level: int, n_chars: int>>,"
+    " own_chains array<binary>, quoted_chain binary"
+)
 _PASSAGE = pa.struct([("hash", pa.binary()), ("level", pa.int32()), ("n_chars", pa.int32())])
+_CHAINS = [("own_chains", pa.list_(pa.binary())), ("quoted_chain", pa.binary())]
 
 
 @tidily
@@ -39,9 +45,11 @@ def link_quotations(messages: DataFrame, scope: Column | None = None, min_words:
     Returns one row per message: `conversation_id` (its first message), `turn` (from 0, by `depth` of reply, then
     by time and id), `message_id`, `parent_id`, `depth`, `role`, and the `text` without quoted and "... wrote:" lines.
 
-    A parent is an earlier message with the same `scope`, such as a mailing list. The shallowest known quotation
-    decides, then the most quoted characters, then the later message. A part of a passage counts only with at least
-    `min_words` words. A message that quotes nothing known starts a conversation.
+    A parent is an earlier message with the same `scope`, such as a mailing list: the first whose own text and
+    quotations agree with every quoted level in full. Failing that, the shallowest known quotation decides, then the
+    longest chain of deeper levels that its writer also quotes, then the most quoted characters, then the later
+    message. Words go to their first writer only if no deeper level tells the writers apart. A part of a passage
+    counts only with at least `min_words` words. A message that quotes nothing known starts a conversation.
 
     A null text is empty, and a null time comes first. Rows with one id count as one message, the least by time,
     role and own text; a row without id can't be referred to and is left out. Other columns are ignored.
@@ -88,8 +96,22 @@ def _parsed(texts: pa.Array, min_words: int) -> pa.Array:
         for level, passage in sorted(passages, reverse=True):
             least_level.update(dict.fromkeys(_units(passage, min_words), level))
         hashed = [(xxhash.xxh128_digest(unit.encode()), level, len(unit)) for unit, level in least_level.items()]
-        rows.append(("\n\n".join(passage for level, passage in passages if not level), hashed))
-    return pa.array(rows, pa.struct([("body", pa.string()), ("passages", pa.list_(_PASSAGE))]))
+        body = "\n\n".join(passage for level, passage in passages if not level)
+        rows.append((body, hashed, *_chains(passages)))
+    return pa.array(rows, pa.struct([("body", pa.string()), ("passages", pa.list_(_PASSAGE)), *_CHAINS]))
+
+
+def _chains(passages: list[tuple[int, str]]) -> tuple[list[bytes], bytes | None]:
+    """Hashes of the own text with its first 0, 1, 2, ... quoted levels, and the like hash of all quoted levels."""
+
+    def chained(hashes: list[bytes]) -> list[bytes]:
+        return list(accumulate(hashes, lambda chain, deeper: xxhash.xxh128_digest(chain + deeper)))
+
+    own, quoted = [], []
+    for level, run in groupby(sorted(passages, key=itemgetter(0)), itemgetter(0)):
+        words = " ".join(passage for _, passage in run).casefold().split()
+        (quoted if level else own).append(xxhash.xxh128_digest(" ".join(words).encode()))
+    return chained(own + quoted) if own else [], chained(quoted)[-1] if quoted else None
 
 
 def _units(passage: str, min_words: int) -> Iterator[str]:
@@ -113,28 +135,70 @@ def _one_per_id(parsed: DataFrame) -> DataFrame:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """Each reply's `parent_id`. Deeper levels, the bulk of a long thread, are looked up only if the first fails."""
-    levels = F.array_remove("parsed.passages.level", 0)
-    message = F.struct("sent_at", "message_id").alias("message")
-    messages = parsed.select("message_id", "scope", message, F.array_min(levels).alias("shallowest"), "parsed.passages")
-    passages = messages.select("*", F.inline("passages")).drop("passages")
-    owners = materialize(passages.where("level = 0").groupBy("scope", "hash").agg(F.min("message").alias("owner")))
-    direct = materialize(_most_quoted(passages.where("level = shallowest"), owners))
-
-    nested = parsed.where(F.array_max(levels) > F.array_min(levels)).select("message_id")
-    unlinked = materialize(nested.join(direct, "message_id", "left_anti"))
+    """Each reply's `parent_id`. Passages are looked up only if no original agrees with all its quoted levels."""
+    messages = parsed.select("message_id", "scope", F.struct("sent_at", "message_id").alias("message"), "parsed.*")
+    owners = _owners(messages.withColumn("chain", F.explode("own_chains")), ["scope", "chain"])
+    replies = messages.selectExpr("scope", "message", "quoted_chain as chain").where("chain is not null")
+    parent_id = F.expr("if(owner < message, owner.message_id, null)").alias("parent_id")
+    verbatim = materialize(lookup(replies, owners, ["scope", "chain"]).select("message.message_id", parent_id))
+    unlinked = verbatim.where("parent_id is null").select("message_id")
     if unlinked.isEmpty():
-        return direct
-    deeper = split_by_presence(passages.where("level > shallowest"), unlinked, ["message_id"])[0]
-    return direct.union(materialize(_most_quoted(deeper.join(unlinked, "message_id", "left_semi"), owners)))
+        return verbatim
+    passages = messages.select("message_id", "scope", "message", F.inline("passages"))
+    return verbatim.where("parent_id is not null").union(materialize(_parents_by_passages(passages, unlinked)))
+
+
+def _owners(originals: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's first writer, and whether it has others. With one owner, a key that many quote makes no pairs."""
+    is_shared = (F.count("*") > 1).alias("is_shared")
+    return materialize(originals.groupBy(*keys).agg(F.min("message").alias("owner"), is_shared))
+
+
+def _parents_by_passages(passages: DataFrame, replies: DataFrame) -> DataFrame:
+    """The parents of replies whose quotations are shortened, mixed or in part unknown."""
+    owners = _owners(passages.where("level = 0"), ["scope", "hash"])
+    shared = materialize(lookup(passages.where("level = 0"), owners.where("is_shared"), ["scope", "hash"], "left_semi"))
+    involved = materialize(replies.union(shared.select("message_id")).distinct())
+    quotations = split_by_presence(passages.where("level > 0"), involved, ["message_id"])[0]
+    quotations = materialize(lookup(quotations.join(involved, "message_id", "left_semi"), owners, ["scope", "hash"]))
+    trails = materialize(_trails(quotations))
+
+    start = F.array_position(F.transform("trail", lambda step: step.source.writer.isNotNull()), True).cast("int")
+    known = trails.join(replies, "message_id", "left_semi").where(start > 0).select(
+        "message_id",
+        F.element_at("trail", start).level.alias("level"),
+        F.element_at("trail", start).source.writer.alias("first_writer"),
+        F.slice("trail", start + 1, F.size("trail")).alias("trail"),
+    )
+    keys = ["scope", "hash", "chain"]
+    written = _with_chains(shared.join(trails, "message_id"))
+    asked = _with_chains(quotations.where("is_shared").drop("owner", "is_shared").join(known, ["message_id", "level"]))
+    matches = lookup(asked, _owners(written, keys), keys, "inner").where("owner < message")
+    support = matches.groupBy("message_id", "owner", "reach").agg(F.sum("n_chars").alias("n_chars"))
+    best = support.groupBy("message_id").agg(F.max(F.struct("reach", "n_chars", "owner")).owner.alias("owner"))
+    parent_id = F.coalesce("owner.message_id", "first_writer").alias("parent_id")
+    return known.join(best, "message_id", "left").select("message_id", parent_id)
+
+
+def _trails(quotations: DataFrame) -> DataFrame:
+    """Each message's `trail`: its quoted levels in order, each with a `source`.
+
+    That is the earlier `writer` who owns most of the level, however it was shortened, or else its longest `hash`.
+    """
+    earlier = F.expr("if(owner < message, owner, null)").alias("owner")
+    support = quotations.groupBy("message_id", "level", earlier).agg(
+        F.sum("n_chars").alias("n_chars"), F.max(F.struct("n_chars", "hash")).hash.alias("hash")
+    )
+    source = F.expr("struct(owner.message_id as writer, if(owner is null, hash, null) as hash)").alias("source")
+    best = F.max(F.struct(F.isnotnull("owner"), "n_chars", "owner", source))
+    sources = support.groupBy("message_id", "level").agg(best.source.alias("source"))
+    return sources.groupBy("message_id").agg(F.sort_array(F.collect_list(F.struct("level", "source"))).alias("trail"))
 
 
-def _most_quoted(quotations: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each message's best earlier owner. A hash has one, so a passage quoted by many makes no pairs among them."""
-    quoted = quotations.join(owners, ["scope", "hash"]).where("owner < message")
-    support = quoted.groupBy("message.message_id", "owner", "level").agg(F.sum("n_chars").alias("n_chars"))
-    best = F.max(F.struct(-F.col("level"), "n_chars", "owner"))
-    return support.groupBy("message_id").agg(best.owner.message_id.alias("parent_id"))
+def _with_chains(rows: DataFrame) -> DataFrame:
+    """A row for each beginning of the `trail`, with a hash of its sources as `chain`. Longer ones `reach` further."""
+    chains = F.transform("trail", lambda _, place: F.unhex(F.md5(F.to_json(F.slice("trail.source", 1, place + 1)))))
+    return rows.select("*", F.posexplode(chains).alias("reach", "chain")).drop("trail")
 
 
 def _ancestry(parents: DataFrame) -> Iterator[DataFrame]:

@@ -48,6 +48,34 @@ def test_a_long_chain_and_a_passage_that_many_quote(spark, at_scale):
     assert_same_rows(result.select("turn"), zip(range(2070)))
 
 
+def test_nested_quotes_tell_apart_the_writers_of_a_recurring_turn(spark):
+    rows, expected = [], []
+    for first in (0, 10, 20):
+        turns = [f"Question {first}?", "Yes.", "continue", f"Answer {first}.", "Thanks."]
+        for turn in range(len(turns)):
+            text = "\n".join(">" * level + said for level, said in enumerate(turns[turn::-1][:4]))
+            rows.append((first + turn, turn, None, text))
+            expected.append((first, turn, first + turn, first + turn - 1 if turn else None))
+    assert_same_rows(linked(spark, rows).select("conversation_id", "turn", "message_id", "parent_id"), expected)
+
+
+def test_shortened_and_lost_nested_quotes_tell_writers_apart_too(spark, at_scale):
+    stock = "Please restart it first. Then write to us again."
+    rows = [
+        (1, 1, None, "My printer is very slow. It is an old one."),
+        (2, 2, None, "My screen stays all black. It was fine until today."),
+        (3, 3, None, f"> My printer is very slow. It is an old one.\n{stock}"),
+        (4, 4, None, f"> My screen stays all black. It was fine until today.\n{stock}"),
+        (5, 5, None, f"> This question has been lost.\n{stock}"),
+        (6, 6, None, ">> My screen stays all black.\n> Please restart it first.\nBoth are shortened."),
+        (7, 7, None, ">> This question has been lost.\n> Then write to us again.\nThe opening is lost."),
+        (8, 8, None, f">>> It was fine until today.\n>> {stock}\n> Never seen.\nThe parent is lost."),
+        (9, 9, None, f">> Nobody quoted this.\n> {stock}\nNothing tells them apart."),
+    ]
+    expected = [(1, None), (2, None), (3, 1), (4, 2), (5, None), (6, 4), (7, 5), (8, 4), (9, 3)]
+    assert_same_rows(linked(spark, rows).select("message_id", "parent_id"), expected)
+
+
 def test_odd_rows_ties_and_scopes(spark):
     long = prose(200_000, "long")
     rows = [
