@@ -22,6 +22,7 @@ from sitelink.register.cleaning import current_register
 
 _MAX_EDITS = 2
 _MIN_NEAR_CHARS = 8
+_MIN_PREFIX_CHARS = 4
 
 # How a page and a company can agree. `lead` is the first word of the company's name key, `opening` the first two.
 TITLE_AGREEMENTS = {
@@ -35,7 +36,7 @@ TITLE_AGREEMENTS = {
 HOST_AGREEMENTS = {
     "host_spells_key": "host_label = key_label",
     "host_begins_alike": (
-        "least(length(host_label), length(key_label)) >= 4"
+        f"least(length(host_label), length(key_label)) >= {_MIN_PREFIX_CHARS}"
         " and (startswith(host_label, key_label) or startswith(key_label, host_label))"
     ),
     "host_holds_lead": "length(lead) >= 4 and contains(host_label, lower(lead))",
@@ -139,7 +140,7 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
     """The pairs worth scoring, drawn from the whole register.
 
     A page reaches the names that equal its title, as written or as keys, are within two edits of it, are the longest
-    inside it, or spell its host; and those whose first one or two words are in its title or spell its host.
+    inside it, or spell or begin its host; and those whose first one or two words are in its title or spell its host.
 
     Companies that are reached in the same way and are alike in status and in having namesakes look the same to the
     model. Every such class is scored, through its least ABN, so a common name or first word is split into a few
@@ -151,11 +152,13 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
     keyed = top_per_key(named, ["key", "is_active"], ["abn"], 2, "spelling")
     begun = companies.withColumn("clue", F.explode(F.array("key_label", key_label("lead"), key_label("opening"))))
     begun = begun.groupBy("clue", "is_active", F.expr("n_with_key > 1"), F.expr("clue = key_label"))
+    whole = companies.groupBy("key", "key_label", "is_active").agg(F.min("abn").alias("abn"))
     classes = union_all(
         [
             named.selectExpr("'name' as kind", "company_name as clue", "abn"),
             keyed.selectExpr("'key' as kind", "key as clue", "abn"),
             begun.agg(F.min("abn").alias("abn")).selectExpr("'label' as kind", "clue", "abn"),
+            whole.selectExpr("'prefix' as kind", "key_label as clue", "abn"),
         ]
     )
 
@@ -167,6 +170,10 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
     titled = pages.select("website_id", short_id(F.col("title_key")).alias("title"))
     word_pairs = F.regexp_extract_all("title_key", F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"))
     labels = F.transform(F.concat(key_words("title_key"), word_pairs), key_label)
+    longest_name = companies.agg(F.max(F.length("key_label"))).first()[0] or 0
+    longest_prefix = F.least(F.length("host_label"), F.lit(longest_name))
+    prefixes = F.transform(F.sequence(F.lit(_MIN_PREFIX_CHARS), longest_prefix), lambda n: F.left("host_label", n))
+    hosted = pages.where(F.isnotnull("host_label") & (longest_prefix >= _MIN_PREFIX_CHARS))
     clues = union_all(
         rows.select("website_id", F.lit(kind).alias("kind"), clue.alias("clue"))
         for rows, kind, clue in (
@@ -175,6 +182,7 @@ def candidate_links(evidence: LinkEvidence) -> DataFrame:
             (lookup(titled, related, "title", "inner"), "key", F.col("key")),
             (pages, "label", F.explode(F.array_distinct(labels))),
             (pages, "label", F.col("host_label")),
+            (hosted, "prefix", F.explode(prefixes)),
         )
     )
     return lookup(clues, classes, ["kind", "clue"], "inner").select(*PAIR).distinct()

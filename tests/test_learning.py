@@ -102,6 +102,15 @@ def test_every_class_of_namesakes_and_lookalikes_is_a_candidate(spark):
     assert_same_rows(evidence.compare_by_chance().select("website_id"), zip(range(4)))
 
 
+def test_a_host_reaches_every_company_whose_whole_name_begins_it(spark):
+    # The companies and hosts are made up for the test.
+    names = ["ZENITH BOATS PTY LTD", "ZENITH", "ZENITH CARS", "ZEN", "ZENITH BOATS AND SAILS"]
+    register = frame(spark, ABR_DATA, [(str(n), name, "REGD") for n, name in enumerate(names)])
+    urls = ["https://www.zenith-boatshq.com.au/", "https://zenhq.com.au/", "https://ze.com.au/", None]
+    websites = frame(spark, WEBSITES, [(n, url, "Home") for n, url in enumerate(urls)])
+    assert_same_rows(candidate_links(LinkEvidence.gather(websites, register)), [(0, "0"), (0, "1")])
+
+
 def test_most_held_out_industries_are_right(spark, large, tmp_path):
     predictions = tuples(training.classify_hosts(table(spark, large, "websites"), str(tmp_path)))
     outcomes = [label == predicted for _, label, predicted in predictions if label]
