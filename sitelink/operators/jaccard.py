@@ -1,101 +1,211 @@
 """An exact self-join on the Jaccard similarity of trigram sets.
 
 As in `cosine`, texts are blocked on the first trigram that they could share, rarest first, and crowded blocks
-are split on the next. Each text also carries its trigrams hashed into a bitmap. Every bit in which two bitmaps
-differ proves an unshared trigram, which rules out nearly all candidates in a few instructions (Sandes, Teodoro
-and Melo, "Bitmap filter", Information Systems 2020).
+are split on the next. A language has only so many trigrams, so blocks grow with the table, and every split multiplies
+their rows. Only blocks that no task could hold are therefore split before the shuffle; the others are split after it.
+
+Each set is also hashed into a bitmap. Every bit in which two bitmaps differ proves an unshared trigram, which rules
+out nearly all candidates in a few instructions (Sandes, Teodoro and Melo, "Bitmap filter", Information Systems 2020).
 """
 
-import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelink.operators.blocking import blocked_pairs
-from sitelink.operators.rows import computed_once, spread
+from sitelink.operators.joins import lookup
+from sitelink.operators.rows import spread, union_all
 from sitelink.operators.scratch import materialize
 
-# Comparing bitmaps is hundreds of times cheaper than shuffling a row.
-PAIRS_PER_ROW = 512
+# Comparing bitmaps is tens of times cheaper than splitting a row.
+PAIRS_PER_ROW = 48
 
 # Any order of trigrams gives the exact result, so all but this many of the commonest count as equally rare.
 RANKED_TRIGRAMS = 8192
 
-_BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
-_WORD_BITS = 63
+# A task holds the texts of one block at once, at about 50 bytes per character.
+MAX_BLOCK_CHARS = 8 << 20
+
+_BUCKET_CHARS = 1 << 19
+_ITEMS_AT_ONCE = 1 << 16
+_PAIRS_PER_SORTED_ROW = 8
+_NO_MORE_SHARED = -1
 _ROUNDING = 1e-9
+_FINER = "text string, block bigint, trigram bigint, passed int, skipped int"
 
 
 def similar_trigram_pairs(texts: DataFrame, threshold: float, pairs_per_row: int = PAIRS_PER_ROW) -> DataFrame:
     """Once each, the pairs (`left`, `right`, `similarity`) of a one-column table's distinct texts."""
-    distinct = texts.toDF("text").where("length(text) >= 3").distinct()
-    sets = materialize(_with_trigram_sets(materialize(spread(distinct, F.xxhash64("text")))))
-
-    def side(share: float) -> DataFrame:
-        slack = F.floor(F.col("size") * (1 - share + _ROUNDING)).cast("int")
-        return sets.select(F.struct("size", "text", *_BITMAP_WORDS).alias("item"), "rest", slack.alias("slack"))
-
-    # The right-hand set is the smaller of a pair, so more of it must be shared.
-    pairs = blocked_pairs(side(threshold), side(2 * threshold / (1 + threshold)), _split, _split, pairs_per_row)
-    n_unshared = " + ".join(f"bit_count(left.{word} ^ right.{word})" for word in _BITMAP_WORDS)
-    most_unshared = F.expr("left.size + right.size") * ((1 - threshold) / (1 + threshold) + _ROUNDING)
-    plausible = (
-        pairs.where(F.expr(n_unshared) <= most_unshared)
-        .where("left.size > right.size or left.size = right.size and left.text > right.text")
-        .selectExpr("left.text as left", "right.text as right", "left.size + right.size as sizes")
-        .distinct()
-    )
-    shared = computed_once(plausible, n=F.size(F.array_intersect(_trigram_array("left"), _trigram_array("right"))))
-    return shared.selectExpr("left", "right", "n / (sizes - n) as similarity").where(F.col("similarity") >= threshold)
-
-
-def _with_trigram_sets(texts: DataFrame) -> DataFrame:
-    """Add the `size` of each text's set, its trigrams run together rarest first as `rest`, and their bitmap."""
-    places = texts.selectExpr("text", "explode(sequence(1, length(text) - 2)) as place")
+    distinct = materialize(spread(texts.toDF("text").where("length(text) >= 3"), "text").distinct())
+    places = distinct.selectExpr("text", "explode(sequence(1, length(text) - 2)) as place")
     counts = places.groupBy(F.expr("substr(text, place, 3) as trigram")).count()
     commonest = counts.orderBy(F.desc("count")).limit(RANKED_TRIGRAMS).toArrow().to_pydict()
-    frequencies = dict(zip(commonest["trigram"], commonest["count"]))
-
-    @F.arrow_udf(f"size int, rest string, {', '.join(f'{word} bigint' for word in _BITMAP_WORDS)}")
-    def describe(batch: pa.Array) -> pa.Array:
-        return _describe(batch.to_pylist(), frequencies)
-
-    return texts.select("text", describe("text").alias("set")).select("text", "set.*")
-
-
-def _describe(texts: list[str], frequencies: Mapping[str, int]) -> pa.StructArray:
-    sets = [_trigrams(text) for text in texts]
-    ranked = sorted((frequencies.get(gram, 0), gram) for gram in set().union(*sets))
-    rank = {gram: position for position, (_, gram) in enumerate(ranked)}
-    bit = {gram: 1 << zlib.crc32(gram.encode()) % (_WORD_BITS * len(_BITMAP_WORDS)) for gram in rank}
-    bitmaps = [sum(set(map(bit.get, grams))) for grams in sets]
-    fields = {
-        "size": pa.array(map(len, sets), pa.int32()),
-        "rest": pa.array(["".join(sorted(grams, key=rank.get)) for grams in sets], pa.string()),
-    }
-    for position, word in enumerate(_BITMAP_WORDS):
-        shift, mask = position * _WORD_BITS, (1 << _WORD_BITS) - 1
-        fields[word] = pa.array([(bitmap >> shift) & mask for bitmap in bitmaps], pa.int64())
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _trigram_array(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."))
-
-
-def _trigrams(text: str) -> set[str]:
-    return {text[place : place + 3] for place in range(len(text) - 2)}
-
-
-def _split(rows: DataFrame) -> DataFrame:
-    """One row per trigram that could be shared next. Skipping them all stands for 'no more shared'."""
-    choices = rows.selectExpr("*", "explode(sequence(0, least(slack, int(length(rest) div 3)))) as n_skipped")
-    return choices.selectExpr(
-        "item",
-        "slack - n_skipped as slack",
-        "xxhash64(block, substr(rest, 3 * n_skipped + 1, 3)) as block",
-        "substr(rest, 3 * n_skipped + 4) as rest",
-        "length(rest) = 3 * n_skipped as is_final",
-    )
+    frequencies = dict(zip(_codes("".join(commonest["trigram"]))[::3].tolist(), commonest["count"]))
+    split = partial(_finer_blocks, frequencies=frequencies, threshold=threshold)
+
+    rows, levels, n_chars = distinct.selectExpr("text", "0L as block", "0 as passed", "0 as skipped"), [], 0
+    while True:
+        rows = rows.mapInArrow(split, _FINER).withColumn("block", F.xxhash64("block", "trigram"))
+        loads = materialize(rows.groupBy("block", "trigram").agg(F.sum(F.length("text")).alias("n_chars")))
+        is_crowded = (F.col("n_chars") > MAX_BLOCK_CHARS) & (F.col("trigram") != _NO_MORE_SHARED)
+        n_crowded, n_fitting = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("n_chars")))).first()
+        rows, n_chars = rows.drop("trigram"), n_chars + (n_fitting or 0)
+        if not n_crowded:
+            break
+        crowded = materialize(loads.where(is_crowded).select("block"))
+        levels.append(lookup(rows, crowded, "block", "left_anti"))
+        rows = materialize(lookup(rows, crowded, "block", "left_semi"))
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _similar_pairs(pa.Table.from_batches(list(batches)), frequencies, threshold, pairs_per_row)
+
+    n_buckets = max(n_chars // _BUCKET_CHARS, 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    blocks = union_all([*levels, rows]).withColumn("bucket", F.pmod("block", F.lit(n_buckets)))
+    buckets = spread(blocks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(pair_up, "left string, right string, similarity double")
+
+
+class _Members(NamedTuple):
+    """Texts in blocks. Of the first `passed` trigrams of a text, all but `skipped` make up its block's key."""
+
+    block: np.ndarray
+    text: np.ndarray
+    passed: np.ndarray
+    skipped: np.ndarray
+
+    def take(self, picked: np.ndarray | slice) -> "_Members":
+        return self._make(column[picked] for column in self)
+
+
+class _Sets:
+    """The trigram sets of some texts, laid end to end as ranks, rarest first."""
+
+    def __init__(self, texts: pa.Array, frequencies: Mapping[int, int], threshold: float) -> None:
+        lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        places = _ranges(lengths.cumsum() - lengths, lengths - 2)
+        found, codes = pd.factorize(_codes("".join(texts.to_numpy(zero_copy_only=False)))[places])
+        order = np.lexsort((codes, [frequencies.get(code, 0) for code in codes.tolist()]))
+        self.codes = np.append(codes[order], _NO_MORE_SHARED)
+        owners = np.arange(len(lengths) + 1) << 32
+        entries = np.sort(owners[:-1].repeat(lengths - 2) | order.argsort()[found])
+        self.entries = entries[np.diff(entries, prepend=-1) != 0]
+        self.ranks = self.entries.astype(np.uint32)
+        bounds = self.entries.searchsorted(owners)
+        self.starts, self.sizes = bounds[:-1], np.diff(bounds)
+        self.slack = (self.sizes * (1 - threshold + _ROUNDING)).astype(np.int64)
+        # The most that two sets can differ, per trigram of both, and the most that the smaller one can skip.
+        self.spare = self.sizes * ((1 - threshold) / (1 + threshold) + _ROUNDING)
+
+    def split(self, rows: _Members) -> tuple[_Members, np.ndarray]:
+        """One row per trigram that could be shared next, and its rank. Skipping all stands for 'no more shared'."""
+        n_choices = np.minimum(self.slack[rows.text] - rows.skipped, self.sizes[rows.text] - rows.passed) + 1
+        block, text, passed, skipped = (column.repeat(n_choices) for column in rows)
+        place, size = _ranges(rows.passed, n_choices), self.sizes[text]
+        ranks = np.where(place < size, self.ranks.take(self.starts[text] + place, mode="clip"), len(self.codes) - 1)
+        return _Members(block, text, np.minimum(place + 1, size), skipped + place - passed), ranks
+
+    def n_shared(self, left: np.ndarray, right: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Per pair, how many of the right set's first `n` trigrams the left set holds."""
+        wanted = (left << 32).repeat(n) | self.ranks[_ranges(self.starts[right], n)]
+        is_held = self.entries.take(self.entries.searchsorted(wanted), mode="clip") == wanted
+        return np.add.reduceat(is_held, n.cumsum() - n)
+
+
+def _finer_blocks(
+    batches: Iterator[pa.RecordBatch], frequencies: Mapping[int, int], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Each row once per trigram that it could share next."""
+    for batch in batches:
+        texts = batch["text"]
+        sets = _Sets(texts, frequencies, threshold)
+        block, passed, skipped = (batch[name].to_numpy() for name in ("block", "passed", "skipped"))
+        rows, ranks = sets.split(_Members(block, np.arange(len(texts)), passed, skipped))
+        columns = rows.block, sets.codes[ranks], rows.passed.astype(np.int32), rows.skipped.astype(np.int32)
+        for part in _slices(pc.binary_length(texts).to_numpy()[rows.text], _BUCKET_CHARS):
+            values = [texts.take(rows.text[part]), *(column[part] for column in columns)]
+            yield pa.record_batch(values, ["text", "block", "trigram", "passed", "skipped"])
+
+
+def _similar_pairs(
+    bucket: pa.Table, frequencies: Mapping[int, int], threshold: float, pairs_per_row: int
+) -> Iterator[pa.RecordBatch]:
+    """The similar pairs of some whole blocks. A pair counts only in the block of the first trigrams that it shares."""
+    texts = bucket["text"].combine_chunks()
+    sets = _Sets(texts, frequencies, threshold)
+    bit = np.uint64(1) << (sets.ranks & 63)
+    folded = np.bitwise_xor.reduceat(bit, sets.starts)
+    upper = np.bitwise_xor.reduceat(bit * (sets.ranks >> 6 & 1), sets.starts)
+    lower = folded ^ upper
+
+    block, passed, skipped = (bucket[name].to_numpy() for name in ("block", "passed", "skipped"))
+    members = _Members(pd.factorize(block)[0], np.arange(len(texts)), passed, skipped)
+    for rows in _small_blocks(sets, members.take(np.lexsort((sets.sizes, members.block))), pairs_per_row):
+        rights, firsts, n_partners = _partners(sets, rows)
+        bits, most = folded[rows.text], np.minimum(2 * sets.spare[rows.text], 64).astype(np.uint8)
+        right_bits = bits[rights]
+        for part in _slices(n_partners, _ITEMS_AT_ONCE):
+            n = n_partners[part]
+            partner = _ranges(firsts[part], n)
+            near = np.flatnonzero(np.bitwise_count(bits[part].repeat(n) ^ right_bits[partner]) <= most[part].repeat(n))
+            left, right = rows.text[part][n.cumsum().searchsorted(near, "right")], rows.take(rights[partner[near]])
+            n_unshared = sum(np.bitwise_count(half[left] ^ half[right.text]) for half in (lower, upper))
+            is_plausible = n_unshared <= sets.spare[left] + sets.spare[right.text]
+            left, right = left[is_plausible], right.take(is_plausible)
+            is_first = sets.n_shared(left, right.text, right.passed) == right.passed - right.skipped
+            left, right = left[is_first], right.text[is_first]
+            n_shared = sets.n_shared(left, right, sets.sizes[right])
+            similarity = n_shared / (sets.sizes[left] + sets.sizes[right] - n_shared)
+            if (is_similar := similarity >= threshold).any():
+                pairs = [texts.take(left[is_similar]), texts.take(right[is_similar]), similarity[is_similar]]
+                yield pa.record_batch(pairs, ["left", "right", "similarity"])
+
+
+def _small_blocks(sets: _Sets, members: _Members, pairs_per_row: int) -> Iterator[_Members]:
+    """Split crowded blocks for as long as that saves work. Rows come and go ordered by block, then by size."""
+    pending = [members]
+    while pending:
+        rows = pending.pop()
+        rows = rows._replace(block=np.cumsum(np.diff(rows.block, prepend=rows.block[0]) != 0))
+        n_pairs = np.bincount(rows.block, _partners(sets, rows)[2])
+        is_split = n_pairs > pairs_per_row * np.bincount(rows.block)
+        if is_split.any():
+            finer, ranks = sets.split(rows.take(is_split[rows.block]))
+            parents, blocks = finer.block, pd.factorize(finer.block << 32 | ranks)[0]
+            finer = finer._replace(block=blocks).take(np.sort(blocks << 32 | np.arange(len(blocks))) & 0xFFFFFFFF)
+            is_split &= np.bincount(parents, _partners(sets, finer)[2] + _PAIRS_PER_SORTED_ROW, len(n_pairs)) < n_pairs
+            finer = finer.take(is_split[parents])
+            cuts = np.unique(finer.block.searchsorted(finer.block[::_ITEMS_AT_ONCE]))
+            pending += [finer.take(slice(*ends)) for ends in pairwise([*cuts, len(finer.block)])]
+        yield rows.take((~is_split & (n_pairs > 0))[rows.block])
+
+
+def _partners(sets: _Sets, rows: _Members) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that can be a pair's smaller side; per row, the first and the number of those before it in its block."""
+    is_right = rows.skipped <= sets.spare[rows.text]
+    n_before = is_right.cumsum() - is_right
+    firsts = np.maximum.accumulate(np.where(np.diff(rows.block, prepend=-1) != 0, n_before, 0))
+    return np.flatnonzero(is_right), firsts, n_before - firsts
+
+
+def _codes(text: str) -> np.ndarray:
+    """The trigram at each place of a text, as one number made of its three code points."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All integers of the ranges [start, start + length), one range after the other."""
+    return (starts + lengths - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+
+
+def _slices(weights: np.ndarray, size: int) -> list[slice]:
+    """Consecutive slices whose weights add up to about `size` each."""
+    cuts = np.flatnonzero(np.diff((weights.cumsum() - weights) // size, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*cuts, len(weights)])]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sitelink.operators import assignment
+from sitelink.operators import assignment, jaccard
 from sitelink.operators.chains import follow_chains
 from sitelink.operators.cohorts import Cohorts
 from sitelink.operators.components import connected_components
@@ -195,6 +195,19 @@ def test_page_rank_converges_on_cycles_and_dead_ends(spark):
     assert scores == pytest.approx({"a": 32 / 21, "b": 28 / 21, "c": 12 / 21, "d": 12 / 21}, rel=1e-3)
 
 
+@pytest.mark.parametrize(("block_chars", "threshold"), [(1 << 20, 0.7), (1 << 20, 0.4), (400, 0.7)])
+def test_trigram_blocks_are_split_before_the_shuffle_only_if_no_task_holds_them(spark, block_chars, threshold):
+    draw = random.Random(3)
+    texts = {"".join(draw.choices("abé🌏", k=draw.randint(3, 12))) + draw.choice(["", " co"]) for _ in range(900)}
+    sets = {text: {text[place : place + 3] for place in range(len(text) - 2)} for text in sorted(texts)}
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2)]
+    with patch.object(jaccard, "MAX_BLOCK_CHARS", block_chars), patch.object(jaccard, "lookup", wraps=lookup) as splits:
+        found = jaccard.similar_trigram_pairs(frame(spark, "text string", zip(texts)), threshold, pairs_per_row=1)
+    assert splits.called == (block_chars == 400)
+    ordered = found.selectExpr("least(left, right)", "greatest(left, right)", "similarity")
+    assert_same_rows(ordered, [pair for pair in pairs if pair[2] >= threshold])
+
+
 def test_picks_from_shortlists_equal_picks_from_all_sets(spark):
     draw = random.Random(11)
     sets = {f"s{n:02d}": set(draw.sample(range(40), draw.randint(5, 9))) for n in range(25)}
