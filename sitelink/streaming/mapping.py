@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitelink.crawl.pages import accepted, wanted_responses, with_page_fields
 from sitelink.linking.exact import confidence_score, name_holders, scored_pairs
+from sitelink.operators.joins import fanout_join
 from sitelink.operators.rows import union_all
 from sitelink.operators.scratch import materialize
 from sitelink.sources.warehouse import Transaction, Warehouse
@@ -13,6 +14,9 @@ from sitelink.streaming.runner import StreamTarget
 
 CAPTURE_LINKS_SCHEMA = "record_id bigint, url string, abn string, confidence_score double"
 
+_PAGES_SCHEMA = "website_id bigint, company_name string"
+_HOLDERS_SCHEMA = "company_name string, abn string"
+
 
 def link_arriving_pages(records: DataFrame, target: StreamTarget, register: DataFrame) -> StreamingQuery:
     """Append each new page's links to `capture_links`, against the register as it is when the query starts."""
@@ -25,34 +29,29 @@ def link_arriving_pages(records: DataFrame, target: StreamTarget, register: Data
     return target.start_on_new_rows(pages, apply)
 
 
-def maintain_mapping(
-    websites: DataFrame, register: DataFrame, target: StreamTarget, page_salts: int = 8, company_salts: int = 2
-) -> StreamingQuery:
-    """Append the `pages` that arrive and the `links` that either side completes, for `latest_mapping`.
+def maintain_mapping(websites: DataFrame, register: DataFrame, target: StreamTarget) -> StreamingQuery:
+    """Append the `pages` and name `holders` that arrive and the `links` that either completes, for `latest_mapping`.
 
-    Both sides wait in the state of a stream-stream join. A hot name can't be foreseen there, so each name is spread
-    over a grid of `page_salts` by `company_salts` cells; the first run fixes both numbers.
+    Both sides wait in these tables, which are committed together. A batch joins its pages to all holders and its new
+    holders to the earlier pages, so each link is made once. Hot names are spread out as each batch requires.
     """
 
-    def placed(rows: DataFrame, identity: str, picked: tuple[str, int], copied: tuple[str, int]) -> DataFrame:
-        rows = rows.withColumn(picked[0], F.pmod(F.hash(identity), F.lit(picked[1])))
-        return rows.withColumn(copied[0], F.explode(F.lit(list(range(copied[1])))))
-
-    line, column = ("line", page_salts), ("column", company_salts)
-    pages = websites.where("company_name != ''").select("website_id", "company_name")
-    cell = ["company_name", "line", "column"]
-    links = placed(pages, "website_id", line, column).join(placed(name_holders(register), "abn", column, line), cell)
-
     def apply(batch: DataFrame, tables: Transaction) -> None:
-        tables.append("pages", batch.where("abn is null").drop("abn"))
-        tables.append("links", batch.where("abn is not null"))
+        earlier_pages, arrived = tables.read("pages", _PAGES_SCHEMA), name_holders(batch)
+        known = tables.read("holders", _HOLDERS_SCHEMA).join(arrived, arrived.columns, "left_semi")
+        new_holders = tables.append("holders", arrived.join(known, arrived.columns, "left_anti")).rows
+        new_pages = tables.append("pages", batch.where("abn is null").drop("abn")).rows
+        sides = (tables.read("holders"), new_pages), (earlier_pages, new_holders)
+        links = union_all(fanout_join(stored, new, "company_name") for stored, new in sides)
+        tables.append("links", links.select("website_id", "abn"))
 
-    return target.start(union_all([links.select("website_id", "abn"), websites.select("website_id")]), apply, "append")
+    companies = register.where("abn is not null").select("company_name", "abn")
+    return target.start(union_all([websites.select("website_id", "company_name"), companies]), apply, "append")
 
 
 def latest_mapping(warehouse: Warehouse) -> DataFrame:
     """The mapping as of the last batch: every link, and one row for each page that has none yet."""
     tables = warehouse.snapshot()
     links = tables.read("links", "website_id bigint, abn string")
-    mapping = tables.read("pages", "website_id bigint").join(links, "website_id", "left")
+    mapping = tables.read("pages", _PAGES_SCHEMA).select("website_id").join(links, "website_id", "left")
     return mapping.select("*", confidence_score(F.col("abn").isNotNull()))

@@ -75,6 +75,20 @@ def test_an_unmatched_row_goes_when_its_company_arrives(spark, tmp_path, target)
     assert_same_rows(run([(2, "z", "ZED")], [("11", "ACME"), ("12", "ZED")]), [(1, "11", 1.0), (2, "12", 1.0)])
 
 
+def test_pages_and_companies_wait_for_each_other_in_one_stored_row_each(spark, tmp_path, target, at_scale):
+    for pages, companies in (
+        ([(1, "a", "ACME"), (2, "b", "")], [("11", "ACME"), ("11", "ACME"), (None, "ACME"), ("13", "")]),
+        ([(3, "c", "ACME"), (4, "d", None)], [("11", "ACME"), ("12", "ACME"), ("14", None)]),
+    ):
+        streams = deliver(spark, tmp_path / "a", WEBSITES, pages), deliver(spark, tmp_path / "b", ABR_DATA, companies)
+        query = maintain_mapping(*streams, target)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert_same_rows(target.warehouse.read("holders"), [("ACME", "11"), ("ACME", "12")])
+    links = [(page, abn, 1.0) for page in (1, 3) for abn in ("11", "12")]
+    assert_same_rows(latest_mapping(target.warehouse), [*links, (2, None, 0.8), (4, None, 0.8)])
+
+
 def test_a_late_row_with_a_lower_id_changes_an_earlier_verdict(spark, tmp_path, target):
     def run(website_id, load):
         rows = [{"website_id": website_id, "url": "a", "extracted_at": load}]
