@@ -20,7 +20,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     edges = materialize(lookup(edges, shares, "src").withColumnRenamed("src", "node"))
     state = materialize(nodes.selectExpr("node", "1D as total", "1D as received"))
     while True:
-        sent = edges.join(state.where("received > 0"), "node")
+        # A broadcast would take one side through the driver again in each of about a hundred steps.
+        sent = edges.hint("merge").join(state.where("received > 0"), "node")
         sent = sent.selectExpr("dst as node", "share * received as total", "share * received as received")
         sums = (F.sum(name).alias(name) for name in ("total", "received"))
         stepped = union_all([state.drop("received"), sent]).groupBy("node").agg(*sums)

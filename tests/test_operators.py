@@ -19,6 +19,7 @@ from sitelink.operators.joins import fanout_join, lookup
 from sitelink.operators.numbering import number_rows
 from sitelink.operators.page_rank import page_rank
 from sitelink.operators.rows import ascending, first_per_key, top_per_key
+from sitelink.operators.scratch import materialize
 from sitelink.operators.sequences import collapse_runs, running_totals
 from sitelink.operators.sizing import hot_keys, key_loads
 from sitelink.session import overridden
@@ -195,6 +196,20 @@ def test_page_rank_converges_on_cycles_and_dead_ends(spark):
     assert scores == pytest.approx({"a": 32 / 21, "b": 28 / 21, "c": 12 / 21, "d": 12 / 21}, rel=1e-3)
 
 
+def test_page_rank_broadcasts_nothing_in_its_steps(spark):
+    nodes, edges = frame(spark, "node string", zip("abc")), frame(spark, "src string, dst string", ["ab", "bc"])
+    plans = []
+
+    def watched(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    with patch("sitelink.operators.page_rank.materialize", watched):
+        page_rank(nodes, edges)
+    steps = [plan for plan in plans if "CollectMetrics" in plan]
+    assert len(steps) == 3 and "Broadcast" not in "".join(steps)
+
+
 @pytest.mark.parametrize(("block_chars", "threshold"), [(1 << 20, 0.7), (1 << 20, 0.4), (400, 0.7)])
 def test_trigram_blocks_are_split_before_the_shuffle_only_if_no_task_holds_them(spark, block_chars, threshold):
     draw = random.Random(3)
