@@ -4,21 +4,21 @@ Nodes start with neighbours from random groups. In each round the graph is joine
 and reverse neighbours form a circle, the members' vectors are joined in, and members that turn out closer to each
 other than to their own neighbours replace those. Nearness is the inner product.
 
-Circles are scored in blocks of bounded size, and the circles of a block share the vectors that they need.
+Nodes are dealt into shards of bounded size, and edges stay within a shard. A task scores the circles of one shard, so
+a vector is shuffled once per round, however many circles it is in and however large the table is.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sitelink.llm.batches import lists, offsets, ranges, whole_keys
-from sitelink.operators.rows import top_per_key
 from sitelink.operators.scratch import discard, materialize
 from sitelink.session import shuffle_partitions
 
@@ -29,45 +29,45 @@ BLOCK_REFERENCES = 2 << 20
 # Links per node to random others, without which a walk could never leave a cluster.
 SHORTCUTS = 4
 
-_LEAST_REFERENCES = 20_000
+_LEAST_SHARD_NODES = 1024
 _SCORES_AT_ONCE = 1 << 20
 _PROPOSALS_AT_ONCE = 1 << 20
 _GRAPH = "node long, neighbours array<long>, scores array<float>, is_new array<boolean>"
+_CIRCLES = "key long, members array<long>, is_new array<boolean>"
 
 # Sources, targets, scores and whether each edge is new.
 _Edges = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 class Nodes:
-    """A stored table of (`node`, `vector`), with nodes numbered from 1 and all vectors of one length."""
+    """A stored table of (`node`, `vector`), with nodes numbered from 1 and all vectors of one length.
 
-    def __init__(self, rows: DataFrame) -> None:
+    The nodes go to the shards in turn. A shard fits a task together with its graph of the given `degree`.
+    """
+
+    def __init__(self, rows: DataFrame, degree: int) -> None:
         self.rows, self.vectors = rows, rows.select("node", "vector")
         self.count, self.dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+        self.capacity = max(2, min(BLOCK_COMPONENTS // (self.dimensions or 1), BLOCK_REFERENCES // (2 * degree)))
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.n_shards = max(1, math.ceil(self.count / self.capacity), min(n_cores, self.count // _LEAST_SHARD_NODES))
+        self.shard_size = math.ceil(self.count / self.n_shards)
 
-    def drawn(self, seed: Column, n: int) -> Column:
-        """An array of `n` nodes that a hash of the seed picks."""
-        draws = F.sequence(F.lit(1), F.lit(n))
-        return F.transform(draws, lambda draw: F.pmod(F.xxhash64(seed, draw), F.lit(max(self.count, 1))) + 1)
+    def shard(self, node: str) -> Column:
+        """The shard of the node in a column, from 0."""
+        return ((F.col(node) - 1) % self.n_shards).cast("int")
 
-    def n_blocks(self, n_references: int) -> int:
-        """Into how many blocks to cut work that refers to vectors so many times."""
-        capacity = max(1, BLOCK_COMPONENTS // (self.dimensions or 1))
-        per_block = BLOCK_REFERENCES if self.count <= capacity else capacity
-        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(1, math.ceil(n_references / per_block), min(n_cores, n_references // _LEAST_REFERENCES))
+    def drawn(self, node: str, n: int) -> Column:
+        """An array of `n` nodes from a node's shard, which a hash of the node picks."""
+        n_places = F.lit(max(self.count // self.n_shards, 1))
+        places = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda draw: F.pmod(F.xxhash64(node, draw), n_places))
+        return F.transform(places, lambda place: place * self.n_shards + self.shard(node) + 1)
 
 
-def map_blocks(
-    requests: DataFrame, table: DataFrame, n_blocks: int, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Pass blocks of requests (`key`, `members`) to `compute`, each with its members' rows of a table, by `node`."""
-    blocks = requests.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int"))
-    wanted = blocks.select("block", "members").mapInArrow(_wanted_nodes, "block int, node long")
-    n_tasks = min(n_blocks, shuffle_partitions(requests.sparkSession))
-    supplied = wanted.repartition("node").distinct().join(table, "node")
-    left, right = (side.repartitionById(n_tasks, "block").groupBy("block") for side in (blocks, supplied))
-    return left.cogroup(right).applyInArrow(lambda asked, given: compute(asked, given.sort_by("node")), schema)
+def in_blocks(rows: DataFrame, block: Column, n_tasks: int | None = None) -> GroupedData:
+    """Rows grouped by a block number from 0, with the blocks dealt to the tasks in turn."""
+    n_tasks = n_tasks or max(shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", block).repartitionById(n_tasks, "block").groupBy("block")
 
 
 def descend(nodes: Nodes, degree: int, tolerance: float) -> DataFrame:
@@ -75,20 +75,24 @@ def descend(nodes: Nodes, degree: int, tolerance: float) -> DataFrame:
 
     The descent ends once at most `tolerance` of the edges change, as it must: an edge gives way only to a better one.
     """
-    n_groups = max(1, nodes.count // (4 * degree))
+    n_groups = max(1, nodes.shard_size // (4 * degree))
     dealt = nodes.rows.select("node", F.explode(F.array(F.lit(0), F.lit(1))).alias("dealing"))
     group = F.pmod(F.xxhash64("node", "dealing"), F.lit(n_groups)) * 2 + F.col("dealing")
-    circles = dealt.groupBy(group.alias("key")).agg(F.sort_array(F.collect_list("node")).alias("members"))
+    key = group * nodes.n_shards + nodes.shard("node") + 1
+    circles = dealt.groupBy(key.alias("key")).agg(F.sort_array(F.collect_list("node")).alias("members"))
     circles = circles.withColumn("is_new", F.array_repeat(F.lit(True), F.size("members")))
 
-    local_join, merge = partial(_local_join, degree=degree), partial(_merge, degree=degree)
+    merge = partial(_merge, degree=degree)
     graph, known = None, nodes.vectors.withColumn("floor", F.lit(None).cast("float"))
     while True:
-        offers = map_blocks(circles, known, nodes.n_blocks(nodes.count * 2 * degree), local_join, _GRAPH)
+        asked = in_blocks(circles, nodes.shard("key"), nodes.n_shards)
+        given = in_blocks(known, nodes.shard("node"), nodes.n_shards)
+        offers = asked.cogroup(given).applyInArrow(lambda left, right: _local_join(left, right, degree), _GRAPH)
         if graph:
-            offers = offers.union(graph.withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new"))))
+            held = graph.drop("shard").withColumn("is_new", F.array_repeat(F.lit(False), F.size("is_new")))
+            offers = offers.union(held)
         merged = offers.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _GRAPH)
-        earlier, graph = (graph, circles), materialize(merged)
+        earlier, graph = (graph, circles), materialize(merged.withColumn("shard", nodes.shard("node")))
         discard(*filter(None, earlier))
         circles = materialize(_circles(graph, degree))
         known = nodes.vectors.join(graph.select("node", F.get("scores", degree - 1).alias("floor")), "node", "left")
@@ -96,8 +100,8 @@ def descend(nodes: Nodes, degree: int, tolerance: float) -> DataFrame:
         if n_new <= tolerance * nodes.count * degree:
             break
     discard(graph)
-    linked = nodes.rows.join(circles.withColumnRenamed("key", "node"), "node", "left")
-    links = F.array_union(F.coalesce("members", F.array()), nodes.drawn(F.col("node"), SHORTCUTS))
+    linked = nodes.rows.join(circles.withColumnRenamed("key", "node").hint("merge"), "node", "left")
+    links = F.array_union(F.coalesce("members", F.array()), nodes.drawn("node", SHORTCUTS))
     return materialize(linked.select("node", links.alias("links")))
 
 
@@ -106,34 +110,30 @@ def flattened(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return np.asarray(pc.list_flatten(column)), np.asarray(pc.list_value_length(column))
 
 
-def _wanted_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct (block, member) pairs of each batch, so that one shuffle serves `distinct` and the join."""
-    for requests in batches:
-        named, sizes = flattened(requests["members"])
-        pairs = pa.table({"block": np.repeat(requests["block"].to_numpy(), sizes), "node": named})
-        yield from pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).to_batches()
+def _circles(graph: DataFrame, degree: int) -> DataFrame:
+    """Each node as `key`, with its neighbours and reverse neighbours as `members`."""
+    return in_blocks(graph, F.col("shard")).applyInArrow(lambda shard: _shard_circles(shard, degree), _CIRCLES)
 
 
-def _circles(graph: DataFrame, degree: int) -> DataFrame:
+def _shard_circles(graph: pa.Table, degree: int) -> pa.Table:
     """A hub keeps only its nearest reverse neighbours; the others still hold it among their own."""
-    edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores", "is_new")))
-    reverse = top_per_key(edges, ["neighbours"], [F.desc("scores"), "node"], degree, "place")
-    reverse = reverse.groupBy(F.col("neighbours").alias("key")).agg(
-        F.collect_list("node").alias("admirers"), F.collect_list(F.expr("if(is_new, node, null)")).alias("new_admirers")
-    )
-    new_neighbours = F.filter("neighbours", lambda _, place: F.col("is_new")[place])
-    both = graph.withColumnRenamed("node", "key").join(reverse, "key", "left").select(
-        "key",
-        F.sort_array(F.array_union("neighbours", F.coalesce("admirers", F.array()))).alias("members"),
-        F.concat(new_neighbours, F.coalesce("new_admirers", F.array())).alias("new"),
-    )
-    return both.select("key", "members", F.explode(F.array("new")).alias("new")).select(
-        "key", "members", F.transform("members", lambda member: F.array_contains("new", member)).alias("is_new")
-    )
+    graph = graph.sort_by("node")
+    ids = graph["node"].to_numpy()
+    named, sizes = flattened(graph["neighbours"])
+    sources, targets = np.repeat(np.arange(len(ids)), sizes), np.searchsorted(ids, named)
+    scores, is_new = flattened(graph["scores"])[0], flattened(graph["is_new"])[0]
+    admired, admirers, _, is_new_admirer = _best_edges([(targets, sources, scores, is_new)], degree)
+    pairs = np.concatenate([sources << 31 | targets, admired << 31 | admirers])
+    marked = np.sort(pairs << 1 | np.concatenate([is_new, is_new_admirer]))
+    marked = marked[np.diff(marked >> 1, append=-1) != 0]
+    bounds = offsets(np.bincount(marked >> 32))
+    members, is_new = lists(bounds, ids[marked >> 1 & 0x7FFFFFFF]), lists(bounds, marked & 1 == 1)
+    return pa.table([ids, members, is_new], ["key", "members", "is_new"])
 
 
 def _local_join(circles: pa.Table, nodes: pa.Table, degree: int) -> pa.Table:
     """Offer each member those others of its circle that beat its worst neighbour, unless they have met before."""
+    nodes = nodes.sort_by("node")
     ids = nodes["node"].to_numpy()
     vectors = flattened(nodes["vector"])[0].astype(np.float64).reshape(len(ids), -1)
     floors = nodes["floor"].fill_null(-np.inf).to_numpy()

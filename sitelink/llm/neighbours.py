@@ -1,27 +1,25 @@
 """Approximate search for the largest inner products, by greedy walks on an NN-descent graph."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelink.llm.batches import lists, offsets, ranges
-from sitelink.llm.neighbour_graph import Nodes, descend, flattened, map_blocks
+from sitelink.llm.neighbour_graph import Nodes, descend, flattened, in_blocks
 from sitelink.operators.numbering import number_rows
-from sitelink.operators.rows import top_per_key, union_all
-from sitelink.operators.scratch import discard, materialize, tidily
+from sitelink.operators.rows import top_per_key
+from sitelink.operators.scratch import discard, materialize
 from sitelink.session import RELEASE_SHUFFLES, overridden
 
 # Recall is measured on so many of the queries, which are scored against every node.
 PROBES = 256
 
 _NODES_AT_ONCE = 4096
-_WALKS = "key long, query array<double>, beam array<long>, scores array<double>, members array<long>"
-_WALK_COLUMNS = [field.split()[0] for field in _WALKS.split(", ")]
 
 
 class NeighbourIndex:
@@ -29,6 +27,7 @@ class NeighbourIndex:
 
     Rows take no part if the id is null, or the vector is null or zero or has a null or non-finite component, or
     another length than most. Equal vectors share one node, so that copies can't crowd a neighbourhood.
+    The graph consists of shards of bounded size, and every query searches them all.
     """
 
     def __init__(self, embeddings: DataFrame, degree: int = 32, tolerance: float = 0.05) -> None:
@@ -36,7 +35,7 @@ class NeighbourIndex:
         usual = rows.agg(F.mode(F.size("vector"), True)).first()[0]
         rows = rows.where(F.size("vector") == F.lit(usual))
         distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("least_id"), F.max("vec_id").alias("most_id"))
-        self.nodes = Nodes(number_rows(distinct, ["least_id", "vector"], "node"))
+        self.nodes = Nodes(number_rows(distinct, ["least_id", "vector"], "node"), degree)
         self.copies = rows.join(self.nodes.rows.where("least_id < most_id"), "vector").select("node", "vec_id")
         self.degree = degree
         with overridden(embeddings.sparkSession, RELEASE_SHUFFLES):
@@ -47,25 +46,26 @@ class NeighbourIndex:
     ) -> DataFrame:
         """The `k` nearest rows found for each (`query_id`, `embedding`), as `query_id`, `rank`, `vec_id`, `score`.
 
-        A walk keeps the best `beam_width` nodes seen, and moves on to the links of those it has not left from
-        yet, until none is new. It starts at the longest vectors, and at the query's own or else at random ones.
-        Scores are exact, in double precision, and ties go to the smaller id.
+        A query walks each shard, with an even share of `beam_width` but more than `k`. A walk keeps so many of the
+        best nodes seen, and moves on to the links of those it has not left from yet, until none is new. It starts
+        at the longest vectors, and at the query's own or else at random ones. Scores are exact, in double precision,
+        and ties go to the smaller id.
 
-        Larger tables need wider beams, so `beam_width` is doubled until the walks of a sample of the queries find
-        `min_recall` of their true neighbours. A beam as wide as the table holds every node, and is exact.
+        Larger tables need wider beams, so the width is doubled until the walks of a sample of the queries find
+        `min_recall` of their true neighbours. A beam as wide as a shard holds all its nodes, and is exact.
 
         Queries follow the same rules as rows. An id that is on several rows is listed once, with its best score,
         and so is a query. With `skip_own_id`, a query never finds the row with its own id.
         """
         asked = _usable(queries, "query_id").where(F.size("vector") == F.lit(self.nodes.dimensions))
         asked = asked.select("query_id", F.col("vector").cast("array<double>").alias("query"))
-        walkers = materialize(asked.select("query").distinct().withColumn("key", F.monotonically_increasing_id()))
+        own = self.nodes.rows.select(F.col("vector").cast("array<double>").alias("query"), F.col("node").alias("own"))
+        walkers = asked.select("query").distinct().join(own, "query", "left")
+        walkers = materialize(walkers.withColumn("key", F.monotonically_increasing_id()))
+        width = max(math.ceil(beam_width / self.nodes.n_shards), k + 1)
         with overridden(queries.sparkSession, RELEASE_SHUFFLES):
-            ended = self._walk_widely_enough(walkers, k, max(beam_width, k + 1), min_recall)
+            reached = self._walk_widely_enough(walkers, k, width, min_recall)
 
-        # Beyond its first k + 1 nodes, a beam matters only where scores tie.
-        reached = ended.select("key", F.get("scores", k).alias("least"), F.inline(F.arrays_zip("beam", "scores")))
-        reached = reached.where("least is null or scores >= least").selectExpr("key", "beam as node", "scores as score")
         first_copies = top_per_key(self.copies.distinct(), ["node"], ["vec_id"], k + 1, "place").where("place > 1")
         ids = self.nodes.rows.selectExpr("node", "least_id as vec_id").union(first_copies.drop("place"))
         found = reached.join(ids, "node").join(asked.join(walkers, "query").drop("query"), "key")
@@ -76,24 +76,19 @@ class NeighbourIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
     def _walk_widely_enough(self, walkers: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
-        """Every walker's final beam, at the first width that gives `min_recall`. Only the probes try wider ones."""
-        ended = self._walk(walkers, width)
-        if width >= self.nodes.count:
-            return ended
-        sample = walkers.orderBy(F.xxhash64("query")).limit(PROBES).collect()
-        if not sample:
-            return ended
-        keys = [probe.key for probe in sample]
-        floors = self._true_floors(keys, np.array([probe.query for probe in sample]), k + 1)
-        probes, tried = walkers.where(F.col("key").isin(keys)), ended
-        while width < self.nodes.count and _assured_recall(tried, floors, k) < min_recall:
-            discard(tried)
-            width *= 2
-            tried = self._walk(probes, width)
-        if tried is ended or len(sample) < PROBES:
-            return tried
-        discard(tried)
-        return self._walk(walkers, width)
+        """Every walker's best nodes, at the first width that gives `min_recall`. Only the probes try the widths."""
+        sample = walkers.orderBy(F.xxhash64("query")).limit(PROBES).collect() if width < self.nodes.shard_size else []
+        if sample:
+            keys = [probe.key for probe in sample]
+            floors = self._true_floors(keys, np.array([probe.query for probe in sample]), k + 1)
+            while width < self.nodes.shard_size:
+                tried = self._walk(walkers.where(F.col("key").isin(keys)), width, k + 1)
+                recall = _assured_recall(tried, floors, k)
+                discard(tried)
+                if recall >= min_recall:
+                    break
+                width *= 2
+        return self._walk(walkers, width, k + 1)
 
     def _true_floors(self, keys: list[int], queries: np.ndarray, n: int) -> dict[int, float]:
         """By key, the score that the `n` nearest of all nodes reach, less an allowance for floating-point error."""
@@ -102,35 +97,24 @@ class NeighbourIndex:
         best = top_per_key(scores, ["key"], [F.desc("score")], n, "place")
         return dict(best.groupBy("key").agg(F.min("score") - 1e-12 * F.max(F.abs("score"))).collect())
 
-    @tidily
-    def _walk(self, walkers: DataFrame, width: int) -> DataFrame:
-        """Every walker's final beam. All walks take their steps together, one join with the graph per step."""
-        norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
-        longest = self.nodes.rows.orderBy(norm.desc(), "node").select("node").limit(self.degree)
-        entries = _longs([node for (node,) in longest.collect()])
-        starts = F.when(F.isnull("node"), self.nodes.drawn(F.lit(0), width)).otherwise(F.array("node"))
-        if width >= self.nodes.count > 0:
-            starts = F.sequence(F.lit(1).cast("long"), F.lit(self.nodes.count))
-        own = self.nodes.rows.select(F.col("vector").cast("array<double>").alias("query"), "node")
-        steps = walkers.join(own, "query", "left").select(
-            "key",
-            "query",
-            _longs([]).alias("beam"),
-            F.array().cast("array<double>").alias("scores"),
-            F.array_union(entries, starts).alias("members"),
+    def _walk(self, walkers: DataFrame, width: int, n: int) -> DataFrame:
+        """The `n` best nodes that each walker reaches, and any that tie with them, as `key`, `node`, `score`.
+
+        Walkers are cut into parties of bounded size. Each party meets each shard in one task, and walks it to the end.
+        """
+        nodes, degree = self.nodes, self.degree
+        n_parties = max(1, math.ceil(2 * walkers.count() / nodes.capacity))
+        n_blocks = n_parties * nodes.n_shards
+        first = F.pmod(F.hash("key"), F.lit(n_parties)) * nodes.n_shards
+        to_shards = F.explode(F.sequence(first, first + nodes.n_shards - 1))
+        to_parties = F.explode(F.sequence(nodes.shard("node"), F.lit(n_blocks - 1), F.lit(nodes.n_shards)))
+        parties = in_blocks(walkers, to_shards, n_blocks)
+        shards = in_blocks(self.links.hint("merge").join(nodes.vectors, "node"), to_parties, n_blocks)
+        reached = parties.cogroup(shards).applyInArrow(
+            lambda party, shard: _walk_shard(party, shard, width, n, degree), "key long, node long, score double"
         )
-        n_blocks = self.nodes.n_blocks(walkers.count() * width)
-        ended = []
-        while True:
-            steps = materialize(steps)
-            beams = materialize(map_blocks(steps, self.nodes.vectors, n_blocks, partial(_step, width=width), _WALKS))
-            discard(steps)
-            ended.append(beams.where("size(members) = 0"))
-            n_entered, n_walking = beams.agg(F.sum(F.size("members")), F.count_if(F.size("members") > 0)).first()
-            if not n_entered:
-                return materialize(union_all(ended).select("key", "beam", "scores"))
-            n_blocks = self.nodes.n_blocks(max(n_entered * 2 * self.degree, n_walking * width))
-            steps = map_blocks(beams.where("size(members) > 0"), self.links, n_blocks, _follow_links, _WALKS)
+        place = F.rank().over(Window.partitionBy("key").orderBy(F.desc("score")))
+        return materialize(reached.withColumn("place", place).where(F.col("place") <= n).drop("place"))
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -139,10 +123,6 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return usable.select(F.col(id_column).cast("long"), F.col("embedding").alias("vector"))
 
 
-def _longs(values: list[int]) -> Column:
-    return F.from_json(F.lit(str(values)), "array<long>")
-
-
 def _best_scores(
     batches: Iterator[pa.RecordBatch], keys: np.ndarray, queries: np.ndarray, n: int
 ) -> Iterator[pa.RecordBatch]:
@@ -157,43 +137,53 @@ def _best_scores(
     yield pa.record_batch([np.repeat(keys, best.shape[1]), best.ravel()], ["key", "score"])
 
 
-def _assured_recall(beams: DataFrame, floors: dict[int, float], k: int) -> float:
+def _assured_recall(reached: DataFrame, floors: dict[int, float], k: int) -> float:
     """The probes' mean recall less two standard errors. Of the k + 1 best nodes, one may be the query's own."""
-    found = beams.where(F.col("key").isin(list(floors))).select("key", F.slice("scores", 1, k + 1)).collect()
+    best = top_per_key(reached, ["key"], [F.desc("score")], k + 1, "place")
+    found = best.groupBy("key").agg(F.collect_list("score")).collect()
     n_missed = np.array([k + 1 - sum(score >= floors[key] for score in scores) for key, scores in found])
     return 1 - (n_missed.mean() + 2 * n_missed.std() / np.sqrt(len(found))) / max(k, 1)
 
 
-def _step(walkers: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
-    """Score each walker's `members` and let the better ones into its beam. Those are its members afterwards."""
-    ids = pd.Index(nodes["node"].to_numpy())
-    queries = _rows(walkers["query"])
-    vectors = flattened(nodes["vector"])[0].astype(np.float64).reshape(-1, len(queries[0]))
-    steps = []
-    for query, beam, scores, members in zip(queries, *(_rows(walkers[name]) for name in ("beam", "scores", "members"))):
-        seen = np.concatenate([beam, members])
-        scores = np.concatenate([scores, np.einsum("nd,d->n", vectors[ids.get_indexer(members)], query)])
-        best = np.argsort(-scores, kind="stable")[:width]
-        steps.append((seen[best], scores[best], seen[best[best >= len(beam)]]))
-    return pa.table([walkers["key"], walkers["query"], *map(_column, zip(*steps))], _WALK_COLUMNS)
-
-
-def _follow_links(walkers: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Replace each walker's `members` by the nodes that they link to, less those in its beam."""
-    ids = nodes["node"].to_numpy()
-    links, sizes = flattened(nodes["links"])
-    starts, ahead = offsets(sizes), []
-    for beam, members in zip(_rows(walkers["beam"]), _rows(walkers["members"])):
-        rows = np.searchsorted(ids, members)
-        linked = np.sort(pd.unique(links[ranges(starts[rows], sizes[rows])]))
-        ahead.append(linked[~np.isin(linked, beam)])
-    return walkers.select(_WALK_COLUMNS[:-1]).append_column("members", _column(ahead))
-
-
-def _rows(column: pa.ChunkedArray) -> list[np.ndarray]:
-    values, sizes = flattened(column)
-    return np.split(values, offsets(sizes)[1:-1])
-
-
-def _column(rows: Sequence[np.ndarray]) -> pa.ListArray:
-    return lists(offsets(np.array(list(map(len, rows)))), np.concatenate(rows))
+def _walk_shard(walkers: pa.Table, shard: pa.Table, width: int, n: int, n_entries: int) -> pa.Table:
+    """The `n` best nodes of each walker's final beam in one shard, and any that tie with them."""
+    shard = shard.sort_by("node")
+    ids = shard["node"].to_numpy()
+    vectors = flattened(shard["vector"])[0].reshape(len(ids), -1)
+    linked, sizes = flattened(shard["links"])
+    # Short lists are padded with the node itself, which a walk has seen by the time it leaves from there.
+    links = np.repeat(np.arange(len(ids))[:, None], sizes.max(), axis=1)
+    links[np.arange(sizes.max()) < sizes[:, None]] = np.searchsorted(ids, linked)
+    longest = np.argsort(-np.linalg.norm(vectors.astype(np.float64), axis=1), kind="stable")[:n_entries]
+    drawn = np.random.default_rng(0).permutation(len(ids))[:width]
+
+    queries = flattened(walkers["query"])[0].reshape(-1, vectors.shape[1])
+    own_places = pc.index_in(walkers["own"], pa.array(ids)).to_pylist()
+    reached = [(ids[:0], ids[:0], np.empty(0))]
+    for key, query, own in zip(walkers["key"].to_numpy(), queries, own_places):
+        starts = np.append(longest, drawn if own is None or width >= len(ids) else own)
+        beam, scores = _final_beam(query, starts, vectors, links, width)
+        is_best = ~(scores < scores[:n][-1])
+        reached.append((np.full(is_best.sum(), key), ids[beam[is_best]], scores[is_best]))
+    return pa.table(list(map(np.concatenate, zip(*reached))), ["key", "node", "score"])
+
+
+def _final_beam(
+    query: np.ndarray, ahead: np.ndarray, vectors: np.ndarray, links: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes and scores, best first, at which a walk from the nodes `ahead` ends. No node is scored twice."""
+    is_unseen, is_linked = np.ones(len(vectors), bool), np.zeros(len(vectors), bool)
+    beam, scores = ahead[:0], np.empty(0)
+    while len(ahead):
+        is_linked[ahead] = True
+        new = np.flatnonzero(is_linked & is_unseen)
+        is_unseen[new] = False
+        new_scores = np.einsum("nd,d->n", vectors.take(new, axis=0).astype(np.float64, copy=False), query)
+        if len(beam) == width:
+            is_contender = new_scores >= scores[-1]
+            new, new_scores = new[is_contender], new_scores[is_contender]
+        seen, scores = np.concatenate([beam, new]), np.concatenate([scores, new_scores])
+        best = np.lexsort((seen, -scores))[:width]
+        ahead = links.take(seen[best[best >= len(beam)]], axis=0).ravel()
+        beam, scores = seen[best], scores[best]
+    return beam, scores

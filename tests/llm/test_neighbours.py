@@ -68,6 +68,17 @@ def test_the_descent_goes_on_until_the_graph_has_settled(spark, monkeypatch):
     assert changed[-1] <= 0.05 < changed[-2]
 
 
+def test_a_table_beyond_one_task_is_searched_in_shards_that_no_link_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BLOCK_COMPONENTS", 300 * 16)
+    vectors, asked = np.split(np.random.default_rng(7).normal(size=(1400, 16)).astype(np.float32), [1199])
+    index = NeighbourIndex(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), degree=16)
+    links = dict(index.links.collect())
+    assert len(links) == len(vectors)
+    assert all(other in links and other % 4 == node % 4 for node in links for other in links[node])
+    result = index.search(frame(spark, "query_id long, embedding array<float>", enumerate(asked.tolist())), 10, 20)
+    assert recall(result, vectors, dict(enumerate(asked)), 10, False) > 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (2, [2.0, -1.0]), (1, [-1.0, 0.0]), (4, [1.0, 0.0])]
