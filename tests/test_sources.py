@@ -9,11 +9,12 @@ import zlib
 from datetime import datetime
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from sitelink import storage
 from sitelink.functions.urls import unflattened
@@ -304,6 +305,23 @@ def test_a_replaced_database_table_takes_text_of_any_length(spark):
     assert_same_rows(database.read("t"), rows)
 
 
+@pytest.mark.parametrize("text_type", ["CLOB", "VARCHAR(3)"])
+@pytest.mark.parametrize("bounds", [["2", "5"], ["2", "5000"]], ids=["short_bounds", "long_bounds"])
+def test_reading_text_ranges_piles_up_no_database_warnings(spark, text_type, bounds):
+    database, rows = serving_database(spark), list(enumerate([None, "", "123", "2", "2 ", "499", "5", "987", "🌏"]))
+    database.create("t", '"key" INT', f'"value" {text_type}')
+    database.append(frame(spark, ROWS, rows), "t")
+    with patch.object(DataFrameReader, "jdbc", autospec=True, side_effect=DataFrameReader.jdbc) as read:
+        assert_same_rows(database.read("t", "value", bounds), rows)
+    conditions = read.call_args.kwargs["predicates"]
+    assert len(conditions) == 3
+    with database._connection() as connection:
+        for condition in conditions:
+            found = connection.createStatement().executeQuery(f'SELECT "key" FROM t WHERE {condition}')
+            while found.next():
+                assert found.getWarnings() is None
+
+
 def test_a_refused_append_leaves_the_database_table_unchanged(spark):
     database = serving_database(spark)
     database.execute('CREATE TABLE t ("key" INT PRIMARY KEY, "value" VARCHAR(9))')
